@@ -1,6 +1,6 @@
 """Keeps stored facts current as new, late and repeated sessions and orders arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import money
@@ -98,6 +98,11 @@ class FactStore:
             return
         fact.upsert(rows, backlog.tag)
 
+    def unseen_spend(self, spend: DataFrame) -> DataFrame:
+        """The clean spend rows that the campaign fact lacks or holds with other figures."""
+        columns = list(schemas.AD_SPEND)
+        return spend.select(columns).subtract(self.fact_campaign_daily.read().select(columns))
+
     def _affected_sessions(self, backlog: Backlog) -> DataFrame:
         """Ids of the sessions that changed, gained an order or lost one."""
         seen_sessions, seen_orders = backlog.seen
@@ -169,7 +174,7 @@ def campaign_day_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The campaign-days of `after` whose attributed measures differ from `before`, and by what."""
     earlier = before.select(*CAMPAIGN_DAY, F.struct(*schemas.ATTRIBUTED).alias("earlier"))
 
-    def change(measure: str):
+    def change(measure: str) -> Column:
         return F.col(f"attributed_{measure}") - F.col(f"earlier.attributed_{measure}")
 
     return (

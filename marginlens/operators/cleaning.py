@@ -21,25 +21,32 @@ SESSION_DETAILS = ("user_id", "session_ts", "device", "channel", "campaign_id")
 CAMPAIGN_DAY = ["date", "campaign_id"]
 
 
-def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_deliveries(
+    rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
     """Per key, the whole row with the smallest `line_no`. Rows without a key identify nothing.
 
     The columns travel as one struct, which is the fastest form and lets two uses of the result
     share a shuffle. The optimizer cannot prune it, so select the needed columns first.
+
+    `among` restricts the result to the keys it holds. If it is small enough to broadcast, the
+    optimizer applies it at the scan, and the other rows are never shuffled.
     """
     details = [name for name in rows.columns if name not in (*keys, "line_no")]
     first = F.min(F.struct("line_no", *details)).alias("first")
-    return (
-        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys)
-        .agg(first, _delivery_count())
-        .select(*keys, "first.*", "delivery_count")
-    )
+    identified = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    firsts = identified.groupBy(*keys).agg(first, _delivery_count())
+    if among is not None:
+        firsts = firsts.join(among, list(keys), "left_semi")
+    return firsts.select(*keys, "first.*", "delivery_count")
 
 
-def clean_sessions(raw: DataFrame, details: Sequence[str] = SESSION_DETAILS) -> DataFrame:
+def clean_sessions(
+    raw: DataFrame, details: Sequence[str] = SESSION_DETAILS, among: DataFrame | None = None
+) -> DataFrame:
     """The first delivery of each session, with `session_id`, `line_no` and the `details`."""
-    sessions = first_deliveries(raw.select("session_id", "line_no", *details), ["session_id"])
+    deliveries = raw.select("session_id", "line_no", *details)
+    sessions = first_deliveries(deliveries, ["session_id"], among)
     repairs = {
         "user_id": _known_user(),
         "device": F.coalesce(normalize_label("device"), F.lit(UNKNOWN_LABEL)),

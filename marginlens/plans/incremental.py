@@ -71,17 +71,13 @@ def stream_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel-day's spend, margin and returns, kept current from three streams."""
-    lines = Shop.open(spark, data_dir).lines
-    return backfill(ChannelRoas(spark, *_stream_folders(spark), lines), data_dir)
+    return backfill(ChannelRoas(spark, *_stream_folders(spark), static_dir=data_dir), data_dir)
 
 
 def _around(shop: Shop, close: date) -> list[Shop]:
     """The sessions and orders that had arrived by the closing date, and those that came later."""
     in_time = F.col("loaded_on") <= close
-    return [
-        shop.replacing(**{n: shop.raw(n).where(arrived) for n in ("web_sessions", "shop_orders")})
-        for arrived in (in_time, ~in_time)
-    ]
+    return [shop.delivered(in_time), shop.delivered(~in_time)]
 
 
 def _stream_folders(spark: SparkSession) -> tuple[str, str]:

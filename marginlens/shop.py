@@ -1,15 +1,17 @@
 """The shop's data as one lazy model: raw tables, clean tables and facts, wired together."""
 
 from collections.abc import Callable, Mapping
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import cleaning, facts, margins, skew
 from marginlens.sources.tables import read_table
 
+_DELIVERIES = ("web_sessions", "shop_orders")
+
 
 class Shop:
     """The tables that reports start from.
@@ -20,7 +22,7 @@ class Shop:
 
     def __init__(self, raw: Callable[[str], DataFrame], hot_key_rows: int = skew.HOT_KEY_ROWS):
         """`raw` gives an input table by its name in `schemas.TABLES`."""
-        self.raw = raw
+        self.raw = cache(raw)
         self.hot_key_rows = hot_key_rows
 
     @classmethod
@@ -34,11 +36,14 @@ class Shop:
         """The shop whose input tables are the given DataFrames."""
         return cls(tables.__getitem__)
 
-    def replacing(self, **tables: DataFrame) -> Self:
-        """The same shop with some input tables exchanged, such as for one day's deliveries."""
-        return type(self)(
-            lambda name: tables[name] if name in tables else self.raw(name), self.hot_key_rows
-        )
+    def delivered(self, condition: Column) -> Self:
+        """The shop with only the session and order deliveries that meet a condition."""
+
+        def raw(name: str) -> DataFrame:
+            table = self.raw(name)
+            return table.where(condition) if name in _DELIVERIES else table
+
+        return type(self)(raw, self.hot_key_rows)
 
     def sessions(self, *details: str) -> DataFrame:
         """Clean sessions with the named columns, or with all of them."""
@@ -46,13 +51,9 @@ class Shop:
         return cleaning.clean_sessions(raw, details or cleaning.SESSION_DETAILS)
 
     def buying_sessions(self, *details: str) -> DataFrame:
-        """The clean sessions that some delivery of an order names.
-
-        While the orders' session ids are small enough to broadcast, the optimizer moves this
-        filter ahead of the cleaning, and the other sessions are never shuffled.
-        """
+        """The clean sessions that some delivery of an order names, with the named columns."""
         named = self.raw("shop_orders").select("session_id")
-        return self.sessions(*details).join(named, "session_id", "left_semi")
+        return cleaning.clean_sessions(self.raw("web_sessions"), details, among=named)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -77,8 +78,8 @@ class Shop:
     @cached_property
     def hot_users(self) -> list[str]:
         """Users with so many sessions or orders that their work must be split."""
-        users = [self.raw(name).select("user_id") for name in ("web_sessions", "shop_orders")]
-        activity = users[0].union(users[1]).fillna(cleaning.UNKNOWN_USER)
+        visitors, buyers = [self.raw(name).select("user_id") for name in _DELIVERIES]
+        activity = visitors.union(buyers).fillna(cleaning.UNKNOWN_USER)
         return skew.find_hot_keys(activity, "user_id", self.hot_key_rows)
 
     @cached_property

@@ -17,6 +17,7 @@ from marginlens.operators import cleaning, facts, margins, skew
 from marginlens.operators.assembly import negated, stack
 from marginlens.operators.cleaning import CAMPAIGN_DAY
 from marginlens.session import concurrently
+from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import ATTRIBUTED_SALES, COUNT, DATE, INT, MONEY, TEXT, TIME
 from marginlens.sources.stored import KeyedTable
@@ -83,10 +84,12 @@ class ChannelRoas(LastTouch):
     feeds = (*LastTouch.feeds, "ad_spend")
     order_columns = {**LastTouch.order_columns, "true_margin": MONEY}
 
-    def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str, lines: DataFrame):
-        """`lines` are the costed order lines, which are not streamed."""
+    def __init__(
+        self, spark: SparkSession, landing_dir: str, output_dir: str, static_dir: str | None = None
+    ):
+        """Order lines and products are tables in `static_dir`, by default beside the feeds."""
         super().__init__(spark, landing_dir, output_dir)
-        self.lines = lines
+        self.static_dir = static_dir or landing_dir
 
     @cached_property
     def spend(self) -> KeyedTable:
@@ -118,7 +121,8 @@ class ChannelRoas(LastTouch):
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
         orders = cleaning.clean_orders(deliveries)
-        their_lines = self.lines.join(orders.select("order_id"), "order_id", "left_semi")
+        lines = Shop.open(self.spark, self.static_dir).lines
+        their_lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
         return margins.with_margins(orders, their_lines)
 
     def _merge_spend(self, deliveries: DataFrame) -> None:
