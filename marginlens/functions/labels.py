@@ -15,7 +15,10 @@ WHITE_SPACE = (
 
 def normalize_label(label: ColumnOrName) -> Column:
     """Lower case without outer white space. Null stays null; a blank label becomes empty."""
-    return F.btrim(F.lower(label), F.lit(WHITE_SPACE))
+    label = as_column(label)
+    # Trimming by a character set is slow, and most labels start and end in visible ASCII.
+    is_bare = label.between("!", "~") & F.right(label, F.lit(1)).between("!", "~")
+    return F.lower(F.when(is_bare, label).otherwise(F.btrim(label, F.lit(WHITE_SPACE))))
 
 
 def display_label(label: ColumnOrName) -> Column:

@@ -1,28 +1,24 @@
-"""What incremental jobs and streams share: merging deliveries and tracking what has been seen."""
+"""What incremental jobs and streams share: adding to totals and tracking what has been seen."""
 
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.sources.stored import KeyedTable
+from marginlens.operators.facts import sums_of
+from marginlens.sources import scratch
+from marginlens.sources.stored import KeyedTable, VersionedFolder
 
 
-def superseding(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
-    """The clean `deliveries` whose key the table lacks, or holds with a larger `line_no`.
-
-    Upserting only these keeps the first delivery of each key in whatever order batches come,
-    and makes a repeated batch a no-op.
-    """
-    stored = table.matching(deliveries.select(*table.keys))
-    rivals = stored.select(*table.keys, F.col("line_no").alias("stored_line_no"))
-    return (
-        deliveries.join(rivals, table.keys, "left")
-        .where("stored_line_no IS NULL OR line_no < stored_line_no")
-        .drop("stored_line_no")
-    )
+def totals_after(table: KeyedTable, change: DataFrame) -> DataFrame:
+    """The rows of a table of sums that `change` touches, with its signed measures added."""
+    sums = sums_of({name: kind for name, kind in table.columns.items() if name not in table.keys})
+    change = scratch.stage(change.groupBy(*table.keys).agg(*sums))
+    stored = table.matching(change.select(*table.keys))
+    return stored.unionByName(change).groupBy(*table.keys).agg(*sums)
 
 
 @dataclass(frozen=True)
@@ -37,7 +33,7 @@ class Backlog:
     latest: tuple[int, ...]
 
     @classmethod
-    def of(cls, derived: KeyedTable, *sources: KeyedTable) -> "Backlog":
+    def of(cls, derived: KeyedTable, *sources: VersionedFolder) -> Self:
         last = derived.latest()
         seen = tuple(map(int, last.tag.split("-"))) if last else (0,) * len(sources)
         return cls(seen, tuple(source.version_number() for source in sources))

@@ -1,28 +1,31 @@
 """Keeps stored facts current as new, late and repeated sessions and orders arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import money
-from marginlens.jobs.increments import Backlog, superseding
+from marginlens.jobs.increments import Backlog, totals_after
 from marginlens.operators import facts
 from marginlens.operators.assembly import negated, stack
-from marginlens.operators.cleaning import CAMPAIGN_DAY
+from marginlens.operators.cleaning import CAMPAIGN_DAY, SESSION_DETAILS, first_deliveries
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import COUNT, DATE, TEXT
-from marginlens.sources.stored import KeyedTable
+from marginlens.sources.stored import AppendTable, KeyedTable
 
 _SESSION_FACT_KEY = ["session_id", "order_id"]
 
 
 class FactStore:
-    """Clean sessions and orders, and the facts that follow them, under one location.
+    """Delivered sessions and orders, and the facts that follow them, under one location.
 
-    `receive` merges deliveries, and each `refresh_` method brings one fact up to date with all
-    that was received. Only affected rows are computed and written. Any call can be interrupted
-    or repeated. An order is costed, and a session given its profile, when its row is built.
+    `receive` takes deliveries in, and each `refresh_` method brings one fact up to date with all
+    that was received. The stored sessions are searched once; from there on only affected rows
+    are computed and written. Any call can be interrupted or repeated. An order is costed, and a
+    session given its profile, when its row is built.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -30,7 +33,9 @@ class FactStore:
             return KeyedTable(spark, f"{location}/{name}", columns, keys, **options)
 
         self.spark = spark
-        self.sessions = table("sessions", {**schemas.SESSIONS, "line_no": COUNT}, ["session_id"])
+        self.sessions = AppendTable(
+            spark, f"{location}/sessions", {**schemas.SESSIONS, "line_no": COUNT}
+        )
         self.orders = table(
             "orders",
             {"order_id": TEXT, "line_no": COUNT, "session_id": TEXT, **schemas.ORDER_AMOUNTS},
@@ -51,79 +56,102 @@ class FactStore:
         )
 
     def receive(self, deliveries: Shop) -> None:
-        """Merges the sessions and orders of `deliveries`; the smallest `line_no` of an id wins."""
-        sessions = superseding(self.sessions, deliveries.sessions())
-        orders = superseding(self.orders, deliveries.costed_orders)
+        """Takes in the sessions and orders of `deliveries`. An id's smallest `line_no` wins."""
+        sessions, orders = deliveries.sessions(), deliveries.costed_orders
+        rivals = self.orders.matching(deliveries.raw("shop_orders").select("order_id").distinct())
+        winners = orders.join(
+            rivals.select("order_id", F.col("line_no").alias("stored_line_no")), "order_id", "left"
+        ).where("stored_line_no IS NULL OR line_no < stored_line_no")
         concurrently(
             self.spark,
             {
-                "sessions": lambda: self.sessions.upsert(sessions),
-                "orders": lambda: self.orders.upsert(orders),
+                "sessions": lambda: self.sessions.append(sessions),
+                "orders": lambda: self.orders.upsert(winners),
             },
         )
 
     def refresh_session_fact(self, shop: Shop) -> None:
         """Rebuilds the fact rows that the backlog affects. `shop` gives profiles and hot keys."""
-        fact = self.fact_sessions
-        backlog = Backlog.of(fact, self.sessions, self.orders)
+        backlog = Backlog.of(self.fact_sessions, self.sessions, self.orders)
         if backlog.is_empty:
             return
-
-        def build(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-            hot_keys = shop.hot_fact_users, shop.hot_sessions
-            return facts.session_fact(sessions, orders, shop.raw("shop_users"), *hot_keys)
-
         if backlog.is_everything:
-            fact.replace(build(self.sessions.read(), self.orders.read()), backlog.tag)
-            return
-        affected = self._affected_sessions(backlog)
-        scope = self._with_first_visits(affected, backlog)
-        rebuilt = build(self.sessions.matching(scope), self.orders.matching(scope))
-        fact.upsert(rebuilt, backlog.tag, deleted=fact.matching(affected))
+            sessions, orders, stale = self._all_sessions(SESSION_DETAILS), self.orders.read(), None
+        else:
+            moves = self._order_moves(backlog)
+            affected = self._affected_sessions(backlog, moves, SESSION_DETAILS)
+            sessions = self._with_first_visits(affected)
+            orders = self.orders.matching(sessions.select("session_id"))
+            # A session that gains an order loses its row without one, whose order id is null.
+            stale = stack([moves, moves.select("session_id").distinct()])
+        rows = facts.session_fact(
+            sessions, orders, shop.raw("shop_users"), shop.hot_fact_users, shop.hot_sessions
+        )
+        self.fact_sessions.upsert(rows, backlog.tag, deleted=stale)
 
     def refresh_campaign_fact(self, new_spend: DataFrame | None = None) -> None:
         """Restates the campaign-days whose credits moved, and adds or replaces clean spend rows."""
         self._refresh_credits()
         fact = self.fact_campaign_daily
         backlog = Backlog.of(fact, self.credits)
-        moved = self.credits.changed_since(*backlog.seen)
-        rows = facts.campaign_daily(
-            fact.matching(moved.select(*CAMPAIGN_DAY)).select(*schemas.AD_SPEND), moved
-        )
-        if new_spend is not None:
-            new_days = new_spend.select(*CAMPAIGN_DAY)
-            added = facts.campaign_daily(new_spend, self.credits.matching(new_days))
-            rows = rows.join(new_days, CAMPAIGN_DAY, "left_anti").unionByName(added)
-        elif backlog.is_empty:
+        if backlog.is_empty and new_spend is None:
             return
-        fact.upsert(rows, backlog.tag)
+        credits = self.credits.changed_since(*backlog.seen)
+        spend = fact.matching(credits.select(*CAMPAIGN_DAY)).select(*schemas.AD_SPEND)
+        if new_spend is not None:
+            spend = stack([spend.join(new_spend, CAMPAIGN_DAY, "left_anti"), new_spend])
+            credits = self.credits.read()
+        fact.upsert(facts.campaign_daily(spend, credits), backlog.tag)
 
     def unseen_spend(self, spend: DataFrame) -> DataFrame:
         """The clean spend rows that the campaign fact lacks or holds with other figures."""
         columns = list(schemas.AD_SPEND)
         return spend.select(columns).subtract(self.fact_campaign_daily.read().select(columns))
 
-    def _affected_sessions(self, backlog: Backlog) -> DataFrame:
-        """Ids of the sessions that changed, gained an order or lost one."""
-        seen_sessions, seen_orders = backlog.seen
-        orders = self.orders.changed_since(seen_orders)
-        replaced_orders = self.orders.matching(orders.select("order_id"), as_of=seen_orders)
-        rows = stack([self.sessions.changed_since(seen_sessions), orders, replaced_orders])
-        return scratch.stage(rows.select("session_id").dropna().distinct())
+    def _order_moves(self, backlog: Backlog) -> DataFrame:
+        """`session_id, order_id` of each changed order: where it is now, and where it was."""
+        _, seen_orders = backlog.seen
+        changed = self.orders.changed_since(seen_orders)
+        replaced = self.orders.matching(changed.select("order_id"), as_of=seen_orders)
+        return scratch.stage(changed.union(replaced).select(*_SESSION_FACT_KEY).dropna())
+
+    def _affected_sessions(
+        self, backlog: Backlog, moves: DataFrame, details: Sequence[str]
+    ) -> DataFrame:
+        """Sessions that changed or whose orders did, with their `details` `before` and `after`."""
+        seen_sessions, _ = backlog.seen
+        delivery = F.struct("line_no", *details)
+        news = stack(
+            [
+                self.sessions.added_since(seen_sessions).select("session_id", delivery.alias("new")),
+                moves.select("session_id", F.lit(True).alias("orders_changed")).distinct(),
+            ]
+        )
+        stored = self.sessions.read(seen_sessions).join(news, "session_id", "left_semi")
+        return scratch.stage(
+            stack([news, stored.select("session_id", delivery.alias("old"))])
+            .groupBy("session_id")
+            .agg(
+                F.min("old").alias("before"),
+                F.min(F.coalesce("old", "new")).alias("after"),
+                F.bool_or("orders_changed").alias("orders_changed"),
+            )
+            .where("orders_changed OR before.line_no IS DISTINCT FROM after.line_no")
+        )
 
-    def _with_first_visits(self, affected: DataFrame, backlog: Backlog) -> DataFrame:
-        """Widens session ids until they hold the first visit of each of their users.
+    def _with_first_visits(self, affected: DataFrame) -> DataFrame:
+        """The affected sessions, and every other that could be the first visit of their users.
 
-        That is a new session or the one flagged so far. Only if the flagged one was itself
-        superseded can it be any of the user's sessions.
+        That is the one flagged so far. Only for a user who has had a stored session superseded
+        can it be any of their sessions.
         """
-        fact = self.fact_sessions
-        visitors = self.sessions.matching(affected).select("user_id").distinct()
-        flagged = fact.matching(visitors).where("is_new_user = 1")
-        changed = self.sessions.changed_since(backlog.seen[0]).select("session_id")
-        uprooted = fact.matching(changed).where("is_new_user = 1").select("user_id").distinct()
-        rows = stack([affected, flagged, self.sessions.matching(scratch.stage(uprooted))])
-        return scratch.stage(rows.select("session_id").distinct())
+        fact, sessions = self.fact_sessions, _side(affected, "after")
+        superseded = _side(affected.where("before.line_no != after.line_no"), "before")
+        uprooted = scratch.stage(superseded.select("user_id").distinct())
+        flagged = fact.matching(sessions.select("user_id").distinct()).where("is_new_user = 1")
+        rivals = flagged.union(fact.matching(uprooted)).select(*schemas.SESSIONS).distinct()
+        others = scratch.stage(rivals.join(affected, "session_id", "left_anti"))
+        return stack([sessions, others])
 
     def _refresh_credits(self) -> None:
         """Adds what the affected sessions earn now, and takes off what they earned before."""
@@ -131,19 +159,27 @@ class FactStore:
         if backlog.is_empty:
             return
         if backlog.is_everything:
-            self.credits.replace(_credits(self.sessions.read(), self.orders.read()), backlog.tag)
+            sessions = self._all_sessions(facts.CREDIT_DETAILS)
+            self.credits.upsert(_credits(sessions, self.orders.read()), backlog.tag)
             return
-        affected = self._affected_sessions(backlog)
-        before, after = [
-            _credits(self.sessions.matching(affected, s), self.orders.matching(affected, o))
-            for s, o in (backlog.seen, backlog.latest)
-        ]
-        sums = facts.sums_of(schemas.ATTRIBUTED)
-        change = scratch.stage(
-            stack([after, negated(before, schemas.ATTRIBUTED)]).groupBy(*CAMPAIGN_DAY).agg(*sums)
-        )
-        stored = self.credits.matching(change.select(*CAMPAIGN_DAY))
-        self.credits.upsert(stack([stored, change]).groupBy(*CAMPAIGN_DAY).agg(*sums), backlog.tag)
+        moves = self._order_moves(backlog)
+        affected = self._affected_sessions(backlog, moves, facts.CREDIT_DETAILS)
+        ids, (_, seen_orders) = affected.select("session_id"), backlog.seen
+        after = _credits(_side(affected, "after"), self.orders.matching(ids))
+        before = _credits(_side(affected, "before"), self.orders.matching(ids, as_of=seen_orders))
+        change = stack([after, negated(before, schemas.ATTRIBUTED)])
+        self.credits.upsert(totals_after(self.credits, change), backlog.tag)
+
+    def _all_sessions(self, details: Sequence[str]) -> DataFrame:
+        """Every stored session. What a single `receive` stored has no repeats to remove."""
+        stored = self.sessions.read().select("session_id", "line_no", *details)
+        is_one_batch = self.sessions.version_number() == 1
+        return stored if is_one_batch else first_deliveries(stored, ["session_id"])
+
+
+def _side(affected: DataFrame, side: str) -> DataFrame:
+    """The affected sessions that existed `before` or `after`, as they were then."""
+    return affected.where(F.col(side).isNotNull()).select("session_id", f"{side}.*")
 
 
 def _credits(sessions: DataFrame, orders: DataFrame) -> DataFrame:

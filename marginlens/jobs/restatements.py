@@ -24,7 +24,7 @@ class SpendLedger:
         """Stores the clean spend report, unless the ledger exists already."""
         if not self.table.latest():
             untouched = {"change_no": F.lit(None).cast("bigint"), "is_void": F.lit(False)}
-            self.table.replace(spend.withColumns(untouched), "start")
+            self.table.upsert(spend.withColumns(untouched), "start")
 
     def apply(self, changes: DataFrame) -> None:
         """Merges a batch of restatements in one step. Applying it again changes nothing."""

@@ -80,7 +80,8 @@ def subtotals(outcomes: DataFrame, users: DataFrame) -> DataFrame:
     """The cube of channel, device, city tier and segment, with exact distinct users.
 
     A user has one tier and one segment, so user counts add up across those two. Only channel and
-    device are expanded per user: a quarter of the rows that a plain cube would shuffle.
+    device are expanded per user, and only after the shuffle; a plain cube would shuffle every
+    session sixteen times.
     """
     measures = sums_of(
         {
@@ -94,6 +95,10 @@ def subtotals(outcomes: DataFrame, users: DataFrame) -> DataFrame:
     per_user = (
         outcomes.fillna(UNKNOWN_LABEL, ["channel"])
         .withColumnsRenamed({name: f"total_{name}" for name in ("revenue", "margin", "discount")})
+        .groupBy("user_id", "channel", "device")
+        .agg(*measures)
+        # From here to the join with the profiles, no further shuffle is needed.
+        .repartition("user_id")
         .transform(_with_subtotals, "channel", "device")
         .groupBy("user_id", "channel", "device")
         .agg(*measures)

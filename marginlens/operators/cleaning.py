@@ -36,13 +36,9 @@ def first_deliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def clean_sessions(raw: DataFrame, details: Sequence[str] = SESSION_DETAILS) -> DataFrame:
     """The first delivery of each session, with `session_id`, `line_no` and the `details`."""
-    sessions = first_deliveries(raw.select("session_id", "line_no", *details), ["session_id"])
-    repairs = {
-        "user_id": _known_user(),
-        "device": F.coalesce(normalize_label("device"), F.lit(UNKNOWN_LABEL)),
-        "channel": normalize_label("channel"),
-    }
-    return sessions.withColumns({name: repairs[name] for name in details if name in repairs})
+    columns = [normalize_label(n).alias(n) if n in ("device", "channel") else n for n in details]
+    filled = raw.fillna({"user_id": UNKNOWN_USER, "device": UNKNOWN_LABEL})
+    return first_deliveries(filled.select("session_id", "line_no", *columns), ["session_id"])
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
             *[F.min_by(name, "line_no").alias(name) for name in details],
             _delivery_count(),
         )
-        .withColumn("user_id", _known_user())
+        .fillna({"user_id": UNKNOWN_USER})
         .withColumn("net_gt_gross_flag", flag(F.col("net_amount") > F.col("gross_amount")))
     )
 
@@ -77,7 +73,3 @@ def repeats_removed() -> Column:
 
 def _delivery_count() -> Column:
     return F.count("*").alias("delivery_count")
-
-
-def _known_user() -> Column:
-    return F.coalesce("user_id", F.lit(UNKNOWN_USER))

@@ -17,14 +17,15 @@ _SALT = "_salt"
 _SIGHTINGS_PER_HOT_KEY = 500
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[str]:
-    """The most frequent values of `key` with about `min_rows` rows or more.
+def find_hot_keys(rows: DataFrame, key: str) -> list[str]:
+    """The most frequent values of `key` with about `spark.marginlens.hotKeyRows` rows or more.
 
     Frequencies are estimated from a sample of the one column, so the search shuffles next to
     nothing. A key left off a full list holds less than `1 / MAX_HOT_KEYS` of the rows.
     """
+    min_rows = int(rows.sparkSession.conf.get("spark.marginlens.hotKeyRows", str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / min_rows)
-    sightings = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    sightings = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
     hot = sightings.where(F.col("count") >= min_rows * fraction)
     return [row[key] for row in hot.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 

@@ -20,16 +20,14 @@ class Shop:
     shows no margin, for example, reads neither order lines nor products.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame], hot_key_rows: int = skew.HOT_KEY_ROWS):
+    def __init__(self, raw: Callable[[str], DataFrame]):
         """`raw` gives an input table by its name in `schemas.TABLES`."""
         self.raw = cache(raw)
-        self.hot_key_rows = hot_key_rows
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
         """The shop whose input tables lie in `data_dir` as `<name>.parquet`."""
-        hot_key_rows = spark.conf.get("spark.marginlens.hotKeyRows", str(skew.HOT_KEY_ROWS))
-        return cls(partial(read_table, spark, data_dir), int(hot_key_rows))
+        return cls(partial(read_table, spark, data_dir))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Self:
@@ -43,7 +41,7 @@ class Shop:
             table = self.raw(name)
             return table.where(condition) if name in _DELIVERIES else table
 
-        return type(self)(raw, self.hot_key_rows)
+        return type(self)(raw)
 
     def sessions(self, *details: str) -> DataFrame:
         """Clean sessions with the named columns, or with all of them."""
@@ -86,12 +84,12 @@ class Shop:
         """Users with so many sessions or orders that their work must be split."""
         visitors, buyers = [self.raw(name).select("user_id") for name in _DELIVERIES]
         activity = visitors.union(buyers).fillna(cleaning.UNKNOWN_USER)
-        return skew.find_hot_keys(activity, "user_id", self.hot_key_rows)
+        return skew.find_hot_keys(activity, "user_id")
 
     @cached_property
     def hot_sessions(self) -> list[str]:
         """Sessions with so many orders that their work must be split."""
-        return skew.find_hot_keys(self.raw("shop_orders"), "session_id", self.hot_key_rows)
+        return skew.find_hot_keys(self.raw("shop_orders"), "session_id")
 
     @cached_property
     def hot_fact_users(self) -> list[str]:

@@ -10,7 +10,6 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ class Version:
     path: str
 
 
-class StoredTable:
-    """A table that is replaced as a whole."""
+class VersionedFolder:
+    """The numbered writes under one path, which the three kinds of table below are made of."""
 
     def __init__(
         self, spark: SparkSession, path: str, columns: schemas.Columns, file_format: str = "parquet"
@@ -54,13 +53,13 @@ class StoredTable:
         self.columns = columns
         self.file_format = file_format
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
+    def versions(self, as_of: int | None = None) -> list[Version]:
+        """The finished writes, oldest first, or only those numbered up to `as_of`."""
         names = filesystem.folders_holding(self.spark, self.path, "_SUCCESS")
         return sorted(
             Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
             for name in map(_FOLDER_NAME.fullmatch, names)
-            if name
+            if name and (as_of is None or int(name[1]) <= as_of)
         )
 
     def latest(self) -> Version | None:
@@ -75,12 +74,27 @@ class StoredTable:
         """The version written under a tag, by which a restarted job recognises finished work."""
         return max((v for v in self.versions() if v.tag == tag), default=None)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of the latest one numbered up to `as_of`."""
-        live = self._live_versions(as_of)
-        if not live:
-            raise FileNotFoundError(f"no finished version under {self.path}")
-        return self._load(live[0], self.columns)
+    def _load(self, versions: Sequence[Version], columns: schemas.Columns) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, columns)
+        reader = self.spark.read.format(self.file_format).schema(schemas.struct(columns))
+        return reader.options(**_READ_OPTIONS[self.file_format]).load([v.path for v in versions])
+
+    def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
+        name = f"v{number:08d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
+        (
+            rows.write.format(self.file_format)
+            .options(**_WRITE_OPTIONS[self.file_format])
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .save(f"{self.path}/{name}")
+        )
+        log.info("stored %s/%s", self.path, name)
+
+
+class StoredTable(VersionedFolder):
+    """A table that is replaced as a whole."""
 
     def replace(
         self, rows: DataFrame, tag: str = "run", figures: Mapping[str, Column] | None = None
@@ -93,37 +107,33 @@ class StoredTable:
         figures = {"rows": F.count(F.lit(1)), **(figures or {})}
         observation = Observation()
         observed = rows.observe(observation, *[agg.alias(name) for name, agg in figures.items()])
-        number = self.version_number() + 1
-        folder = self._write(observed.select(*self.columns), number, "full", tag)
+        self._write(observed.select(*self.columns), self.version_number() + 1, "full", tag)
         report = {**observation.get, "columns": len(self.columns)}
-        log.info("stored %s: %s", folder, report)
+        log.info("%s: %s", self.path.rpartition("/")[2], report)
         return report
 
-    def _live_versions(self, as_of: int | None) -> list[Version]:
-        """The last full version and the change sets that follow it."""
-        versions = [v for v in self.versions() if as_of is None or v.number <= as_of]
-        start = max((i for i, v in enumerate(versions) if v.is_full), default=0)
-        return versions[start:]
+    def read(self, tag: str | None = None) -> DataFrame:
+        """The rows of the latest version, or of the one written under `tag`."""
+        if not (version := self.tagged(tag) if tag else self.latest()):
+            raise FileNotFoundError(f"no finished version under {self.path}")
+        return self._load([version], self.columns)
 
-    def _load(self, version: Version, columns: schemas.Columns) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(schemas.struct(columns))
-        return reader.options(**_READ_OPTIONS[self.file_format]).load(version.path)
 
-    def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> str:
-        name = f"v{number:08d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        (
-            rows.write.format(self.file_format)
-            .options(**_WRITE_OPTIONS[self.file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{name}")
-        )
-        return f"{self.path}/{name}"
+class AppendTable(VersionedFolder):
+    """A table that only grows. It is empty before the first write."""
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows.select(*self.columns), self.version_number() + 1, "changes", "run")
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self._load(self.versions(as_of), self.columns)
+
+    def added_since(self, number: int) -> DataFrame:
+        return self._load([v for v in self.versions() if v.number > number], self.columns)
 
 
-class KeyedTable(StoredTable):
-    """A Parquet table that also takes inserts, updates and deletes by key.
+class KeyedTable(VersionedFolder):
+    """A table that takes inserts, updates and deletes by key. It is empty before the first write.
 
     An upsert writes only the rows it changes, so its cost does not grow with the history. A
     reader leaves out the rows whose key turns up in a later change set. Every
@@ -144,17 +154,21 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, tag: str = "run", deleted: DataFrame | None = None) -> None:
         """In one step, remove the keys in `deleted` and then insert or replace `rows`."""
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        number = self.version_number() + 1
+
+        def entries(source: DataFrame, columns: Sequence[str], is_deleted: bool) -> DataFrame:
+            return source.selectExpr(*columns, f"{number} AS _version", f"{is_deleted} AS _deleted")
+
+        changes = entries(rows, list(self.columns), False)
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
+            removals = entries(deleted, self.keys, True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self.version_number() + 1
-        log.info("stored %s", self._write(changes, number, "changes", tag))
-        if len(self._live_versions(number)) > MAX_CHANGE_SETS:
-            self._write(self.read(), number, "full", tag)
+        self._write(changes, number, "changes", tag)
+        if number % MAX_CHANGE_SETS == 0:
+            self._write(entries(self.read(), list(self.columns), False), number, "full", tag)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those at version `as_of`. Empty before the first write."""
+        """The current rows, or those at version `as_of`."""
         return self._current(self._live_versions(as_of))
 
     def matching(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
@@ -169,31 +183,32 @@ class KeyedTable(StoredTable):
         """The current rows that were upserted after the given version."""
         return self._current([v for v in self.versions() if v.number > number and not v.is_full])
 
+    def _live_versions(self, as_of: int | None) -> list[Version]:
+        """The last full version, if there is one, and the change sets that follow it."""
+        versions = self.versions(as_of)
+        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
+        return versions[start:]
+
     def _current(self, versions: list[Version], wanted: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self.columns)
-        entries = [self._entries(version) for version in versions]
-        rows = reduce(DataFrame.union, entries).where(~F.col("_deleted"))
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        if len(entries) > 1:
-            later = reduce(DataFrame.union, entries[1:]).select(
-                *[F.col(name).alias(f"later_{name}") for name in [*self.keys, "_version"]]
-            )
-            superseded = [self._same_key(key, F.col(f"later_{key}")) for key in self.keys]
-            superseded.append(F.col("_version") < F.col("later__version"))
-            rows = rows.join(later, superseded, "left_anti")
-        return rows.select(*self.columns)
-
-    def _entries(self, version: Version) -> DataFrame:
-        if version.is_full:
-            rows = self._load(version, self.columns).withColumn("_deleted", F.lit(False))
-        else:
-            rows = self._load(version, {**self.columns, "_deleted": schemas.BOOLEAN})
-        return rows.withColumn("_version", F.lit(version.number))
-
-    def _same_key(self, key: str, other: Column) -> Column:
-        return other.eqNullSafe(F.col(key)) if key in self.nullable_keys else other == F.col(key)
+        columns = {**self.columns, "_version": schemas.INT, "_deleted": schemas.BOOLEAN}
+        rows = _narrowed(self._load(versions, columns).where("NOT _deleted"), wanted)
+        if len(versions) > 1:
+            later = self._load(versions[1:], columns).selectExpr(*self.keys, "_version")
+            same_key = [
+                f"entry.{key} {'<=>' if key in self.nullable_keys else '='} later.{key}"
+                for key in self.keys
+            ]
+            superseded = F.expr(" AND ".join([*same_key, "entry._version < later._version"]))
+            later = _narrowed(later, wanted).alias("later")
+            rows = rows.alias("entry").join(later, superseded, "left_anti")
+        return rows.selectExpr(*self.columns)
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows that match `wanted`, or all of them if they lack its columns."""
+    if wanted is None or not set(wanted.columns) <= set(rows.columns):
+        return rows
+    return rows.join(wanted, wanted.columns, "left_semi")
 
 
 def store(

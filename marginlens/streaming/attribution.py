@@ -1,8 +1,8 @@
 """Streams that credit orders to sessions, whichever of the two arrives first.
 
 A stream-to-stream join cannot do this: a delivery with a smaller `line_no` may overturn a match
-at any time. Each batch is therefore merged into stored tables, and only the orders and days that
-it affects are written again.
+at any time. Sessions are therefore appended to a stored log, in which only those that have an
+order are ever looked up. A batch writes again just the orders and days that it affects.
 """
 
 from functools import cached_property
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
 from marginlens.functions.numbers import positive
-from marginlens.jobs.increments import Backlog, superseding
+from marginlens.jobs.increments import Backlog, totals_after
 from marginlens.operators import cleaning, facts, margins, skew
 from marginlens.operators.assembly import negated, stack
 from marginlens.operators.cleaning import CAMPAIGN_DAY
@@ -20,10 +20,9 @@ from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import ATTRIBUTED_SALES, COUNT, DATE, INT, MONEY, TEXT, TIME
-from marginlens.sources.stored import KeyedTable
+from marginlens.sources.stored import AppendTable, KeyedTable
 from marginlens.streaming.job import StreamingJob, rows_of
 
-_CHANNEL_DAY = ["date", "channel"]
 _TOUCH = {name: schemas.SESSIONS[name] for name in facts.CREDIT_DETAILS}
 
 
@@ -40,24 +39,33 @@ class LastTouch(StreamingJob):
     }
 
     @cached_property
-    def sessions(self) -> KeyedTable:
+    def sessions(self) -> AppendTable:
         columns = {"session_id": TEXT, "line_no": COUNT, **_TOUCH}
-        return self.table("sessions", columns, ["session_id"])
+        return AppendTable(self.spark, f"{self.output_dir}/sessions", columns)
 
     @cached_property
     def orders(self) -> KeyedTable:
         columns = {**self.order_columns, "is_matched": INT, **_TOUCH}
-        return self.table("orders", columns, ["order_id"])
+        return KeyedTable(self.spark, f"{self.output_dir}/orders", columns, ["order_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         sessions = cleaning.clean_sessions(rows_of(batch, "web_sessions"), facts.CREDIT_DETAILS)
-        self.sessions.upsert(superseding(self.sessions, sessions))
-
+        deliveries = concurrently(
+            self.spark,
+            {
+                "sessions": lambda: self.sessions.append(sessions),
+                "orders": lambda: scratch.stage(rows_of(batch, "shop_orders")),
+            },
+        )["orders"]
         backlog = Backlog.of(self.orders, self.sessions)
-        arrived = self.clean_orders(rows_of(batch, "shop_orders"))
-        changed_sessions = self.sessions.changed_since(*backlog.seen).select("session_id")
-        rivals = self.orders.matching(arrived.select("order_id"))
-        candidates = stack([self.orders.matching(changed_sessions), rivals, arrived])
+        new_sessions = self.sessions.added_since(*backlog.seen)
+        candidates = stack(
+            [
+                self.clean_orders(deliveries),
+                self.orders.matching(deliveries.select("order_id").distinct()),
+                self.orders.matching(new_sessions.select("session_id")),
+            ]
+        )
         pending = cleaning.first_deliveries(candidates.select(*self.order_columns), ["order_id"])
         self.orders.upsert(self._with_sessions(scratch.stage(pending)), backlog.tag)
 
@@ -70,8 +78,11 @@ class LastTouch(StreamingJob):
 
     def _with_sessions(self, orders: DataFrame) -> DataFrame:
         linked = orders.where(F.col("session_id").isNotNull())
-        sessions = self.sessions.matching(linked.select("session_id").distinct())
-        touches = sessions.select("session_id", F.lit(1).alias("is_matched"), *_TOUCH)
+        ids = linked.select("session_id").distinct()
+        deliveries = self.sessions.read().join(ids, "session_id", "left_semi")
+        touches = cleaning.first_deliveries(deliveries, ["session_id"]).select(
+            "session_id", F.lit(1).alias("is_matched"), *_TOUCH
+        )
         hot = skew.find_hot_keys(linked, "session_id")
         matched = skew.join_lookup(linked, touches, ["session_id"], hot, ["order_id"])
         unlinked = orders.where(F.col("session_id").isNull())
@@ -92,14 +103,15 @@ class ChannelRoas(LastTouch):
         self.static_dir = static_dir or landing_dir
 
     @cached_property
-    def spend(self) -> KeyedTable:
+    def spend(self) -> AppendTable:
         columns = {"date": DATE, "campaign_id": TEXT, "channel": TEXT, "spend": MONEY}
-        return self.table("spend", columns, CAMPAIGN_DAY)
+        return AppendTable(self.spark, f"{self.output_dir}/spend", columns)
 
     @cached_property
     def channel_days(self) -> KeyedTable:
         columns = {"date": DATE, "channel": TEXT, "total_spend": MONEY, **ATTRIBUTED_SALES}
-        return self.table("channel_days", columns, _CHANNEL_DAY)
+        path = f"{self.output_dir}/channel_days"
+        return KeyedTable(self.spark, path, columns, ["date", "channel"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         merge_orders = super().merge
@@ -107,7 +119,7 @@ class ChannelRoas(LastTouch):
             self.spark,
             {
                 "orders": lambda: merge_orders(batch, batch_id),
-                "spend": lambda: self._merge_spend(rows_of(batch, "ad_spend")),
+                "spend": lambda: self._add_unseen_spend(rows_of(batch, "ad_spend")),
             },
         )
         self._refresh_channel_days()
@@ -120,15 +132,14 @@ class ChannelRoas(LastTouch):
         )
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
-        orders = cleaning.clean_orders(deliveries)
         lines = Shop.open(self.spark, self.static_dir).lines
-        their_lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
-        return margins.with_margins(orders, their_lines)
+        their_lines = lines.join(deliveries.select("order_id"), "order_id", "left_semi")
+        return margins.with_margins(cleaning.clean_orders(deliveries), their_lines)
 
-    def _merge_spend(self, deliveries: DataFrame) -> None:
-        spend = cleaning.clean_ad_spend(deliveries)
-        known = self.spend.matching(spend.select(*CAMPAIGN_DAY))
-        self.spend.upsert(spend.join(known, CAMPAIGN_DAY, "left_anti"))
+    def _add_unseen_spend(self, deliveries: DataFrame) -> None:
+        spend = scratch.stage(cleaning.clean_ad_spend(deliveries).select(*self.spend.columns))
+        known = self.spend.read().join(spend, CAMPAIGN_DAY, "left_semi")
+        self.spend.append(spend.join(known, CAMPAIGN_DAY, "left_anti"))
 
     def _refresh_channel_days(self) -> None:
         """Adds to each channel-day what changed for it.
@@ -138,27 +149,26 @@ class ChannelRoas(LastTouch):
         """
         backlog = Backlog.of(self.channel_days, self.orders, self.spend)
         seen_orders, seen_spend = backlog.seen
-        new_spend = self.spend.changed_since(seen_spend)
+        new_spend = self.spend.added_since(seen_spend)
         changed = self.orders.changed_since(seen_orders)
         replaced = self.orders.matching(changed.select("order_id"), as_of=seen_orders)
         waiting = _sales(self.orders.read(seen_orders)).join(new_spend, CAMPAIGN_DAY, "left_semi")
-        moves = stack([_sales(changed), negated(_sales(replaced), ATTRIBUTED_SALES), waiting])
-        credited = moves.join(self.spend.read().drop("spend"), CAMPAIGN_DAY)
-
-        sums = facts.sums_of({"total_spend": MONEY, **ATTRIBUTED_SALES})
-        entries = stack([credited, new_spend.withColumnRenamed("spend", "total_spend")])
-        change = scratch.stage(facts.with_channel(entries).groupBy(*_CHANNEL_DAY).agg(*sums))
-        stored = self.channel_days.matching(change.select(*_CHANNEL_DAY))
-        updated = stack([stored, change]).groupBy(*_CHANNEL_DAY).agg(*sums)
+        credited = (
+            stack([_sales(changed), negated(_sales(replaced), ATTRIBUTED_SALES), waiting])
+            .groupBy(*CAMPAIGN_DAY)
+            .agg(*facts.sums_of(ATTRIBUTED_SALES))
+            .join(self.spend.read().drop("spend"), CAMPAIGN_DAY)
+        )
+        change = stack([credited, new_spend.withColumnRenamed("spend", "total_spend")])
+        updated = totals_after(self.channel_days, facts.with_channel(change))
         self.channel_days.upsert(updated, backlog.tag)
 
 
 def _sales(orders: DataFrame) -> DataFrame:
-    """Matched orders summed by the campaign-day of their session."""
-    measures = {
-        "attributed_orders": F.lit(1),
-        "attributed_revenue": F.col("gross_amount"),
-        "attributed_margin": F.col("true_margin"),
-    }
-    credited = facts.creditable(orders).withColumns(measures)
-    return credited.groupBy(*CAMPAIGN_DAY).agg(*facts.sums_of(ATTRIBUTED_SALES))
+    """What each matched order adds to the campaign-day of its session."""
+    return facts.creditable(orders).selectExpr(
+        *CAMPAIGN_DAY,
+        "1 AS attributed_orders",
+        "gross_amount AS attributed_revenue",
+        "true_margin AS attributed_margin",
+    )

@@ -1,7 +1,7 @@
 """The frame of a streaming job: file streams in, idempotent merges into stored tables out."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.operators.assembly import labelled
 from marginlens.sources import schemas
-from marginlens.sources.stored import KeyedTable
 from marginlens.sources.tables import table_path
 
 # No delivery is ever too late, so state is never evicted and must not live on the heap.
@@ -72,9 +71,6 @@ class StreamingJob(ABC):
         schema = schemas.struct(schemas.TABLES[feed])
         return self.spark.readStream.schema(schema).parquet(table_path(self.landing_dir, feed))
 
-    def table(self, name: str, columns: schemas.Columns, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", columns, keys)
-
 
 def rows_of(batch: DataFrame, feed: str) -> DataFrame:
     """One feed's rows in a batch of several."""

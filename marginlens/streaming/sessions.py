@@ -19,8 +19,9 @@ class CleanSessions(StreamingJob):
 
     @cached_property
     def sessions(self) -> KeyedTable:
-        columns = {"session_id": TEXT, "line_no": COUNT, **schemas.SESSIONS}
-        return self.table("sessions", {**columns, "delivery_count": COUNT}, ["session_id"])
+        clean = {"session_id": TEXT, "line_no": COUNT, **schemas.SESSIONS}
+        columns = {**clean, "delivery_count": COUNT}
+        return KeyedTable(self.spark, f"{self.output_dir}/sessions", columns, ["session_id"])
 
     def updates(self) -> DataFrame:
         return cleaning.clean_sessions(self.stream("web_sessions"))
@@ -55,7 +56,7 @@ class FirstSessions(StreamingJob):
     @cached_property
     def users(self) -> KeyedTable:
         columns = {"user_id": TEXT, **self._FIRST_VISIT, "session_count": COUNT}
-        return self.table("users", columns, ["user_id"])
+        return KeyedTable(self.spark, f"{self.output_dir}/users", columns, ["user_id"])
 
     def updates(self) -> DataFrame:
         # In a stream this is the batch's start time, which stays the same if it is run again.

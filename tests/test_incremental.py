@@ -3,6 +3,7 @@
 import random
 from contextlib import contextmanager
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from marginlens.jobs.restatements import SpendLedger
 from marginlens.plans.incremental import LAST_CLOSE
 from marginlens.session import concurrently
 from marginlens.sources import schemas
+from marginlens.sources.stored import KeyedTable
 from marginlens.streaming.attribution import ChannelRoas
 from marginlens.streaming.backfill import land
 from marginlens.streaming.sessions import CleanSessions, FirstSessions
@@ -22,18 +24,17 @@ from tests.helpers import assert_same_rows, defined_rows, frame, pick, rows_of,
 
 
 @contextmanager
-def crashing_after_upsert(table, error=InterruptedError):
+def crashing_after_write(table, error=InterruptedError):
     """Expects a failure that comes just after the table has been written."""
-    upsert = table.upsert
+    method = "upsert" if isinstance(table, KeyedTable) else "append"
+    write = getattr(table, method)
 
     def crash(*args, **options):
-        upsert(*args, **options)
+        write(*args, **options)
         raise InterruptedError("stopped for the test")
 
-    table.upsert = crash
-    with pytest.raises(error, match="stopped for the test"):
+    with mock.patch.object(table, method, crash), pytest.raises(error, match="for the test"):
         yield
-    del table.upsert
 
 
 @pytest.fixture(scope="module")
@@ -88,9 +89,9 @@ def test_interrupted_and_repeated_merges_end_at_the_full_facts(spark, data_dirs,
     store.receive(shop.delivered(F.col("line_no") > 3000))
     refresh(shop.spend.where("date < '2026-02-15'").withColumn("clicks", F.abs("clicks")))
     rest = shop.delivered(F.col("line_no") <= 3000)
-    with crashing_after_upsert(store.orders):
+    with crashing_after_write(store.orders):
         store.receive(rest)
-    with crashing_after_upsert(store.credits):
+    with crashing_after_write(store.credits):
         store.refresh_campaign_fact()
     for _ in range(2):
         store.receive(rest)
@@ -142,7 +143,7 @@ def test_a_batch_that_is_run_again_counts_once(
             land(new_job(), feed, frame(spark, feed, rows[middle:] if half else rows[:middle]))
         for table in crashes:
             job = new_job()
-            with crashing_after_upsert(getattr(job, table), StreamingQueryException):
+            with crashing_after_write(getattr(job, table), StreamingQueryException):
                 job.catch_up()
         new_job().catch_up()
     assert_same_rows(rows_of(new_job().result()), defined_rows(definition, data_dirs["messy"]))

@@ -48,15 +48,15 @@ def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
 
 
 def test_upserts_deletes_and_history_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 3)
     table = KeyedTable(spark, str(tmp_path), {"k": TEXT, "v": INT}, ["k"], nullable_keys=["k"])
     assert content(table.read()) == []
-    table.replace(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
+    table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
     table.upsert(pairs(spark, ("a", 2), (None, 2)), deleted=pairs(spark, ("a", 0), ("b", 0)))
     table.upsert(pairs(spark, ("d", 3)))
     table.upsert(pairs(spark, ("b", 4)), deleted=pairs(spark, ("d", 0)))
 
-    assert [v.number for v in table.versions() if v.is_full] == [1, 3]
+    assert [v.number for v in table.versions() if v.is_full] == [3]
     assert content(table.read()) == [("a", 2), ("b", 4), ("c", 1), (None, 2)]
     assert content(table.read(as_of=2)) == [("a", 2), ("c", 1), (None, 2)]
     assert content(table.changed_since(1)) == [("a", 2), ("b", 4), (None, 2)]
