@@ -62,6 +62,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def exceeds(value: ColumnOrName, limit: ColumnOrName) -> Column:
+    """Whether one computed double is above another by more than rounding error."""
+    return as_column(value) - as_column(limit) > 1e-14 * F.abs(limit)
+
+
 def round_half_even(value: ColumnOrName, digits: int = 0) -> Column:
     scale = 10**digits
     return F.rint(double(value) * scale) / scale

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
 from marginlens.functions.dates import month_start
-from marginlens.functions.numbers import flag, or_zero, percent_change, ratio, share_pct, total
+from marginlens.functions.numbers import (
+    exceeds,
+    flag,
+    or_zero,
+    percent_change,
+    ratio,
+    share_pct,
+    total,
+)
 from marginlens.operators.facts import roll_up, sums_of, with_channel
 from marginlens.sources.schemas import MONEY
 from marginlens.sources.tables import literal_table
@@ -154,7 +162,7 @@ def scenarios(
 
 def constraint_check(projection: DataFrame) -> DataFrame:
     """Where the plan breaks its share limits or spend bounds. Meeting a limit is no breach."""
-    share, spend = F.col("proposed_share_pct"), F.col("proposed_spend")
+    share = F.col("proposed_share_pct")
     outside_limits = (share < F.col("min_share_pct")) | (share > F.col("max_share_pct"))
     return planned(projection).select(
         "channel",
@@ -165,8 +173,8 @@ def constraint_check(projection: DataFrame) -> DataFrame:
         "min_spend",
         "max_spend",
         flag(outside_limits).alias("share_breach"),
-        flag(spend < F.col("min_spend")).alias("below_min_spend"),
-        flag(spend > F.col("max_spend")).alias("above_max_spend"),
+        flag(exceeds("min_spend", "proposed_spend")).alias("below_min_spend"),
+        flag(exceeds("proposed_spend", "max_spend")).alias("above_max_spend"),
     )
 
 
@@ -202,8 +210,11 @@ def decisions(
     plan: DataFrame, true_cac: DataFrame, effects: DataFrame, wasteful: DataFrame
 ) -> DataFrame:
     """Per channel of a `reallocation`, the evidence from the other reports and what to do."""
-    move = F.col("proposed_share_pct") - F.col("current_share_pct")
-    advice = F.when(move > 0, "increase").when(move < 0, "decrease").otherwise("hold")
+    advice = (
+        F.when(exceeds("proposed_share_pct", "current_share_pct"), "increase")
+        .when(exceeds("current_share_pct", "proposed_share_pct"), "decrease")
+        .otherwise("hold")
+    )
     return (
         plan.join(true_cac.select("channel", "true_cac"), "channel", "left")
         .join(effects, "channel", "left")

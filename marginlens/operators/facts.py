@@ -160,14 +160,15 @@ def campaign_credits(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def campaign_daily(spend: DataFrame, credits: DataFrame) -> DataFrame:
-    """Every clean spend row with its credits and five efficiency ratios.
+def credited_spend(spend: DataFrame, credits: DataFrame) -> DataFrame:
+    """Every clean spend row with its credits, or zeros. Credits without a spend row drop out."""
+    days = spend.join(credits, CAMPAIGN_DAY, "left").fillna(0, list(schemas.ATTRIBUTED))
+    return days.selectExpr(*schemas.AD_SPEND, *schemas.ATTRIBUTED)
 
-    Credits without a spend row drop out. A ratio is null unless its divisor is positive.
-    """
-    attributed = [or_zero(name).alias(name) for name in schemas.ATTRIBUTED]
-    days = spend.join(credits, CAMPAIGN_DAY, "left").select(*schemas.AD_SPEND, *attributed)
-    return days.select(
+
+def campaign_daily(spend: DataFrame, credits: DataFrame) -> DataFrame:
+    """`credited_spend` with five efficiency ratios, each null unless its divisor is positive."""
+    return credited_spend(spend, credits).select(
         "*",
         kpis.roas("attributed_revenue", positive("spend")),
         kpis.cpc("spend", positive("clicks")),

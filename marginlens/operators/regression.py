@@ -241,7 +241,7 @@ class SpendModel:
 
     @property
     def _train_r2(self) -> float:
-        return 1 - self._residuals.sse / self._sst
+        return 1 - self._residuals.sse / self._sst if len(self.fit.coefficients) > 1 else 0.0
 
     def _days(self, split: str) -> DataFrame:
         return self.frame.where(F.col("split") == split)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import cleaning, facts, margins, skew
-from marginlens.sources.tables import fits_broadcast, read_table
+from marginlens.sources.tables import prefiltered, read_table
 
 _DELIVERIES = ("web_sessions", "shop_orders")
 
@@ -49,15 +49,9 @@ class Shop:
         return cleaning.clean_sessions(raw, details or cleaning.SESSION_DETAILS)
 
     def buying_sessions(self, *details: str) -> DataFrame:
-        """Clean sessions for joining to orders; those without an order may be missing.
-
-        If the orders' session ids can be broadcast, the other sessions are dropped at the scan
-        and never shuffled. If not, the join itself drops them at no extra cost.
-        """
-        raw, named = self.raw("web_sessions"), self.raw("shop_orders").select("session_id")
-        if fits_broadcast(named):
-            raw = raw.join(named, "session_id", "left_semi")
-        return cleaning.clean_sessions(raw, details)
+        """Clean sessions for joining to orders; those without an order may be missing."""
+        named = self.raw("shop_orders").select("session_id")
+        return cleaning.clean_sessions(prefiltered(self.raw("web_sessions"), named), details)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -114,8 +108,8 @@ class Shop:
 
     @cached_property
     def campaign_sales(self) -> DataFrame:
-        """The campaign-day fact without session counts, for which the buying sessions suffice."""
+        """Spend and sales per campaign-day. Cheaper than the fact, as only buying sessions count."""
         sessions = self.buying_sessions(*facts.CREDIT_DETAILS)
         outcomes = facts.session_outcomes(sessions, self.costed_orders).where("order_count > 0")
         credits = facts.campaign_credits(outcomes)
-        return facts.campaign_daily(self.spend, credits).drop("attributed_sessions", "cvr")
+        return facts.credited_spend(self.spend, credits).drop("attributed_sessions")

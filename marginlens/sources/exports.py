@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from marginlens.sources import filesystem, scratch
 from marginlens.sources.csv_records import computed_once, with_layout
 from marginlens.sources.schemas import FEEDS, Feed
-from marginlens.sources.tables import literal_table, read_table, table_path
+from marginlens.sources.tables import estimated_bytes, literal_table, read_table, table_path
 
+LINES_PER_BLOCK = 2_000
+
+_SPLIT_BYTES = 128 * 2**20
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -51,26 +54,34 @@ class ExportTable:
         text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
         lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
         files = (
-            _use_all_cores(self.files.where(F.col("feed").isin([feed.name for feed in feeds])))
+            self.files.where(F.col("feed").isin([feed.name for feed in feeds]))
             .select("file_name", "feed", computed_once(lines).alias("lines"))
-            .withColumn("header", F.get("lines", 0))
+            .where(F.size("lines") > 1)
+        )
+        starts = F.sequence(F.lit(1), F.size("lines") - 1, F.lit(LINES_PER_BLOCK))
+        blocks = F.transform(starts, lambda n: F.struct(n, F.slice("lines", n + 1, LINES_PER_BLOCK)))
+        pieces = files.select(
+            "file_name",
+            "feed",
+            F.get("lines", 0).alias("header"),
+            F.inline(blocks).alias("start", "block"),
         )
-        numbered = F.posexplode("lines").alias("record_no", "text")
+        record_no = (F.col("start") + F.col("offset")).cast("bigint")
         return (
-            with_layout(files, feeds)
-            .select("file_name", "feed", "width", "positions", numbered)
-            .where(F.col("record_no") > 0)
-            .withColumn("record_no", F.col("record_no").cast("bigint"))
+            with_layout(self._on_all_cores(pieces), feeds)
+            .select("*", F.posexplode("block").alias("offset", "text"))
+            .select("file_name", "feed", "width", "positions", record_no.alias("record_no"), "text")
         )
 
     def documents(self, feed: Feed) -> DataFrame:
         return self.files.where(F.col("feed") == feed.name).select("file_name", "body")
 
-
-def _use_all_cores(files: DataFrame) -> DataFrame:
-    """Text compresses so well that a scan can have fewer tasks than parsing it deserves."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
+    def _on_all_cores(self, pieces: DataFrame) -> DataFrame:
+        """Spreads blocks of lines if the table is too small for its scan to occupy the cluster."""
+        cores = pieces.sparkSession.sparkContext.defaultParallelism
+        if estimated_bytes(self.files) > cores * _SPLIT_BYTES:
+            return pieces
+        return pieces.repartition(cores, "file_name", "start")
 
 
 class ExportFolder:

@@ -20,10 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of a scan is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a table's size, which for a scan comes from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drops the rows that a later join on `keys` would, if that can be done without a shuffle.
+
+    That is so while `keys` is within `spark.sql.autoBroadcastJoinThreshold`. Beyond it, the rows
+    are returned whole.
+    """
+    if estimated_bytes(keys) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -21,6 +21,7 @@ from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import ATTRIBUTED_SALES, COUNT, DATE, INT, MONEY, TEXT, TIME
 from marginlens.sources.stored import AppendTable, KeyedTable
+from marginlens.sources.tables import prefiltered
 from marginlens.streaming.job import StreamingJob, rows_of
 
 _TOUCH = {name: schemas.SESSIONS[name] for name in facts.CREDIT_DETAILS}
@@ -133,7 +134,7 @@ class ChannelRoas(LastTouch):
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
         lines = Shop.open(self.spark, self.static_dir).lines
-        their_lines = lines.join(deliveries.select("order_id"), "order_id", "left_semi")
+        their_lines = prefiltered(lines, deliveries.select("order_id"))
         return margins.with_margins(cleaning.clean_orders(deliveries), their_lines)
 
     def _add_unseen_spend(self, deliveries: DataFrame) -> None:
