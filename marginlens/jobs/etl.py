@@ -51,6 +51,7 @@ def quarantine(records: DataFrame, output_dir: str) -> DataFrame:
     return store(feeds.rejected(records), f"{output_dir}/quarantine")
 
 
+@scratch.scope()
 def run_etl(spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv") -> dict:
     """Builds the facts from the exports in `input_dir`, and returns a report of the run.
 

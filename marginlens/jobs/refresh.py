@@ -70,6 +70,7 @@ class FactStore:
             },
         )
 
+    @scratch.scope()
     def refresh_session_fact(self, shop: Shop) -> None:
         """Rebuilds the fact rows that the backlog affects. `shop` gives profiles and hot keys."""
         backlog = Backlog.of(self.fact_sessions, self.sessions, self.orders)
@@ -89,6 +90,7 @@ class FactStore:
         )
         self.fact_sessions.upsert(rows, backlog.tag, deleted=stale)
 
+    @scratch.scope()
     def refresh_campaign_fact(self, new_spend: DataFrame | None = None) -> None:
         """Restates the campaign-days whose credits moved, and adds or replaces clean spend rows."""
         self._refresh_credits()
@@ -121,12 +123,9 @@ class FactStore:
         """Sessions that changed or whose orders did, with their `details` `before` and `after`."""
         seen_sessions, _ = backlog.seen
         delivery = F.struct("line_no", *details)
-        news = stack(
-            [
-                self.sessions.added_since(seen_sessions).select("session_id", delivery.alias("new")),
-                moves.select("session_id", F.lit(True).alias("orders_changed")).distinct(),
-            ]
-        )
+        added = self.sessions.added_since(seen_sessions).select("session_id", delivery.alias("new"))
+        with_new_orders = moves.select("session_id", F.lit(True).alias("orders_changed")).distinct()
+        news = stack([added, with_new_orders])
         stored = self.sessions.read(seen_sessions).join(news, "session_id", "left_semi")
         return scratch.stage(
             stack([news, stored.select("session_id", delivery.alias("old"))])

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.functions.labels import normalize_label
-from marginlens.operators.cleaning import CAMPAIGN_DAY
+from marginlens.operators.cleaning import CAMPAIGN_DAY, newest_restatements
 from marginlens.sources import schemas
 from marginlens.sources.stored import KeyedTable
 
@@ -28,14 +27,7 @@ class SpendLedger:
 
     def apply(self, changes: DataFrame) -> None:
         """Merges a batch of restatements in one step. Applying it again changes nothing."""
-        details = [name for name in self.table.columns if name not in CAMPAIGN_DAY]
-        newest = (
-            changes.groupBy(*CAMPAIGN_DAY)
-            .agg(F.max_by(F.struct(*details), "change_no").alias("change"))
-            .select(*CAMPAIGN_DAY, "change.*")
-            .withColumn("channel", normalize_label("channel"))
-            .fillna({"is_void": False})
-        )
+        newest = newest_restatements(changes)
         stored = self.table.matching(newest.select(*CAMPAIGN_DAY))
         applied = stored.select(*CAMPAIGN_DAY, F.col("change_no").alias("applied_no"))
         newer = "applied_no IS NULL OR change_no > applied_no"

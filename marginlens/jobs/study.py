@@ -22,6 +22,7 @@ from marginlens.sources import scratch
 from marginlens.sources.stored import store
 
 
+@scratch.scope()
 def run_study(
     spark: SparkSession,
     input_dir: str,
@@ -63,7 +64,8 @@ def run_study(
         hot_keys = shop.hot_fact_users, shop.hot_sessions
         write(fact_sessions=facts.session_fact(shop.sessions(), orders, users, *hot_keys))
         outcomes = facts.outcomes_of_fact(stored["fact_sessions"])
-        write(fact_campaign_daily=facts.campaign_daily(shop.spend, facts.campaign_credits(outcomes)))
+        credits = facts.campaign_credits(outcomes)
+        write(fact_campaign_daily=facts.campaign_daily(shop.spend, credits))
         days = stored["fact_campaign_daily"]
         projection = budget.project(days, plan)
         write(

@@ -52,8 +52,8 @@ def last_session(
         "line_no",
         F.struct("session_id", "session_ts", "channel", "campaign_id").alias("visit"),
     )
-    sales = orders.select(
-        "user_id", "order_ts", F.lit(True).alias("is_order"), "order_id", "session_id", "gross_amount"
+    sales = orders.selectExpr(
+        "user_id", "order_ts", "true AS is_order", "order_id", "session_id", "gross_amount"
     )
     events = stack([visits, traceable(sales, "order_ts")])
     traced = Timeline(hot_users, tie_breaks=["is_order", "line_no"]).with_previous(events, "visit")
@@ -175,7 +175,7 @@ def _while_open(name: str, value: Column) -> tuple[dict, dict, Column]:
 
 
 def _weigh_edges(events: DataFrame, timeline: Timeline) -> DataFrame:
-    """Gives each edge the visit weight on its window's side, and drops visits outside all windows."""
+    """Gives each edge the visit weight on its window's side. Drops visits that touch no order."""
     change, initial, open_windows = _while_open("windows", F.lit(1))
     summed = timeline.with_sums(
         events,

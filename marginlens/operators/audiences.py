@@ -6,14 +6,18 @@ Rows are summed per user before they meet the profiles, so a very busy user is o
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
+from marginlens.functions.dates import month_start
 from marginlens.functions.numbers import (
     double,
+    money,
     money_total,
+    or_zero,
     percent_change,
+    positive,
     ratio,
     round_half_even,
     share_pct,
@@ -21,7 +25,7 @@ from marginlens.functions.numbers import (
 )
 from marginlens.operators.assembly import stack
 from marginlens.operators.cleaning import UNKNOWN_LABEL, UNKNOWN_USER
-from marginlens.operators.facts import sums_of, with_channel
+from marginlens.operators.facts import roll_up, sums_of, with_channel
 from marginlens.sources.schemas import COUNT, MONEY
 from marginlens.sources.tables import literal_table
 
@@ -194,3 +198,47 @@ def holdout_lift(
         .withColumn("expected_during", expected)
         .withColumn("lift_pct", percent_change("treated_during", "expected_during"))
     )
+
+
+def cohort_payback(sessions: DataFrame, orders: DataFrame, spend: DataFrame) -> DataFrame:
+    """How the users that a channel won in a month earn back that month's spend.
+
+    A known user belongs to the channel and month of their first visit, and brings along all
+    their dated orders, wherever placed. There is a row for that month, of age 0, and for each
+    later month with an order. `payback` passes 1 when the margin so far covers the spend.
+    """
+    cohort = ["channel", "cohort_month"]
+    members = with_channel(
+        sessions.where((F.col("user_id") != UNKNOWN_USER) & F.col("session_ts").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(F.struct("session_ts", "line_no", "channel")).alias("first"))
+        .select("user_id", "first.channel", _month("first.session_ts").alias("cohort_month"))
+    )
+    purchases = (
+        orders.dropna(subset=["order_ts"])
+        .groupBy("user_id", _month("order_ts").alias("month"))
+        .agg(F.count("*").alias("order_count"), F.sum("true_margin").alias("margin"))
+    )
+    age = F.greatest(F.months_between("month", "cohort_month").cast("int"), F.lit(0))
+    by_age = Window.partitionBy(*cohort).orderBy("age_months")
+    margin_so_far = money(F.sum("margin").over(by_age))
+    return (
+        stack([members.withColumn("joined", F.lit(1)), members.join(purchases, "user_id")])
+        .groupBy(*cohort, age.alias("age_months"))
+        .agg(*sums_of({"joined": COUNT, "order_count": COUNT, "margin": MONEY}))
+        .join(roll_up(spend, "channel", _month("date").alias("cohort_month")), cohort, "left")
+        .select(
+            *cohort,
+            "age_months",
+            F.sum("joined").over(by_age).alias("new_users"),
+            or_zero("total_spend").alias("cohort_spend"),
+            "order_count",
+            "margin",
+            margin_so_far.alias("cumulative_margin"),
+            ratio(margin_so_far, positive("total_spend")).alias("payback"),
+        )
+    )
+
+
+def _month(time: str) -> Column:
+    return month_start(F.to_date(time))

@@ -188,13 +188,13 @@ def fatigue_trends(spend: DataFrame) -> DataFrame:
 def executive_kpis(campaign_days: DataFrame, start: date, end: date) -> DataFrame:
     """Headline figures of a period, both ends included: in total, per channel and per campaign."""
     labels = {"total": F.lit("all"), "channel": F.col("channel"), "campaign": F.col("campaign_id")}
-    grains = [F.struct(F.lit(g).alias("grain"), label.alias("label")) for g, label in labels.items()]
+    grains = F.map_from_arrays(F.lit(list(labels)), F.array(*labels.values()))
     period = with_channel(campaign_days).where(F.col("date").between(start, end))
     # The blank row makes the total appear for a period without spend too.
     blank_total = literal_table(
         period.sparkSession, [{"grain": "total", "label": "all"}], "grain string, label string"
     )
-    rows = stack([period.select("*", F.inline(F.array(*grains))), blank_total])
+    rows = stack([period.select("*", F.explode(grains).alias("grain", "label")), blank_total])
     return roll_up(rows, "grain", "label").select(
         "grain",
         "label",

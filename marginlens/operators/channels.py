@@ -1,11 +1,22 @@
 """Reports with one row per advertising channel."""
 
-from pyspark.sql import DataFrame, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
-from marginlens.functions.numbers import money, money_total, place, ratio, share_pct, total
-from marginlens.operators.assembly import side_by_side
+from marginlens.functions.numbers import (
+    double,
+    money,
+    money_total,
+    percent_change,
+    place,
+    ratio,
+    share_pct,
+    total,
+)
+from marginlens.operators.assembly import labelled, side_by_side
 from marginlens.operators.cleaning import CAMPAIGN_DAY
 from marginlens.operators.facts import creditable, roll_up, with_channel
 
@@ -109,33 +120,101 @@ def blended_vs_attributed(campaign_days: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
-def outlier_sensitivity(spend: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Margin ROAS with all orders, without margin outliers, and without any flagged order."""
-    is_usual = F.col("margin_outlier_flag") == 0
-    is_unflagged = is_usual & (F.col("net_gt_gross_flag") == 0)
-    measures = {
-        "total_margin": F.col("true_margin"),
-        "usual_margin": F.when(is_usual, F.col("true_margin")),
-        "unflagged_margin": F.when(is_unflagged, F.col("true_margin")),
-        "outlier_orders": F.col("margin_outlier_flag"),
-        "net_gt_gross_orders": F.col("net_gt_gross_flag"),
-    }
-    sums = [total(name).alias(name) for name in measures]
-    by_session = orders.withColumns(measures).groupBy("session_id").agg(*sums)
+def _credited_totals(
+    spend: DataFrame, sessions: DataFrame, orders: DataFrame, **measures: Column
+) -> DataFrame:
+    """Per channel, spend and margin, and the sums of further `measures` of its credited orders."""
+    sums = [money_total("total_margin").alias("total_margin")]
+    sums += [total(name).alias(name) for name in measures]
+    measured = orders.withColumns({"total_margin": F.col("true_margin"), **measures})
+    by_session = measured.groupBy("session_id").agg(*sums)
     credits = creditable(sessions).join(by_session, "session_id").groupBy(*CAMPAIGN_DAY).agg(*sums)
     return (
         with_channel(spend)
         .join(credits, CAMPAIGN_DAY, "left")
         .groupBy("channel")
         .agg(money_total("spend").alias("total_spend"), *sums)
-        .select(
-            "channel",
-            "total_spend",
-            money("total_margin").alias("total_margin"),
-            kpis.margin_roas(),
-            "outlier_orders",
-            "net_gt_gross_orders",
-            kpis.margin_roas("usual_margin").alias("margin_roas_no_outliers"),
-            kpis.margin_roas("unflagged_margin").alias("margin_roas_no_flags"),
-        )
     )
+
+
+def outlier_sensitivity(spend: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Margin ROAS with all orders, without margin outliers, and without any flagged order."""
+    is_usual = F.col("margin_outlier_flag") == 0
+    is_unflagged = is_usual & (F.col("net_gt_gross_flag") == 0)
+    return _credited_totals(
+        spend,
+        sessions,
+        orders,
+        usual_margin=F.when(is_usual, F.col("true_margin")),
+        unflagged_margin=F.when(is_unflagged, F.col("true_margin")),
+        outlier_orders=F.col("margin_outlier_flag"),
+        net_gt_gross_orders=F.col("net_gt_gross_flag"),
+    ).select(
+        "channel",
+        "total_spend",
+        "total_margin",
+        kpis.margin_roas(),
+        "outlier_orders",
+        "net_gt_gross_orders",
+        kpis.margin_roas("usual_margin").alias("margin_roas_no_outliers"),
+        kpis.margin_roas("unflagged_margin").alias("margin_roas_no_flags"),
+    )
+
+
+def discount_cost(spend: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """What discounts take from each channel's margin ROAS, which is based on gross revenue."""
+    return _credited_totals(
+        spend, sessions, orders, revenue=F.col("gross_amount"), discount=F.col("discount_amount")
+    ).select(
+        "channel",
+        "total_spend",
+        money("revenue").alias("total_revenue"),
+        money("discount").alias("total_discount"),
+        kpis.discount_rate("discount", "revenue"),
+        kpis.margin_roas(),
+        kpis.margin_roas(F.col("total_margin") - F.col("discount")).alias("net_margin_roas"),
+    )
+
+
+def margin_confidence(
+    spend: DataFrame, sessions: DataFrame, orders: DataFrame, confidence: float = 0.95
+) -> DataFrame:
+    """An interval for each channel's margin ROAS, and on which side of break-even it lies.
+
+    Orders are taken to arrive independently, so that the variance of the total margin is the sum
+    of the squared margins. A channel that lives on a few large orders gets a wide interval.
+    """
+    totals = _credited_totals(spend, sessions, orders, variance=double("true_margin") ** 2)
+    error = ratio(F.sqrt("variance"), F.abs("total_spend"))
+    reach = error * NormalDist().inv_cdf((1 + confidence) / 2)
+    low, high = kpis.margin_roas() - reach, kpis.margin_roas() + reach
+    verdict = F.when(low > 1, "profitable").when(high < 1, "unprofitable").otherwise("undecided")
+    return totals.select(
+        "channel",
+        kpis.margin_roas(),
+        error.alias("std_error"),
+        low.alias("ci_low"),
+        high.alias("ci_high"),
+        verdict.alias("verdict"),
+    )
+
+
+def restatement_impact(reported: DataFrame, restated: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each channel's spend and margin ROAS under two versions of the spend table.
+
+    Margin moves too: a day that is withdrawn, added or relabelled takes its orders along.
+    """
+    versions = {"reported": reported, "restated": restated}
+    days = with_channel(labelled("version", versions)).join(credits, CAMPAIGN_DAY, "left")
+    figures = []
+    for version in versions:
+        spend, margin = [
+            money_total(F.when(F.col("version") == version, F.col(measure)))
+            for measure in ("spend", "attributed_margin")
+        ]
+        figures += [
+            spend.alias(f"{version}_spend"),
+            kpis.margin_roas(margin, spend).alias(f"{version}_margin_roas"),
+        ]
+    change = percent_change("restated_spend", "reported_spend")
+    return days.groupBy("channel").agg(*figures).withColumn("spend_change_pct", change)

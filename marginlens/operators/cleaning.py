@@ -1,8 +1,8 @@
 """Removes repeated deliveries, fills missing users and devices, and standardises labels.
 
-Each function is one aggregation, so it works on a stream as well as on a table, and copies are
-combined before the shuffle however many there are. The results have a `delivery_count`: the
-number of raw rows behind each clean one.
+Repeats are removed by one aggregation, which works on a stream as well as on a table and combines
+copies before the shuffle, however many there are. The results have a `delivery_count`: the number
+of raw rows behind each clean one.
 """
 
 from collections.abc import Sequence
@@ -66,6 +66,25 @@ def clean_ad_spend(raw: DataFrame) -> DataFrame:
     )
 
 
+def newest_restatements(changes: DataFrame) -> DataFrame:
+    """Per campaign-day, the correction with the largest `change_no`; `is_void` withdraws it."""
+    details = [name for name in schemas.AD_SPEND if name not in CAMPAIGN_DAY]
+    return (
+        changes.groupBy(*CAMPAIGN_DAY)
+        .agg(F.max(F.struct("change_no", "is_void", *details)).alias("newest"), _delivery_count())
+        .select(*CAMPAIGN_DAY, "newest.*", "delivery_count")
+        .withColumn("channel", normalize_label("channel"))
+        .fillna({"is_void": False})
+    )
+
+
+def restated_spend(spend: DataFrame, changes: DataFrame) -> DataFrame:
+    """Clean spend with all corrections and withdrawals applied."""
+    newest = newest_restatements(changes)
+    replacements = newest.where("NOT is_void").select(*spend.columns)
+    return spend.join(newest, CAMPAIGN_DAY, "left_anti").unionByName(replacements)
+
+
 def repeats_removed() -> Column:
     """Aggregate over clean rows: how many raw rows cleaning removed."""
     return total(F.col("delivery_count") - 1)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.functions.numbers import or_zero
 from marginlens.operators.attribution import traceable
 from marginlens.operators.facts import with_channel
 from marginlens.operators.timeline import Timeline
@@ -21,12 +22,9 @@ MAX_CHANNELS = 2_000
 
 def journey_steps(outcomes: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
     """Visits and conversions per channel and preceding `source`, null at a journey's start."""
+    converts = (or_zero("order_count") > 0).alias("converts")
     visits = traceable(with_channel(outcomes), "session_ts").select(
-        "user_id",
-        "at",
-        "line_no",
-        F.struct("channel", F.coalesce(F.col("order_count") > 0, F.lit(False)).alias("converts"))
-        .alias("visit"),
+        "user_id", "at", "line_no", F.struct("channel", converts).alias("visit")
     )
     source = F.when(~F.col("previous_visit.converts"), F.col("previous_visit.channel"))
     return (

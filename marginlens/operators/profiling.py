@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.labels import normalize_label
-from marginlens.functions.numbers import double, or_zero, total
+from marginlens.functions.numbers import double, or_zero, percent, total
 from marginlens.operators.quantiles import exact_quantiles
 from marginlens.sources import scratch
 
@@ -78,6 +78,34 @@ def date_coverage(table: DataFrame, column: str) -> DataFrame:
     )
 
 
+def lateness(deliveries: DataFrame, time: str) -> DataFrame:
+    """Dated deliveries by the days from `time` to their arrival, with the share in by then."""
+    so_far = F.sum("row_count").over(Window.orderBy("days_late"))
+    return (
+        deliveries.dropna(subset=[time])
+        .groupBy(F.datediff("loaded_on", F.to_date(time)).alias("days_late"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("arrived_pct", percent(so_far, F.sum("row_count").over(Window.partitionBy())))
+    )
+
+
+def broken_links(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """How many rows lack their `key`, and how many name one that `parents` does not have."""
+    known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
+    is_orphan = F.col(key).isNotNull() & F.col("is_known").isNull()
+    return (
+        children.groupBy(key)
+        .count()
+        .join(known, key, "left")
+        .agg(
+            total("count").alias("row_count"),
+            total(F.when(F.col(key).isNull(), F.col("count"))).alias("null_rows"),
+            total(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_ids"),
+        )
+    )
+
+
 def describe(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric measure."""
     values = scratch.stage(table.select(*[double(name).alias(name) for name in measures]))

@@ -5,7 +5,6 @@ is fitted to those counts: its iterations never read the sessions. Scoring is a
 """
 
 import logging
-import math
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression

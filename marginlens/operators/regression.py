@@ -7,7 +7,7 @@ so also sees channels that prepare a sale without closing it. It shows correlati
 import math
 from collections.abc import Sequence
 from decimal import Decimal
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from marginlens.functions.numbers import double, money_total, or_zero, ratio
 from marginlens.operators import least_squares
 from marginlens.operators.assembly import stack
 from marginlens.operators.facts import roll_up, with_channel
+from marginlens.session import concurrently
 from marginlens.sources import scratch
 from marginlens.sources.tables import literal_table
 
@@ -84,7 +85,7 @@ class SpendModel:
         self.fit = self.moments.fit(TARGET, features) if self.moments.count else None
 
     def coefficients(self) -> DataFrame:
-        """Each term's estimate, with standard error, test and interval unless the fit is degenerate."""
+        """Each term's estimate; also its error, test and interval unless the fit is degenerate."""
         estimates = self.fit.coefficients if self.fit else {}
         rows = [{"term": term, "coefficient": value} for term, value in estimates.items()]
         if self._supports_inference:
@@ -182,6 +183,27 @@ class SpendModel:
             " jarque_bera_p double, omnibus double, omnibus_p double, condition_number double",
         )
 
+    def collinearity(self) -> DataFrame:
+        """Per feature, how much the others inflate its variance, and the one it moves with most.
+
+        A factor above about 5 means that the feature's effect cannot be told from the others'.
+        It is null if the features are exactly collinear.
+        """
+        features = list(self.fit.coefficients)[1:] if self.fit else []
+        rows = []
+        for position, term in enumerate(features, start=1):
+            row = {"term": term}
+            if not self.fit.is_collinear:
+                spread = self.moments.count * self.moments.variance(term)
+                row["inflation_factor"] = self.fit.inverse_gram[position, position] * spread
+            if others := {n: self.moments.correlation(term, n) for n in features if n != term}:
+                closest = max(others.items(), key=lambda other: abs(other[1]))
+                row["closest_term"], row["correlation"] = closest
+            rows.append(row)
+        return self._table(
+            rows, "term string, inflation_factor double, closest_term string, correlation double"
+        )
+
     def scores(self, split: str = "test") -> DataFrame:
         """Actual and predicted revenue on the days of a split."""
         predicted = self.fit.prediction() if self.fit else double(F.lit(None))
@@ -283,6 +305,22 @@ def lagged_effects(frame: DataFrame, max_lag: int = 3) -> DataFrame:
     return literal_table(frame.sparkSession, rows, f"channel string, {figures}")
 
 
+def backtest(frame: DataFrame, folds: int = 4, horizon_days: int = 28) -> DataFrame:
+    """The model's errors on each of the last periods, when fitted to all the days before it."""
+    frame = scratch.checkpoint(frame)
+    last_day = F.lit(frame.agg(F.max("date")).first()[0]).cast("date")
+
+    def fold(periods_back: int) -> DataFrame:
+        end = F.date_sub(last_day, periods_back * horizon_days)
+        start = F.date_sub(end, horizon_days - 1)
+        split = F.when(F.col("date") < start, "train").otherwise("test")
+        model = SpendModel(frame.where(F.col("date") <= end).withColumn("split", split))
+        return model.holdout_metrics().select(start.alias("test_from"), end.alias("test_to"), "*")
+
+    results = concurrently(frame.sparkSession, {str(n): partial(fold, n) for n in range(folds)})
+    return stack(results.values()).where("train_days > 0 AND test_days > 0")
+
+
 def attribution_vs_model(campaign_days: DataFrame, model: SpendModel) -> DataFrame:
     """Per channel, last-touch revenue beside the model's: its coefficient times all its spend."""
     model_revenue = F.col("coefficient") * double("total_spend")

@@ -70,7 +70,8 @@ def fit_curves(frame: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     responses = _candidate_responses(linear.frame, usual_spend)
     candidates = [name for name in responses.columns if name not in ("date", "split")]
     moments = least_squares.moments(responses.where("split = 'train'"), candidates)
-    choice = _choose_shapes(moments, [name for name in usual_spend if linear.moments.variance(name)])
+    varying = [name for name in usual_spend if linear.moments.variance(name) and usual_spend[name]]
+    choice = _choose_shapes(moments, varying)
     model = SpendModel(responses.select("date", "split", TARGET, *_terms(choice)), _terms(choice))
 
     errors = {"test_rmse": model.test_rmse(), "linear_test_rmse": linear.test_rmse()}
@@ -119,16 +120,13 @@ def _candidate_responses(frame: DataFrame, usual_spend: Mapping[str, float]) ->
     recent = Window.orderBy("trend").rangeBetween(1 - MEMORY_DAYS, 0)
 
     def stock(spend: str, carry_over: Column) -> Column:
-        # Weights are normalised over the days present, so a missing day is not taken for a pause.
-        def weighted_sum(value) -> Column:
-            return F.aggregate(
-                "recent_days",
-                F.lit(0.0),
-                lambda so_far, day: so_far + value(day) * carry_over ** (F.col("trend") - day.trend),
-            )
+        def add_day(sums: Column, day: Column) -> Column:
+            weight = carry_over ** (F.col("trend") - day["trend"])
+            amount = F.greatest(double(day[spend]), F.lit(0.0))
+            return F.array(sums[0] + weight * amount, sums[1] + weight)
 
-        spent = weighted_sum(lambda day: F.greatest(double(day[spend]), F.lit(0.0)))
-        return spent / weighted_sum(lambda day: 1)
+        # Weights are normalised over the days present, so a missing day is not taken for a pause.
+        return F.aggregate("recent_days", F.lit([0.0, 0.0]), add_day, lambda s: s[0] / s[1])
 
     def responses(spend: str) -> Column:
         halves = F.lit([multiple * usual_spend[spend] for multiple in SATURATION_MULTIPLES])

@@ -51,3 +51,10 @@ def city_tier_holdout_lift(
     shop = Shop.open(spark, data_dir)
     sessions = shop.sessions("user_id", "session_ts")
     return audiences.holdout_lift(sessions, shop.orders, shop.raw("shop_users"), tier, start, end)
+
+
+def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months the users won by a channel take to earn back what it spent on them."""
+    shop = Shop.open(spark, data_dir)
+    sessions = shop.sessions("user_id", "session_ts", "channel")
+    return audiences.cohort_payback(sessions, shop.costed_orders, shop.spend)

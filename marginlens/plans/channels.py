@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import channels, facts, margins
+from marginlens.operators import channels, cleaning, facts, margins
 from marginlens.shop import Shop
 
 
@@ -41,3 +41,24 @@ def outlier_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sessions = shop.buying_sessions(*facts.CREDIT_DETAILS)
     return channels.outlier_sensitivity(shop.spend, sessions, orders)
+
+
+def channel_discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's discount rate, and its margin ROAS once discounts are paid for."""
+    shop = Shop.open(spark, data_dir)
+    sessions = shop.buying_sessions(*facts.CREDIT_DETAILS)
+    return channels.discount_cost(shop.spend, sessions, shop.costed_orders)
+
+
+def channel_margin_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a channel's margin ROAS is above or below break-even by more than chance."""
+    shop = Shop.open(spark, data_dir)
+    sessions = shop.buying_sessions(*facts.CREDIT_DETAILS)
+    return channels.margin_confidence(shop.spend, sessions, shop.costed_orders)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending spend corrections would move each channel's spend and margin ROAS."""
+    shop = Shop.open(spark, data_dir)
+    restated = cleaning.restated_spend(shop.spend, shop.raw("spend_restatements"))
+    return channels.restatement_impact(shop.spend, restated, shop.sales_credits)

@@ -30,7 +30,9 @@ def upsert_spend_restatements(
     return SpendLedger(spark, output_dir).read()
 
 
-def refresh_fact_sessions(spark: SparkSession, data_dir: str, close: date = LAST_CLOSE) -> DataFrame:
+def refresh_fact_sessions(
+    spark: SparkSession, data_dir: str, close: date = LAST_CLOSE
+) -> DataFrame:
     """The session fact as of a closing date, refreshed with later deliveries; what each row did."""
     shop = Shop.open(spark, data_dir)
     store = refresh.FactStore(spark, scratch.new_folder(spark, "facts"))

@@ -56,6 +56,32 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("dataset", {n: profiling.date_coverage(*d) for n, d in datasets.items()})
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sessions and orders arrive, which tells how long to wait before closing a day."""
+    shop = Shop.open(spark, data_dir)
+    times = {"web_sessions": "session_ts", "shop_orders": "order_ts"}
+    return labelled("table_name", {n: profiling.lateness(shop.raw(n), t) for n, t in times.items()})
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id by which one raw input names another, the rows where it is null or unknown."""
+    shop = Shop.open(spark, data_dir)
+    links = [
+        ("web_sessions", "user_id", "shop_users"),
+        ("web_sessions", "campaign_id", "campaigns"),
+        ("shop_orders", "session_id", "web_sessions"),
+        ("shop_orders", "user_id", "shop_users"),
+        ("order_items", "order_id", "shop_orders"),
+        ("order_items", "product_id", "products"),
+        ("ad_spend", "campaign_id", "campaigns"),
+    ]
+    checks = {
+        f"{child}.{key}": profiling.broken_links(shop.raw(child), shop.raw(parent), key)
+        for child, key, parent in links
+    }
+    return labelled("link", checks)
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, with exact quartiles, of margins and of all campaign-day measures."""
     shop = Shop.open(spark, data_dir)

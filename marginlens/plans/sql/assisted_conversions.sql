@@ -5,7 +5,8 @@ SELECT
     count(*) AS assisted_orders,
     coalesce(sum(gross_amount), 0)::DECIMAL(18, 2) AS assisted_revenue
 FROM (
-    SELECT DISTINCT order_id, gross_amount, a.channel AS assist_channel, c.channel AS closing_channel
+    SELECT DISTINCT
+        order_id, gross_amount, a.channel AS assist_channel, c.channel AS closing_channel
     FROM clean_orders
     JOIN clean_sessions c USING (session_id)
     JOIN clean_sessions a

@@ -1,7 +1,8 @@
 -- The first quarter of 2026 in total, per channel and per campaign.
 SELECT
-    CASE grouping(channel, campaign_id) WHEN 3 THEN 'total' WHEN 1 THEN 'channel' ELSE 'campaign' END
-        AS grain,
+    CASE grouping(channel, campaign_id)
+        WHEN 3 THEN 'total' WHEN 1 THEN 'channel' ELSE 'campaign'
+    END AS grain,
     coalesce(channel, campaign_id, 'all') AS label,
     coalesce(sum(spend), 0)::DECIMAL(18, 2) AS total_spend,
     coalesce(sum(attributed_sessions), 0)::BIGINT AS total_sessions,

@@ -18,7 +18,8 @@ SELECT
     preferred_device,
     if(session_ts = min(session_ts) OVER (PARTITION BY s.user_id), 1, 0) AS is_new_user,
     session_ts::DATE AS session_date,
-    if(o.gross_amount > 0, coalesce(o.discount_amount, 0)::DOUBLE / o.gross_amount, 0) AS discount_rate
+    if(o.gross_amount > 0, coalesce(o.discount_amount, 0)::DOUBLE / o.gross_amount, 0)
+        AS discount_rate
 FROM clean_sessions s
 LEFT JOIN costed_orders o USING (session_id)
 LEFT JOIN shop_users u ON u.user_id = s.user_id

@@ -14,7 +14,8 @@ FROM (
             true_margin,
             channel,
             unnest(['linear', 'time_decay']) AS model,
-            unnest([1, pow(0.5, (epoch_us(order_ts) - epoch_us(session_ts)) / 86400e6 / 7)]) AS weight
+            unnest([1, pow(0.5, (epoch_us(order_ts) - epoch_us(session_ts)) / 86400e6 / 7)])
+                AS weight
         FROM costed_orders
         JOIN clean_sessions USING (user_id)
         WHERE user_id <> 'Unknown'

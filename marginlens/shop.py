@@ -107,9 +107,13 @@ class Shop:
         return facts.campaign_daily(self.spend, credits)
 
     @cached_property
-    def campaign_sales(self) -> DataFrame:
-        """Spend and sales per campaign-day. Cheaper than the fact, as only buying sessions count."""
+    def sales_credits(self) -> DataFrame:
+        """Campaign-day credits of the buying sessions alone, so without a usable session count."""
         sessions = self.buying_sessions(*facts.CREDIT_DETAILS)
-        outcomes = facts.session_outcomes(sessions, self.costed_orders).where("order_count > 0")
-        credits = facts.campaign_credits(outcomes)
-        return facts.credited_spend(self.spend, credits).drop("attributed_sessions")
+        outcomes = facts.session_outcomes(sessions, self.costed_orders)
+        return facts.campaign_credits(outcomes.where("order_count > 0"))
+
+    @cached_property
+    def campaign_sales(self) -> DataFrame:
+        """Spend and sales per campaign-day: cheaper than the fact, and enough for most reports."""
+        return facts.credited_spend(self.spend, self.sales_credits).drop("attributed_sessions")

@@ -59,7 +59,9 @@ class ExportTable:
             .where(F.size("lines") > 1)
         )
         starts = F.sequence(F.lit(1), F.size("lines") - 1, F.lit(LINES_PER_BLOCK))
-        blocks = F.transform(starts, lambda n: F.struct(n, F.slice("lines", n + 1, LINES_PER_BLOCK)))
+        blocks = F.transform(
+            starts, lambda start: F.struct(start, F.slice("lines", start + 1, LINES_PER_BLOCK))
+        )
         pieces = files.select(
             "file_name",
             "feed",

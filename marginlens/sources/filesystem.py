@@ -1,5 +1,7 @@
 """The few file operations the library needs, on any file system Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +21,16 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return [match.getPath().getParent().getName() for match in file_system.globStatus(path) or []]
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Creates a new folder that lasts until the application ends, or the returned call is made."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return remove

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from marginlens.sources import filesystem
 
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -24,12 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder on shared storage that lasts as long as the application."""
+    """A fresh folder on shared storage that lasts as long as its `scope` or the application."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if removals := _scope.get():
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Removes the folders made within it on leaving, so that a long-lived job does not pile up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once, for several later actions."""
     shared_folder(rows.sparkSession)

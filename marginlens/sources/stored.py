@@ -19,7 +19,7 @@ from marginlens.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-MAX_CHANGE_SETS = 16
+COMPACT_EVERY = 16
 
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
@@ -43,7 +43,7 @@ class Version:
 
 
 class VersionedFolder:
-    """The numbered writes under one path, which the three kinds of table below are made of."""
+    """The numbered writes under one path, which the tables below are made of."""
 
     def __init__(
         self, spark: SparkSession, path: str, columns: schemas.Columns, file_format: str = "parquet"
@@ -80,7 +80,9 @@ class VersionedFolder:
         reader = self.spark.read.format(self.file_format).schema(schemas.struct(columns))
         return reader.options(**_READ_OPTIONS[self.file_format]).load([v.path for v in versions])
 
-    def _write(self, rows: DataFrame, number: int, kind: str, tag: str) -> None:
+    def _write(
+        self, rows: DataFrame, number: int, kind: str, tag: str, partition_by: Sequence[str] = ()
+    ) -> None:
         name = f"v{number:08d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
@@ -88,6 +90,7 @@ class VersionedFolder:
             rows.write.format(self.file_format)
             .options(**_WRITE_OPTIONS[self.file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy(*partition_by)
             .save(f"{self.path}/{name}")
         )
         log.info("stored %s/%s", self.path, name)
@@ -97,7 +100,11 @@ class StoredTable(VersionedFolder):
     """A table that is replaced as a whole."""
 
     def replace(
-        self, rows: DataFrame, tag: str = "run", figures: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        tag: str = "run",
+        figures: Mapping[str, Column] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> dict:
         """Make `rows` the table's content, then log and return its shape.
 
@@ -107,7 +114,8 @@ class StoredTable(VersionedFolder):
         figures = {"rows": F.count(F.lit(1)), **(figures or {})}
         observation = Observation()
         observed = rows.observe(observation, *[agg.alias(name) for name, agg in figures.items()])
-        self._write(observed.select(*self.columns), self.version_number() + 1, "full", tag)
+        number = self.version_number() + 1
+        self._write(observed.select(*self.columns), number, "full", tag, partition_by)
         report = {**observation.get, "columns": len(self.columns)}
         log.info("%s: %s", self.path.rpartition("/")[2], report)
         return report
@@ -119,25 +127,47 @@ class StoredTable(VersionedFolder):
         return self._load([version], self.columns)
 
 
-class AppendTable(VersionedFolder):
+class IncrementalTable(VersionedFolder):
+    """A table that is written as change sets.
+
+    Every `spark.marginlens.compactEvery` writes it is also written in full, to keep reading cheap.
+    """
+
+    def _is_compaction_due(self, number: int) -> bool:
+        interval = int(self.spark.conf.get("spark.marginlens.compactEvery", str(COMPACT_EVERY)))
+        return number % interval == 0
+
+    def _live_versions(self, as_of: int | None) -> list[Version]:
+        """The last full version, if there is one, and the change sets that follow it."""
+        versions = self.versions(as_of)
+        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
+        return versions[start:]
+
+    def _change_sets_after(self, number: int) -> list[Version]:
+        return [v for v in self.versions() if v.number > number and not v.is_full]
+
+
+class AppendTable(IncrementalTable):
     """A table that only grows. It is empty before the first write."""
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows.select(*self.columns), self.version_number() + 1, "changes", "run")
+        number = self.version_number() + 1
+        self._write(rows.select(*self.columns), number, "changes", "run")
+        if self._is_compaction_due(number):
+            self._write(self.read(), number, "full", "run")
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        return self._load(self.versions(as_of), self.columns)
+        return self._load(self._live_versions(as_of), self.columns)
 
     def added_since(self, number: int) -> DataFrame:
-        return self._load([v for v in self.versions() if v.number > number], self.columns)
+        return self._load(self._change_sets_after(number), self.columns)
 
 
-class KeyedTable(VersionedFolder):
+class KeyedTable(IncrementalTable):
     """A table that takes inserts, updates and deletes by key. It is empty before the first write.
 
     An upsert writes only the rows it changes, so its cost does not grow with the history. A
-    reader leaves out the rows whose key turns up in a later change set. Every
-    `MAX_CHANGE_SETS` upserts, the table is written out in full to keep reading cheap.
+    reader leaves out the rows whose key turns up in a later change set.
     """
 
     def __init__(
@@ -164,7 +194,7 @@ class KeyedTable(VersionedFolder):
             removals = entries(deleted, self.keys, True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, number, "changes", tag)
-        if number % MAX_CHANGE_SETS == 0:
+        if self._is_compaction_due(number):
             self._write(entries(self.read(), list(self.columns), False), number, "full", tag)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -181,13 +211,7 @@ class KeyedTable(VersionedFolder):
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows that were upserted after the given version."""
-        return self._current([v for v in self.versions() if v.number > number and not v.is_full])
-
-    def _live_versions(self, as_of: int | None) -> list[Version]:
-        """The last full version, if there is one, and the change sets that follow it."""
-        versions = self.versions(as_of)
-        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        return self._current(self._change_sets_after(number))
 
     def _current(self, versions: list[Version], wanted: DataFrame | None = None) -> DataFrame:
         columns = {**self.columns, "_version": schemas.INT, "_deleted": schemas.BOOLEAN}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.operators.assembly import labelled
-from marginlens.sources import schemas
+from marginlens.sources import schemas, scratch
 from marginlens.sources.tables import table_path
 
 # No delivery is ever too late, so state is never evicted and must not live on the heap.
@@ -57,7 +57,7 @@ class StreamingJob(ABC):
             return (
                 self.updates()
                 .writeStream.outputMode("update")
-                .foreachBatch(self.merge)
+                .foreachBatch(scratch.scope()(self.merge))
                 .option("checkpointLocation", f"{self.output_dir}/checkpoint")
                 .trigger(**trigger)
                 .start()

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.operators import cleaning
+from marginlens.operators import cleaning, facts
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import COUNT, TEXT, TIME
 from marginlens.sources.stored import KeyedTable
@@ -37,8 +37,8 @@ class CleanSessions(StreamingJob):
 class FirstSessions(StreamingJob):
     """Each user's earliest visit, the channel that brought it, and their number of visits.
 
-    Batches must come in ascending `line_no`, so that a session's first delivery is in the first
-    batch that names it. Session times may come in any order.
+    A session counts once, as it was in the first batch that named it. That is its first delivery
+    as long as batches come in ascending `line_no`. Session times may come in any order.
     """
 
     feeds = ("web_sessions",)
@@ -60,14 +60,15 @@ class FirstSessions(StreamingJob):
 
     def updates(self) -> DataFrame:
         # In a stream this is the batch's start time, which stays the same if it is run again.
-        deliveries = self.stream("web_sessions").withColumn("batch_time", F.current_timestamp())
-        details = ["user_id", "session_ts", "channel", "campaign_id", "batch_time"]
-        sessions = cleaning.clean_sessions(deliveries, details)
-        is_new = F.col("batch_time") == F.current_timestamp()
+        batch_time = F.current_timestamp()
+        arrival = F.struct(batch_time.alias("batch_time"), F.col("line_no").alias("number"))
+        deliveries = self.stream("web_sessions").withColumn("line_no", arrival)
+        sessions = cleaning.clean_sessions(deliveries, ["user_id", *facts.CREDIT_DETAILS])
+        is_new = F.col("line_no.batch_time") == batch_time
         return sessions.where(is_new & F.col("session_ts").isNotNull()).select(
             "user_id",
             F.col("session_ts").alias("first_ts"),
-            F.col("line_no").alias("first_line_no"),
+            F.col("line_no.number").alias("first_line_no"),
             F.col("session_id").alias("first_session_id"),
             F.col("channel").alias("first_channel"),
             F.col("campaign_id").alias("first_campaign_id"),

@@ -8,6 +8,9 @@ from marginlens.plans import catalogue
 from tests import shops
 from tests.helpers import rows_of, write_tables
 
+# The inputs are tiny, so quick compilation matters more than fast compiled code.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so quick compilation matters more than fast compiled code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
@@ -46,7 +48,7 @@ def data_dirs(tmp_path_factory):
 
 
 class QueryResults:
-    """Runs each named query once per data set. Small queries mostly wait, so several run at once."""
+    """Runs each named query once per data set, several at a time since small ones mostly wait."""
 
     def __init__(self, spark, data_dirs, pool):
         self.spark, self.data_dirs, self.pool = spark, data_dirs, pool

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marginlens import Shop
 from marginlens.plans.definitions import definition
 from marginlens.sources import schemas
 from marginlens.sources.tables import table_path
@@ -51,11 +50,6 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), schemas.struct(schemas.TABLES[table]))
 
 
-def shop_of(spark, **tables):
-    """A shop of the given tables; the others are empty."""
-    return Shop(lambda name: frame(spark, name, tables.get(name, [])))
-
-
 def write_tables(folder, tables):
     for name in schemas.TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), table_path(str(folder), name))

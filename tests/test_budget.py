@@ -49,6 +49,14 @@ def test_another_plan_is_projected_on_the_budget_of_all_channels(spark):
     ]
 
 
+def test_meeting_a_spend_bound_exactly_is_no_breach(spark):
+    # In floating point, three times 1% of this budget comes out just below 3% of it.
+    spend = history(spark, tv=("0.29", 1), post=("28.71", 1))
+    [row] = rows_of(budget.constraint_check(budget.project(spend, {"tv": ChannelPlan(3)})))
+    assert row["proposed_spend"] > row["max_spend"]
+    assert row["above_max_spend"] == 0
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "messy"])
 def test_no_allowed_channel_split_beats_the_optimum(result, data_set):
     best = by("channel", result("channel_budget_optimum", data_set))
@@ -98,7 +106,8 @@ def assert_optimal(rows):
 def test_campaign_optimum_equals_bisection_on_the_price_of_budget(result, data_dirs, data_set):
     rows = result("campaign_budget_optimum", data_set)
     assert_optimal(rows)
-    funded = [c for c in defined_rows("campaign_funnel", data_dirs[data_set]) if c["total_spend"] > 0]
+    funnel = defined_rows("campaign_funnel", data_dirs[data_set])
+    funded = [campaign for campaign in funnel if campaign["total_spend"] > 0]
     months = {"sf0.01": 7, "messy": 5}[data_set]
     assert {row["campaign_id"]: row["current_spend"] for row in rows} == pytest.approx(
         {row["campaign_id"]: float(row["total_spend"]) / months for row in funded}

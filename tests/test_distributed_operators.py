@@ -83,7 +83,8 @@ def test_the_crowded_keys_of_the_messy_shop_are_found(spark, data_dirs):
 
 def test_salted_joins_spread_a_hot_key_and_change_no_row(cluster):
     keys = ["hot"] * 2000 + [f"k{i}" for i in range(900)] + [None, "once"]
-    many = literal_table(cluster, [{"k": k, "id": i} for i, k in enumerate(keys)], "k string, id int")
+    rows = [{"k": key, "id": number} for number, key in enumerate(keys)]
+    many = literal_table(cluster, rows, "k string, id int")
     listed = ["hot", "once", "childless", *keys[2400:2900]]
     few = literal_table(cluster, [{"k": k, "v": k.upper()} for k in listed], "k string, v string")
     hot = ["hot", "once", "childless", "k7"]
@@ -112,7 +113,8 @@ def test_timelines_equal_a_walk_through_each_user(cluster, hot_users):
     timeline = Timeline(hot_users, tie_breaks=["id"])
     with_previous = timeline.with_previous(events, "x")
     previous = by("id", rows_of(with_previous))
-    sums = by("id", rows_of(timeline.with_sums(events, {"so_far": F.col("x")}, {"all": F.col("x")})))
+    with_sums = timeline.with_sums(events, {"so_far": F.col("x")}, {"all": F.col("x")})
+    sums = by("id", rows_of(with_sums))
 
     assert len(previous) == len(sums) == len(rows)
     history = {}

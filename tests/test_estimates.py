@@ -102,7 +102,7 @@ def test_removal_effects_equal_running_the_chain(result, data_dirs, data_set, kn
 
 
 def test_scores_are_calibrated_and_beat_channel_rates_on_both_splits(result, data_dirs):
-    sessions = {row["session_id"]: row for row in defined_rows("fact_sessions", data_dirs["sf0.01"])}
+    sessions = {r["session_id"]: r for r in defined_rows("fact_sessions", data_dirs["sf0.01"])}
     rows = [{**sessions[r["session_id"]], **r} for r in result("conversion_propensity", "sf0.01")]
     assert len(rows) == sum(row["session_date"] is not None for row in sessions.values())
     days = sorted({row["session_date"] for row in rows})

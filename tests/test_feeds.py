@@ -107,7 +107,8 @@ def test_columns_are_bound_by_each_files_own_header(spark):
     ]
     records = feeds.read_records(exports_of(spark, sessions=bodies), [FEEDS["sessions"]])
     loaded = rows_of(etl.flag_first_records(records, FEEDS["sessions"]))
-    assert pick(loaded, "file_name", "record_no", "session_id", "channel", "device", "is_first") == [
+    columns = ["file_name", "record_no", "session_id", "channel", "device", "is_first"]
+    assert pick(loaded, *columns) == [
         ("sessions_0", 1, "S1", " Email ", None, 1),
         ("sessions_0", 3, "S2", "SEARCH", None, 1),
         ("sessions_1", 1, "S2", None, "tv", 0),
@@ -145,7 +146,8 @@ def test_the_inventory_counts_empty_files_and_missing_feeds(spark):
     assert list(inventory["orders"].values()) == ["orders", 0, 0, 0, 0, 0]
 
 
-def test_a_file_read_in_many_splits_keeps_its_record_numbers(spark, tmp_path):
+def test_a_file_read_in_many_pieces_keeps_its_record_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marginlens.sources.exports.LINES_PER_BLOCK", 49)
     lines = [f"U{number},{number % 3}" if number % 7 else "" for number in range(1, 400)]
     body = MARK + "\r\n" * 300 + "\r\n".join(["user_id,city_tier", *lines, "short"])
     (tmp_path / "users").mkdir()

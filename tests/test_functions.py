@@ -39,7 +39,8 @@ def test_rounding_sends_ties_to_the_even_neighbour(spark):
 
 
 def test_an_undefined_ratio_is_null(spark):
-    assert apply(spark, lambda x: numbers.ratio(F.lit(6), x), [0, None, -3], "int") == [None, None, -2]
+    ratios = apply(spark, lambda x: numbers.ratio(F.lit(6), x), [0, None, -3], "int")
+    assert ratios == [None, None, -2]
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):

@@ -147,3 +147,13 @@ def test_a_batch_that_is_run_again_counts_once(
                 job.catch_up()
         new_job().catch_up()
     assert_same_rows(rows_of(new_job().result()), defined_rows(definition, data_dirs["messy"]))
+
+
+def test_a_session_delivered_out_of_order_is_still_counted_once(spark, tmp_path):
+    job = FirstSessions(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    for batch in ("9,S1,U1,2026-01-09", "1,S1,U2,2026-01-01\n2,S2,U1,2026-01-02"):
+        rows = frame(spark, "web_sessions", f"line_no,session_id,user_id,session_ts\n{batch}")
+        land(job, "web_sessions", rows)
+        job.catch_up()
+    users = pick(rows_of(job.result()), "user_id", "first_session_id", "session_count")
+    assert users == [("U1", "S2", 2)]

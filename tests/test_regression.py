@@ -21,6 +21,8 @@ QUERIES = [
     "regression_diagnostics",
     "regression_holdout_scores",
     "regression_holdout_metrics",
+    "regression_backtest",
+    "regression_collinearity",
     "marginal_effects",
     "attribution_vs_regression",
     "lagged_spend_regression",
@@ -67,7 +69,8 @@ def test_coefficients_and_their_errors(result, data_set, direct):
     for row, estimate, error in zip(fitted.values(), direct.estimates, errors):
         assert (row["coefficient"], row["std_error"]) == close((estimate, error))
         assert row["p_value"] == round(distributions.t_two_sided(estimate / error, df), 6)
-        assert row["ci_high"] - row["ci_low"] == close(2 * error * distributions.t_critical(0.95, df))
+        reach = error * distributions.t_critical(0.95, df)
+        assert (row["ci_low"], row["ci_high"]) == close((estimate - reach, estimate + reach))
 
 
 def test_fit_statistics(result, data_set, direct):
@@ -109,6 +112,28 @@ def test_held_out_days(result, data_set, direct):
     )
 
 
+def test_each_backtest_period_is_predicted_from_the_days_before_it(result, data_set, direct):
+    folds = pick(result("regression_backtest", data_set), "test_from", "test_to", "rmse")
+    assert folds[-1][1] == direct.days[-1]["date"]
+    assert len(folds) == {"sf0.01": 4, "messy": 3}[data_set]
+    for start, end, rmse in folds:
+        known = [day for day in direct.days if day["date"] <= end]
+        days = [{**day, "split": "train" if day["date"] < start else "test"} for day in known]
+        assert (end - start).days == 27
+        assert rmse == close(DirectFit(days, TERMS[1:]).test_rmse)
+
+
+def test_inflation_factors_equal_regressing_each_feature_on_the_others(result, data_set, direct):
+    correlations = np.corrcoef(direct.x[:, 1:].T) - np.eye(len(TERMS) - 1)
+    for row, own in zip(result("regression_collinearity", data_set), correlations, strict=True):
+        days = [{**day, "daily_revenue": day[row["term"]]} for day in direct.days]
+        explained = DirectFit(days, [term for term in TERMS[1:] if term != row["term"]]).r2
+        closest = np.abs(own).argmax()
+        assert row["inflation_factor"] == close(1 / (1 - explained))
+        assert row["closest_term"] == TERMS[1 + closest]
+        assert row["correlation"] == close(own[closest])
+
+
 def test_effects_are_labelled_and_set_beside_attribution(result, data_set, direct):
     estimates = dict(zip(TERMS, direct.estimates))
     effects = by("label", result("marginal_effects", data_set))
@@ -133,7 +158,8 @@ def test_lags_follow_the_calendar(result, data_set, direct):
     lagged = DirectFit(usable, [*lags, *CONTROLS])
     fitted = by("channel", result("lagged_spend_regression", data_set))
     for channel, effects in zip(CHANNELS, lagged.estimates[1:21].reshape(5, 4)):
-        assert list(fitted[channel].values())[1:] == close([*effects, sum(effects), lagged.test_rmse])
+        _, *figures = fitted[channel].values()
+        assert figures == close([*effects, sum(effects), lagged.test_rmse])
 
 
 def test_the_learned_plan_uses_the_haircuts_of_the_curves(result, data_set, data_dirs):

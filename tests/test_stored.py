@@ -1,7 +1,7 @@
 """Stored tables, and publishing the facts through them."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from marginlens import Shop
 from marginlens.jobs.publish import Publication
 from marginlens.plans.facts import clean_orders
-from marginlens.sources import schemas, scratch, stored
+from marginlens.session import concurrently
+from marginlens.sources import filesystem, schemas, scratch
 from marginlens.sources.schemas import INT, TEXT
-from marginlens.sources.stored import KeyedTable, StoredTable, store
+from marginlens.sources.stored import AppendTable, KeyedTable, StoredTable, store
 from marginlens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, defined_rows, pick, rows_of
 
@@ -47,8 +48,26 @@ def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
     assert content(table.read()) == [("c", 3), ("d", 4)]
 
 
-def test_upserts_deletes_and_history_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 3)
+@pytest.fixture
+def compact_every_third_write(spark):
+    spark.conf.set("spark.marginlens.compactEvery", "3")
+    yield
+    spark.conf.unset("spark.marginlens.compactEvery")
+
+
+@pytest.mark.usefixtures("compact_every_third_write")
+def test_appended_rows_count_once_after_compaction(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"k": TEXT, "v": INT})
+    rows = [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    for row in rows:
+        table.append(pairs(spark, row))
+    assert [v.number for v in table.versions() if v.is_full] == [3]
+    assert content(table.read()) == rows
+    assert (content(table.read(as_of=2)), content(table.added_since(2))) == (rows[:2], rows[2:])
+
+
+@pytest.mark.usefixtures("compact_every_third_write")
+def test_upserts_deletes_and_history_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"k": TEXT, "v": INT}, ["k"], nullable_keys=["k"])
     assert content(table.read()) == []
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
@@ -63,7 +82,7 @@ def test_upserts_deletes_and_history_survive_compaction(spark, tmp_path, monkeyp
     assert content(table.matching(pairs(spark, ("", 1)).select("v"), as_of=2)) == [("c", 1)]
 
 
-def test_a_restarted_run_keeps_finished_facts_and_a_new_run_replaces_them(spark, data_dirs, tmp_path):
+def test_a_restart_keeps_finished_facts_and_a_new_run_replaces_them(spark, data_dirs, tmp_path):
     worked, empty = [Shop.open(spark, data_dirs[name]) for name in ("worked", "empty")]
     publication = Publication(spark, str(tmp_path))
     publication.publish(empty, "monday")
@@ -77,6 +96,18 @@ def test_a_restarted_run_keeps_finished_facts_and_a_new_run_replaces_them(spark,
     for name in schemas.FACTS:
         assert_same_rows(rows_of(publication.read(name)), defined_rows(name, data_dirs["worked"]))
 
+    monday = publication.read("fact_sessions", period=(date(2025, 7, 7), date(2025, 7, 7)))
+    assert pick(rows_of(monday), "session_id") == [("S3",), ("S4",), ("S5",), ("S6",)]
+    assert all("month_start=2025-07-01" in path for path in monday.inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = scratch.new_folder(spark, "kept")
+    with scratch.scope():
+        inside = concurrently(spark, {"made": lambda: scratch.new_folder(spark, "brief")})["made"]
+        assert filesystem.exists(spark, inside)
+    assert filesystem.exists(spark, outside) and not filesystem.exists(spark, inside)
+
 
 def test_cleaning_reports_what_it_removed_and_flagged(spark, data_dirs, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "marginlens"):
