@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.jobs.etl import run_etl
+from marginlens.jobs.load import load_tables
 from marginlens.jobs.publish import Publication
 from marginlens.jobs.refresh import FactStore
 from marginlens.jobs.restatements import SpendLedger
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marginlens").setLevel(logging.INFO)
     try:
         args.run(args)
-    except MissingFeedError as error:
+    except (MissingFeedError, FileExistsError) as error:
         raise SystemExit(f"marginlens: {error}") from error
 
 
@@ -79,6 +80,11 @@ def _etl(args: argparse.Namespace) -> None:
     print(json.dumps(report, indent=2, default=str))
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Turn the export files into the input tables that queries and the other jobs read."""
+    load_tables(build_session(args.master), args.input, args.output, args.loaded_on)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Store the three facts from the input tables, resuming a stopped run by its id."""
     spark = build_session(args.master)
@@ -140,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("etl", _etl, "csv")
 
+    load = command("load", _load)
+    load.add_argument("--loaded-on", type=date.fromisoformat, default=date.today())
+
     publish = command("publish", _publish, "parquet")
     publish.add_argument("--run-id", help="use an id again to resume its run")
     publish.add_argument("--stop-after", choices=schemas.FACTS)

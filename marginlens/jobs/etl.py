@@ -22,6 +22,13 @@ log = logging.getLogger(__name__)
 _DEDUPLICATED_ON_LOAD = ("users", "campaigns", "ad_spend", "products")
 
 
+def read_all_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Checks that every feed is present, and parses all records once."""
+    exports = open_exports(spark, input_dir)
+    feeds.require_all_feeds(exports)
+    return scratch.stage(feeds.read_records(exports), "feed")
+
+
 def in_export_order(records: DataFrame, feed: Feed) -> DataFrame:
     """A feed's accepted records, with their file and position as the `line_no` to order by."""
     return feeds.accepted(records, feed).withColumn("line_no", F.struct("file_name", "record_no"))
@@ -46,6 +53,13 @@ def flag_first_records(records: DataFrame, feed: Feed) -> DataFrame:
     return flagged.fillna({"is_first": 0})
 
 
+def as_table(records: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's records in the place of its input table."""
+    if feed.name in _DEDUPLICATED_ON_LOAD:
+        return first_records(records, feed).select(*feed.columns)
+    return in_export_order(records, feed).select("line_no", *feed.columns)
+
+
 def quarantine(records: DataFrame, output_dir: str) -> DataFrame:
     """Stores the unreadable records with their reason and original text, and returns them."""
     return store(feeds.rejected(records), f"{output_dir}/quarantine")
@@ -58,10 +72,8 @@ def run_etl(spark: SparkSession, input_dir: str, output_dir: str, file_format: s
     Raises `MissingFeedError` before anything is written if a feed has no file. A bad record
     never stops the run; it goes to `<output_dir>/quarantine`.
     """
-    exports = open_exports(spark, input_dir)
-    feeds.require_all_feeds(exports)
-    records = scratch.stage(feeds.read_records(exports), "feed")
-    shop = Shop.of({feed.table: _as_table(records, feed) for feed in FEEDS.values()})
+    records = read_all_feeds(spark, input_dir)
+    shop = Shop.of({feed.table: as_table(records, feed) for feed in FEEDS.values()})
     report = concurrently(
         spark,
         {
@@ -75,12 +87,6 @@ def run_etl(spark: SparkSession, input_dir: str, output_dir: str, file_format: s
     return report
 
 
-def _as_table(records: DataFrame, feed: Feed) -> DataFrame:
-    if feed.name in _DEDUPLICATED_ON_LOAD:
-        return first_records(records, feed).select(*feed.columns)
-    return in_export_order(records, feed).select("line_no", *feed.columns)
-
-
 def _feed_figures(records: DataFrame) -> dict[str, dict]:
     def counts(feed: Feed) -> DataFrame:
         if feed.name == "order_items":

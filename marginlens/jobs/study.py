@@ -22,6 +22,27 @@ from marginlens.sources import scratch
 from marginlens.sources.stored import store
 
 
+class _Output:
+    """The tables of one run. Indexing by name gives a table as read back."""
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str):
+        self.spark = spark
+        self.folder = folder
+        self.file_format = file_format
+        self.run_id = new_run_id()
+        self.stored: dict[str, DataFrame] = {}
+
+    def write(self, **tables: DataFrame) -> None:
+        writes = {
+            name: partial(store, rows, f"{self.folder}/{name}", self.file_format, self.run_id)
+            for name, rows in tables.items()
+        }
+        self.stored.update(concurrently(self.spark, writes))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.stored[name]
+
+
 @scratch.scope()
 def run_study(
     spark: SparkSession,
@@ -36,56 +57,58 @@ def run_study(
     read the stored reports, so all of them agree.
     """
     shop = Shop.open(spark, input_dir)
-    run_id = new_run_id()
-    stored: dict[str, DataFrame] = {}
-
-    def write(**tables: DataFrame) -> None:
-        writes = {
-            name: partial(store, rows, f"{output_dir}/{name}", file_format, run_id)
-            for name, rows in tables.items()
-        }
-        stored.update(concurrently(spark, writes))
-
-    orders, users = scratch.stage(shop.costed_orders), shop.raw("shop_users")
-
-    def study_orders() -> DataFrame:
-        model = regression.SpendModel(regression.daily_frame(shop.spend, orders))
-        write(
-            order_reconciliation=reconciliation.order_checks(orders, shop.lines),
-            city_tier_performance=audiences.buyer_performance(orders, users, "city_tier"),
-            segment_performance=audiences.buyer_performance(orders, users, "segment"),
-            category_performance=merchandise.category_performance(shop.lines),
-            spend_regression=model.coefficients(),
-            regression_holdout_metrics=model.holdout_metrics(),
-        )
-        return model.channel_effects()
-
-    def study_sessions() -> None:
-        hot_keys = shop.hot_fact_users, shop.hot_sessions
-        write(fact_sessions=facts.session_fact(shop.sessions(), orders, users, *hot_keys))
-        outcomes = facts.outcomes_of_fact(stored["fact_sessions"])
-        credits = facts.campaign_credits(outcomes)
-        write(fact_campaign_daily=facts.campaign_daily(shop.spend, credits))
-        days = stored["fact_campaign_daily"]
-        projection = budget.project(days, plan)
-        write(
-            fact_channel_daily_declared_promo=facts.channel_daily(days, promo="declared"),
-            channel_profitability=channels.profitability(days),
-            channel_true_cac=channels.true_cac(days, outcomes.where("is_new_user = 1")),
-            weekly_kpis=trends.weekly_kpis(days),
-            wasteful_campaigns=campaigns.wasteful(campaigns.flag_waste(campaigns.summary(days))),
-            new_vs_returning=audiences.new_vs_returning(outcomes),
-            monthly_budget_plan=budget.reallocation(projection),
-            budget_scenarios=budget.scenarios(projection),
-        )
-
-    effects = concurrently(spark, {"sessions": study_sessions, "orders": study_orders})["orders"]
-    write(
+    shop = shop.with_orders(scratch.stage(shop.costed_orders))
+    output = _Output(spark, output_dir, file_format)
+    concurrently(
+        spark,
+        {
+            "advertising": partial(_study_advertising, shop, plan, output),
+            "orders": partial(_study_orders, shop, output),
+            "model": partial(_study_model, shop, output),
+        },
+    )
+    output.write(
         channel_decisions=budget.decisions(
-            stored["monthly_budget_plan"],
-            stored["channel_true_cac"],
-            effects,
-            stored["wasteful_campaigns"],
+            output["monthly_budget_plan"],
+            output["channel_true_cac"],
+            regression.channel_effects(output["spend_regression"]),
+            output["wasteful_campaigns"],
         )
     )
-    return stored["channel_decisions"]
+    return output["channel_decisions"]
+
+
+def _study_advertising(shop: Shop, plan: budget.Plan, output: _Output) -> None:
+    output.write(fact_sessions=shop.fact_sessions)
+    outcomes = facts.outcomes_of_fact(output["fact_sessions"])
+    credits = facts.campaign_credits(outcomes)
+    output.write(fact_campaign_daily=facts.campaign_daily(shop.spend, credits))
+    days = output["fact_campaign_daily"]
+    projection = budget.project(days, plan)
+    output.write(
+        fact_channel_daily_declared_promo=facts.channel_daily(days, promo="declared"),
+        channel_profitability=channels.profitability(days),
+        channel_true_cac=channels.true_cac(days, outcomes.where("is_new_user = 1")),
+        weekly_kpis=trends.weekly_kpis(days),
+        wasteful_campaigns=campaigns.wasteful(campaigns.flag_waste(campaigns.summary(days))),
+        new_vs_returning=audiences.new_vs_returning(outcomes),
+        monthly_budget_plan=budget.reallocation(projection),
+        budget_scenarios=budget.scenarios(projection),
+    )
+
+
+def _study_orders(shop: Shop, output: _Output) -> None:
+    orders, users = shop.costed_orders, shop.raw("shop_users")
+    output.write(
+        order_reconciliation=reconciliation.order_checks(orders, shop.lines),
+        city_tier_performance=audiences.buyer_performance(orders, users, "city_tier"),
+        segment_performance=audiences.buyer_performance(orders, users, "segment"),
+        category_performance=merchandise.category_performance(shop.lines),
+    )
+
+
+def _study_model(shop: Shop, output: _Output) -> None:
+    model = regression.SpendModel(regression.daily_frame(shop.spend, shop.costed_orders))
+    output.write(
+        spend_regression=model.coefficients(), regression_holdout_metrics=model.holdout_metrics()
+    )

@@ -121,12 +121,13 @@ def rank_in_channel(campaigns: DataFrame, listing: DataFrame) -> DataFrame:
         "campaign_id", "channel", "total_spend", "total_revenue", "roas"
     )
     order = [F.desc_nulls_last("roas"), F.asc("campaign_id")]
-    placed = ranking.number_within(entries, "channel", order, "place")
+    placed = ranking.number_within(entries, ["channel"], order, "place")
     channel_totals = placed.groupBy("channel").agg(
         F.sum("total_spend").alias("channel_spend"), F.sum("total_revenue").alias("channel_revenue")
     )
+    # Stored, so that Spark knows the totals are small and does not shuffle campaigns by channel.
     return (
-        placed.join(channel_totals, "channel")
+        placed.join(scratch.stage(channel_totals), "channel")
         .join(listing.drop("channel"), "campaign_id", "left")
         .select(
             "campaign_id",

@@ -7,31 +7,38 @@ heavily repeated value is settled at once.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import double
 
 Number = float | Decimal
 
-CELLS_PER_LOG_UNIT = 32
-CELLS_PER_REFINEMENT = 4096
+CELLS_PER_LOG_UNIT = 128
+CELLS_PER_REFINEMENT = 100_000
+
+_NEIGHBOURS = (math.floor, math.ceil)
 
 
 @dataclass(frozen=True)
 class _Cell:
-    """A range of one column's values, and the ranks that they hold."""
+    """A range of one column's values, the ranks they hold, and the column's highest rank."""
 
     column: str
     low: Number
     high: Number
     first_rank: int
     last_rank: int
+    top_rank: int
+
+    def ranks_needed(self, probabilities: Sequence[Decimal]) -> set[int]:
+        """The ranks in this cell between which the quantiles are interpolated."""
+        ranks = {nearest(p * self.top_rank) for p in probabilities for nearest in _NEIGHBOURS}
+        return {rank for rank in ranks if self.first_rank <= rank <= self.last_rank}
 
     def value_at(self, rank: int) -> Number | None:
         """The value of a rank in this cell, if its ends already tell."""
@@ -39,10 +46,19 @@ class _Cell:
             return self.low
         return self.high if rank == self.last_rank else None
 
-    def subdivision(self) -> Column:
-        value = F.col(self.column)
-        offset = double(value - F.lit(self.low)) / float(self.high - self.low)
-        return F.when(value.between(self.low, self.high), F.floor(offset * CELLS_PER_REFINEMENT))
+
+@dataclass(frozen=True)
+class _Grid:
+    """Cells laid over some of a column's values.
+
+    `cell_no` never falls as the value rises, and is null for a value outside the grid. A grid
+    without a `top_rank` covers the whole column.
+    """
+
+    column: str
+    cell_no: Column
+    first_rank: int = 0
+    top_rank: int | None = None
 
 
 def exact_quantiles(
@@ -53,76 +69,72 @@ def exact_quantiles(
     The columns are finite and of one numeric type; decimals are interpolated exactly. A column
     without values gives None. `rows` is read several times, so it should be cached or stored.
     """
-    cells = _count_cells(rows, {(column, 0): _log_cell(column) for column in columns})
-    positions = {
-        column: [Decimal(str(p)) * found[-1].last_rank for p in probabilities]
-        for column, found in cells.items()
-    }
-    ranks = {
-        (column, rank)
-        for column, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    values = _values_at(rows, cells, ranks)
-
-    def interpolate(column: str, position: Decimal) -> Number:
-        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
+    wanted = [Decimal(str(p)) for p in probabilities]
+    values: dict[tuple[str, int], Number | None] = {}
+    top_ranks: dict[str, int] = {}
+    grids = [_logarithmic_grid(column) for column in columns]
+    while grids:
+        cells, grids = _cells_holding(wanted, rows, grids), []
+        for cell in cells:
+            found = {(cell.column, r): cell.value_at(r) for r in cell.ranks_needed(wanted)}
+            values |= found
+            top_ranks[cell.column] = cell.top_rank
+            if None in found.values():
+                grids.append(_grid_within(cell))
+
+    def quantile(column: str, probability: Decimal) -> Number | None:
+        if column not in top_ranks:
+            return None
+        position = probability * top_ranks[column]
+        below, above = [values[column, nearest(position)] for nearest in _NEIGHBOURS]
         weight = position % 1 if isinstance(below, Decimal) else float(position % 1)
         return below + (above - below) * weight
 
-    quantiles = {column: [None] * len(probabilities) for column in columns}
-    for column, wanted in positions.items():
-        quantiles[column] = [interpolate(column, position) for position in wanted]
-    return quantiles
+    return {column: [quantile(column, p) for p in wanted] for column in columns}
 
 
-def _log_cell(column: str) -> Column:
+def _logarithmic_grid(column: str) -> _Grid:
     value = double(column)
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
-
-
-def _values_at(
-    rows: DataFrame, cells: Mapping[str, list[_Cell]], ranks: set[tuple[str, int]]
-) -> dict[tuple[str, int], Number]:
-    """Narrows `cells` until the value at every `(column, rank)` is known."""
-    values = {}
-    while True:
-        unsettled = set()
-        for column, rank in ranks - values.keys():
-            cell = next(cell for cell in cells[column] if rank <= cell.last_rank)
-            if (value := cell.value_at(rank)) is None:
-                unsettled.add(cell)
-            else:
-                values[column, rank] = value
-        if not unsettled:
-            return values
-        cells = _count_cells(rows, {(c.column, c.first_rank): c.subdivision() for c in unsettled})
-
-
-def _count_cells(
-    rows: DataFrame, grids: Mapping[tuple[str, int], Column]
-) -> dict[str, list[_Cell]]:
-    """One pass over `rows`, giving each column's occupied cells in ascending order.
-
-    A grid is keyed by its column and first rank. It gives each value a cell number that never
-    falls as the value rises, or null for a value outside the grid.
-    """
-    starts = sorted(grids)
+    return _Grid(column, F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT))
+
+
+def _grid_within(cell: _Cell) -> _Grid:
+    value = F.col(cell.column)
+    offset = double(value - F.lit(cell.low)) / float(cell.high - cell.low)
+    cell_no = F.when(value.between(cell.low, cell.high), F.floor(offset * CELLS_PER_REFINEMENT))
+    return _Grid(cell.column, cell_no, cell.first_rank, cell.top_rank)
+
+
+def _cells_holding(
+    probabilities: Sequence[Decimal], rows: DataFrame, grids: Sequence[_Grid]
+) -> list[_Cell]:
+    """One pass over `rows`. Returns at most two cells per column and probability."""
     placed = [
-        F.struct(F.lit(i).alias("grid"), grids[start].alias("cell"), F.col(start[0]).alias("value"))
-        for i, start in enumerate(starts)
+        F.struct(F.lit(number), grid.cell_no, F.col(grid.column).alias("value"))
+        for number, grid in enumerate(grids)
     ]
     counts = (
-        rows.select(F.inline(F.array(*placed)))
-        .where(F.col("cell").isNotNull())
-        .groupBy("grid", "cell")
-        .agg(F.count("*"), F.min("value"), F.max("value"))
+        rows.select(F.inline(F.array(*placed)).alias("grid", "cell_no", "value"))
+        .where("cell_no IS NOT NULL")
+        .groupBy("grid", "cell_no")
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    same_grid = Window.partitionBy("grid")
+    grid_start = F.lit([grid.first_rank for grid in grids])[F.col("grid")]
+    known_top = F.lit([grid.top_rank for grid in grids])[F.col("grid")]
+    next_rank = grid_start + F.sum("size").over(same_grid.orderBy("cell_no"))
+    ranked = counts.select(
+        "grid",
+        "low",
+        "high",
+        (next_rank - F.col("size")).alias("first_rank"),
+        (next_rank - 1).alias("last_rank"),
+        F.coalesce(known_top, F.sum("size").over(same_grid) - 1).alias("top_rank"),
     )
-    next_rank = [first_rank for _, first_rank in starts]
-    cells = defaultdict(list)
-    for grid, _, count, low, high in sorted(counts.collect()):
-        column, rank = starts[grid][0], next_rank[grid]
-        cells[column].append(_Cell(column, low, high, rank, rank + count - 1))
-        next_rank[grid] += count
-    return cells
+
+    def is_near(probability: Column) -> Column:
+        position = probability * F.col("top_rank")
+        return (position > F.col("first_rank") - 1) & (position < F.col("last_rank") + 1)
+
+    holding = ranked.where(F.exists(F.lit(list(probabilities)), is_near))
+    return [_Cell(grids[grid].column, *figures) for grid, *figures in holding.collect()]

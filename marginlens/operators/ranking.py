@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import ColumnOrName, place
@@ -14,7 +14,9 @@ def top(rows: DataFrame, size: int, *order: ColumnOrName) -> DataFrame:
     return rows.orderBy(*order).limit(size).select(place(*order).alias("place"), "*")
 
 
-def number_within(rows: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
     """Adds `name`, numbering each non-null `group` from 1 by `order`, which must have no ties.
 
     The rows are sorted across the cluster. A row's number is its position in its partition plus
@@ -22,15 +24,15 @@ def number_within(rows: DataFrame, group: str, order: Sequence[Column], name: st
     """
     # Range boundaries are sampled, so the sorted layout must be fixed before it is read twice.
     ordered = scratch.checkpoint(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    rows_through = F.sum("_rows").over(Window.partitionBy(group).orderBy("_part"))
+    rows_through = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_part"))
     offsets = (
-        ordered.groupBy(group, "_part")
+        ordered.groupBy(*group, "_part")
         .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
-        .select(group, "_part", (rows_through - F.col("_last_row")).alias("_offset"))
+        .select(*group, "_part", (rows_through - F.col("_last_row")).alias("_offset"))
     )
     number = (F.col("_row") + F.col("_offset")).alias(name)
-    return ordered.join(offsets, [group, "_part"]).select(*rows.columns, number)
+    return ordered.join(offsets, [*group, "_part"]).select(*rows.columns, number)

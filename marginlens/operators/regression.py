@@ -106,26 +106,14 @@ class SpendModel:
             " ci_low double, ci_high double",
         )
 
-    def channel_effects(self) -> DataFrame:
-        """`channel, coefficient`: the extra revenue per extra unit of spend."""
-        rows = [
-            {"channel": term.removeprefix(SPEND_PREFIX), "coefficient": value}
-            for term, value in (self.fit.coefficients.items() if self.fit else ())
-            if term.startswith(SPEND_PREFIX)
-        ]
-        return self._table(rows, "channel string, coefficient double")
-
     def marginal_effects(self) -> DataFrame:
         """The spend, promotion and trend effects, labelled and starred for presentation."""
-        term = F.col("term")
-        is_spend = term.startswith(SPEND_PREFIX)
-        channel = F.substr(term, F.lit(len(SPEND_PREFIX) + 1))
         return (
             self.coefficients()
-            .where(is_spend | term.isin("promo_flag", "trend"))
+            .where(_channel_of_term().isNotNull() | F.col("term").isin("promo_flag", "trend"))
             .select(
                 "term",
-                F.when(is_spend, display_label(channel)).otherwise(term).alias("label"),
+                F.coalesce(display_label(_channel_of_term()), "term").alias("label"),
                 "coefficient",
                 "p_value",
                 significance("p_value").alias("significance"),
@@ -280,6 +268,17 @@ def _rounded(p_value: float) -> float:
     return round(p_value, P_VALUE_DIGITS)
 
 
+def _channel_of_term() -> Column:
+    """The channel whose spend a `term` is, or null for the other terms."""
+    term = F.col("term")
+    return F.when(term.startswith(SPEND_PREFIX), F.substr(term, F.lit(len(SPEND_PREFIX) + 1)))
+
+
+def channel_effects(coefficients: DataFrame) -> DataFrame:
+    """`channel, coefficient`: the extra revenue per extra unit of spend."""
+    return coefficients.select(_channel_of_term().alias("channel"), "coefficient").dropna()
+
+
 def lagged_effects(frame: DataFrame, max_lag: int = 3) -> DataFrame:
     """Per channel, the effect of spend on the day and on each of `max_lag` days before.
 
@@ -326,7 +325,7 @@ def attribution_vs_model(campaign_days: DataFrame, model: SpendModel) -> DataFra
     model_revenue = F.col("coefficient") * double("total_spend")
     return (
         roll_up(with_channel(campaign_days), "channel")
-        .join(model.channel_effects(), "channel", "left")
+        .join(channel_effects(model.coefficients()), "channel", "left")
         .select(
             "channel",
             F.col("total_spend").alias("spend"),

@@ -139,8 +139,8 @@ def _candidate_responses(frame: DataFrame, usual_spend: Mapping[str, float]) ->
     days = frame.withColumn(
         "recent_days", F.collect_list(F.struct("trend", *usual_spend)).over(recent)
     ).select(*shared, *[responses(spend).alias(spend) for spend in usual_spend])
-    terms = [F.col(s)[i].alias(_term(s, i)) for s in usual_spend for i in range(len(_SHAPES))]
-    return scratch.checkpoint(days).select(*shared, *terms)
+    terms = [f"`{s}`[{i}] AS `{_term(s, i)}`" for s in usual_spend for i in range(len(_SHAPES))]
+    return scratch.checkpoint(days).selectExpr(*shared, *terms)
 
 
 def _choose_shapes(moments: least_squares.Moments, spends: list[str]) -> _Choice:

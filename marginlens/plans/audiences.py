@@ -4,16 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import audiences, facts
+from marginlens.operators import audiences
 from marginlens.shop import Shop
 
 
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """First visits against later ones, in conversion, revenue and share of orders."""
-    shop = Shop.open(spark, data_dir)
-    outcomes = shop.outcomes("user_id", "session_ts")
-    flagged = facts.attach_visitors(outcomes, facts.first_visits(outcomes), shop.hot_users)
-    return audiences.new_vs_returning(flagged)
+    return audiences.new_vs_returning(Shop.open(spark, data_dir).visitor_outcomes())
 
 
 def city_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:

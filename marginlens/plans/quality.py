@@ -85,6 +85,7 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, with exact quartiles, of margins and of all campaign-day measures."""
     shop = Shop.open(spark, data_dir)
+    shop = shop.with_orders(scratch.stage(shop.costed_orders))
     visits = facts.attach_orders(
         shop.sessions().select("session_id"), shop.costed_orders, shop.hot_sessions
     )
@@ -119,13 +120,11 @@ def fact_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total margin from the orders through the three facts, and the flags raised on the way."""
     shop = Shop.open(spark, data_dir)
     orders, _ = margins.flag_margin_outliers(shop.costed_orders)
-    sessions = shop.sessions("user_id", "session_ts")
-    outcomes = facts.attach_visitors(
-        facts.session_outcomes(sessions, orders), facts.first_visits(sessions), shop.hot_users
+    shop = shop.with_orders(orders)
+    days = scratch.stage(shop.campaign_sales)
+    return reconciliation.control_totals(
+        orders, shop.visitor_outcomes(), days, facts.channel_daily(days)
     )
-    sales = facts.session_outcomes(shop.buying_sessions(*facts.CREDIT_DETAILS), orders)
-    days = scratch.stage(facts.campaign_daily(shop.spend, facts.campaign_credits(sales)))
-    return reconciliation.control_totals(orders, outcomes, days, facts.channel_daily(days))
 
 
 def attribution_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

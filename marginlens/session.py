@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a join side instead of sorting both, once its partitions are known to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep one sketch per channel and week in memory instead of sorting the sessions.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The reports share most of their stages, so let them share the generated code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

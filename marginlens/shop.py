@@ -43,6 +43,12 @@ class Shop:
 
         return type(self)(raw)
 
+    def with_orders(self, costed_orders: DataFrame) -> Self:
+        """The shop built on costed orders that are already stored, for use in several actions."""
+        shop = type(self)(self.raw)
+        shop.costed_orders = costed_orders
+        return shop
+
     def sessions(self, *details: str) -> DataFrame:
         """Clean sessions with the named columns, or with all of them."""
         raw = self.raw("web_sessions")
@@ -73,6 +79,14 @@ class Shop:
         """Clean sessions with the named columns and the totals of their orders."""
         return facts.session_outcomes(self.sessions(*details), self.costed_orders)
 
+    def visitor_outcomes(self, *details: str, with_profiles: bool = False) -> DataFrame:
+        """`outcomes` with the user, the time and `is_new_user`, and optionally the profile."""
+        outcomes = self.outcomes("user_id", "session_ts", *details)
+        visitors = facts.first_visits(outcomes)
+        if with_profiles:
+            visitors = visitors.join(self.raw("shop_users"), "user_id", "left")
+        return facts.attach_visitors(outcomes, visitors, self.hot_users)
+
     @cached_property
     def hot_users(self) -> list[str]:
         """Users with so many sessions or orders that their work must be split."""

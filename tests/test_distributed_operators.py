@@ -32,7 +32,7 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("cells", [4096, 8])
+@pytest.mark.parametrize("cells", [quantiles.CELLS_PER_REFINEMENT, 8])
 def test_quantiles_equal_numpy_for_awkward_distributions(spark, monkeypatch, cells):
     monkeypatch.setattr(quantiles, "CELLS_PER_REFINEMENT", cells)
     rng = np.random.default_rng(1)
@@ -67,7 +67,7 @@ def test_numbering_continues_across_partitions(cluster):
         for i in range(900)
     ]
     table = literal_table(cluster, rows, "id int, group string, score double")
-    numbered = ranking.number_within(table, "group", [F.desc_nulls_last("score"), F.asc("id")], "n")
+    numbered = ranking.number_within(table, ["group"], [F.desc_nulls_last("score"), "id"], "n")
     seen = Counter()
     for row in sorted(rows, key=lambda r: (r["score"] is None, -(r["score"] or 0), r["id"])):
         seen[row["group"]] += 1
