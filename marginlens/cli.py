@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(args)
     except (MissingFeedError, FileExistsError) as error:
         raise SystemExit(f"marginlens: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"marginlens: {error}") from error
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -191,4 +196,5 @@ def _summary(function: Callable) -> str:
 
 
 def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+    order = ["place"] if result.columns[-1] == "place" else result.columns
+    result.orderBy(*order).show(SHOWN_ROWS, truncate=False)

@@ -4,12 +4,15 @@ Money is summed as a decimal, so totals do not depend on partitioning. A sum of
 an undefined ratio is null, and a comparison with a missing value is false.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-ColumnOrName = Column | str
+from marginlens.sources.schemas import MONEY
 
-MONEY = "decimal(18,2)"
+ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -17,7 +20,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def money(value: ColumnOrName) -> Column:
-    return as_column(value).cast(MONEY)
+    return as_column(value).cast(MONEY.simpleString())
 
 
 def double(value: ColumnOrName) -> Column:
@@ -38,6 +41,16 @@ def money_total(value: ColumnOrName) -> Column:
     return money(total(value))
 
 
+def total_as(column: str, name: str, kind: DataType) -> Column:
+    """Aggregate: a column's `total` with a name and type. As SQL, it is one call to the JVM."""
+    return F.expr(f"CAST(coalesce(sum({column}), 0) AS {kind.simpleString()}) AS {name}")
+
+
+def sums_of(columns: Mapping[str, DataType]) -> list[Column]:
+    """Aggregates that add up count and money columns, keeping their names and types."""
+    return [total_as(name, name, kind) for name, kind in columns.items()]
+
+
 def positive(value: ColumnOrName) -> Column:
     """The value if it is above 0, else null. Guards divisors for which a credit is meaningless."""
     value = as_column(value)

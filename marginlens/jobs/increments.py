@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.operators.facts import sums_of
+from marginlens.functions.numbers import sums_of
 from marginlens.sources import scratch
 from marginlens.sources.stored import KeyedTable, VersionedFolder
 

@@ -21,11 +21,12 @@ from marginlens.functions.numbers import (
     ratio,
     round_half_even,
     share_pct,
+    sums_of,
     total,
 )
 from marginlens.operators.assembly import stack
 from marginlens.operators.cleaning import UNKNOWN_LABEL, UNKNOWN_USER
-from marginlens.operators.facts import roll_up, sums_of, with_channel
+from marginlens.operators.facts import roll_up, with_channel
 from marginlens.sources.schemas import COUNT, MONEY
 from marginlens.sources.tables import literal_table
 

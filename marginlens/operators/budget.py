@@ -15,9 +15,10 @@ from marginlens.functions.numbers import (
     percent_change,
     ratio,
     share_pct,
+    sums_of,
     total,
 )
-from marginlens.operators.facts import roll_up, sums_of, with_channel
+from marginlens.operators.facts import roll_up, with_channel
 from marginlens.sources.schemas import MONEY
 from marginlens.sources.tables import literal_table
 

@@ -16,16 +16,16 @@ from marginlens.functions.dates import days_since_first
 from marginlens.functions.numbers import (
     ColumnOrName,
     flag,
-    money_total,
     or_zero,
     positive,
     ratio,
-    total,
+    total_as,
 )
 from marginlens.operators import skew
 from marginlens.operators.cleaning import CAMPAIGN_DAY
 from marginlens.operators.ranking import top
 from marginlens.sources import schemas, scratch
+from marginlens.sources.schemas import COUNT, MONEY
 
 PROMO_MULTIPLIER = 1.5
 PROMO_LOOKBACK_DAYS = 7
@@ -108,9 +108,9 @@ def sales_by_session(orders: DataFrame) -> DataFrame:
     """The orders of each session added up, so that no later join meets a crowded session."""
     return orders.groupBy("session_id").agg(
         F.count("*").alias("order_count"),
-        money_total("gross_amount").alias("revenue"),
-        money_total("discount_amount").alias("discount"),
-        money_total("true_margin").alias("margin"),
+        total_as("gross_amount", "revenue", MONEY),
+        total_as("discount_amount", "discount", MONEY),
+        total_as("true_margin", "margin", MONEY),
     )
 
 
@@ -152,10 +152,10 @@ def campaign_credits(outcomes: DataFrame) -> DataFrame:
         creditable(outcomes)
         .groupBy(*CAMPAIGN_DAY)
         .agg(
-            total("session_count").alias("attributed_sessions"),
-            total("order_count").alias("attributed_orders"),
-            money_total("revenue").alias("attributed_revenue"),
-            money_total("margin").alias("attributed_margin"),
+            total_as("session_count", "attributed_sessions", COUNT),
+            total_as("order_count", "attributed_orders", COUNT),
+            total_as("revenue", "attributed_revenue", MONEY),
+            total_as("margin", "attributed_margin", MONEY),
         )
     )
 
@@ -178,17 +178,12 @@ def campaign_daily(spend: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def sums_of(columns: schemas.Columns) -> list[Column]:
-    """Aggregates that add up count and money columns, keeping their names and types."""
-    return [total(name).cast(kind).alias(name) for name, kind in columns.items()]
-
-
 def roll_up(campaign_days: DataFrame, *keys: ColumnOrName, **others: Column) -> DataFrame:
     """Campaign-days summed by `keys`, as the `total_` columns that the KPIs are defined on."""
     types = schemas.FACTS["fact_campaign_daily"]
     present = [name for name in TOTAL_NAMES if name in campaign_days.columns]
     return campaign_days.groupBy(*keys).agg(
-        *[total(name).cast(types[name]).alias(TOTAL_NAMES[name]) for name in present],
+        *[total_as(name, TOTAL_NAMES[name], types[name]) for name in present],
         *[aggregate.alias(name) for name, aggregate in others.items()],
     )
 

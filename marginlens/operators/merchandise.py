@@ -11,9 +11,10 @@ from marginlens.functions.numbers import (
     ratio,
     round_half_even,
     share_pct,
+    sums_of,
 )
 from marginlens.operators import ranking
-from marginlens.operators.facts import sums_of, with_channel
+from marginlens.operators.facts import with_channel
 from marginlens.sources.schemas import COUNT, MONEY
 
 _MEASURES = {"order_count": COUNT, "total_revenue": MONEY, "total_cost": MONEY}

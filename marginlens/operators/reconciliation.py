@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.numbers import money, money_total, or_zero, total
+from marginlens.functions.numbers import money, money_total, or_zero, sums_of, total
 from marginlens.operators.assembly import side_by_side
 from marginlens.operators.cleaning import CAMPAIGN_DAY
-from marginlens.operators.facts import sales_by_session, sums_of
+from marginlens.operators.facts import sales_by_session
 from marginlens.operators.margins import line_revenue
 from marginlens.sources.schemas import COUNT, MONEY
 

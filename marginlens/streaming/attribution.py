@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
-from marginlens.functions.numbers import positive
+from marginlens.functions.numbers import positive, sums_of
 from marginlens.jobs.increments import Backlog, totals_after
 from marginlens.operators import cleaning, facts, margins, skew
 from marginlens.operators.assembly import negated, stack
@@ -157,7 +157,7 @@ class ChannelRoas(LastTouch):
         credited = (
             stack([_sales(changed), negated(_sales(replaced), ATTRIBUTED_SALES), waiting])
             .groupBy(*CAMPAIGN_DAY)
-            .agg(*facts.sums_of(ATTRIBUTED_SALES))
+            .agg(*sums_of(ATTRIBUTED_SALES))
             .join(self.spend.read().drop("spend"), CAMPAIGN_DAY)
         )
         change = stack([credited, new_spend.withColumnRenamed("spend", "total_spend")])

@@ -35,6 +35,7 @@ def test_a_plan_comes_from_a_file_and_the_result_is_stored(spark, data_dirs, tmp
     [
         ("query order_lookup --set id=1", "takes order_id"),
         ("query executive_kpis --set start=soon", "cannot read start=soon"),
+        ("query weekly_kpis", "does not exist.*web_sessions.parquet"),
         ("etl", "no export file for: sessions"),
     ],
 )
