@@ -141,14 +141,17 @@ class FactStore:
     def _with_first_visits(self, affected: DataFrame) -> DataFrame:
         """The affected sessions, and every other that could be the first visit of their users.
 
-        That is the one flagged so far. Only for a user who has had a stored session superseded
-        can it be any of their sessions.
+        That is the one flagged so far. Only if that was itself superseded can it be any of the
+        user's sessions.
         """
         fact, sessions = self.fact_sessions, _side(affected, "after")
         superseded = _side(affected.where("before.line_no != after.line_no"), "before")
-        uprooted = scratch.stage(superseded.select("user_id").distinct())
-        flagged = fact.matching(sessions.select("user_id").distinct()).where("is_new_user = 1")
-        rivals = flagged.union(fact.matching(uprooted)).select(*schemas.SESSIONS).distinct()
+        users = sessions.union(superseded).select("user_id").distinct()
+        flagged = fact.matching(users).where("is_new_user = 1").select(*schemas.SESSIONS)
+        flagged = scratch.stage(flagged.distinct())
+        uprooted = flagged.join(superseded, "session_id", "left_semi").select("user_id")
+        all_theirs = fact.matching(scratch.stage(uprooted)).select(*schemas.SESSIONS)
+        rivals = flagged.union(all_theirs).distinct()
         others = scratch.stage(rivals.join(affected, "session_id", "left_anti"))
         return stack([sessions, others])
 
@@ -185,35 +188,36 @@ def _credits(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return facts.campaign_credits(facts.session_outcomes(sessions, orders))
 
 
-def session_fact_status(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row of a session fact, with whether it is `inserted`, `updated` or `unchanged`."""
-    earlier = before.select(F.struct(*after.columns).alias("earlier"))
-    same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in _SESSION_FACT_KEY]
+def session_fact_status(fact: KeyedTable, since: int) -> DataFrame:
+    """Each stored row, with whether it is `inserted`, `updated` or `unchanged` since a version.
+
+    Only the rows that were written again need to be compared.
+    """
+    row = F.struct(*fact.columns)
+    rewritten = fact.changed_since(since)
+    earlier = fact.matching(rewritten.select("session_id"), since).select(row.alias("earlier"))
+    same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in fact.keys]
     status = (
         F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.struct(*after.columns), "unchanged")
+        .when(F.col("earlier") == row, "unchanged")
         .otherwise("updated")
     )
-    return after.join(earlier, same_key, "left").select(
-        *_SESSION_FACT_KEY,
-        "user_id",
-        "session_date",
-        "gross_amount",
-        "true_margin",
-        "is_new_user",
-        status.alias("row_status"),
-    )
+    compared = rewritten.join(earlier, same_key, "left").withColumn("row_status", status)
+    untouched = fact.unchanged_since(since).withColumn("row_status", F.lit("unchanged"))
+    shown = ["user_id", "session_date", "gross_amount", "true_margin", "is_new_user", "row_status"]
+    return stack([compared, untouched]).select(*fact.keys, *shown)
 
 
-def campaign_day_movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The campaign-days of `after` whose attributed measures differ from `before`, and by what."""
-    earlier = before.select(*CAMPAIGN_DAY, F.struct(*schemas.ATTRIBUTED).alias("earlier"))
+def campaign_day_movements(fact: KeyedTable, since: int) -> DataFrame:
+    """The stored campaign-days whose attributed measures moved since a version, and by how much."""
+    earlier = fact.read(since).select(*CAMPAIGN_DAY, F.struct(*schemas.ATTRIBUTED).alias("earlier"))
 
     def change(measure: str) -> Column:
         return F.col(f"attributed_{measure}") - F.col(f"earlier.attributed_{measure}")
 
     return (
-        after.join(earlier, CAMPAIGN_DAY)
+        fact.changed_since(since)
+        .join(earlier, CAMPAIGN_DAY)
         .where(F.col("earlier") != F.struct(*schemas.ATTRIBUTED))
         .select(
             *CAMPAIGN_DAY,

@@ -95,13 +95,11 @@ def session_fact(
 
 def session_fact_preview(sessions: DataFrame, orders: DataFrame, size: int = 5) -> DataFrame:
     """The first rows of the session fact in export order, without building all the others."""
-    leading = scratch.checkpoint(sessions.orderBy("line_no").limit(size))
+    leading = sessions.orderBy("line_no").limit(size)
+    leading = scratch.checkpoint(attach_visitors(leading, first_visits(sessions)))
     positions = F.broadcast(leading.select("session_id", F.col("line_no").alias("position")))
     leading_orders = orders.join(positions, "session_id").orderBy("position", "order_id")
-    same_users = sessions.join(F.broadcast(leading.select("user_id")), "user_id", "left_semi")
-    rows = attach_orders(leading, leading_orders.limit(size))
-    rows = attach_visitors(rows, first_visits(same_users))
-    return top(rows, size, "line_no", "order_id")
+    return top(attach_orders(leading, leading_orders.limit(size)), size, "line_no", "order_id")
 
 
 def sales_by_session(orders: DataFrame) -> DataFrame:

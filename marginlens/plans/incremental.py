@@ -39,8 +39,7 @@ def refresh_fact_sessions(
     for deliveries in _around(shop, close):
         store.receive(deliveries)
         store.refresh_session_fact(shop)
-    fact = store.fact_sessions
-    return refresh.session_fact_status(fact.read(as_of=1), fact.read())
+    return refresh.session_fact_status(store.fact_sessions, since=1)
 
 
 def refresh_campaign_daily(
@@ -52,8 +51,7 @@ def refresh_campaign_daily(
     for deliveries, new_spend in zip(_around(shop, close), [shop.spend, None]):
         store.receive(deliveries)
         store.refresh_campaign_fact(new_spend)
-    fact = store.fact_campaign_daily
-    return refresh.campaign_day_movements(fact.read(as_of=1), fact.changed_since(1))
+    return refresh.campaign_day_movements(store.fact_campaign_daily, since=1)
 
 
 def stream_clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,7 +199,7 @@ class KeyedTable(IncrementalTable):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those at version `as_of`."""
-        return self._current(self._live_versions(as_of))
+        return self._surviving(self._live_versions(as_of))
 
     def matching(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that agree with some row of `wanted` in all of its columns.
@@ -207,17 +207,27 @@ class KeyedTable(IncrementalTable):
         The history is narrowed first, so it is scanned but not shuffled whenever Spark finds
         `wanted` small enough to broadcast.
         """
-        return self._current(self._live_versions(as_of), wanted)
+        return self._surviving(self._live_versions(as_of), wanted=wanted)
 
     def changed_since(self, number: int) -> DataFrame:
         """The current rows that were upserted after the given version."""
-        return self._current(self._change_sets_after(number))
+        return self._surviving(self._change_sets_after(number))
 
-    def _current(self, versions: list[Version], wanted: DataFrame | None = None) -> DataFrame:
+    def unchanged_since(self, number: int) -> DataFrame:
+        """The rows of the given version that no later upsert has replaced or deleted."""
+        return self._surviving(self._live_versions(number), self._change_sets_after(number))
+
+    def _surviving(
+        self,
+        versions: list[Version],
+        newer: Sequence[Version] = (),
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows of `versions` that are not superseded among them, nor by `newer` ones."""
         columns = {**self.columns, "_version": schemas.INT, "_deleted": schemas.BOOLEAN}
         rows = _narrowed(self._load(versions, columns).where("NOT _deleted"), wanted)
-        if len(versions) > 1:
-            later = self._load(versions[1:], columns).selectExpr(*self.keys, "_version")
+        if rivals := [*versions[1:], *newer]:
+            later = self._load(rivals, columns).selectExpr(*self.keys, "_version")
             same_key = [
                 f"entry.{key} {'<=>' if key in self.nullable_keys else '='} later.{key}"
                 for key in self.keys

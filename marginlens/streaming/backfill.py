@@ -11,6 +11,9 @@ from marginlens.streaming.job import StreamingJob
 
 BATCHES = 3
 
+# Small row groups let a batch be read by more tasks than wrote it.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def backfill(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Delivers the job's feeds from the tables in `data_dir`, and returns its result.
@@ -31,7 +34,8 @@ def backfill(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFr
 
 def land(job: StreamingJob, feed: str, rows: DataFrame) -> None:
     """Adds rows to one of the job's feeds."""
-    rows.write.mode("append").parquet(table_path(job.landing_dir, feed))
+    writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(table_path(job.landing_dir, feed))
 
 
 def _arrival(job: StreamingJob, feed: str) -> str:
