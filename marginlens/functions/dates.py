@@ -33,3 +33,8 @@ def clock_micros(time: ColumnOrName) -> Column:
     """A zoneless timestamp as microseconds since 1970, for exact integer arithmetic."""
     elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def period_start(micros: Column, length: int) -> Column:
+    """The start of the period that holds a time, when time is cut into equal lengths."""
+    return micros - F.pmod(micros, F.lit(length))

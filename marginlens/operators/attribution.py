@@ -1,31 +1,23 @@
 """Attribution by time rather than by the session id that an order records.
 
-Each model relates a user's orders to that user's visits. None of them joins the two, because a
-busy account would give visits times orders rows; they use running sums or summaries instead.
+Each model relates a user's orders to that user's visits. Neither joins the two, because a busy
+account would give visits times orders rows; they use a timeline or a summary instead.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.dates import MICROS_PER_DAY, clock_micros
-from marginlens.functions.numbers import double, flag, money_total, or_zero, total
+from marginlens.functions.dates import MICROS_PER_DAY, clock_micros, period_start
+from marginlens.functions.numbers import flag, money_total, total
 from marginlens.operators import skew
 from marginlens.operators.assembly import stack
 from marginlens.operators.cleaning import UNKNOWN_USER
 from marginlens.operators.facts import sales_by_session, with_channel
-from marginlens.operators.timeline import Timeline
-from marginlens.sources import scratch
+from marginlens.operators.timeline import UNCROWDED, Crowding, Timeline
 
 LOOKBACK_DAYS = 30
-HALF_LIFE_DAYS = 7
-
-# Weights in one period differ by up to 2 ** half-lives, which must stay far within a double.
-MAX_HALF_LIVES = 20
-
-_MODELS = ("linear", "time_decay")
-_CREDITS = ("orders", "revenue", "margin")
 
 
 def _is_traceable(time: str) -> Column:
@@ -37,12 +29,8 @@ def traceable(rows: DataFrame, time: str) -> DataFrame:
     return rows.where(_is_traceable(time)).withColumn("at", clock_micros(time))
 
 
-def _period_start(at: Column, length: int) -> Column:
-    return at - F.pmod(at, F.lit(length))
-
-
 def last_session(
-    sessions: DataFrame, orders: DataFrame, hot_users: Sequence[str] = ()
+    sessions: DataFrame, orders: DataFrame, crowding: Crowding = UNCROWDED
 ) -> DataFrame:
     """Every order with its buyer's latest session at or before it, however long ago."""
     visits = traceable(sessions, "session_ts").select(
@@ -52,11 +40,11 @@ def last_session(
         "line_no",
         F.struct("session_id", "session_ts", "channel", "campaign_id").alias("visit"),
     )
-    sales = orders.selectExpr(
-        "user_id", "order_ts", "true AS is_order", "order_id", "session_id", "gross_amount"
-    )
+    sales = orders.select(
+        "user_id", "order_ts", "line_no", "order_id", "session_id", "gross_amount"
+    ).withColumn("is_order", F.lit(True))
     events = stack([visits, traceable(sales, "order_ts")])
-    traced = Timeline(hot_users, tie_breaks=["is_order", "line_no"]).with_previous(events, "visit")
+    traced = Timeline(crowding, tie_breaks=["is_order", "line_no"]).with_previous(events, "visit")
     visit = F.col("previous_visit")
     return stack([traced.where("is_order"), sales.where(~_is_traceable("order_ts"))]).select(
         "order_id",
@@ -84,7 +72,7 @@ def assisted_conversions(
     """
     lookback = lookback_days * MICROS_PER_DAY
     visits = traceable(with_channel(sessions), "session_ts")
-    period = _period_start(F.col("at"), lookback)
+    period = period_start(F.col("at"), lookback)
     seen = visits.groupBy(
         "user_id", period.alias("period"), F.col("channel").alias("assist_channel")
     ).agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
@@ -106,121 +94,3 @@ def assisted_conversions(
             money_total("revenue").alias("assisted_revenue"),
         )
     )
-
-
-def multi_touch(
-    sessions: DataFrame,
-    orders: DataFrame,
-    hot_users: Sequence[str] = (),
-    lookback_days: int = LOOKBACK_DAYS,
-    half_life_days: float = HALF_LIFE_DAYS,
-) -> DataFrame:
-    """Orders, revenue and margin per channel, shared among all of the buyer's recent visits.
-
-    The `linear` model weighs the visits equally; `time_decay` halves a visit's weight with every
-    `half_life_days` of age.
-
-    Time is cut into periods as long as the lookback. An order's window then opens in one period
-    and closes in the next, and it is represented by those two edges. A first pass over the
-    timeline gives each order the total weight between its edges. A second gives each visit the
-    sum of value per unit of weight over the windows that are open at its time.
-    """
-    if not 0 < lookback_days / half_life_days <= MAX_HALF_LIVES:
-        raise ValueError(f"the lookback must span between 0 and {MAX_HALF_LIVES} half-lives")
-    lookback, half_life = lookback_days * MICROS_PER_DAY, half_life_days * MICROS_PER_DAY
-    timeline = Timeline(hot_users, tie_breaks=["is_visit"], keys=["user_id", "period"])
-    period = _period_start(F.col("at"), lookback)
-    # Weights grow from the start of the period instead of decaying from each order's time. The
-    # two differ by a factor that cancels out of an order's shares.
-    visits = traceable(with_channel(sessions), "session_ts").select(
-        "user_id",
-        period.alias("period"),
-        "at",
-        F.lit(True).alias("is_visit"),
-        "channel",
-        F.lit(1.0).alias("linear"),
-        F.pow(2, (F.col("at") - period) / half_life).alias("time_decay"),
-    )
-    weighed = scratch.stage(_weigh_edges(stack([visits, _edges(orders, lookback)]), timeline))
-    rated_edges = _rate_edges(weighed.where("NOT is_visit"), 2 ** -(lookback / half_life))
-    touches = weighed.where("is_visit").select(*visits.columns)
-    return _credit_visits(stack([touches, rated_edges]), timeline)
-
-
-def _edges(orders: DataFrame, lookback: int) -> DataFrame:
-    """Two events per order. An edge comes before the visits of its instant."""
-    at, period = F.col("at"), _period_start(F.col("at"), lookback)
-    opening = F.struct(period - lookback, at - lookback, F.lit(True))
-    closing = F.struct(period, at + 1, F.lit(False))
-    return traceable(orders, "order_ts").select(
-        "user_id",
-        F.inline(F.array(opening, closing)).alias("period", "at", "opens"),
-        F.lit(False).alias("is_visit"),
-        "order_id",
-        F.lit(1.0).alias("orders"),
-        double(or_zero("gross_amount")).alias("revenue"),
-        double(or_zero("true_margin")).alias("margin"),
-    )
-
-
-def _while_open(name: str, value: Column) -> tuple[dict, dict, Column]:
-    """`before` and `overall` sums, and their total: `value` summed over the open windows.
-
-    A window that closes in a period was already open when the period began.
-    """
-    opens = F.col("opens")
-    change = {f"{name}_change": F.when(opens, value).when(~opens, -value)}
-    initial = {f"{name}_initial": F.when(~opens, value)}
-    return change, initial, F.col(f"{name}_initial") + F.col(f"{name}_change")
-
-
-def _weigh_edges(events: DataFrame, timeline: Timeline) -> DataFrame:
-    """Gives each edge the visit weight on its window's side. Drops visits that touch no order."""
-    change, initial, open_windows = _while_open("windows", F.lit(1))
-    summed = timeline.with_sums(
-        events,
-        before={**change, **{f"{model}_before": F.col(model) for model in _MODELS}},
-        overall={**initial, **{f"{model}_overall": F.col(model) for model in _MODELS}},
-    )
-    weights = {
-        model: F.when(F.col("is_visit"), F.col(model))
-        .when(F.col("opens"), F.col(f"{model}_overall") - F.col(f"{model}_before"))
-        .otherwise(F.col(f"{model}_before"))
-        for model in _MODELS
-    }
-    relevant = summed.where(~F.col("is_visit") | (open_windows > 0))
-    return relevant.withColumns(weights).select(*events.columns)
-
-
-def _rate_edges(edges: DataFrame, period_decay: float) -> DataFrame:
-    """The edges of orders with touches, with the credit due per unit of visit weight."""
-    # A weight from the opening period counts for less in the units of the closing period.
-    scales = {"linear": F.lit(1.0), "time_decay": F.when(F.col("opens"), period_decay).otherwise(1)}
-    both_edges = Window.partitionBy("order_id")
-    totals = {model: F.sum(F.col(model) * scales[model]).over(both_edges) for model in _MODELS}
-    rates = [
-        (F.col(credit) * scales[model] / F.col(model)).alias(f"{model}_{credit}")
-        for model in _MODELS
-        for credit in _CREDITS
-    ]
-    touched = edges.withColumns(totals).where(F.col("linear") > 0)
-    return touched.select("user_id", "period", "at", "is_visit", "opens", *rates)
-
-
-def _credit_visits(events: DataFrame, timeline: Timeline) -> DataFrame:
-    before, overall, models = {}, {}, []
-    for model in _MODELS:
-        credited = []
-        for credit in _CREDITS:
-            change, initial, rate = _while_open(f"{model}_{credit}", F.col(f"{model}_{credit}"))
-            before |= change
-            overall |= initial
-            credited.append(F.sum(F.col(model) * rate).alias(f"credited_{credit}"))
-        models.append(F.struct(F.lit(model).alias("model"), "channel", *credited))
-    return (
-        timeline.with_sums(events, before, overall)
-        .where("is_visit")
-        .groupBy("channel")
-        .agg(F.array(*models).alias("models"))
-        .select(F.inline("models"))
-    )

@@ -4,8 +4,6 @@ A user's visits form journeys, each ending at a visit with an order or at the us
 Spark counts the steps of all journeys; the chain that results has one state per channel.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +11,14 @@ from pyspark.sql import functions as F
 from marginlens.functions.numbers import or_zero
 from marginlens.operators.attribution import traceable
 from marginlens.operators.facts import with_channel
-from marginlens.operators.timeline import Timeline
+from marginlens.operators.timeline import UNCROWDED, Crowding, Timeline
 from marginlens.sources import scratch
 from marginlens.sources.tables import literal_table
 
 MAX_CHANNELS = 2_000
 
 
-def journey_steps(outcomes: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
+def journey_steps(outcomes: DataFrame, crowding: Crowding = UNCROWDED) -> DataFrame:
     """Visits and conversions per channel and preceding `source`, null at a journey's start."""
     converts = (or_zero("order_count") > 0).alias("converts")
     visits = traceable(with_channel(outcomes), "session_ts").select(
@@ -28,7 +26,7 @@ def journey_steps(outcomes: DataFrame, hot_users: Sequence[str] = ()) -> DataFra
     )
     source = F.when(~F.col("previous_visit.converts"), F.col("previous_visit.channel"))
     return (
-        Timeline(hot_users, tie_breaks=["line_no"])
+        Timeline(crowding, tie_breaks=["line_no"])
         .with_previous(visits, "visit")
         .groupBy(source.alias("source"), F.col("visit.channel").alias("channel"))
         .agg(F.count("*").alias("visits"), F.count_if("visit.converts").alias("conversions"))

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.functions.numbers import ColumnOrName, as_column
+
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
@@ -17,27 +19,27 @@ _SALT = "_salt"
 _SIGHTINGS_PER_HOT_KEY = 500
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list[str]:
+def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
     """The most frequent values of `key` with about `spark.marginlens.hotKeyRows` rows or more.
 
-    Frequencies are estimated from a sample of the one column, so the search shuffles next to
-    nothing. A key left off a full list holds less than `1 / MAX_HOT_KEYS` of the rows.
+    Frequencies are estimated from a sample, so the search shuffles next to nothing. A key
+    left off a full list holds less than `1 / MAX_HOT_KEYS` of the rows.
     """
     min_rows = int(rows.sparkSession.conf.get("spark.marginlens.hotKeyRows", str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / min_rows)
-    sightings = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = sightings.where(F.col("count") >= min_rows * fraction)
-    return [row[key] for row in hot.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
+    sightings = rows.sample(fraction, seed=0).groupBy(as_column(key).alias("key")).count()
+    hot = sightings.where(F.col("key").isNotNull() & (F.col("count") >= min_rows * fraction))
+    return [row.key for row in hot.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()]
 
 
-def _salt_count(rows: DataFrame) -> int:
-    """Several salts per partition, so that hash collisions even out."""
+def piece_count(rows: DataFrame) -> int:
+    """Into how many pieces a hot key is cut: several per partition, to even out collisions."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _with_salt(rows: DataFrame, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
     # A hash rather than a random number: a task that is run again must route rows the same way.
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(rows))).cast("int")
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(piece_count(rows))).cast("int")
     return rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
 
 
@@ -56,7 +58,7 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot = F.col(on[0]).isin(*hot)
-    salts = F.sequence(F.lit(0), F.when(is_hot, _salt_count(rows) - 1).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, piece_count(rows) - 1).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(salts))
     return _with_salt(rows, is_hot, spread_by).join(copies, [*on, _SALT], how).drop(_SALT)
 

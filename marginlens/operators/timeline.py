@@ -1,9 +1,11 @@
 """Running calculations over each user's events in time order, however many one user has.
 
 A plain window sends all of a user's events to one task. Here a hot user's timeline is cut into
-short time slices that run in parallel. Each slice begins with one extra row that stands for the
-other slices; those rows come from a summary with one row per slice, whose size is bounded by the
-calendar. Ordinary users have a single slice, and all events are shuffled once.
+ordered slices that run in parallel. Each slice begins with one extra row that stands for the
+other slices, taken from a summary with one row per slice. An ordinary user has a single slice.
+
+Slices are quarter hours, which costs no further shuffle. Only if a quarter hour is itself hot are
+they found by sorting the hot users' events into equal ranges, which takes half as long again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,40 +14,53 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marginlens.functions.dates import MICROS_PER_MINUTE
-from marginlens.functions.numbers import or_zero
+from marginlens.functions.dates import MICROS_PER_MINUTE, clock_micros, period_start
+from marginlens.functions.numbers import flag, or_zero
+from marginlens.operators import skew
+from marginlens.operators.assembly import stack
+from marginlens.sources import scratch
 
 SLICE_MICROS = 15 * MICROS_PER_MINUTE
 
 _SLICE = "_slice"
 
 
-def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    ordered = Window.partitionBy(*partition).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+@dataclass(frozen=True)
+class Crowding:
+    """Where events pile up. It decides how work is laid out, never what the result is."""
 
+    hot_users: Sequence[str] = ()
+    has_bursts: bool = False
+
+
+UNCROWDED = Crowding()
 
-def _all_rows(window: WindowSpec) -> WindowSpec:
-    """Keeps the ordering, so that Spark computes both frames in one pass."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def find_crowding(activity: DataFrame, hot_users: Sequence[str]) -> Crowding:
+    """Looks for hot quarter hours of the hot users, in a table of `user_id, ts`."""
+    if not hot_users:
+        return UNCROWDED
+    theirs = activity.where(F.col("user_id").isin(*hot_users) & F.col("ts").isNotNull())
+    quarter_hour = F.struct("user_id", period_start(clock_micros("ts"), SLICE_MICROS))
+    return Crowding(hot_users, has_bursts=bool(skew.find_hot_keys(theirs, quarter_hour)))
 
 
 @dataclass(frozen=True)
 class Timeline:
     """How events are grouped and ordered.
 
-    Events have a `user_id` and a non-null time `at` in microseconds. `tie_breaks` order those of
-    one instant, and `keys` may divide a user's events further.
+    Events have a `user_id` and a non-null time `at` in microseconds. `tie_breaks` tell apart those
+    of one instant, and `keys` may divide a user's events further.
     """
 
-    hot_users: Sequence[str]
+    crowding: Crowding
     tie_breaks: Sequence[str]
     keys: Sequence[str] = ("user_id",)
 
     def with_previous(self, events: DataFrame, column: str) -> DataFrame:
         """Adds `previous_<column>`: the column's last non-null value before each event."""
-        position = F.when(F.col(column).isNotNull(), F.struct("at", *self.tie_breaks))
-        sliced, earlier = self._sliced(
+        position = F.when(F.col(column).isNotNull(), F.struct(*self._order))
+        sliced, earlier = self._with_openings(
             events,
             summaries={column: F.max_by(column, position)},
             openings={column: F.last(column, ignorenulls=True).over(self._earlier_slices)},
@@ -59,7 +74,7 @@ class Timeline:
         """Adds sums over the events `before` each one, and `overall` sums of its timeline."""
         terms = {**before, **overall}
         all_slices = _all_rows(self._earlier_slices)
-        sliced, earlier = self._sliced(
+        sliced, earlier = self._with_openings(
             events.withColumns(terms),
             summaries={name: F.sum(name) for name in terms},
             openings={
@@ -73,29 +88,56 @@ class Timeline:
         }
         return _events_only(sliced.withColumns(sums))
 
+    @property
+    def _order(self) -> list[str]:
+        return ["at", *self.tie_breaks]
+
     @property
     def _earlier_slices(self) -> WindowSpec:
         return _earlier_rows(self.keys, [_SLICE])
 
-    def _sliced(
+    def _with_openings(
         self, events: DataFrame, summaries: Mapping[str, Column], openings: dict[str, Column]
     ) -> tuple[DataFrame, WindowSpec]:
         """The events with the hot users' opening rows, and the window of rows before an event."""
-        order = ["at", *self.tie_breaks]
-        if not self.hot_users:
-            return events, _earlier_rows(self.keys, order)
-        is_hot = F.col("user_id").isin(*self.hot_users)
-        slice_start = F.col("at") - F.pmod("at", F.lit(SLICE_MICROS))
-        sliced = events.withColumn(_SLICE, F.when(is_hot, slice_start).otherwise(0))
+        if not self.crowding.hot_users:
+            return events, _earlier_rows(self.keys, self._order)
+        is_hot = F.col("user_id").isin(*self.crowding.hot_users)
+        cut = self._cut_by_size if self.crowding.has_bursts else _cut_by_time
+        sliced, hot = cut(events, is_hot)
         opening_rows = (
-            sliced.where(is_hot)
-            .groupBy(*self.keys, _SLICE)
+            hot.groupBy(*self.keys, _SLICE)
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .withColumns(openings)
         )
         # Opening rows have no `at`, which sorts them first.
-        sliced = sliced.unionByName(opening_rows, allowMissingColumns=True)
-        return sliced, _earlier_rows([*self.keys, _SLICE], order)
+        return stack([sliced, opening_rows]), _earlier_rows([*self.keys, _SLICE], self._order)
+
+    def _cut_by_size(self, events: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+        """Like `_cut_by_time`, with slices of about equally many events."""
+        events = scratch.stage(events.withColumn("is_hot", flag(is_hot)), "is_hot")
+        ordinary, hot = [events.where(F.col("is_hot") == value).drop("is_hot") for value in (0, 1)]
+        ranges = hot.repartitionByRange(skew.piece_count(hot), *self.keys, *self._order)
+        # Range boundaries are sampled, so the slices must be fixed before they are read twice.
+        hot = scratch.stage(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return stack([ordinary.withColumn(_SLICE, F.lit(0)), hot]), hot
+
+
+def _cut_by_time(events: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """All events with their slice, and those of the hot users alone."""
+    quarter_hour = period_start(F.col("at"), SLICE_MICROS)
+    sliced = events.withColumn(_SLICE, F.when(is_hot, quarter_hour).otherwise(0))
+    return sliced, sliced.where(is_hot)
+
+
+def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    """Keeps the ordering, so that Spark computes both frames in one pass."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _events_only(rows: DataFrame) -> DataFrame:

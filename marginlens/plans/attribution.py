@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import attribution, markov
+from marginlens.operators import attribution, markov, multi_touch
 from marginlens.shop import Shop
 
 _VISIT = ("user_id", "session_ts", "channel")
@@ -12,13 +12,13 @@ def last_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its buyer's last session before it, which recovers broken session links."""
     shop = Shop.open(spark, data_dir)
     sessions = shop.sessions(*_VISIT, "campaign_id")
-    return attribution.last_session(sessions, shop.orders, shop.hot_users)
+    return attribution.last_session(sessions, shop.orders, shop.crowding)
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders shared among the buyer's visits of the last 30 days, equally and with time decay."""
     shop = Shop.open(spark, data_dir)
-    return attribution.multi_touch(shop.sessions(*_VISIT), shop.costed_orders, shop.hot_users)
+    return multi_touch.share_orders(shop.sessions(*_VISIT), shop.costed_orders, shop.crowding)
 
 
 def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels credited by how many conversions would be lost without them."""
     shop = Shop.open(spark, data_dir)
-    return markov.removal_effects(markov.journey_steps(shop.outcomes(*_VISIT), shop.hot_users))
+    return markov.removal_effects(markov.journey_steps(shop.outcomes(*_VISIT), shop.crowding))

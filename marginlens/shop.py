@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators import cleaning, facts, margins, skew
+from marginlens.operators import cleaning, facts, margins, skew, timeline
 from marginlens.sources.tables import prefiltered, read_table
 
 _DELIVERIES = ("web_sessions", "shop_orders")
@@ -87,12 +87,21 @@ class Shop:
             visitors = visitors.join(self.raw("shop_users"), "user_id", "left")
         return facts.attach_visitors(outcomes, visitors, self.hot_users)
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """`user_id, ts` of every raw session and order."""
+        visits = self.raw("web_sessions").selectExpr("user_id", "session_ts AS ts")
+        purchases = self.raw("shop_orders").selectExpr("user_id", "order_ts AS ts")
+        return visits.union(purchases).fillna(cleaning.UNKNOWN_USER)
+
     @cached_property
     def hot_users(self) -> list[str]:
         """Users with so many sessions or orders that their work must be split."""
-        visitors, buyers = [self.raw(name).select("user_id") for name in _DELIVERIES]
-        activity = visitors.union(buyers).fillna(cleaning.UNKNOWN_USER)
-        return skew.find_hot_keys(activity, "user_id")
+        return skew.find_hot_keys(self.activity, "user_id")
+
+    @cached_property
+    def crowding(self) -> timeline.Crowding:
+        return timeline.find_crowding(self.activity, self.hot_users)
 
     @cached_property
     def hot_sessions(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marginlens import Shop
 from marginlens.operators import quantiles, ranking, skew
-from marginlens.operators.timeline import SLICE_MICROS, Timeline
+from marginlens.operators.timeline import SLICE_MICROS, UNCROWDED, Crowding, Timeline
 from marginlens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, by, rows_of
 
@@ -79,6 +79,7 @@ def test_the_crowded_keys_of_the_messy_shop_are_found(spark, data_dirs):
     shop = Shop.open(spark, data_dirs["messy"])
     assert shop.hot_users[:2] == ["U0000000042", "Unknown"]
     assert shop.hot_sessions == ["S0000000042"]
+    assert not shop.crowding.has_bursts
 
 
 def test_salted_joins_spread_a_hot_key_and_change_no_row(cluster):
@@ -97,20 +98,24 @@ def test_salted_joins_spread_a_hot_key_and_change_no_row(cluster):
     assert largest_task_share(with_children) < 0.3
 
 
-@pytest.mark.parametrize("hot_users", [[], ["hot", "u1"]])
-def test_timelines_equal_a_walk_through_each_user(cluster, hot_users):
+@pytest.mark.parametrize(
+    ("crowding", "instants"),
+    [(UNCROWDED, 600), (Crowding(["hot", "u1"]), 600), (Crowding(["hot", "u1"], True), 2)],
+    ids=["plain", "hot user", "burst"],
+)
+def test_timelines_equal_a_walk_through_each_user(cluster, crowding, instants):
     rng = random.Random(3)
     rows = [
         {
             "user_id": rng.choice(["hot", "hot", f"u{rng.randrange(40)}"]),
-            "at": rng.randrange(-300, 300) * SLICE_MICROS // 4,
+            "at": (rng.randrange(instants) - 300) * SLICE_MICROS // 4,
             "id": i,
             "x": rng.choice([None, None, rng.randrange(100)]),
         }
         for i in range(900)
     ]
     events = literal_table(cluster, rows, "user_id string, at bigint, id int, x bigint")
-    timeline = Timeline(hot_users, tie_breaks=["id"])
+    timeline = Timeline(crowding, tie_breaks=["id"])
     with_previous = timeline.with_previous(events, "x")
     previous = by("id", rows_of(with_previous))
     with_sums = timeline.with_sums(events, {"so_far": F.col("x")}, {"all": F.col("x")})
@@ -124,4 +129,4 @@ def test_timelines_equal_a_walk_through_each_user(cluster, hot_users):
         assert sums[row["id"]]["so_far"] == sum(earlier)
         earlier += [] if row["x"] is None else [row["x"]]
     assert all(row["all"] == sum(history[row["user_id"]]) for row in sums.values())
-    assert (largest_task_share(with_previous) < 0.3) == bool(hot_users)
+    assert (largest_task_share(with_previous) < 0.3) == bool(crowding.hot_users)
