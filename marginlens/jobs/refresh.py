@@ -15,6 +15,7 @@ from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import COUNT, DATE, TEXT
 from marginlens.sources.stored import AppendTable, KeyedTable
+from marginlens.sources.tables import prefiltered
 
 _SESSION_FACT_KEY = ["session_id", "order_id"]
 
@@ -82,7 +83,7 @@ class FactStore:
             moves = self._order_moves(backlog)
             affected = self._affected_sessions(backlog, moves, SESSION_DETAILS)
             sessions = self._with_first_visits(affected)
-            orders = self.orders.matching(sessions.select("session_id"))
+            orders = prefiltered(self.orders.read(), sessions.select("session_id"))
             # A session that gains an order loses its row without one, whose order id is null.
             stale = stack([moves, moves.select("session_id").distinct()])
         rows = facts.session_fact(
@@ -167,8 +168,9 @@ class FactStore:
         moves = self._order_moves(backlog)
         affected = self._affected_sessions(backlog, moves, facts.CREDIT_DETAILS)
         ids, (_, seen_orders) = affected.select("session_id"), backlog.seen
-        after = _credits(_side(affected, "after"), self.orders.matching(ids))
-        before = _credits(_side(affected, "before"), self.orders.matching(ids, as_of=seen_orders))
+        after = _credits(_side(affected, "after"), prefiltered(self.orders.read(), ids))
+        earlier_orders = prefiltered(self.orders.read(seen_orders), ids)
+        before = _credits(_side(affected, "before"), earlier_orders)
         change = stack([after, negated(before, schemas.ATTRIBUTED)])
         self.credits.upsert(totals_after(self.credits, change), backlog.tag)
 
@@ -195,7 +197,8 @@ def session_fact_status(fact: KeyedTable, since: int) -> DataFrame:
     """
     row = F.struct(*fact.columns)
     rewritten = fact.changed_since(since)
-    earlier = fact.matching(rewritten.select("session_id"), since).select(row.alias("earlier"))
+    earlier = prefiltered(fact.read(since), rewritten.select("session_id"))
+    earlier = earlier.select(row.alias("earlier"))
     same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in fact.keys]
     status = (
         F.when(F.col("earlier").isNull(), "inserted")

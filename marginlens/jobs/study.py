@@ -1,5 +1,6 @@
 """The whole analysis in one run: facts, reports, the spend model and the budget plan."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,17 @@ class _Output:
         self.run_id = new_run_id()
         self.stored: dict[str, DataFrame] = {}
 
-    def write(self, **tables: DataFrame) -> None:
-        writes = {
-            name: partial(store, rows, f"{self.folder}/{name}", self.file_format, self.run_id)
-            for name, rows in tables.items()
-        }
-        self.stored.update(concurrently(self.spark, writes))
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.stored[name] = store(rows, f"{self.folder}/{name}", self.file_format, self.run_id)
+        return self.stored[name]
+
+    def write_all(self, **builders: Callable[[], DataFrame]) -> None:
+        """Builds and writes independent tables side by side."""
+
+        def build_and_write(name: str) -> DataFrame:
+            return self.write(name, builders[name]())
+
+        concurrently(self.spark, {name: partial(build_and_write, name) for name in builders})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name]
@@ -67,48 +73,43 @@ def run_study(
             "model": partial(_study_model, shop, output),
         },
     )
-    output.write(
-        channel_decisions=budget.decisions(
-            output["monthly_budget_plan"],
-            output["channel_true_cac"],
-            regression.channel_effects(output["spend_regression"]),
-            output["wasteful_campaigns"],
-        )
+    decisions = budget.decisions(
+        output["monthly_budget_plan"],
+        output["channel_true_cac"],
+        regression.channel_effects(output["spend_regression"]),
+        output["wasteful_campaigns"],
     )
-    return output["channel_decisions"]
+    return output.write("channel_decisions", decisions)
 
 
 def _study_advertising(shop: Shop, plan: budget.Plan, output: _Output) -> None:
-    output.write(fact_sessions=shop.fact_sessions)
-    outcomes = facts.outcomes_of_fact(output["fact_sessions"])
+    outcomes = facts.outcomes_of_fact(output.write("fact_sessions", shop.fact_sessions))
     credits = facts.campaign_credits(outcomes)
-    output.write(fact_campaign_daily=facts.campaign_daily(shop.spend, credits))
-    days = output["fact_campaign_daily"]
-    projection = budget.project(days, plan)
-    output.write(
-        fact_channel_daily_declared_promo=facts.channel_daily(days, promo="declared"),
-        channel_profitability=channels.profitability(days),
-        channel_true_cac=channels.true_cac(days, outcomes.where("is_new_user = 1")),
-        weekly_kpis=trends.weekly_kpis(days),
-        wasteful_campaigns=campaigns.wasteful(campaigns.flag_waste(campaigns.summary(days))),
-        new_vs_returning=audiences.new_vs_returning(outcomes),
-        monthly_budget_plan=budget.reallocation(projection),
-        budget_scenarios=budget.scenarios(projection),
+    days = output.write("fact_campaign_daily", facts.campaign_daily(shop.spend, credits))
+    projection, campaign_totals = budget.project(days, plan), campaigns.summary(days)
+    output.write_all(
+        fact_channel_daily_declared_promo=lambda: facts.channel_daily(days, promo="declared"),
+        channel_profitability=lambda: channels.profitability(days),
+        channel_true_cac=lambda: channels.true_cac(days, outcomes.where("is_new_user = 1")),
+        weekly_kpis=lambda: trends.weekly_kpis(days),
+        wasteful_campaigns=lambda: campaigns.wasteful(campaigns.flag_waste(campaign_totals)),
+        new_vs_returning=lambda: audiences.new_vs_returning(outcomes),
+        monthly_budget_plan=lambda: budget.reallocation(projection),
+        budget_scenarios=lambda: budget.scenarios(projection),
     )
 
 
 def _study_orders(shop: Shop, output: _Output) -> None:
     orders, users = shop.costed_orders, shop.raw("shop_users")
-    output.write(
-        order_reconciliation=reconciliation.order_checks(orders, shop.lines),
-        city_tier_performance=audiences.buyer_performance(orders, users, "city_tier"),
-        segment_performance=audiences.buyer_performance(orders, users, "segment"),
-        category_performance=merchandise.category_performance(shop.lines),
+    output.write_all(
+        order_reconciliation=lambda: reconciliation.order_checks(orders, shop.lines),
+        city_tier_performance=lambda: audiences.buyer_performance(orders, users, "city_tier"),
+        segment_performance=lambda: audiences.buyer_performance(orders, users, "segment"),
+        category_performance=lambda: merchandise.category_performance(shop.lines),
     )
 
 
 def _study_model(shop: Shop, output: _Output) -> None:
     model = regression.SpendModel(regression.daily_frame(shop.spend, shop.costed_orders))
-    output.write(
-        spend_regression=model.coefficients(), regression_holdout_metrics=model.holdout_metrics()
-    )
+    output.write("spend_regression", model.coefficients())
+    output.write("regression_holdout_metrics", model.holdout_metrics())

@@ -205,7 +205,7 @@ class KeyedTable(IncrementalTable):
         """The rows that agree with some row of `wanted` in all of its columns.
 
         The history is narrowed first, so it is scanned but not shuffled whenever Spark finds
-        `wanted` small enough to broadcast.
+        `wanted` small enough to broadcast. Beyond that, adaptive execution splits crowded values.
         """
         return self._surviving(self._live_versions(as_of), wanted=wanted)
 

@@ -1,8 +1,11 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from marginlens import cli
+from marginlens.plans import catalogue
 from tests.helpers import pick, rows_of
 
 
@@ -16,6 +19,11 @@ def test_the_list_says_what_each_query_is_for(capsys):
     assert "Which channels earn back their spend in margin." in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"\*\*`(\w+)`\*\*", page) == list(catalogue())
+
+
 def test_a_query_takes_typed_parameters(data_dirs, capsys):
     period = ["--set", "start=2025-07-07", "--set", "end=2025-07-07"]
     cli.main(["query", "executive_kpis", "--input", data_dirs["worked"], *period])
