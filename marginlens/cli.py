@@ -87,7 +87,8 @@ def _etl(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Turn the export files into the input tables that queries and the other jobs read."""
-    load_tables(build_session(args.master), args.input, args.output, args.loaded_on)
+    spark = build_session(args.master)
+    load_tables(spark, args.input, args.output, args.loaded_on, args.after_line_no)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -153,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load)
     load.add_argument("--loaded-on", type=date.fromisoformat, default=date.today())
+    load.add_argument("--after-line-no", type=int, default=0, help="continue an earlier load")
 
     publish = command("publish", _publish, "parquet")
     publish.add_argument("--run-id", help="use an id again to resume its run")

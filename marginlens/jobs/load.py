@@ -15,11 +15,14 @@ from marginlens.sources.tables import table_path
 
 
 @scratch.scope()
-def load_tables(spark: SparkSession, input_dir: str, output_dir: str, loaded_on: date) -> None:
+def load_tables(
+    spark: SparkSession, input_dir: str, output_dir: str, loaded_on: date, after_line_no: int = 0
+) -> None:
     """Writes the seven feeds as `<output_dir>/<table>.parquet`, and quarantines bad records.
 
-    Sessions and orders keep their repeats, numbered in export order. Nothing is written if a
-    feed is missing or one of the tables exists already.
+    Sessions and orders keep their repeats, numbered in export order. Exports that continue
+    earlier ones need an `after_line_no` at least as large as any number given before. Nothing is
+    written if a feed is missing or one of the tables exists already.
     """
     paths = {name: table_path(output_dir, feed.table) for name, feed in FEEDS.items()}
     if taken := [path for path in paths.values() if filesystem.exists(spark, path)]:
@@ -29,18 +32,18 @@ def load_tables(spark: SparkSession, input_dir: str, output_dir: str, loaded_on:
     def write(feed: Feed) -> None:
         rows, columns = as_table(records, feed), schemas.TABLES[feed.table]
         if "line_no" in columns:
-            rows = _with_line_numbers(rows).withColumn("loaded_on", F.lit(loaded_on))
+            rows = _with_line_numbers(rows, after_line_no).withColumn("loaded_on", F.lit(loaded_on))
         rows.select(*columns).write.parquet(paths[feed.name])
 
     writes = {name: partial(write, feed) for name, feed in FEEDS.items()}
     concurrently(spark, {**writes, "quarantine": partial(quarantine, records, output_dir)})
 
 
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
+def _with_line_numbers(rows: DataFrame, after: int) -> DataFrame:
     """Turns `line_no` from a file name and position into a number that sorts the same way."""
     rows = rows.select("*", "line_no.*")
     files = rows.groupBy("file_name").agg(F.max("record_no").alias("length"))
     files = scratch.stage(number_within(files, [], ["file_name"], "file_no"))
     longest = F.lit(files.agg(F.max("length")).first()[0])
-    line_no = (F.col("file_no") - 1) * longest + F.col("record_no")
+    line_no = after + (F.col("file_no") - 1) * longest + F.col("record_no")
     return rows.join(files, "file_name").withColumn("line_no", line_no)

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginlens.session import is_local
 from marginlens.sources import filesystem
 
 SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="marginlens-")
     if context.getCheckpointDir() is None:

@@ -1,14 +1,16 @@
 """The frame of a streaming job: file streams in, idempotent merges into stored tables out."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginlens.operators.assembly import labelled
+from marginlens.session import is_local
 from marginlens.sources import schemas, scratch
 from marginlens.sources.tables import table_path
 
@@ -21,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = Lock()
+
 
 class StreamingJob(ABC):
     """Reads the Parquet files that land in `<landing_dir>/<feed>.parquet/`.
@@ -53,7 +58,7 @@ class StreamingJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Runs a batch every `interval`, such as "5 minutes", or else only for what has landed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _state_settings(self.spark):
             return (
                 self.updates()
                 .writeStream.outputMode("update")
@@ -78,13 +83,22 @@ def rows_of(batch: DataFrame, feed: str) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Sets what the session leaves unset, for long enough that a starting query copies it."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjusts the session for just long enough that a starting query copies its settings."""
+    with _changing_settings:
+        changes = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+        if is_local(spark):
+            # Each partition is a database. On one machine, more of them than cores only cost time.
+            cores = spark.sparkContext.defaultParallelism
+            changes[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+        before = {key: spark.conf.get(key, None) for key in changes}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -22,6 +22,7 @@ def spark():
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "64k",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",

@@ -281,11 +281,11 @@ def test_the_etl_turns_real_files_into_csv_facts_and_reports(spark, data_dirs, t
 def test_loaded_tables_keep_export_order_across_files(spark, data_dirs, tmp_path):
     exports, tables = export_worked_example(tmp_path / "in"), str(tmp_path / "tables")
     (tmp_path / "in" / "sessions_later.csv").write_text("session_id,user_id\nS6,U9\n")
-    load_tables(spark, exports, tables, date(2025, 7, 8))
+    load_tables(spark, exports, tables, date(2025, 7, 8), after_line_no=100)
 
     shop = Shop.open(spark, tables)
     delivered = pick(rows_of(shop.raw("web_sessions")), "line_no", "session_id")
-    assert delivered == list(enumerate("S1 S1 S2 S3 S4 S5 S6 S6".split(), start=1))
+    assert delivered == list(enumerate("S1 S1 S2 S3 S4 S5 S6 S6".split(), start=101))
     expected = defined_rows("fact_sessions", data_dirs["worked"])
     assert_same_rows(rows_of(shop.fact_sessions), expected)
     with pytest.raises(FileExistsError):

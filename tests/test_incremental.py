@@ -157,3 +157,15 @@ def test_a_session_delivered_out_of_order_is_still_counted_once(spark, tmp_path)
         job.catch_up()
     users = pick(rows_of(job.result()), "user_id", "first_session_id", "session_count")
     assert users == [("U1", "S2", 2)]
+
+
+def test_a_stream_keeps_its_state_off_the_heap_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    job = CleanSessions(session, f"{tmp_path}/in", f"{tmp_path}/out")
+    land(job, "web_sessions", frame(session, "web_sessions", "session_id\nS1"))
+    query = job.start()
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert session.conf.getAll == settings
