@@ -17,6 +17,7 @@ from marginlens.operators.cleaning import UNKNOWN_USER
 from marginlens.operators.facts import sales_by_session, with_channel
 from marginlens.operators.timeline import UNCROWDED, Crowding, Timeline
 
+# For how long a visit can still have led to an order.
 LOOKBACK_DAYS = 30
 
 

@@ -54,6 +54,7 @@ MAX_SPEND_FACTOR = 3.0
 # The part of the historical margin ROAS that projections rely on.
 MARGIN_FACTOR = 0.75
 
+# Each scenario's outcome as a multiple of the plan's projection.
 SCENARIO_FACTORS = {"base": 1.0, "best": 1.2, "worst": 0.8}
 
 # Relative changes in conversion rate and click price.

@@ -15,6 +15,7 @@ from marginlens.operators.quantiles import exact_quantiles
 from marginlens.sources import scratch
 from marginlens.sources.tables import literal_table
 
+# A campaign is wasteful if it is in the top quarter by spend and returns less than it costs.
 WASTE_SPEND_QUANTILE = 0.75
 WASTE_MAX_ROAS = 1.0
 

@@ -14,6 +14,7 @@ from marginlens.functions.labels import normalize_label
 from marginlens.functions.numbers import flag, total
 from marginlens.sources import schemas
 
+# What stands in for a missing user, and for a missing label such as the device.
 UNKNOWN_USER = "Unknown"
 UNKNOWN_LABEL = "unknown"
 
@@ -42,7 +43,10 @@ def clean_sessions(raw: DataFrame, details: Sequence[str] = SESSION_DETAILS) ->
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """The first delivery of each order. A net amount above gross is flagged, not dropped."""
+    """The first delivery of each order. A net amount above gross is flagged, not dropped.
+
+    Each column is picked on its own, so that the optimizer can drop those a report does not use.
+    """
     details = [name for name in schemas.ORDERS if name != "order_id"]
     return (
         raw.groupBy("order_id")

@@ -27,6 +27,7 @@ from marginlens.operators.ranking import top
 from marginlens.sources import schemas, scratch
 from marginlens.sources.schemas import COUNT, MONEY
 
+# A promotion shows as revenue above this multiple of the mean of so many days before.
 PROMO_MULTIPLIER = 1.5
 PROMO_LOOKBACK_DAYS = 7
 

@@ -13,7 +13,9 @@ from marginlens.functions.numbers import flag, money, money_total
 from marginlens.operators.quantiles import exact_quantiles
 from marginlens.sources import scratch
 
+# A margin is unusual this many interquartile ranges above the third quartile.
 FENCE_IQRS = 3
+
 SKETCH_ACCURACY = 10_000
 
 

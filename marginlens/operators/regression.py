@@ -23,11 +23,16 @@ from marginlens.session import concurrently
 from marginlens.sources import scratch
 from marginlens.sources.tables import literal_table
 
+# The model's features: the spend of these channels, and these controls.
 CHANNELS = ("email", "organic", "paid_social", "referral", "search")
 CONTROLS = ("day_of_week", "trend", "promo_flag")
+
 TARGET = "daily_revenue"
 SPEND_PREFIX = "spend_"
+
+# The share of days, earliest first, that a model may learn from.
 TRAIN_FRACTION = 0.8
+
 CONFIDENCE = 0.95
 P_VALUE_DIGITS = 6
 

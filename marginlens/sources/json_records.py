@@ -43,17 +43,17 @@ def split_documents(documents: DataFrame, feed: schemas.Feed) -> DataFrame:
     def refuse(constant):
         raise ValueError(f"{constant} is not JSON")
 
+    def fits(value, numeric):
+        if value is None:
+            return True
+        # An escape can spell half of a surrogate pair, which is not text.
+        is_text = type(value) is str and not re.search("[\ud800-\udfff]", value)
+        return isinstance(value, Number) if numeric else is_text
+
     def read_object(entry):
         values = [entry.get(name) for name in is_number]
-        for value, numeric in zip(values, is_number.values()):
-            if value is None:
-                continue
-            # An escape can spell half of a surrogate pair, which is not text.
-            if type(value) is not (Number if numeric else str) or re.search(
-                "[\ud800-\udfff]", value
-            ):
-                return {"reason": "bad_value"}
-        return {"values": values}
+        is_readable = all(map(fits, values, is_number.values()))
+        return {"values": values} if is_readable else {"reason": "bad_value"}
 
     def read_document(body, decoder):
         try:
