@@ -1,6 +1,7 @@
 """The few file operations the library needs, on any file system Spark can reach."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,13 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return [match.getPath().getParent().getName() for match in file_system.globStatus(path) or []]
 
 
+def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Writes a small file, which must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
     """Creates a new folder that lasts until the application ends, or the returned call is made."""
     file_system, path = _resolve(spark, location)

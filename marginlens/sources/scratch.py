@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder that lasts as long as the application, even if made within a `scope`."""
+    return Context().run(new_folder, spark, purpose)
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Removes the folders made within it on leaving, so that a long-lived job does not pile up."""
