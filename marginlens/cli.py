@@ -12,18 +12,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.jobs.dashboard import refresh_dashboard
 from marginlens.jobs.etl import run_etl
 from marginlens.jobs.load import load_tables
 from marginlens.jobs.publish import Publication
 from marginlens.jobs.refresh import FactStore
 from marginlens.jobs.restatements import SpendLedger
 from marginlens.jobs.study import run_study
-from marginlens.operators.budget import DEFAULT_PLAN, ChannelPlan, Plan
+from marginlens.operators.budget import DEFAULT_PLAN, ChannelPlan, Plan, checked
 from marginlens.plans import catalogue
 from marginlens.session import build_session
 from marginlens.shop import Shop
 from marginlens.sources import schemas
-from marginlens.sources.feeds import MissingFeedError
 from marginlens.sources.stored import store
 from marginlens.streaming.attribution import ChannelRoas, LastTouch
 from marginlens.streaming.sessions import CleanSessions, FirstSessions
@@ -39,13 +39,21 @@ SHOWN_ROWS = 50
 
 
 def read_plan(path: str) -> Plan:
-    """A budget plan from a JSON file such as `{"email": {"share_pct": 20, "haircut": 0.3}}`."""
+    """A budget plan from a JSON file such as `{"email": {"share_pct": 100, "haircut": 0.3}}`."""
     entries = json.loads(Path(path).read_text("utf-8"))
-    return {channel: ChannelPlan(**entry) for channel, entry in entries.items()}
+    return checked({channel: ChannelPlan(**entry) for channel, entry in entries.items()})
 
 
 # How `--set` reads a value, by the type of the query's parameter.
-_READERS = {str: str, int: int, date: date.fromisoformat, Plan: read_plan}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Plan: read_plan,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+    tuple[float, ...]: lambda text: tuple(map(float, text.split(","))),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marginlens").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (MissingFeedError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"marginlens: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -74,7 +82,7 @@ def _query(args: argparse.Namespace) -> None:
     options = _options(query, args.set)
     result = query(build_session(args.master), args.input, **options)
     if args.output:
-        store(result, f"{args.output}/{args.name}", args.format)
+        store(result, args.output, args.name, args.format)
     else:
         _show(result)
 
@@ -100,6 +108,11 @@ def _publish(args: argparse.Namespace) -> None:
         _show(publication.monthly_totals())
 
 
+def _dashboard(args: argparse.Namespace) -> None:
+    """Write the dashboard's reports as CSV, from published facts alone."""
+    refresh_dashboard(build_session(args.master), args.input, args.output)
+
+
 def _study(args: argparse.Namespace) -> None:
     """Store the facts, reports, model and budget plan, and show the decision per channel."""
     _show(run_study(build_session(args.master), args.input, args.output, args.plan, args.format))
@@ -110,9 +123,7 @@ def _refresh(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     shop = Shop.open(spark, args.input)
     facts = FactStore(spark, args.output)
-    facts.receive(shop.delivered(F.col("loaded_on") >= args.since))
-    facts.refresh_session_fact(shop)
-    facts.refresh_campaign_fact(facts.unseen_spend(shop.spend))
+    facts.merge(shop.delivered(F.col("loaded_on") >= args.since), facts.unseen_spend(shop.spend))
 
 
 def _restate(args: argparse.Namespace) -> None:
@@ -127,7 +138,11 @@ def _restate(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Keep a stored table current from the files that land in the input folder."""
     job = STREAMS[args.job](build_session(args.master), args.input, args.output)
-    job.start(args.interval).awaitTermination()
+    if args.interval:
+        job.start(args.interval)
+        job.spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
     _show(job.result())
 
 
@@ -160,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--run-id", help="use an id again to resume its run")
     publish.add_argument("--stop-after", choices=schemas.FACTS)
 
+    command("dashboard", _dashboard)
+
     study = command("study", _study, "parquet")
     study.add_argument("--plan", type=read_plan, default=DEFAULT_PLAN, help="JSON budget plan")
 

@@ -1,20 +1,21 @@
 """The whole batch job: seven feeds of export files in, three facts out as CSV."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import total
-from marginlens.jobs.publish import Publication
+from marginlens.jobs.publish import write_facts
 from marginlens.operators import cleaning, margins
-from marginlens.operators.assembly import labelled
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import feeds, scratch
 from marginlens.sources.exports import open_exports
 from marginlens.sources.schemas import FEEDS, Feed
-from marginlens.sources.stored import store
+from marginlens.sources.stored import Run, store
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def read_all_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Checks that every feed is present, and parses all records once."""
     exports = open_exports(spark, input_dir)
     feeds.require_all_feeds(exports)
-    return scratch.stage(feeds.read_records(exports), "feed")
+    return feeds.read_records(exports, stored=True)
 
 
 def in_export_order(records: DataFrame, feed: Feed) -> DataFrame:
@@ -62,7 +63,7 @@ def as_table(records: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine(records: DataFrame, output_dir: str) -> DataFrame:
     """Stores the unreadable records with their reason and original text, and returns them."""
-    return store(feeds.rejected(records), f"{output_dir}/quarantine")
+    return store(feeds.rejected(records), output_dir, "quarantine")
 
 
 @scratch.scope()
@@ -73,42 +74,50 @@ def run_etl(spark: SparkSession, input_dir: str, output_dir: str, file_format: s
     never stops the run; it goes to `<output_dir>/quarantine`.
     """
     records = read_all_feeds(spark, input_dir)
-    shop = Shop.of({feed.table: as_table(records, feed) for feed in FEEDS.values()})
-    report = concurrently(
+    facts, rejects = Run(spark, output_dir, file_format), Run(spark, output_dir)
+    tables = {feed.table: as_table(records, feed) for feed in FEEDS.values()}
+    small = [FEEDS[name].table for name in _DEDUPLICATED_ON_LOAD]
+    tables |= concurrently(spark, {name: partial(scratch.stage, tables[name]) for name in small})
+    shop = Shop.of(tables)
+    orders, fence = margins.flag_margin_outliers(shop.costed_orders)
+    done = concurrently(
         spark,
         {
-            "facts": lambda: Publication(spark, output_dir, file_format).publish(shop),
-            "feeds": lambda: _feed_figures(records),
-            "orders": lambda: _order_figures(shop),
-            "quarantined": lambda: quarantine(records, output_dir).count(),
+            "facts": lambda: write_facts(facts, shop.with_orders(orders)),
+            "quarantine": lambda: rejects.write("quarantine", feeds.rejected(records)),
+            "read": lambda: dict(records.where("reason IS NULL").groupBy("feed").count().collect()),
+            "kept": lambda: {n: tables[FEEDS[n].table].count() for n in _DEDUPLICATED_ON_LOAD},
+            "orders": lambda: _order_figures(orders),
         },
     )
+    rejects.publish()
+    facts.publish()
+    sessions = _session_count(done["facts"]["fact_sessions"], facts.reports["fact_sessions"])
+    kept = {**done["kept"], "sessions": sessions, "orders": done["orders"].pop("orders")}
+    report = {
+        "facts": facts.reports,
+        "feeds": {name: _feed_figures(done["read"].get(name, 0), kept.get(name)) for name in FEEDS},
+        "orders": {**done["orders"], "margin_fence": fence},
+        "quarantined": rejects.reports["quarantine"]["rows"],
+    }
     log.info("ETL finished: %s", report)
     return report
 
 
-def _feed_figures(records: DataFrame) -> dict[str, dict]:
-    def counts(feed: Feed) -> DataFrame:
-        if feed.name == "order_items":
-            kept = feeds.accepted(records, feed).select(F.lit(1).alias("delivery_count"))
-        else:
-            kept = first_records(records, feed)
-        return kept.agg(
-            total("delivery_count").alias("read"), cleaning.repeats_removed().alias("repeats")
-        )
-
-    figures = labelled("feed", {name: counts(feed) for name, feed in FEEDS.items()})
-    return {
-        feed: {"rows_read": read, "repeats_removed": repeats}
-        for feed, read, repeats in figures.collect()
-    }
+def _session_count(fact_sessions: DataFrame, figures: Mapping[str, int]) -> int:
+    """The distinct sessions of the fact. Only those with orders can have several rows."""
+    buying = fact_sessions.where("purchase_flag = 1").select("session_id").distinct().count()
+    return figures["rows"] - figures["purchases"] + buying
+
+
+def _feed_figures(read: int, kept: int | None) -> dict[str, int]:
+    return {"rows_read": read, "repeats_removed": 0 if kept is None else read - kept}
 
 
-def _order_figures(shop: Shop) -> dict:
-    orders = shop.costed_orders.select("true_margin", "net_gt_gross_flag")
-    flagged, fence = margins.flag_margin_outliers(orders)
-    counts = flagged.agg(
+def _order_figures(flagged_orders: DataFrame) -> dict[str, int]:
+    counts = flagged_orders.agg(
+        F.count("*").alias("orders"),
         total("net_gt_gross_flag").alias("net_above_gross"),
         total("margin_outlier_flag").alias("margin_outliers"),
     )
-    return {**counts.first().asDict(), "margin_fence": fence}
+    return counts.first().asDict()

@@ -1,54 +1,13 @@
-"""What incremental jobs and streams share: adding to totals and tracking what has been seen."""
+"""Cuts a stored history into the batches in which it arrived."""
 
-from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.numbers import sums_of
-from marginlens.sources import scratch
-from marginlens.sources.stored import KeyedTable, VersionedFolder
-
-
-def totals_after(table: KeyedTable, change: DataFrame) -> DataFrame:
-    """The rows of a table of sums that `change` touches, with its signed measures added."""
-    sums = sums_of({name: kind for name, kind in table.columns.items() if name not in table.keys})
-    change = scratch.stage(change.groupBy(*table.keys).agg(*sums))
-    stored = table.matching(change.select(*table.keys))
-    return stored.unionByName(change).groupBy(*table.keys).agg(*sums)
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """The versions of its source tables that a derived table has `seen`, and their `latest`.
-
-    A derived table records the latest versions as the `tag` of the same write that applies
-    their changes. However a run is interrupted, each change is therefore applied exactly once.
-    """
-
-    seen: tuple[int, ...]
-    latest: tuple[int, ...]
-
-    @classmethod
-    def of(cls, derived: KeyedTable, *sources: VersionedFolder) -> Self:
-        last = derived.latest()
-        seen = tuple(map(int, last.tag.split("-"))) if last else (0,) * len(sources)
-        return cls(seen, tuple(source.version_number() for source in sources))
-
-    @property
-    def tag(self) -> str:
-        return "-".join(map(str, self.latest))
-
-    @property
-    def is_empty(self) -> bool:
-        return self.seen == self.latest
-
-    @property
-    def is_everything(self) -> bool:
-        return not any(self.seen)
+# The day up to which deliveries count as already processed, unless a query is given another.
+LAST_CLOSE = date(2026, 3, 31)
 
 
 def in_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:

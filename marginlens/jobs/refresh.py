@@ -1,226 +1,183 @@
 """Keeps stored facts current as new, late and repeated sessions and orders arrive."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions.dates import week_start
 from marginlens.functions.numbers import money
-from marginlens.jobs.increments import Backlog, totals_after
-from marginlens.operators import facts
-from marginlens.operators.assembly import negated, stack
-from marginlens.operators.cleaning import CAMPAIGN_DAY, SESSION_DETAILS, first_deliveries
+from marginlens.operators import facts, skew
+from marginlens.operators.assembly import stack
+from marginlens.operators.cleaning import CAMPAIGN_DAY, first_deliveries
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
-from marginlens.sources.schemas import COUNT, DATE, TEXT
-from marginlens.sources.stored import AppendTable, KeyedTable
-from marginlens.sources.tables import prefiltered
+from marginlens.sources.partitioned import Log, Table, bucket_count, bucket_of
+from marginlens.sources.schemas import COUNT, FACTS, TEXT, TIME
 
-_SESSION_FACT_KEY = ["session_id", "order_id"]
+_SESSION_FACT_KEY = {"session_id": TEXT, "order_id": TEXT}
 
 
 class FactStore:
     """Delivered sessions and orders, and the facts that follow them, under one location.
 
-    `receive` takes deliveries in, and each `refresh_` method brings one fact up to date with all
-    that was received. The stored sessions are searched once; from there on only affected rows
-    are computed and written. Any call can be interrupted or repeated. An order is costed, and a
-    session given its profile, when its row is built.
+    Deliveries are appended to logs that are bucketed by id, and the facts are partitioned by
+    week. A merge reads the buckets of the ids in its batch and rebuilds the weeks they affect.
+    An order is costed when it is delivered, and a session gets its profile when its row is built.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        def table(name: str, columns: schemas.Columns, keys: list[str], **options) -> KeyedTable:
-            return KeyedTable(spark, f"{location}/{name}", columns, keys, **options)
+        buckets = bucket_count(spark, location)
 
+        def log(name: str, columns: schemas.Columns, key: str) -> Log:
+            return Log(spark, f"{location}/{name}", columns, bucket_of(key, buckets))
+
+        def table(name: str, columns: schemas.Columns, part: Column) -> Table:
+            return Table(spark, f"{location}/{name}", columns, part)
+
+        order = {**_SESSION_FACT_KEY, "line_no": COUNT, **schemas.ORDER_AMOUNTS}
+        visit = {"user_id": TEXT, "first_ts": TIME}
+        visit_week, spend_week = week_start(F.to_date("session_ts")), week_start("date")
         self.spark = spark
-        self.sessions = AppendTable(
-            spark, f"{location}/sessions", {**schemas.SESSIONS, "line_no": COUNT}
-        )
-        self.orders = table(
-            "orders",
-            {"order_id": TEXT, "line_no": COUNT, "session_id": TEXT, **schemas.ORDER_AMOUNTS},
-            ["order_id"],
-        )
-        # Credits are kept apart from the fact, because a spend row can come after its sessions.
-        self.credits = table(
-            "credits", {"date": DATE, "campaign_id": TEXT, **schemas.ATTRIBUTED}, CAMPAIGN_DAY
-        )
-        self.fact_sessions = table(
-            "fact_sessions",
-            schemas.FACTS["fact_sessions"],
-            _SESSION_FACT_KEY,
-            nullable_keys=["order_id"],
-        )
+        self.sessions = log("sessions", {**schemas.SESSIONS, "line_no": COUNT}, "session_id")
+        self.orders = log("orders", order, "order_id")
+        self.orders_by_session = log("orders_by_session", _SESSION_FACT_KEY, "session_id")
+        self.first_visits = table("first_visits", visit, bucket_of("user_id", buckets))
+        self.fact_sessions = table("fact_sessions", FACTS["fact_sessions"], visit_week)
         self.fact_campaign_daily = table(
-            "fact_campaign_daily", schemas.FACTS["fact_campaign_daily"], CAMPAIGN_DAY
-        )
-
-    def receive(self, deliveries: Shop) -> None:
-        """Takes in the sessions and orders of `deliveries`. An id's smallest `line_no` wins."""
-        sessions, orders = deliveries.sessions(), deliveries.costed_orders
-        rivals = self.orders.matching(deliveries.raw("shop_orders").select("order_id").distinct())
-        winners = orders.join(
-            rivals.select("order_id", F.col("line_no").alias("stored_line_no")), "order_id", "left"
-        ).where("stored_line_no IS NULL OR line_no < stored_line_no")
-        concurrently(
-            self.spark,
-            {
-                "sessions": lambda: self.sessions.append(sessions),
-                "orders": lambda: self.orders.upsert(winners),
-            },
+            "fact_campaign_daily", FACTS["fact_campaign_daily"], spend_week
         )
 
     @scratch.scope()
-    def refresh_session_fact(self, shop: Shop) -> None:
-        """Rebuilds the fact rows that the backlog affects. `shop` gives profiles and hot keys."""
-        backlog = Backlog.of(self.fact_sessions, self.sessions, self.orders)
-        if backlog.is_empty:
-            return
-        if backlog.is_everything:
-            sessions, orders, stale = self._all_sessions(SESSION_DETAILS), self.orders.read(), None
-        else:
-            moves = self._order_moves(backlog)
-            affected = self._affected_sessions(backlog, moves, SESSION_DETAILS)
-            sessions = self._with_first_visits(affected)
-            orders = prefiltered(self.orders.read(), sessions.select("session_id"))
-            # A session that gains an order loses its row without one, whose order id is null.
-            stale = stack([moves, moves.select("session_id").distinct()])
-        rows = facts.session_fact(
-            sessions, orders, shop.raw("shop_users"), shop.hot_fact_users, shop.hot_sessions
-        )
-        self.fact_sessions.upsert(rows, backlog.tag, deleted=stale)
+    def merge(self, deliveries: Shop, new_spend: DataFrame | None = None) -> set[str]:
+        """Takes in sessions, orders and clean spend rows, and returns the weeks it rebuilt.
 
-    @scratch.scope()
-    def refresh_campaign_fact(self, new_spend: DataFrame | None = None) -> None:
-        """Restates the campaign-days whose credits moved, and adds or replaces clean spend rows."""
-        self._refresh_credits()
-        fact = self.fact_campaign_daily
-        backlog = Backlog.of(fact, self.credits)
-        if backlog.is_empty and new_spend is None:
-            return
-        credits = self.credits.changed_since(*backlog.seen)
-        spend = fact.matching(credits.select(*CAMPAIGN_DAY)).select(*schemas.AD_SPEND)
-        if new_spend is not None:
-            spend = stack([spend.join(new_spend, CAMPAIGN_DAY, "left_anti"), new_spend])
-            credits = self.credits.read()
-        fact.upsert(facts.campaign_daily(spend, credits), backlog.tag)
+        An id's smallest `line_no` wins. A merge that was interrupted is completed by running it
+        again, and one that is repeated changes nothing.
+        """
+        affected = self._receive(deliveries)
+        weeks = self._refresh_session_fact(affected, deliveries.raw("shop_users"))
+        self._refresh_campaign_fact(weeks, new_spend)
+        return weeks
 
     def unseen_spend(self, spend: DataFrame) -> DataFrame:
         """The clean spend rows that the campaign fact lacks or holds with other figures."""
-        columns = list(schemas.AD_SPEND)
-        return spend.select(columns).subtract(self.fact_campaign_daily.read().select(columns))
-
-    def _order_moves(self, backlog: Backlog) -> DataFrame:
-        """`session_id, order_id` of each changed order: where it is now, and where it was."""
-        _, seen_orders = backlog.seen
-        changed = self.orders.changed_since(seen_orders)
-        replaced = self.orders.matching(changed.select("order_id"), as_of=seen_orders)
-        return scratch.stage(changed.union(replaced).select(*_SESSION_FACT_KEY).dropna())
-
-    def _affected_sessions(
-        self, backlog: Backlog, moves: DataFrame, details: Sequence[str]
-    ) -> DataFrame:
-        """Sessions that changed or whose orders did, with their `details` `before` and `after`."""
-        seen_sessions, _ = backlog.seen
-        delivery = F.struct("line_no", *details)
-        added = self.sessions.added_since(seen_sessions).select("session_id", delivery.alias("new"))
-        with_new_orders = moves.select("session_id", F.lit(True).alias("orders_changed")).distinct()
-        news = stack([added, with_new_orders])
-        stored = self.sessions.read(seen_sessions).join(news, "session_id", "left_semi")
-        return scratch.stage(
-            stack([news, stored.select("session_id", delivery.alias("old"))])
-            .groupBy("session_id")
-            .agg(
-                F.min("old").alias("before"),
-                F.min(F.coalesce("old", "new")).alias("after"),
-                F.bool_or("orders_changed").alias("orders_changed"),
-            )
-            .where("orders_changed OR before.line_no IS DISTINCT FROM after.line_no")
+        fact, columns = self.fact_campaign_daily, list(schemas.AD_SPEND)
+        return spend.select(columns).subtract(fact.read(fact.parts_of(spend)).select(columns))
+
+    def _receive(self, deliveries: Shop) -> DataFrame:
+        """Logs a batch, and returns its sessions' ids and all that its orders have ever named."""
+
+        def sessions() -> DataFrame:
+            self.sessions.append(deliveries.sessions())
+            return deliveries.raw("web_sessions").select("session_id")
+
+        def orders() -> DataFrame:
+            costed = scratch.stage(deliveries.costed_orders)
+            self.orders.append(costed)
+            self.orders_by_session.append(costed.dropna(subset="session_id"))
+            return self.orders.matching(costed.select("order_id")).select("session_id").dropna()
+
+        named = concurrently(self.spark, {"sessions": sessions, "orders": orders})
+        return scratch.stage(stack(named.values()).distinct())
+
+    def _refresh_session_fact(self, affected: DataFrame, users: DataFrame) -> set[str]:
+        lookups = {
+            "history": lambda: scratch.stage(self.sessions.matching(affected)),
+            "orders": partial(self._orders_placed_in, affected),
+        }
+        history, orders = concurrently(self.spark, lookups).values()
+        sessions = scratch.stage(first_deliveries(history, ["session_id"]))
+        firsts = scratch.stage(self._first_visits_after(history, sessions, affected))
+        moved = firsts.where("first_ts IS DISTINCT FROM stored_ts")
+        flags = moved.selectExpr(
+            "user_id", "stack(2, stored_ts, 0, first_ts, 1) AS (session_ts, flag)"
         )
 
-    def _with_first_visits(self, affected: DataFrame) -> DataFrame:
-        """The affected sessions, and every other that could be the first visit of their users.
+        fact = self.fact_sessions
+        weeks = fact.parts_of(stack([history, flags.dropna()]))
+        kept = (
+            fact.read(weeks)
+            .join(affected, "session_id", "left_anti")
+            .join(flags, ["user_id", "session_ts"], "left")
+            .withColumn("is_new_user", F.coalesce("flag", "is_new_user"))
+        )
+        hot_sessions = skew.find_hot_keys(orders, "session_id")
+        busy_users = skew.find_hot_keys(sessions, "user_id")
+        hot_users = facts.crowding_users(sessions, busy_users, hot_sessions)
+        rebuilt = facts.session_fact(sessions, orders, users, hot_users, hot_sessions, firsts)
+        fact.replace(weeks, stack([kept, rebuilt]))
+
+        # Last, so that a merge which is run again still sees whose first visit moved.
+        buckets = self.first_visits.parts_of(moved)
+        unmoved = self.first_visits.read(buckets).join(moved, "user_id", "left_anti")
+        self.first_visits.replace(buckets, stack([unmoved, moved]))
+        return weeks
+
+    def _orders_placed_in(self, sessions: DataFrame) -> DataFrame:
+        ids = scratch.stage(self.orders_by_session.matching(sessions).select("order_id").distinct())
+        winners = first_deliveries(self.orders.matching(ids), ["order_id"])
+        return scratch.stage(winners.dropna(subset="session_id"))
+
+    def _first_visits_after(
+        self, history: DataFrame, sessions: DataFrame, affected: DataFrame
+    ) -> DataFrame:
+        """`user_id, first_ts, stored_ts` of the users in any delivery of the affected sessions.
 
-        That is the one flagged so far. Only if that was itself superseded can it be any of the
-        user's sessions.
+        Only if a stored first visit was itself superseded are that user's other visits needed,
+        which takes a scan of three columns of the fact.
         """
-        fact, sessions = self.fact_sessions, _side(affected, "after")
-        superseded = _side(affected.where("before.line_no != after.line_no"), "before")
-        users = sessions.union(superseded).select("user_id").distinct()
-        flagged = fact.matching(users).where("is_new_user = 1").select(*schemas.SESSIONS)
-        flagged = scratch.stage(flagged.distinct())
-        uprooted = flagged.join(superseded, "session_id", "left_semi").select("user_id")
-        all_theirs = fact.matching(scratch.stage(uprooted)).select(*schemas.SESSIONS)
-        rivals = flagged.union(all_theirs).distinct()
-        others = scratch.stage(rivals.join(affected, "session_id", "left_anti"))
-        return stack([sessions, others])
-
-    def _refresh_credits(self) -> None:
-        """Adds what the affected sessions earn now, and takes off what they earned before."""
-        backlog = Backlog.of(self.credits, self.sessions, self.orders)
-        if backlog.is_empty:
-            return
-        if backlog.is_everything:
-            sessions = self._all_sessions(facts.CREDIT_DETAILS)
-            self.credits.upsert(_credits(sessions, self.orders.read()), backlog.tag)
-            return
-        moves = self._order_moves(backlog)
-        affected = self._affected_sessions(backlog, moves, facts.CREDIT_DETAILS)
-        ids, (_, seen_orders) = affected.select("session_id"), backlog.seen
-        after = _credits(_side(affected, "after"), prefiltered(self.orders.read(), ids))
-        earlier_orders = prefiltered(self.orders.read(seen_orders), ids)
-        before = _credits(_side(affected, "before"), earlier_orders)
-        change = stack([after, negated(before, schemas.ATTRIBUTED)])
-        self.credits.upsert(totals_after(self.credits, change), backlog.tag)
-
-    def _all_sessions(self, details: Sequence[str]) -> DataFrame:
-        """Every stored session. What a single `receive` stored has no repeats to remove."""
-        stored = self.sessions.read().select("session_id", "line_no", *details)
-        is_one_batch = self.sessions.version_number() == 1
-        return stored if is_one_batch else first_deliveries(stored, ["session_id"])
-
-
-def _side(affected: DataFrame, side: str) -> DataFrame:
-    """The affected sessions that existed `before` or `after`, as they were then."""
-    return affected.where(F.col(side).isNotNull()).select("session_id", f"{side}.*")
-
-
-def _credits(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    return facts.campaign_credits(facts.session_outcomes(sessions, orders))
-
-
-def session_fact_status(fact: KeyedTable, since: int) -> DataFrame:
-    """Each stored row, with whether it is `inserted`, `updated` or `unchanged` since a version.
-
-    Only the rows that were written again need to be compared.
-    """
-    row = F.struct(*fact.columns)
-    rewritten = fact.changed_since(since)
-    earlier = prefiltered(fact.read(since), rewritten.select("session_id"))
-    earlier = earlier.select(row.alias("earlier"))
-    same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in fact.keys]
+        stored = scratch.stage(self.first_visits.matching(history.select("user_id").distinct()))
+        superseded = history.join(sessions, ["session_id", "user_id", "session_ts"], "left_anti")
+        gone = superseded.select("user_id", F.col("session_ts").alias("first_ts")).distinct()
+        uprooted = scratch.stage(stored.join(gone, stored.columns, "left_semi").select("user_id"))
+        candidates = [facts.first_visits(sessions), stored.join(uprooted, "user_id", "left_anti")]
+        if not uprooted.isEmpty():
+            theirs = self.fact_sessions.read().join(uprooted, "user_id", "left_semi")
+            candidates.append(facts.first_visits(theirs.join(affected, "session_id", "left_anti")))
+        return (
+            stack([*candidates, stored.withColumnRenamed("first_ts", "stored_ts")])
+            .groupBy("user_id")
+            .agg(F.min("first_ts").alias("first_ts"), F.min("stored_ts").alias("stored_ts"))
+        )
+
+    def _refresh_campaign_fact(self, weeks: set[str], new_spend: DataFrame | None) -> None:
+        fact = self.fact_campaign_daily
+        weeks = weeks & fact.folders().keys()
+        if new_spend is None:
+            spend = fact.read(weeks)
+        else:
+            new_spend = scratch.stage(new_spend)
+            weeks |= fact.parts_of(new_spend)
+            spend = stack([fact.read(weeks).join(new_spend, CAMPAIGN_DAY, "left_anti"), new_spend])
+        credits = facts.campaign_credits(facts.outcomes_of_fact(self.fact_sessions.read(weeks)))
+        fact.replace(weeks, facts.campaign_daily(spend.select(*schemas.AD_SPEND), credits))
+
+
+def session_fact_status(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of the fact `after` a merge, as `inserted`, `updated` or `unchanged`."""
+    row = F.struct(*FACTS["fact_sessions"])
+    same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in _SESSION_FACT_KEY]
     status = (
         F.when(F.col("earlier").isNull(), "inserted")
         .when(F.col("earlier") == row, "unchanged")
         .otherwise("updated")
     )
-    compared = rewritten.join(earlier, same_key, "left").withColumn("row_status", status)
-    untouched = fact.unchanged_since(since).withColumn("row_status", F.lit("unchanged"))
-    shown = ["user_id", "session_date", "gross_amount", "true_margin", "is_new_user", "row_status"]
-    return stack([compared, untouched]).select(*fact.keys, *shown)
+    shown = ["user_id", "session_date", "gross_amount", "true_margin", "is_new_user"]
+    compared = after.join(before.select(row.alias("earlier")), same_key, "left")
+    return compared.select(*_SESSION_FACT_KEY, *shown, status.alias("row_status"))
 
 
-def campaign_day_movements(fact: KeyedTable, since: int) -> DataFrame:
-    """The stored campaign-days whose attributed measures moved since a version, and by how much."""
-    earlier = fact.read(since).select(*CAMPAIGN_DAY, F.struct(*schemas.ATTRIBUTED).alias("earlier"))
+def campaign_day_movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The campaign-days whose attributed measures a merge moved, and by how much."""
+    earlier = before.select(*CAMPAIGN_DAY, F.struct(*schemas.ATTRIBUTED).alias("earlier"))
 
     def change(measure: str) -> Column:
         return F.col(f"attributed_{measure}") - F.col(f"earlier.attributed_{measure}")
 
     return (
-        fact.changed_since(since)
-        .join(earlier, CAMPAIGN_DAY)
+        after.join(earlier, CAMPAIGN_DAY)
         .where(F.col("earlier") != F.struct(*schemas.ATTRIBUTED))
         .select(
             *CAMPAIGN_DAY,

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators.cleaning import CAMPAIGN_DAY, newest_restatements
+from marginlens.functions.dates import week_start
+from marginlens.operators.assembly import stack
+from marginlens.operators.cleaning import newest_restatements
 from marginlens.sources import schemas
-from marginlens.sources.stored import KeyedTable
+from marginlens.sources.partitioned import Table
 
 
 class SpendLedger:
@@ -17,21 +19,18 @@ class SpendLedger:
 
     def __init__(self, spark: SparkSession, location: str):
         columns = {**schemas.AD_SPEND, "change_no": schemas.COUNT, "is_void": schemas.BOOLEAN}
-        self.table = KeyedTable(spark, f"{location}/ad_spend", columns, CAMPAIGN_DAY)
+        self.table = Table(spark, f"{location}/ad_spend", columns, week_start("date"))
 
     def start_from(self, spend: DataFrame) -> None:
         """Stores the clean spend report, unless the ledger exists already."""
-        if not self.table.latest():
+        if not self.table.folders():
             untouched = {"change_no": F.lit(None).cast("bigint"), "is_void": F.lit(False)}
-            self.table.upsert(spend.withColumns(untouched), "start")
+            self.table.replace(self.table.parts_of(spend), spend.withColumns(untouched))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merges a batch of restatements in one step. Applying it again changes nothing."""
-        newest = newest_restatements(changes)
-        stored = self.table.matching(newest.select(*CAMPAIGN_DAY))
-        applied = stored.select(*CAMPAIGN_DAY, F.col("change_no").alias("applied_no"))
-        newer = "applied_no IS NULL OR change_no > applied_no"
-        self.table.upsert(newest.join(applied, CAMPAIGN_DAY, "left").where(newer))
+        """Merges restatements into the weeks they name. Applying them again changes nothing."""
+        weeks = self.table.parts_of(changes)
+        self.table.replace(weeks, newest_restatements(stack([self.table.read(weeks), changes])))
 
     def read(self) -> DataFrame:
         """The spend as restated so far. `change_no` is null for rows that no change touched."""

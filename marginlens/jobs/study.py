@@ -1,11 +1,9 @@
 """The whole analysis in one run: facts, reports, the spend model and the budget plan."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.jobs.publish import new_run_id
 from marginlens.operators import (
     audiences,
     budget,
@@ -20,33 +18,7 @@ from marginlens.operators import (
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import scratch
-from marginlens.sources.stored import store
-
-
-class _Output:
-    """The tables of one run. Indexing by name gives a table as read back."""
-
-    def __init__(self, spark: SparkSession, folder: str, file_format: str):
-        self.spark = spark
-        self.folder = folder
-        self.file_format = file_format
-        self.run_id = new_run_id()
-        self.stored: dict[str, DataFrame] = {}
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self.stored[name] = store(rows, f"{self.folder}/{name}", self.file_format, self.run_id)
-        return self.stored[name]
-
-    def write_all(self, **builders: Callable[[], DataFrame]) -> None:
-        """Builds and writes independent tables side by side."""
-
-        def build_and_write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
-
-        concurrently(self.spark, {name: partial(build_and_write, name) for name in builders})
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.stored[name]
+from marginlens.sources.stored import Run
 
 
 @scratch.scope()
@@ -60,11 +32,11 @@ def run_study(
     """Stores every fact and report under `output_dir`, and returns the decision per channel.
 
     Sessions and orders are cleaned once. Later reports read the stored facts, and the decisions
-    read the stored reports, so all of them agree.
+    read the stored reports, so all of them agree. They replace an earlier study all together.
     """
     shop = Shop.open(spark, input_dir)
     shop = shop.with_orders(scratch.stage(shop.costed_orders))
-    output = _Output(spark, output_dir, file_format)
+    output = Run(spark, output_dir, file_format)
     concurrently(
         spark,
         {
@@ -79,13 +51,15 @@ def run_study(
         regression.channel_effects(output["spend_regression"]),
         output["wasteful_campaigns"],
     )
-    return output.write("channel_decisions", decisions)
+    output.write("channel_decisions", decisions)
+    output.publish()
+    return output["channel_decisions"]
 
 
-def _study_advertising(shop: Shop, plan: budget.Plan, output: _Output) -> None:
-    outcomes = facts.outcomes_of_fact(output.write("fact_sessions", shop.fact_sessions))
+def _study_advertising(shop: Shop, plan: budget.Plan, output: Run) -> None:
+    outcomes = facts.outcomes_of_fact(output.write_for_reuse("fact_sessions", shop.fact_sessions))
     credits = facts.campaign_credits(outcomes)
-    days = output.write("fact_campaign_daily", facts.campaign_daily(shop.spend, credits))
+    days = output.write_for_reuse("fact_campaign_daily", facts.campaign_daily(shop.spend, credits))
     projection, campaign_totals = budget.project(days, plan), campaigns.summary(days)
     output.write_all(
         fact_channel_daily_declared_promo=lambda: facts.channel_daily(days, promo="declared"),
@@ -99,7 +73,7 @@ def _study_advertising(shop: Shop, plan: budget.Plan, output: _Output) -> None:
     )
 
 
-def _study_orders(shop: Shop, output: _Output) -> None:
+def _study_orders(shop: Shop, output: Run) -> None:
     orders, users = shop.costed_orders, shop.raw("shop_users")
     output.write_all(
         order_reconciliation=lambda: reconciliation.order_checks(orders, shop.lines),
@@ -109,7 +83,7 @@ def _study_orders(shop: Shop, output: _Output) -> None:
     )
 
 
-def _study_model(shop: Shop, output: _Output) -> None:
+def _study_model(shop: Shop, output: Run) -> None:
     model = regression.SpendModel(regression.daily_frame(shop.spend, shop.costed_orders))
     output.write("spend_regression", model.coefficients())
     output.write("regression_holdout_metrics", model.holdout_metrics())

@@ -201,19 +201,25 @@ def holdout_lift(
     )
 
 
-def cohort_payback(sessions: DataFrame, orders: DataFrame, spend: DataFrame) -> DataFrame:
+def cohort_payback(
+    sessions: DataFrame, orders: DataFrame, spend: DataFrame, users: DataFrame
+) -> DataFrame:
     """How the users that a channel won in a month earn back that month's spend.
 
     A known user belongs to the channel and month of their first visit, and brings along all
     their dated orders, wherever placed. There is a row for that month, of age 0, and for each
     later month with an order. `payback` passes 1 when the margin so far covers the spend.
+
+    Users who signed up before the first day with any visit were won earlier, and are left out.
     """
     cohort = ["channel", "cohort_month"]
+    first_day = sessions.agg(F.to_date(F.min("session_ts"))).scalar()
     members = with_channel(
         sessions.where((F.col("user_id") != UNKNOWN_USER) & F.col("session_ts").isNotNull())
         .groupBy("user_id")
         .agg(F.min(F.struct("session_ts", "line_no", "channel")).alias("first"))
         .select("user_id", "first.channel", _month("first.session_ts").alias("cohort_month"))
+        .join(users.where(F.col("signup_date") < first_day), "user_id", "left_anti")
     )
     purchases = (
         orders.dropna(subset=["order_ts"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginlens.functions import kpis
 from marginlens.functions.dates import month_start
 from marginlens.functions.numbers import (
+    ColumnOrName,
     exceeds,
     flag,
     or_zero,
@@ -35,6 +36,13 @@ class ChannelPlan:
     min_share_pct: float | None = None
     max_share_pct: float | None = None
 
+    def __post_init__(self):
+        shares = (self.share_pct, self.min_share_pct, self.max_share_pct)
+        if not all(0 <= share <= 100 for share in shares if share is not None):
+            raise ValueError(f"shares are percentages from 0 to 100: {self}")
+        if not self.haircut <= 1:
+            raise ValueError(f"a haircut is a fraction of at most 1: {self}")
+
 
 Plan = Mapping[str, ChannelPlan]
 
@@ -47,6 +55,9 @@ DEFAULT_PLAN: Plan = {
     "search": ChannelPlan(40, min_share_pct=35),
 }
 
+# Rounded shares, such as three of 33.3, may miss 100 by this much.
+SHARE_TOLERANCE_PCT = 0.5
+
 # How far spend may move from today's, as multiples of it.
 MIN_SPEND_FACTOR = 0.5
 MAX_SPEND_FACTOR = 3.0
@@ -61,10 +72,18 @@ SCENARIO_FACTORS = {"base": 1.0, "best": 1.2, "worst": 0.8}
 SHOCKS = {"cvr_down": (-0.1, 0.0), "cpc_up": (0.0, 0.1)}
 
 
+def checked(plan: Plan) -> Plan:
+    """The plan, if its shares add up to the whole budget."""
+    total_pct = sum(entry.share_pct for entry in plan.values())
+    if abs(total_pct - 100) > SHARE_TOLERANCE_PCT:
+        raise ValueError(f"the shares of a plan must add up to 100, not {total_pct:g}")
+    return plan
+
+
 def _plan_table(spark: SparkSession, plan: Plan) -> DataFrame:
     return literal_table(
         spark,
-        [{"channel": channel, **asdict(entry)} for channel, entry in plan.items()],
+        [{"channel": channel, **asdict(entry)} for channel, entry in checked(plan).items()],
         "channel string, share_pct double, haircut double, min_share_pct double,"
         " max_share_pct double",
     ).withColumnRenamed("share_pct", "proposed_share_pct")
@@ -108,7 +127,7 @@ def planned(projection: DataFrame) -> DataFrame:
     return projection.where(F.col("proposed_share_pct").isNotNull())
 
 
-def reallocation(projection: DataFrame) -> DataFrame:
+def reallocation(projection: DataFrame, *more: ColumnOrName) -> DataFrame:
     """Current beside proposed spend per channel. The spend bounds are shown, not enforced."""
     return planned(projection).select(
         "channel",
@@ -121,6 +140,7 @@ def reallocation(projection: DataFrame) -> DataFrame:
         "margin_roas",
         "assumed_roas",
         "proj_revenue",
+        *more,
     )
 
 

@@ -19,6 +19,7 @@ from marginlens.functions.numbers import (
     or_zero,
     positive,
     ratio,
+    sums_of,
     total_as,
 )
 from marginlens.operators import skew
@@ -77,15 +78,29 @@ def attach_visitors(
     )
 
 
+def crowding_users(
+    sessions: DataFrame, hot_users: Sequence[str], hot_sessions: Sequence[str]
+) -> Sequence[str]:
+    """Users who crowd the session fact, where a hot session takes its visitor along."""
+    if not hot_sessions:
+        return hot_users
+    owners = sessions.where(F.col("session_id").isin(*hot_sessions)).select("user_id")
+    return sorted({*hot_users, *(row.user_id for row in owners.collect())})
+
+
 def session_fact(
     sessions: DataFrame,
     orders: DataFrame,
     users: DataFrame,
     hot_users: Sequence[str] = (),
     hot_sessions: Sequence[str] = (),
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each clean session with its orders and their margins, its user's profile and novelty."""
-    visitors = first_visits(sessions).join(users, "user_id", "left")
+    """Each clean session with its orders and their margins, its user's profile and novelty.
+
+    `firsts` gives the users' `first_visits` where `sessions` is only a part of their history.
+    """
+    visitors = (first_visits(sessions) if firsts is None else firsts).join(users, "user_id", "left")
     return (
         attach_visitors(attach_orders(sessions, orders, hot_sessions), visitors, hot_users)
         .withColumn("session_date", F.to_date("session_ts"))
@@ -136,6 +151,15 @@ def outcomes_of_fact(fact_sessions: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_session(fact_outcomes: DataFrame) -> DataFrame:
+    """`outcomes_of_fact` with each session's orders added up. Only those rows are shuffled."""
+    details = [*schemas.SESSIONS, *schemas.PROFILE, "is_new_user"]
+    counts = dict.fromkeys(("session_count", "order_count"), COUNT)
+    measures = counts | dict.fromkeys(("revenue", "discount", "margin"), MONEY)
+    buying = fact_outcomes.where("purchase_flag = 1").groupBy(*details).agg(*sums_of(measures))
+    return fact_outcomes.where("purchase_flag = 0").select(*buying.columns).union(buying)
+
+
 def creditable(sessions: DataFrame) -> DataFrame:
     """The sessions that can earn a campaign-day credit, with that day's `date`."""
     return sessions.dropna(subset=list(CREDIT_DETAILS)).withColumn("date", F.to_date("session_ts"))
@@ -216,7 +240,9 @@ def flag_revenue_spikes(
 
 
 def channel_daily(
-    campaign_days: DataFrame, promo: Literal["derived", "declared"] = "derived"
+    campaign_days: DataFrame,
+    promo: Literal["derived", "declared"] = "derived",
+    multiplier: float = PROMO_MULTIPLIER,
 ) -> DataFrame:
     """Sums per date and channel, with weekday, week index and a promotion flag.
 
@@ -225,7 +251,7 @@ def channel_daily(
     """
     days = roll_up(with_channel(campaign_days), "date", "channel", promo_flag=F.max("promo_flag"))
     if promo == "derived":
-        days = flag_revenue_spikes(days, "total_revenue")
+        days = flag_revenue_spikes(days, "total_revenue", multiplier)
         days = days.withColumn("promo_flag", F.col("spike_flag"))
     elif promo != "declared":
         raise ValueError(f"promo must be 'derived' or 'declared', not {promo!r}")

@@ -52,17 +52,21 @@ def with_margins(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def margin_fence(orders: DataFrame, fence_iqrs: float = FENCE_IQRS) -> Decimal | None:
+    """The `true_margin` that lies `fence_iqrs` interquartile ranges above the third quartile."""
+    q1, q3 = exact_quantiles(orders, ["true_margin"], [0.25, 0.75])["true_margin"]
+    return None if q1 is None else q3 + Decimal(str(fence_iqrs)) * (q3 - q1)
+
+
 def flag_margin_outliers(
     orders: DataFrame, fence_iqrs: float = FENCE_IQRS
 ) -> tuple[DataFrame, Decimal | None]:
-    """The orders with `margin_outlier_flag`, and the fence above which it is set.
+    """The orders with `margin_outlier_flag`, and the `margin_fence` above which it is set.
 
-    The fence lies `fence_iqrs` interquartile ranges above the exact third quartile of
-    `true_margin`. Finding it takes a few passes, so `orders` is computed once and stored.
+    Finding the fence takes a few passes, so `orders` is computed once and stored.
     """
     orders = scratch.stage(orders)
-    q1, q3 = exact_quantiles(orders, ["true_margin"], [0.25, 0.75])["true_margin"]
-    fence = None if q1 is None else q3 + Decimal(str(fence_iqrs)) * (q3 - q1)
+    fence = margin_fence(orders, fence_iqrs)
     is_outlier = flag(F.col("true_margin") > F.lit(fence))
     return orders.withColumn("margin_outlier_flag", is_outlier), fence
 

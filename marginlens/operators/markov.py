@@ -4,18 +4,18 @@ A user's visits form journeys, each ending at a visit with an order or at the us
 Spark counts the steps of all journeys; the chain that results has one state per channel.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.numbers import or_zero
+from marginlens.functions.numbers import or_zero, ratio, total
+from marginlens.operators import matrices, ranking
 from marginlens.operators.attribution import traceable
 from marginlens.operators.facts import with_channel
 from marginlens.operators.timeline import UNCROWDED, Crowding, Timeline
 from marginlens.sources import scratch
-from marginlens.sources.tables import literal_table
 
-MAX_CHANNELS = 2_000
+# The channels are the states from 1 on.
+_CONVERSION = 0
 
 
 def journey_steps(outcomes: DataFrame, crowding: Crowding = UNCROWDED) -> DataFrame:
@@ -33,35 +33,40 @@ def journey_steps(outcomes: DataFrame, crowding: Crowding = UNCROWDED) -> DataFr
     )
 
 
-def removal_effects(steps: DataFrame) -> DataFrame:
+def removal_effects(steps: DataFrame, block_states: int = matrices.BLOCK_STATES) -> DataFrame:
     """Per channel, the share of conversions lost without it, and conversions split by that share.
 
     Removing a channel loses the journeys that reach it and would convert from there. The
     chain's fundamental matrix gives both probabilities for all channels at once.
     """
-    steps = scratch.checkpoint(steps)
-    if (found := steps.select("channel").distinct().count()) > MAX_CHANNELS:
-        raise ValueError(f"{found} channels exceed {MAX_CHANNELS}; group the labels first")
-    counts = steps.collect()
-    state = {channel: i for i, channel in enumerate(sorted({row.channel for row in counts}))}
-    size = len(state)
-    starts, conversions, moves = np.zeros(size), np.zeros(size), np.zeros((size, size))
-    for row in counts:
-        conversions[state[row.channel]] += row.conversions
-        origin = starts if row.source is None else moves[state[row.source]]
-        origin[state[row.channel]] = row.visits
-    touches = starts + moves.sum(axis=0)
+    steps = scratch.stage(steps)
+    totals = steps.groupBy("channel").agg(
+        F.sum("visits").alias("touch_count"), F.sum("conversions").alias("conversions")
+    )
+    states = scratch.stage(ranking.number_within(totals, [], ["channel"], "state"))
+    channels, conversions = states.agg(F.count("*"), total("conversions")).first()
 
-    rows = [{"channel": channel, "touch_count": int(touches[i])} for channel, i in state.items()]
-    if conversions.any():
-        expected_visits = np.linalg.inv(np.eye(size) - moves / touches[:, None])
-        journeys_reaching = touches / np.diag(expected_visits)
-        lost = journeys_reaching * (expected_visits @ (conversions / touches))
-        for row, channel_lost in zip(rows, lost):
-            row["removal_effect"] = channel_lost / conversions.sum()
-            row["credited_conversions"] = channel_lost / lost.sum() * conversions.sum()
-    return literal_table(
-        steps.sparkSession,
-        rows,
-        "channel string, touch_count bigint, removal_effect double, credited_conversions double",
+    origins = states.selectExpr("channel AS source", "state AS origin", "touch_count")
+    onward = steps.join(origins, "source").join(states.select("channel", "state"), "channel")
+    moves = onward.select("origin", "state", ratio("visits", "touch_count")).union(
+        states.select("state", F.lit(_CONVERSION), ratio("conversions", "touch_count"))
+    )
+    moves = moves.toDF("source", "target", "chance")
+    converts = F.col("target") == _CONVERSION
+    # The chance of converting from a channel, per visit that a journey which reaches it pays it.
+    per_touch = ratio(*(F.sum(F.when(kind, F.col("visits"))) for kind in (converts, ~converts)))
+    losses = scratch.checkpoint(
+        matrices.expected_visits(moves, channels + 1, block_states)
+        .where(converts | (F.col("target") == F.col("source")))
+        .groupBy(F.col("source").alias("state"))
+        .agg(per_touch.alias("per_touch"))
+        .join(states, "state")
+        .withColumn("lost", F.col("touch_count") * F.col("per_touch"))
+    )
+    all_lost = F.lit(losses.agg(total("lost")).first()[0])
+    return losses.select(
+        "channel",
+        "touch_count",
+        ratio("lost", F.lit(conversions)).alias("removal_effect"),
+        (ratio("lost", all_lost) * conversions).alias("credited_conversions"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.labels import normalize_label
 from marginlens.functions.numbers import double, or_zero, percent, total
+from marginlens.operators.assembly import stack
 from marginlens.operators.quantiles import exact_quantiles
 from marginlens.sources import scratch
 
@@ -78,13 +79,21 @@ def date_coverage(table: DataFrame, column: str) -> DataFrame:
     )
 
 
-def lateness(deliveries: DataFrame, time: str) -> DataFrame:
-    """Dated deliveries by the days from `time` to their arrival, with the share in by then."""
+def lateness(deliveries: DataFrame, key: str, time: str) -> DataFrame:
+    """Dated deliveries by the days from `time` to their arrival, with the share in by then.
+
+    `row_count` and `arrived_pct` are of the delivery that counts for each `key`. The others, which
+    cleaning removes and nobody need wait for, are the `repeat_count`.
+    """
+    late = deliveries.withColumn("days_late", F.datediff("loaded_on", F.to_date(time)))
+    counting = late.groupBy(key).agg(F.min_by("days_late", "line_no").alias("days_late"))
+    repeats = F.count("line_no") - F.count(key)
     so_far = F.sum("row_count").over(Window.orderBy("days_late"))
     return (
-        deliveries.dropna(subset=[time])
-        .groupBy(F.datediff("loaded_on", F.to_date(time)).alias("days_late"))
-        .agg(F.count("*").alias("row_count"))
+        stack([counting, late.select("days_late", "line_no")])
+        .dropna(subset="days_late")
+        .groupBy("days_late")
+        .agg(F.count(key).alias("row_count"), repeats.alias("repeat_count"))
         .withColumn("arrived_pct", percent(so_far, F.sum("row_count").over(Window.partitionBy())))
     )
 

@@ -1,17 +1,19 @@
 """The probability that a visit converts, from its channel, device and user profile.
 
 All features are categories, so sessions are counted per combination once and the logistic model
-is fitted to those counts: its iterations never read the sessions. Scoring is a plain expression.
+is fitted to those counts: its iterations never read the sessions. Every value, however rare, is
+hashed into a model of fixed size.
 """
 
 import logging
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.numbers import double, flag, or_zero, ratio
+from marginlens.functions.numbers import double, flag, ratio
 from marginlens.operators.regression import TRAIN_FRACTION, time_split
 from marginlens.sources import scratch
 
@@ -19,8 +21,9 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("channel", "device", "city_tier", "segment", "is_new_user")
 
-# The most frequent feature values get an effect of their own; the rest score as average.
-MAX_LEVELS = 1_000
+# A value's effect is the sum of several slots, so two values that share one can still differ.
+SLOTS = 1 << 17
+SLOTS_PER_VALUE = 3
 
 # The spread expected of effects on the log-odds. It pulls those of rare values towards 0.
 PRIOR_DEVIATION = 0.5
@@ -47,55 +50,42 @@ def score_sessions(outcomes: DataFrame, train_fraction: float = TRAIN_FRACTION)
             F.count("*").alias("sessions"), F.sum("purchased").alias("purchases")
         )
     )
-    score = fit_score(cells.where("split = 'train'"))
-    log.info("conversion model log loss: %s", dict(log_loss(cells, score).collect()))
-    return sessions.select("session_id", split, "purchased", score.alias("score"))
-
-
-def fit_score(cells: DataFrame) -> Column:
-    """Fits ridge logistic regression to counts per feature combination, and gives its formula."""
-    sessions, purchases = cells.agg(F.sum("sessions"), F.sum("purchases")).first()
+    scored = scratch.stage(with_scores(cells))
+    log.info("conversion model log loss: %s", dict(log_loss(scored).collect()))
+    scores = scored.select(F.struct("split", *FEATURES).alias("cell"), "score")
+    visits = sessions.select("*", split).withColumn("cell", F.struct("split", *FEATURES))
+    return visits.join(scores, "cell").select("session_id", "split", "purchased", "score")
+
+
+def with_scores(cells: DataFrame) -> DataFrame:
+    """Adds the `score` of a ridge logistic regression, fitted to the training counts."""
+    is_training = F.col("split") == "train"
+    totals = cells.where(is_training).agg(F.sum("sessions"), F.sum("purchases"))
+    sessions, purchases = totals.first()
     if not sessions:
-        return double(F.lit(None))
-    cells = cells.withColumns(
-        {"levels": F.array(*map(_level, FEATURES)), "label": ratio("purchases", "sessions")}
-    )
-    frequent = (
-        cells.select(F.explode("levels").alias("level"), "sessions")
-        .groupBy("level")
-        .agg(F.sum("sessions").alias("sessions"))
-        .where(F.col("sessions") < sessions)
-        .orderBy(F.desc("sessions"), "level")
-        .limit(MAX_LEVELS)
-    )
-    levels = [row.level for row in frequent.collect()]
-    if not levels or purchases in (0, sessions):
-        return F.lit((purchases + 0.5) / (sessions + 1))
-
-    # MLlib weighs the penalty against the mean loss, so it is scaled by the data's information.
-    information = purchases * (1 - purchases / sessions)
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="sessions", regParam=1 / (PRIOR_DEVIATION**2 * information)
-    )
-    encoder = CountVectorizerModel.from_vocabulary(levels, "levels", "features")
-    model = learner.fit(encoder.transform(cells))
-
-    log_odds = F.lit(model.intercept)
-    effects = dict(zip(levels, map(float, model.coefficients)))
-    for feature in FEATURES:
-        if own := {k: v for k, v in effects.items() if k.partition("=")[0] == feature}:
-            by_level = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-            log_odds += or_zero(F.try_element_at(by_level, _level(feature)))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def log_loss(cells: DataFrame, score: Column) -> DataFrame:
-    """The mean log loss of a score per `split`."""
-    misses = F.col("sessions") - F.col("purchases")
+        return cells.withColumn("score", double(F.lit(None)))
+    if purchases in (0, sessions):
+        return cells.withColumn("score", F.lit((purchases + 0.5) / (sessions + 1)))
+
+    # A null is left out of its token, which makes it a value like any other.
+    tokens = [
+        F.concat_ws("=", F.lit(f"{feature}{copy}"), F.col(feature).cast("string"))
+        for feature in FEATURES
+        for copy in range(SLOTS_PER_VALUE)
+    ]
+    hasher = HashingTF(numFeatures=SLOTS, inputCol="tokens", outputCol="features")
+    hashed = hasher.transform(cells.withColumn("tokens", F.array(*tokens)))
+    outcomes = "stack(2, 1, purchases, 0, sessions - purchases) AS (label, weight)"
+    examples = hashed.where(is_training).selectExpr("features", outcomes).where("weight > 0")
+    # MLlib weighs the penalty against the mean loss, so it is divided by the sessions.
+    penalty = SLOTS_PER_VALUE / (PRIOR_DEVIATION**2 * sessions)
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    predicted = learner.fit(examples).transform(hashed)
+    return predicted.select(*cells.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def log_loss(scored_cells: DataFrame) -> DataFrame:
+    """The mean log loss per `split`."""
+    misses, score = F.col("sessions") - F.col("purchases"), F.col("score")
     loss = -F.sum(F.col("purchases") * F.log(score) + misses * F.log1p(-score))
-    return cells.groupBy("split").agg(ratio(loss, F.sum("sessions")).alias("log_loss"))
-
-
-def _level(feature: str) -> Column:
-    """`feature=value`, or the bare feature name for null, which is a value like any other."""
-    return F.concat_ws("=", F.lit(feature), F.col(feature).cast("string"))
+    return scored_cells.groupBy("split").agg(ratio(loss, F.sum("sessions")).alias("log_loss"))

@@ -70,6 +70,8 @@ def exact_quantiles(
     without values gives None. `rows` is read several times, so it should be cached or stored.
     """
     wanted = [Decimal(str(p)) for p in probabilities]
+    if not all(0 <= p <= 1 for p in wanted):
+        raise ValueError(f"a quantile must lie between 0 and 1: {probabilities}")
     values: dict[tuple[str, int], Number | None] = {}
     top_ranks: dict[str, int] = {}
     grids = [_logarithmic_grid(column) for column in columns]

@@ -5,7 +5,7 @@ so also sees channels that prepare a sale without closing it. It shows correlati
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import cached_property, partial
 
@@ -39,6 +39,8 @@ P_VALUE_DIGITS = 6
 
 def time_split(days: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Adds `split` to a table with one row per `date`: the earliest train, the rest test."""
+    if not 0 <= train_fraction <= 1:
+        raise ValueError(f"train_fraction must lie between 0 and 1, not {train_fraction}")
     train_days = F.count("*").over(Window.partitionBy()) * F.lit(Decimal(str(train_fraction)))
     is_train = F.row_number().over(Window.orderBy("date")) <= train_days
     return days.withColumn("split", F.when(is_train, "train").otherwise("test"))
@@ -93,7 +95,7 @@ class SpendModel:
         """Each term's estimate; also its error, test and interval unless the fit is degenerate."""
         estimates = self.fit.coefficients if self.fit else {}
         rows = [{"term": term, "coefficient": value} for term, value in estimates.items()]
-        if self._supports_inference:
+        if self.supports_inference:
             noise = self._residuals.sse / self._df_resid
             critical = distributions.t_critical(CONFIDENCE, self._df_resid)
             for row, unit_variance in zip(rows, self.fit.inverse_gram.diagonal()):
@@ -129,7 +131,7 @@ class SpendModel:
         """How well the model fits its training days."""
         n = self.moments.count
         stats = {"n_obs": n}
-        if self._supports_inference:
+        if self.supports_inference:
             terms, r2 = len(self.fit.coefficients), self._train_r2
             log_likelihood = -n / 2 * (math.log(2 * math.pi * self._residuals.sse / n) + 1)
             stats.update(
@@ -155,7 +157,7 @@ class SpendModel:
     def diagnostics(self) -> DataFrame:
         """Tests of the training residuals for autocorrelation and normality, and conditioning."""
         stats = {}
-        if self._supports_inference:
+        if self.supports_inference:
             residuals = self._residuals
             shape = (self.moments.count, residuals.skew, residuals.kurtosis)
             stats.update(
@@ -214,12 +216,17 @@ class SpendModel:
         return self.scores().agg(
             F.lit(self.moments.count).cast("bigint").alias("train_days"),
             F.count("*").alias("test_days"),
-            double(F.lit(self._train_r2 if self._supports_inference else None)).alias("train_r2"),
+            double(F.lit(self._train_r2 if self.supports_inference else None)).alias("train_r2"),
             test_r2.alias("test_r2"),
             F.sqrt(_mean_square()).alias("rmse"),
             F.avg(F.abs("residual")).alias("mae"),
         )
 
+    def prediction_reach(self, features: Mapping[str, Column]) -> Column:
+        """Half the width of the prediction interval for a single day with these features."""
+        variance = self._residuals.sse / self._df_resid * (1 + self.fit.leverage(features))
+        return distributions.t_critical(CONFIDENCE, self._df_resid) * F.sqrt(variance)
+
     def test_rmse(self) -> float | None:
         return self.scores().agg(F.sqrt(_mean_square())).first()[0]
 
@@ -239,7 +246,7 @@ class SpendModel:
         )
 
     @property
-    def _supports_inference(self) -> bool:
+    def supports_inference(self) -> bool:
         """False without rows, with collinear terms, or if the residuals are only rounding error."""
         if self.fit is None or self.fit.is_collinear or self._df_resid == 0:
             return False

@@ -1,22 +1,24 @@
 """Carry-over and diminishing returns per channel, learned from daily spend and revenue.
 
 A channel's daily revenue is modelled as `ceiling * stock / (stock + half_saturation)`, where the
-stock is a geometrically weighted mean of recent spend (Jin and others, 2017). Spark computes the
-response under every candidate shape, and one pass gives the moments of them all, from which the
-shapes are chosen.
+stock is a geometrically weighted mean of all spend so far (Jin and others, 2017). Spark computes
+the response under every candidate shape, and one pass gives the moments of them all. The shapes
+are then chosen by likelihood alone, and where the data cannot tell them apart the result says so.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import double, or_zero, ratio
-from marginlens.operators import least_squares
+from marginlens.operators import budget, least_squares
 from marginlens.operators.budget import DEFAULT_PLAN, Plan
 from marginlens.operators.regression import (
+    CONFIDENCE,
     CONTROLS,
     SPEND_PREFIX,
     TARGET,
@@ -26,16 +28,18 @@ from marginlens.operators.regression import (
 from marginlens.sources import scratch
 from marginlens.sources.tables import literal_table
 
-MEMORY_DAYS = 14
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 # Half saturation, as multiples of the channel's mean daily spend. The last is nearly linear.
-SATURATION_MULTIPLES = (0.25, 0.5, 1.0, 2.0, 4.0, 16.0)
+SATURATION_MULTIPLES = (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 4.0, 16.0)
 
-_SCHEMA = (
-    "channel string, carry_over double, half_saturation_spend double, max_daily_revenue double,"
-    " daily_spend double, average_roas double, marginal_roas double, proposed_daily_spend double,"
-    " haircut double, test_rmse double, linear_test_rmse double"
-)
+# A haircut is reported only if its interval is at most this wide.
+MAX_HAIRCUT_SPREAD = 0.25
+
+_PARAMETERS_PER_CURVE = 3
+_SCHEMA = """channel string, carry_over double, half_saturation_spend double,
+    max_daily_revenue double, daily_spend double, average_roas double, marginal_roas double,
+    proposed_daily_spend double, haircut double, haircut_low double, haircut_high double,
+    is_identified boolean, test_rmse double, linear_test_rmse double"""
 
 
 @dataclass(frozen=True)
@@ -43,11 +47,6 @@ class _Shape:
     carry_over: float
     saturation_multiple: float
 
-    @property
-    def penalty(self) -> float:
-        """A weak prior for moderate shapes. It decides only where the data cannot."""
-        return ((self.carry_over - 0.3) / 0.3) ** 2 + (math.log(self.saturation_multiple / 2)) ** 2
-
 
 _SHAPES = [_Shape(carry, multiple) for carry in CARRY_OVERS for multiple in SATURATION_MULTIPLES]
 
@@ -60,10 +59,13 @@ def fit_curves(frame: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
 
     `average_roas` and `marginal_roas` hold at today's mean `daily_spend`. `haircut` is the part
     of the average return that is lost by moving to the plan's share of today's budget; it is
-    negative where spend falls. A channel with no positive effect has a ceiling of 0 and no shape.
-    The error on the test days is shown beside that of the linear spend model.
+    negative where spend falls. `haircut_low` and `haircut_high` span the curves that fit about as
+    well. Unless that span is narrow, the channel is not `is_identified` and has no haircut.
+
+    A channel without a clear positive effect has no curve at all. The curves together never claim
+    more than the revenue. The error on the test days is shown beside that of the linear model.
     """
-    linear = SpendModel(frame)
+    linear, plan = SpendModel(frame), budget.checked(plan)
     if linear.fit is None:
         return literal_table(frame.sparkSession, [], _SCHEMA)
     usual_spend = {name: max(linear.moments.mean(name), 0.0) for name in spend_columns(frame)}
@@ -71,7 +73,7 @@ def fit_curves(frame: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     candidates = [name for name in responses.columns if name not in ("date", "split")]
     moments = least_squares.moments(responses.where("split = 'train'"), candidates)
     varying = [name for name in usual_spend if linear.moments.variance(name) and usual_spend[name]]
-    choice = _choose_shapes(moments, varying)
+    choice = _improved(moments, {}, varying)
     model = SpendModel(responses.select("date", "split", TARGET, *_terms(choice)), _terms(choice))
 
     errors = {"test_rmse": model.test_rmse(), "linear_test_rmse": linear.test_rmse()}
@@ -80,30 +82,44 @@ def fit_curves(frame: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
         channel = name.removeprefix(SPEND_PREFIX)
         share = plan[channel].share_pct / 100 if channel in plan else 0.0
         proposed = share * sum(usual_spend.values())
-        row = {"channel": channel, "daily_spend": spend, "proposed_daily_spend": proposed, **errors}
-        row.update(max_daily_revenue=0.0, average_roas=0.0, marginal_roas=0.0)
+        row = {"channel": channel, "daily_spend": spend, "proposed_daily_spend": proposed}
         if name in choice:
-            shape = _SHAPES[choice[name]]
             ceiling = model.fit.coefficients[_term(name, choice[name])]
-            half = shape.saturation_multiple * spend
-            row.update(
-                carry_over=shape.carry_over,
-                half_saturation_spend=half,
-                max_daily_revenue=ceiling,
-                average_roas=ceiling / (spend + half),
-                marginal_roas=ceiling * half / (spend + half) ** 2,
-                haircut=(proposed - spend) / (proposed + half),
-            )
-        rows.append(row)
+            plausible = _plausible_multiples(moments, choice, name)
+            row |= _curve(_SHAPES[choice[name]], ceiling, plausible, spend, proposed)
+        rows.append({"is_identified": False, **row, **errors})
     return literal_table(frame.sparkSession, rows, _SCHEMA)
 
 
-def with_learned_haircuts(plan: Plan, curves: DataFrame) -> Plan:
-    """The plan with the haircuts of `fit_curves`. A channel without a curve keeps its own."""
-    learned = dict(curves.select("channel", "haircut").dropna().collect())
+def learned_reallocation(campaign_days: DataFrame, plan: Plan, curves: DataFrame) -> DataFrame:
+    """The budget plan with the identified haircuts of `fit_curves`, and each haircut's source."""
+    learned = dict(curves.where("is_identified").select("channel", "haircut").collect())
+    entries = {c: replace(own, haircut=learned.get(c, own.haircut)) for c, own in plan.items()}
+    source = F.when(F.col("channel").isin(*learned), "curve").otherwise("plan")
+    projection = budget.project(campaign_days, entries)
+    return budget.reallocation(projection, "haircut", source.alias("haircut_source"))
+
+
+def _curve(
+    shape: _Shape, ceiling: float, plausible: tuple[float, float], spend: float, proposed: float
+) -> dict:
+    def haircut(multiple: float) -> float:
+        scale = proposed + multiple * spend
+        return (proposed - spend) / scale if scale else -math.inf
+
+    half = shape.saturation_multiple * spend
+    low, high = sorted(map(haircut, plausible))
+    is_identified = high - low <= MAX_HAIRCUT_SPREAD
     return {
-        channel: replace(entry, haircut=learned.get(channel, entry.haircut))
-        for channel, entry in plan.items()
+        "carry_over": shape.carry_over,
+        "half_saturation_spend": half,
+        "max_daily_revenue": ceiling,
+        "average_roas": ceiling / (spend + half),
+        "marginal_roas": ceiling * half / (spend + half) ** 2,
+        "haircut": haircut(shape.saturation_multiple) if is_identified else None,
+        "haircut_low": low if math.isfinite(low) else None,
+        "haircut_high": high,
+        "is_identified": is_identified,
     }
 
 
@@ -117,7 +133,6 @@ def _terms(choice: _Choice) -> list[str]:
 
 def _candidate_responses(frame: DataFrame, usual_spend: Mapping[str, float]) -> DataFrame:
     """The frame's controls and target, with one column per spend column and shape."""
-    recent = Window.orderBy("trend").rangeBetween(1 - MEMORY_DAYS, 0)
 
     def stock(spend: str, carry_over: Column) -> Column:
         def add_day(sums: Column, day: Column) -> Column:
@@ -126,7 +141,7 @@ def _candidate_responses(frame: DataFrame, usual_spend: Mapping[str, float]) ->
             return F.array(sums[0] + weight * amount, sums[1] + weight)
 
         # Weights are normalised over the days present, so a missing day is not taken for a pause.
-        return F.aggregate("recent_days", F.lit([0.0, 0.0]), add_day, lambda s: s[0] / s[1])
+        return F.aggregate("days_so_far", F.lit([0.0, 0.0]), add_day, lambda s: s[0] / s[1])
 
     def responses(spend: str) -> Column:
         halves = F.lit([multiple * usual_spend[spend] for multiple in SATURATION_MULTIPLES])
@@ -137,30 +152,50 @@ def _candidate_responses(frame: DataFrame, usual_spend: Mapping[str, float]) ->
 
     shared = ["date", "split", TARGET, *CONTROLS]
     days = frame.withColumn(
-        "recent_days", F.collect_list(F.struct("trend", *usual_spend)).over(recent)
+        "days_so_far", F.collect_list(F.struct("trend", *usual_spend)).over(Window.orderBy("trend"))
     ).select(*shared, *[responses(spend).alias(spend) for spend in usual_spend])
     terms = [f"`{s}`[{i}] AS `{_term(s, i)}`" for s in usual_spend for i in range(len(_SHAPES))]
     return scratch.checkpoint(days).selectExpr(*shared, *terms)
 
 
-def _choose_shapes(moments: least_squares.Moments, spends: list[str]) -> _Choice:
-    """Improves one channel's shape at a time until none can be. Effects must be positive."""
-
-    def cost(choice: _Choice) -> float:
-        fit = moments.fit(TARGET, _terms(choice))
-        effects = [fit.coefficients.get(_term(*chosen), 0.0) for chosen in choice.items()]
-        if choice and (fit.is_collinear or min(effects) <= 0):
-            return math.inf
-        unexplained = max(fit.residual_variance / (moments.variance(TARGET) or 1.0), 1e-12)
-        prior = sum(_SHAPES[shape_no].penalty for shape_no in choice.values())
-        return moments.count * math.log(unexplained) + prior
-
-    best, best_cost, improved = {}, cost({}), True
-    while improved:
-        improved = False
-        for spend in spends:
+def _cost(moments: least_squares.Moments, choice: _Choice) -> float:
+    """The Bayesian information criterion; infinite for a negative effect or a negative baseline."""
+    fit = moments.fit(TARGET, _terms(choice))
+    ceilings = {spend: fit.coefficients.get(_term(spend, no), 0.0) for spend, no in choice.items()}
+    credited = sum(ceilings[s] / (1 + _SHAPES[no].saturation_multiple) for s, no in choice.items())
+    is_overfitted = fit.is_collinear or len(_terms(choice)) + 2 * len(choice) >= moments.count - 1
+    if choice and (is_overfitted or min(ceilings.values()) <= 0 or credited > moments.mean(TARGET)):
+        return math.inf
+    unexplained = max(fit.residual_variance / (moments.variance(TARGET) or 1.0), 1e-12)
+    complexity = _PARAMETERS_PER_CURVE * len(choice) * math.log(moments.count)
+    return moments.count * math.log(unexplained) + complexity
+
+
+def _improved(moments: least_squares.Moments, start: _Choice, free: list[str]) -> _Choice:
+    """Changes, adds or drops one `free` channel's shape at a time, until none lowers the cost."""
+    best, best_cost, is_improving = start, _cost(moments, start), True
+    while is_improving:
+        is_improving = False
+        for spend in free:
             others = {name: shape_no for name, shape_no in best.items() if name != spend}
             for option in [others, *({**others, spend: i} for i in range(len(_SHAPES)))]:
-                if (option_cost := cost(option)) < best_cost - 1e-6:
-                    best, best_cost, improved = option, option_cost, True
+                if (cost := _cost(moments, option)) < best_cost - 1e-6:
+                    best, best_cost, is_improving = option, cost, True
     return best
+
+
+def _plausible_multiples(
+    moments: least_squares.Moments, best: _Choice, spend: str
+) -> tuple[float, float]:
+    """The profile-likelihood interval of a half saturation, out to the first rejected multiples."""
+    limit = _cost(moments, best) + NormalDist().inv_cdf((1 + CONFIDENCE) / 2) ** 2
+    others = [name for name in best if name != spend]
+
+    def fits(multiple: float) -> bool:
+        numbers = [no for no, shape in enumerate(_SHAPES) if shape.saturation_multiple == multiple]
+        start = min(({**best, spend: no} for no in numbers), key=lambda c: _cost(moments, c))
+        return _cost(moments, _improved(moments, start, others)) <= limit
+
+    fitting = [place for place, multiple in enumerate(SATURATION_MULTIPLES) if fits(multiple)]
+    bounds = (0.0, *SATURATION_MULTIPLES, math.inf)
+    return bounds[fitting[0]], bounds[fitting[-1] + 2]

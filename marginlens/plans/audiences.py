@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import audiences
+from marginlens.operators import audiences, customers
 from marginlens.shop import Shop
 
 
@@ -54,4 +54,11 @@ def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months the users won by a channel take to earn back what it spent on them."""
     shop = Shop.open(spark, data_dir)
     sessions = shop.sessions("user_id", "session_ts", "channel")
-    return audiences.cohort_payback(sessions, shop.costed_orders, shop.spend)
+    users = shop.raw("shop_users")
+    return audiences.cohort_payback(sessions, shop.costed_orders, shop.spend, users)
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored by recency, frequency and margin, with their main category."""
+    shop = Shop.open(spark, data_dir)
+    return customers.value_scores(shop.costed_orders, shop.lines, shop.raw("shop_users"))

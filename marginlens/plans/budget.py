@@ -15,10 +15,11 @@ def monthly_budget_plan(spark: SparkSession, data_dir: str, plan: Plan = DEFAULT
 
 
 def learned_budget_plan(spark: SparkSession, data_dir: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
-    """The monthly plan with haircuts from the fitted response curves instead of set by hand."""
+    """The monthly plan, with haircuts from the response curves wherever the data shows them."""
     shop = Shop.open(spark, data_dir)
-    curves = response_curves.fit_curves(regression.daily_frame(shop.spend, shop.orders), plan)
-    return monthly_budget_plan(spark, data_dir, response_curves.with_learned_haircuts(plan, curves))
+    frame = regression.daily_frame(shop.spend, shop.orders, sorted({*regression.CHANNELS, *plan}))
+    curves = response_curves.fit_curves(frame, plan)
+    return response_curves.learned_reallocation(shop.campaign_sales, plan, curves)
 
 
 def budget_scenarios(spark: SparkSession, data_dir: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:

@@ -23,14 +23,20 @@ def best_campaign_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.best_day(Shop.open(spark, data_dir).campaign_days)
 
 
-def wasteful_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def wasteful_campaigns(
+    spark: SparkSession, data_dir: str, spend_quantile: float = campaigns.WASTE_SPEND_QUANTILE
+) -> DataFrame:
     """Campaigns in the top quarter by spend that bring in less than they cost."""
-    return campaigns.wasteful(campaigns.flag_waste(campaign_funnel(spark, data_dir)))
+    funnel = campaign_funnel(spark, data_dir)
+    return campaigns.wasteful(campaigns.flag_waste(funnel, spend_quantile))
 
 
-def wasted_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def wasted_spend_share(
+    spark: SparkSession, data_dir: str, spend_quantile: float = campaigns.WASTE_SPEND_QUANTILE
+) -> DataFrame:
     """The shares of all spend and revenue that fall to wasteful campaigns."""
-    return campaigns.wasted_share(campaigns.flag_waste(_returns(Shop.open(spark, data_dir))))
+    returns = _returns(Shop.open(spark, data_dir))
+    return campaigns.wasted_share(campaigns.flag_waste(returns, spend_quantile))
 
 
 def campaign_rank_in_channel(spark: SparkSession, data_dir: str) -> DataFrame:

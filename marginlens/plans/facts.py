@@ -1,16 +1,20 @@
 """Queries that clean the inputs and build the facts."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlens.functions.numbers import total
-from marginlens.jobs.publish import Publication, fact_figures, new_run_id
+from marginlens.jobs import dashboard
+from marginlens.jobs.increments import LAST_CLOSE
+from marginlens.jobs.publish import Publication, fact_figures
 from marginlens.operators import cleaning, facts, margins
 from marginlens.shop import Shop
 from marginlens.sources import schemas
 from marginlens.sources.scratch import output_or_temporary
-from marginlens.sources.stored import store
+from marginlens.sources.stored import new_run_id, store
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +40,9 @@ def costed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop.open(spark, data_dir).lines
 
 
-def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_margins(
+    spark: SparkSession, data_dir: str, fence_iqrs: float = margins.FENCE_IQRS
+) -> DataFrame:
     """Each order's product cost and margins, with unusually high margins flagged."""
     orders = Shop.open(spark, data_dir).costed_orders.select(
         *schemas.ORDERS,
@@ -45,7 +51,7 @@ def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
         "contribution_margin",
         "net_gt_gross_flag",
     )
-    flagged, fence = margins.flag_margin_outliers(orders)
+    flagged, fence = margins.flag_margin_outliers(orders, fence_iqrs)
     outliers = flagged.where("margin_outlier_flag = 1").count()
     log.info("%d orders have a margin above the fence of %s", outliers, fence)
     return flagged
@@ -81,10 +87,13 @@ def fact_campaign_daily(
 
 
 def fact_channel_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    multiplier: float = facts.PROMO_MULTIPLIER,
 ) -> DataFrame:
     """Each channel-day's totals, with promotions recognised from revenue spikes."""
-    days = facts.channel_daily(Shop.open(spark, data_dir).campaign_sales)
+    days = facts.channel_daily(Shop.open(spark, data_dir).campaign_sales, multiplier=multiplier)
     return _store_fact(days, output_dir, "fact_channel_daily")
 
 
@@ -110,14 +119,25 @@ def publish_fact_tables(
     return Publication(spark, output_dir).monthly_totals()
 
 
+def dashboard_from_stored_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, close: date = LAST_CLOSE
+) -> DataFrame:
+    """The dashboard's figures, after publishing facts and reports as of a close and then anew."""
+    shop, output_dir = Shop.open(spark, data_dir), output_or_temporary(spark, output_dir)
+    for known in (shop.delivered(F.col("loaded_on") <= close), shop):
+        Publication(spark, output_dir).publish(known)
+        dashboard.refresh_dashboard(spark, output_dir, output_dir)
+    return dashboard.headline_figures(spark, output_dir)
+
+
 def _store_clean(rows: DataFrame, output_dir: str | None, name: str, **figures) -> DataFrame:
-    path = f"{output_or_temporary(rows.sparkSession, output_dir)}/{name}"
+    location = output_or_temporary(rows.sparkSession, output_dir)
     figures["repeats_removed"] = cleaning.repeats_removed()
-    return store(rows, path, figures=figures).drop("delivery_count")
+    return store(rows, location, name, figures=figures).drop("delivery_count")
 
 
 def _store_fact(
     rows: DataFrame, output_dir: str | None, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    path = f"{output_or_temporary(rows.sparkSession, output_dir)}/{name}"
-    return store(rows, path, file_format, figures=fact_figures(name))
+    location = output_or_temporary(rows.sparkSession, output_dir)
+    return store(rows, location, name, file_format, fact_figures(name))

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.jobs import refresh
-from marginlens.jobs.increments import in_batches
+from marginlens.jobs.increments import LAST_CLOSE, in_batches
 from marginlens.jobs.restatements import SpendLedger
 from marginlens.shop import Shop
 from marginlens.sources import scratch
 from marginlens.sources.scratch import output_or_temporary
 from marginlens.streaming.attribution import ChannelRoas, LastTouch
 from marginlens.streaming.backfill import BATCHES, backfill
+from marginlens.streaming.job import StreamingJob
 from marginlens.streaming.sessions import CleanSessions, FirstSessions
 
-LAST_CLOSE = date(2026, 3, 31)
-
 
 def upsert_spend_restatements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
@@ -34,12 +33,12 @@ def refresh_fact_sessions(
     spark: SparkSession, data_dir: str, close: date = LAST_CLOSE
 ) -> DataFrame:
     """The session fact as of a closing date, refreshed with later deliveries; what each row did."""
-    shop = Shop.open(spark, data_dir)
+    earlier, later = _around(Shop.open(spark, data_dir), close)
     store = refresh.FactStore(spark, scratch.new_folder(spark, "facts"))
-    for deliveries in _around(shop, close):
-        store.receive(deliveries)
-        store.refresh_session_fact(shop)
-    return refresh.session_fact_status(store.fact_sessions, since=1)
+    store.merge(earlier)
+    before = store.fact_sessions.read()
+    store.merge(later)
+    return refresh.session_fact_status(before, store.fact_sessions.read())
 
 
 def refresh_campaign_daily(
@@ -48,30 +47,31 @@ def refresh_campaign_daily(
     """The campaign-days whose figures moved when deliveries after a closing date were merged."""
     shop = Shop.open(spark, data_dir)
     store = refresh.FactStore(spark, scratch.new_folder(spark, "facts"))
-    for deliveries, new_spend in zip(_around(shop, close), [shop.spend, None]):
-        store.receive(deliveries)
-        store.refresh_campaign_fact(new_spend)
-    return refresh.campaign_day_movements(store.fact_campaign_daily, since=1)
+    earlier, later = _around(shop, close)
+    store.merge(earlier, shop.spend)
+    before = store.fact_campaign_daily.read()
+    weeks = store.merge(later)
+    return refresh.campaign_day_movements(before, store.fact_campaign_daily.read(weeks))
 
 
 def stream_clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sessions and their delivery counts, kept current from the session stream."""
-    return backfill(CleanSessions(spark, *_stream_folders(spark)), data_dir)
+    return backfill(_new_job(CleanSessions, spark), data_dir)
 
 
 def stream_first_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first visit and acquiring channel, kept current from the session stream."""
-    return backfill(FirstSessions(spark, *_stream_folders(spark)), data_dir)
+    return backfill(_new_job(FirstSessions, spark), data_dir)
 
 
 def stream_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its session's channel and campaign, kept current from both streams."""
-    return backfill(LastTouch(spark, *_stream_folders(spark)), data_dir)
+    return backfill(_new_job(LastTouch, spark), data_dir)
 
 
 def stream_channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel-day's spend, margin and returns, kept current from three streams."""
-    return backfill(ChannelRoas(spark, *_stream_folders(spark), static_dir=data_dir), data_dir)
+    return backfill(_new_job(ChannelRoas, spark, static_dir=data_dir), data_dir)
 
 
 def _around(shop: Shop, close: date) -> list[Shop]:
@@ -80,5 +80,7 @@ def _around(shop: Shop, close: date) -> list[Shop]:
     return [shop.delivered(in_time), shop.delivered(~in_time)]
 
 
-def _stream_folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch.new_folder(spark, "landing"), scratch.new_folder(spark, "stream")
+def _new_job(kind: type[StreamingJob], spark: SparkSession, **options) -> StreamingJob:
+    """A job in temporary folders that takes each slice of a backfill as one batch."""
+    folders = scratch.new_folder(spark, "landing"), scratch.new_folder(spark, "stream")
+    return kind(spark, *folders, max_batch_bytes=None, **options)

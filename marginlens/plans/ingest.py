@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.jobs import etl
 from marginlens.jobs.publish import Publication
-from marginlens.sources import feeds, scratch
+from marginlens.sources import feeds
 from marginlens.sources.exports import open_exports
 from marginlens.sources.schemas import FEEDS
 from marginlens.sources.scratch import output_or_temporary
@@ -52,6 +52,6 @@ def etl_files_to_facts(
 def _read_and_quarantine(
     spark: SparkSession, data_dir: str, feed: str, output_dir: str | None
 ) -> DataFrame:
-    records = scratch.stage(feeds.read_records(open_exports(spark, data_dir), [FEEDS[feed]]))
+    records = feeds.read_records(open_exports(spark, data_dir), [FEEDS[feed]], stored=True)
     etl.quarantine(records, output_or_temporary(spark, output_dir))
     return records

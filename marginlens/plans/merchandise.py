@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import merchandise
+from marginlens.operators import baskets, merchandise
 from marginlens.shop import Shop
 
 
@@ -33,3 +33,11 @@ def order_lookup(spark: SparkSession, data_dir: str, order_id: str = "O000000004
     """One order's header and costed lines."""
     shop = Shop.open(spark, data_dir)
     return merchandise.order_lookup(shop.orders, shop.lines, order_id)
+
+
+def product_bundles(
+    spark: SparkSession, data_dir: str, min_orders: int = baskets.MIN_PAIR_ORDERS
+) -> DataFrame:
+    """The products that each channel's buyers order together, and what such a pair earns."""
+    shop = Shop.open(spark, data_dir)
+    return baskets.bundles(shop.lines, shop.orders, shop.buying_sessions("channel"), min_orders)

@@ -3,9 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from marginlens.operators import facts, margins, profiling, reconciliation, regression
-from marginlens.operators.assembly import labelled
+from pyspark.sql import functions as F
+
+from marginlens.operators import (
+    campaigns,
+    facts,
+    margins,
+    profiling,
+    reconciliation,
+    regression,
+    thresholds,
+)
+from marginlens.operators.assembly import labelled, stack
 from marginlens.operators.cleaning import CAMPAIGN_DAY
 from marginlens.session import concurrently
 from marginlens.shop import Shop
@@ -59,8 +68,9 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late sessions and orders arrive, which tells how long to wait before closing a day."""
     shop = Shop.open(spark, data_dir)
-    times = {"web_sessions": "session_ts", "shop_orders": "order_ts"}
-    return labelled("table_name", {n: profiling.lateness(shop.raw(n), t) for n, t in times.items()})
+    dated = {"web_sessions": ("session_id", "session_ts"), "shop_orders": ("order_id", "order_ts")}
+    delays = {name: profiling.lateness(shop.raw(name), *names) for name, names in dated.items()}
+    return labelled("table_name", delays)
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +142,33 @@ def attribution_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.open(spark, data_dir)
     sessions = shop.buying_sessions(*facts.CREDIT_DETAILS)
     return reconciliation.attribution_leakage(shop.costed_orders, sessions, shop.spend)
+
+
+def threshold_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    promo_multipliers: tuple[float, ...] = (1.25, 1.5, 2),
+    outlier_fences: tuple[float, ...] = (1.5, 3, 6),
+    waste_quantiles: tuple[float, ...] = (0.5, 0.75, 0.9),
+    train_fractions: tuple[float, ...] = (0.7, 0.8, 0.9),
+) -> DataFrame:
+    """How promotion days, outliers, wasted spend and model error move with their thresholds."""
+    shop = Shop.open(spark, data_dir)
+    shop = shop.with_orders(scratch.stage(shop.costed_orders))
+    orders, days = shop.costed_orders, scratch.stage(shop.campaign_sales)
+    frame = scratch.checkpoint(regression.daily_frame(days, orders))
+    rules = {
+        "promo_multiplier": (partial(thresholds.promotions, days), promo_multipliers),
+        "outlier_fence": (partial(thresholds.outliers, orders), outlier_fences),
+        "waste_quantile": (partial(thresholds.waste, campaigns.summary(days)), waste_quantiles),
+        "train_fraction": (partial(thresholds.held_out_days, frame), train_fractions),
+    }
+    trials = {
+        (setting, float(value)): partial(rule, value)
+        for setting, (rule, values) in rules.items()
+        for value in values
+    }
+    return stack(
+        selected.select(F.lit(setting).alias("setting"), F.lit(value).alias("setting_value"), "*")
+        for (setting, value), selected in concurrently(spark, trials).items()
+    )

@@ -2,7 +2,10 @@
 WITH members AS (
     SELECT user_id, first_channel AS channel, date_trunc('month', first_ts)::DATE AS cohort_month
     FROM stream_first_sessions
-    WHERE user_id <> 'Unknown' AND first_channel IS NOT NULL
+    WHERE user_id <> 'Unknown' AND first_channel IS NOT NULL AND user_id NOT IN (
+        SELECT user_id FROM shop_users
+        WHERE signup_date < (SELECT min(session_ts)::DATE FROM clean_sessions)
+    )
 ),
 ages AS (
     SELECT

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SETTINGS = {
@@ -48,7 +49,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 
     The actions inherit the caller's context, job group and scheduler pool. If one fails, the

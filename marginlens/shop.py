@@ -5,10 +5,11 @@ from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginlens.operators import cleaning, facts, margins, skew, timeline
-from marginlens.sources.tables import prefiltered, read_table
+from marginlens.sources import filesystem, schemas
+from marginlens.sources.stored import read_manifest, read_published
+from marginlens.sources.tables import read_table, table_path
 
 _DELIVERIES = ("web_sessions", "shop_orders")
 
@@ -25,8 +26,11 @@ class Shop:
         self.raw = cache(raw)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The shop whose input tables lie in `data_dir` as `<name>.parquet`."""
+    def open(cls, spark: SparkSession, data_dir: str) -> "Shop":
+        """The shop of a folder: its input tables `<name>.parquet`, or else its published facts."""
+        has_inputs = filesystem.exists(spark, table_path(data_dir, "web_sessions"))
+        if not has_inputs and "fact_campaign_daily" in read_manifest(spark, data_dir):
+            return PublishedShop(spark, data_dir)
         return cls(partial(read_table, spark, data_dir))
 
     @classmethod
@@ -34,18 +38,18 @@ class Shop:
         """The shop whose input tables are the given DataFrames."""
         return cls(tables.__getitem__)
 
-    def delivered(self, condition: Column) -> Self:
+    def delivered(self, condition: Column) -> "Shop":
         """The shop with only the session and order deliveries that meet a condition."""
 
         def raw(name: str) -> DataFrame:
             table = self.raw(name)
             return table.where(condition) if name in _DELIVERIES else table
 
-        return type(self)(raw)
+        return Shop(raw)
 
-    def with_orders(self, costed_orders: DataFrame) -> Self:
+    def with_orders(self, costed_orders: DataFrame) -> "Shop":
         """The shop built on costed orders that are already stored, for use in several actions."""
-        shop = type(self)(self.raw)
+        shop = Shop(self.raw)
         shop.costed_orders = costed_orders
         return shop
 
@@ -55,9 +59,10 @@ class Shop:
         return cleaning.clean_sessions(raw, details or cleaning.SESSION_DETAILS)
 
     def buying_sessions(self, *details: str) -> DataFrame:
-        """Clean sessions for joining to orders; those without an order may be missing."""
+        """Clean sessions that some delivery of an order names, for joining to orders."""
         named = self.raw("shop_orders").select("session_id")
-        return cleaning.clean_sessions(prefiltered(self.raw("web_sessions"), named), details)
+        deliveries = self.raw("web_sessions").join(named, "session_id", "left_semi")
+        return cleaning.clean_sessions(deliveries, details)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -108,19 +113,12 @@ class Shop:
         """Sessions with so many orders that their work must be split."""
         return skew.find_hot_keys(self.raw("shop_orders"), "session_id")
 
-    @cached_property
-    def hot_fact_users(self) -> list[str]:
-        """Users who crowd the session fact, where a hot session takes its visitor along."""
-        if not self.hot_sessions:
-            return self.hot_users
-        owners = self.sessions("user_id").where(F.col("session_id").isin(self.hot_sessions))
-        return sorted({*self.hot_users, *(row.user_id for row in owners.collect())})
-
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        users = self.raw("shop_users")
+        hot_sessions = self.hot_sessions
+        hot_users = facts.crowding_users(self.sessions("user_id"), self.hot_users, hot_sessions)
         return facts.session_fact(
-            self.sessions(), self.costed_orders, users, self.hot_fact_users, self.hot_sessions
+            self.sessions(), self.costed_orders, self.raw("shop_users"), hot_users, hot_sessions
         )
 
     @cached_property
@@ -140,3 +138,33 @@ class Shop:
     def campaign_sales(self) -> DataFrame:
         """Spend and sales per campaign-day: cheaper than the fact, and enough for most reports."""
         return facts.credited_spend(self.spend, self.sales_credits).drop("attributed_sessions")
+
+
+class PublishedShop(Shop):
+    """A shop whose facts are already built. Reports on them read no raw table."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(partial(read_table, spark, location))
+        self._published = partial(read_published, spark, location)
+
+    @cached_property
+    def fact_sessions(self) -> DataFrame:
+        return self._published("fact_sessions").select(*schemas.FACTS["fact_sessions"])
+
+    @cached_property
+    def campaign_days(self) -> DataFrame:
+        return self._published("fact_campaign_daily").select(*schemas.FACTS["fact_campaign_daily"])
+
+    @cached_property
+    def campaign_sales(self) -> DataFrame:
+        return self.campaign_days.select(*schemas.AD_SPEND, *schemas.ATTRIBUTED_SALES)
+
+    @cached_property
+    def spend(self) -> DataFrame:
+        return self.campaign_days.select(*schemas.AD_SPEND)
+
+    def outcomes(self, *details: str) -> DataFrame:
+        return self.visitor_outcomes().drop(*schemas.PROFILE)
+
+    def visitor_outcomes(self, *details: str, with_profiles: bool = False) -> DataFrame:
+        return facts.one_row_per_session(facts.outcomes_of_fact(self.fact_sessions))

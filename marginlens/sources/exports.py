@@ -14,6 +14,7 @@ from marginlens.sources.schemas import FEEDS, Feed
 from marginlens.sources.tables import estimated_bytes, literal_table, read_table, table_path
 
 LINES_PER_BLOCK = 2_000
+MAX_BROADCAST_SPLITS = 1_000_000
 
 _SPLIT_BYTES = 128 * 2**20
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -26,7 +27,10 @@ class Exports(Protocol):
         """`feed, file_count` for each feed that has files."""
 
     def lines(self, feeds: Sequence[Feed]) -> DataFrame:
-        """`file_name, feed, width, positions, record_no, text` for each line below a header."""
+        """`file_name, feed, width, positions, split, record_no, text` for each line."""
+
+    def numbered(self, records: DataFrame, stored: bool) -> DataFrame:
+        """The records parsed from `lines`, without headers and numbered from 1 in each file."""
 
     def documents(self, feed: Feed) -> DataFrame:
         """`file_name, body` for each file of a feed that can only be read whole."""
@@ -73,8 +77,12 @@ class ExportTable:
             with_layout(self._on_all_cores(pieces), feeds)
             .select("*", F.posexplode("block").alias("offset", "text"))
             .select("file_name", "feed", "width", "positions", record_no.alias("record_no"), "text")
+            .withColumn("split", F.lit(None).cast("bigint"))
         )
 
+    def numbered(self, records: DataFrame, stored: bool) -> DataFrame:
+        return scratch.stage(records, "feed") if stored else records
+
     def documents(self, feed: Feed) -> DataFrame:
         return self.files.where(F.col("feed") == feed.name).select("file_name", "body")
 
@@ -90,7 +98,8 @@ class ExportFolder:
     """Files named `<feed>*.csv` or `<feed>*.json`, or folders of such files named `<feed>*`.
 
     CSV files may be of any size: Spark reads them in splits, and records are numbered from the
-    line counts of the splits.
+    line counts of the splits. The text is scanned once for the headers and once to be parsed. It
+    is neither copied nor, up to `MAX_BROADCAST_SPLITS` splits, shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -103,31 +112,35 @@ class ExportFolder:
         return literal_table(self.spark, rows, "feed string, file_count bigint")
 
     def lines(self, feeds: Sequence[Feed]) -> DataFrame:
-        # Row ids count up within a split, but only in one reading of it, so they are written down.
-        lines = scratch.stage(
+        lines = (
             reduce(DataFrame.union, [self._read(feed, lineSep="\n") for feed in feeds])
             .withColumn("text", _without_carriage_return(F.col("text")))
             .where(F.col("text") != "")
-            .withColumn("row_id", F.monotonically_increasing_id())
+            .withColumn("record_no", F.monotonically_increasing_id())
         )
-        in_file_order = Window.partitionBy("file_name").orderBy("split")
-        splits = (
-            lines.groupBy("file_name", "feed", "split")
-            .agg(F.count("*").alias("line_count"), F.min("row_id").alias("first_row_id"))
-            .withColumn("lines_through", F.sum("line_count").over(in_file_order))
-            .withColumn("lines_before", F.col("lines_through") - F.col("line_count"))
+        # Collecting the one feed makes Spark aggregate by hash, where it would sort the text.
+        headers = lines.groupBy("file_name").agg(
+            F.collect_set("feed")[0].alias("feed"),
+            F.min_by("text", F.struct("split", "record_no")).alias("header"),
         )
-        splits = scratch.stage(splits)
-        header_ids = splits.where("lines_before = 0").select(F.col("first_row_id").alias("row_id"))
-        headers = lines.join(header_ids, "row_id", "left_semi").select(
-            "file_name", "feed", F.col("text").alias("header")
+        layouts = scratch.lookup(with_layout(headers, feeds).drop("feed"), MAX_BROADCAST_SPLITS)
+        return lines.join(layouts, "file_name")
+
+    def numbered(self, records: DataFrame, stored: bool) -> DataFrame:
+        # Line numbers count up within a split, but only in one reading of it, so they are stored.
+        records = scratch.stage(records, "feed")
+        lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+        shifts = (
+            records.dropna(subset="split")
+            .groupBy("file_name", "split")
+            .agg(F.count("*").alias("lines"), F.max("record_no").alias("last"))
+            .select("file_name", "split", (lines_through - 1 - F.col("last")).alias("shift"))
         )
-        laid_out = scratch.stage(splits.join(with_layout(headers, feeds), ["file_name", "feed"]))
-        record_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id")
         return (
-            lines.join(laid_out, ["file_name", "feed", "split"])
-            .select("file_name", "feed", "width", "positions", record_no.alias("record_no"), "text")
-            .where(F.col("record_no") > 0)
+            records.join(scratch.lookup(shifts, MAX_BROADCAST_SPLITS), shifts.columns[:2], "left")
+            .withColumn("record_no", F.expr("record_no + coalesce(shift, 0)"))
+            .where("split IS NULL OR record_no > 0")
+            .select(*records.columns)
         )
 
     def documents(self, feed: Feed) -> DataFrame:

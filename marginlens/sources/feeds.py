@@ -39,8 +39,13 @@ def require_all_feeds(exports: Exports) -> None:
         raise MissingFeedError(f"no export file for: {', '.join(missing)}")
 
 
-def read_records(exports: Exports, feeds: Sequence[Feed] = tuple(FEEDS.values())) -> DataFrame:
-    """Every record of the given feeds, accepted or not. All CSV feeds share one pass."""
+def read_records(
+    exports: Exports, feeds: Sequence[Feed] = tuple(FEEDS.values()), stored: bool = False
+) -> DataFrame:
+    """Every record of the given feeds, accepted or not, and `stored` if it is to be used again.
+
+    All CSV feeds are parsed in one pass.
+    """
     csv_feeds = [feed for feed in feeds if feed.file_format == "csv"]
     parts = [csv_records.bind(exports.lines(csv_feeds))] if csv_feeds else []
     parts += [
@@ -50,18 +55,20 @@ def read_records(exports: Exports, feeds: Sequence[Feed] = tuple(FEEDS.values())
     ]
     problems = [F.when(F.col("feed") == feed.name, _value_problem(feed)) for feed in feeds]
     is_accepted = F.col("reason").isNull()
-    return (
+    records = (
         reduce(DataFrame.unionByName, parts)
         .withColumn("reason", F.coalesce("reason", *problems))
         .select(
             "file_name",
             "feed",
+            "split",
             "record_no",
             "reason",
             F.when(~is_accepted, F.col("text")).alias("text"),
             F.when(is_accepted, F.col("values")).alias("values"),
         )
     )
+    return exports.numbered(records, stored).drop("split")
 
 
 def _values(feed: Feed) -> dict[str, Column]:

@@ -1,7 +1,9 @@
 """The few file operations the library needs, on any file system Spark can reach."""
 
+import uuid
 from collections.abc import Callable
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,10 +18,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the direct subfolders of `parent` that hold a file of the given name."""
-    file_system, path = _resolve(spark, f"{parent}/*/{file_name}")
-    return [match.getPath().getParent().getName() for match in file_system.globStatus(path) or []]
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last name in each path that fits a glob."""
+    file_system, path = _resolve(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(path) or []]
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
@@ -29,6 +38,43 @@ def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def replace_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Gives a small file new content, so that a reader finds all of the old or all of the new."""
+    hadoop, draft = spark._jvm.org.apache.hadoop.fs, f"{location}.{uuid.uuid4().hex}"
+    write_new_file(spark, draft, content)
+    file_system, path = _resolve(spark, location)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    files.rename(hadoop.Path(draft), path, options)
+
+
+def require_linkable(spark: SparkSession, location: str) -> None:
+    """Refuses a place for `point_link` that holds anything but an earlier link."""
+    if (link := _local_path(spark, location)) and link.exists() and not link.is_symlink():
+        raise FileExistsError(f"{link} is in the way of the table of that name")
+
+
+def point_link(spark: SparkSession, location: str, target: str) -> None:
+    """Points a symbolic link at a relative `target` in one step, if the file system has links."""
+    require_linkable(spark, location)
+    if link := _local_path(spark, location):
+        draft = link.with_name(f".{link.name}.{uuid.uuid4().hex}")
+        draft.symlink_to(target)
+        draft.replace(link)
+
+
+def _local_path(spark: SparkSession, location: str) -> Path | None:
+    file_system, path = _resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
     """Creates a new folder that lasts until the application ends, or the returned call is made."""
     file_system, path = _resolve(spark, location)

@@ -1,8 +1,8 @@
 """Splits whole JSON documents, each an array of objects, into records.
 
-This is the library's only Python step. Spark's JSON functions accept text after the closing
-bracket and pass numbers through a double, whereas a catalogue needs strict documents, costs
-exactly as written and the original text of a rejected object.
+This step runs in Python. Spark's JSON functions accept text after the closing bracket and pass
+numbers through a double, whereas a catalogue needs strict documents, costs exactly as written and
+the original text of a rejected object.
 """
 
 import json
@@ -55,19 +55,25 @@ def split_documents(documents: DataFrame, feed: schemas.Feed) -> DataFrame:
         is_readable = all(map(fits, values, is_number.values()))
         return {"values": values} if is_readable else {"reason": "bad_value"}
 
+    blank = r"[ \t\n\r]*"
+    opening, comma, closing = (re.compile(blank + re.escape(mark) + blank) for mark in "[,]")
+
+    def objects(body, decoder):
+        end, separator = 0, opening.match(body)
+        if separator and closing.fullmatch(body, separator.end()):
+            return
+        while separator and body.startswith("{", start := separator.end()):
+            entry, end = decoder.raw_decode(body, start)
+            yield {"text": body[start:end], **read_object(entry)}
+            separator = comma.match(body, end)
+        if not end or not closing.fullmatch(body, end):
+            raise ValueError("not an array of objects")
+
     def read_document(body, decoder):
         try:
-            entries = decoder.decode(body)
+            return [{"record_no": no, **each} for no, each in enumerate(objects(body, decoder), 1)]
         except (ValueError, RecursionError):
-            entries = None
-        if not isinstance(entries, list) or not all(isinstance(e, dict) for e in entries):
-            yield {"record_no": 0, "text": body, "reason": "bad_json"}
-            return
-        end = 0
-        for record_no, entry in enumerate(entries, start=1):
-            start = body.index("{", end)
-            _, end = decoder.raw_decode(body, start)
-            yield {"record_no": record_no, "text": body[start:end], **read_object(entry)}
+            return [{"record_no": 0, "text": body, "reason": "bad_json"}]
 
     def read_batches(batches):
         decoder = json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=refuse)
@@ -82,5 +88,5 @@ def split_documents(documents: DataFrame, feed: schemas.Feed) -> DataFrame:
         documents.where(F.col("body") != "")
         .select("file_name", "body")
         .mapInArrow(read_batches, _RECORD)
-        .withColumn("feed", F.lit(feed.name))
+        .withColumns({"feed": F.lit(feed.name), "split": F.lit(None).cast("bigint")})
     )

@@ -69,6 +69,15 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
+def lookup(rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Stages a narrow table for a join with a wide one, which stays in place if this is small.
+
+    It is broadcast up to `max_broadcast_rows` counted rows, and joined by a shuffle beyond.
+    """
+    staged = stage(rows)
+    return staged.hint("broadcast") if staged.count() <= max_broadcast_rows else staged
+
+
 def output_or_temporary(spark: SparkSession, output_dir: str | None) -> str:
     """The given output location, or a temporary one for a caller who wants only the result."""
     return output_dir or new_folder(spark, "output")

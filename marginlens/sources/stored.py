@@ -1,26 +1,27 @@
-"""Output tables that a stopped job cannot leave half written.
+"""Output tables under fixed names, which a stopped job cannot leave half written.
 
-Every write goes to a new numbered folder under the table's path and counts only once Spark has
-marked it `_SUCCESS`. Nothing is overwritten or deleted: a newer version takes the place of the
-older ones, and readers of an older one are not disturbed. A table has one writer at a time.
+A run writes its tables into a folder of its own under `<location>/runs/`, and publishes them
+together once all are whole. `<location>/manifest.json` then names each table's folder, format and
+columns. Where the file system has symbolic links, `<location>/<table>` leads to that folder too.
+Earlier runs are left in place for their readers. A location takes one job at a time.
 """
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.sources import filesystem, schemas
-from marginlens.sources.tables import empty_table
+from marginlens.session import concurrently
+from marginlens.sources import filesystem, scratch
 
 log = logging.getLogger(__name__)
 
-COMPACT_EVERY = 16
-
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -29,231 +30,132 @@ _WRITE_OPTIONS = {
 # With the default null value, a quoted empty string would be read back as null.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
-_FOLDER_NAME = re.compile(r"v(\d+)\.(changes|full)\.([\w-]+)\.[0-9a-f]{8}")
-
-
-@dataclass(frozen=True, order=True)
-class Version:
-    """A finished write: either all rows of the table or only those that changed."""
-
-    number: int
-    is_full: bool
-    tag: str
-    path: str
-
-
-class VersionedFolder:
-    """The numbered writes under one path, which the tables below are made of."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: schemas.Columns, file_format: str = "parquet"
-    ):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.file_format = file_format
+_updating = Lock()
 
-    def versions(self, as_of: int | None = None) -> list[Version]:
-        """The finished writes, oldest first, or only those numbered up to `as_of`."""
-        names = filesystem.folders_holding(self.spark, self.path, "_SUCCESS")
-        return sorted(
-            Version(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
-            for name in map(_FOLDER_NAME.fullmatch, names)
-            if name and (as_of is None or int(name[1]) <= as_of)
-        )
 
-    def latest(self) -> Version | None:
-        return max(self.versions(), default=None)
+def read_manifest(spark: SparkSession, folder: str) -> dict:
+    """The entries of a folder's `manifest.json`, or none if it has no such file."""
+    path = f"{folder}/manifest.json"
+    return json.loads(filesystem.read_file(spark, path)) if filesystem.exists(spark, path) else {}
 
-    def version_number(self) -> int:
-        """The number of the latest version, 0 before the first write."""
-        latest = self.latest()
-        return latest.number if latest else 0
 
-    def tagged(self, tag: str) -> Version | None:
-        """The version written under a tag, by which a restarted job recognises finished work."""
-        return max((v for v in self.versions() if v.tag == tag), default=None)
+def update_manifest(spark: SparkSession, folder: str, changes: Mapping) -> None:
+    """Sets entries of a folder's `manifest.json` in one step. None takes an entry out."""
+    with _updating:
+        entries = {**read_manifest(spark, folder), **changes}
+        text = json.dumps({k: v for k, v in entries.items() if v is not None}, indent=1)
+        filesystem.replace_file(spark, f"{folder}/manifest.json", text.encode())
 
-    def _load(self, versions: Sequence[Version], columns: schemas.Columns) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, columns)
-        reader = self.spark.read.format(self.file_format).schema(schemas.struct(columns))
-        return reader.options(**_READ_OPTIONS[self.file_format]).load([v.path for v in versions])
 
-    def _write(
-        self, rows: DataFrame, number: int, kind: str, tag: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        name = f"v{number:08d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        (
-            rows.write.format(self.file_format)
-            .options(**_WRITE_OPTIONS[self.file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .save(f"{self.path}/{name}")
-        )
-        log.info("stored %s/%s", self.path, name)
+def new_run_id() -> str:
+    return uuid.uuid4().hex[:12]
 
 
-class StoredTable(VersionedFolder):
-    """A table that is replaced as a whole."""
+class Run:
+    """The tables that one run of a job writes. The id of a stopped run resumes it."""
 
-    def replace(
+    def __init__(
         self,
+        spark: SparkSession,
+        location: str,
+        file_format: str = "parquet",
+        run_id: str | None = None,
+    ):
+        self.spark, self.location, self.file_format = spark, location, file_format
+        self.id = run_id or new_run_id()
+        if not re.fullmatch(r"[\w-]+", self.id):
+            raise ValueError(f"a run id may hold only letters, digits, '_' and '-': {self.id!r}")
+        self.reports: dict[str, dict] = {}
+        self._folder = f"runs/{self.id}"
+        self._is_resumable = run_id is not None
+        self._finished = read_manifest(spark, f"{location}/{self._folder}")
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._finished
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A finished table of this run, as read back."""
+        return _load(self.spark, self.location, self._finished[name])
+
+    def write(
+        self,
+        name: str,
         rows: DataFrame,
-        tag: str = "run",
         figures: Mapping[str, Column] | None = None,
         partition_by: Sequence[str] = (),
-    ) -> dict:
-        """Make `rows` the table's content, then log and return its shape.
+    ) -> None:
+        """Stores a table, and adds its shape and the aggregates `figures` to `reports`.
 
-        `figures` are further aggregates of `rows` to report. They are measured by the writing
-        tasks and cost no second pass.
+        They are measured by the writing tasks and cost no second pass.
         """
-        figures = {"rows": F.count(F.lit(1)), **(figures or {})}
-        observation = Observation()
-        observed = rows.observe(observation, *[agg.alias(name) for name, agg in figures.items()])
-        number = self.version_number() + 1
-        self._write(observed.select(*self.columns), number, "full", tag, partition_by)
-        report = {**observation.get, "columns": len(self.columns)}
-        log.info("%s: %s", self.path.rpartition("/")[2], report)
-        return report
-
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The rows of the latest version, or of the one written under `tag`."""
-        if not (version := self.tagged(tag) if tag else self.latest()):
-            raise FileNotFoundError(f"no finished version under {self.path}")
-        return self._load([version], self.columns)
-
-
-class IncrementalTable(VersionedFolder):
-    """A table that is written as change sets.
-
-    Every `spark.marginlens.compactEvery` writes it is also written in full, to keep reading cheap.
-    """
-
-    def _is_compaction_due(self, number: int) -> bool:
-        interval = int(self.spark.conf.get("spark.marginlens.compactEvery", str(COMPACT_EVERY)))
-        return number % interval == 0
-
-    def _live_versions(self, as_of: int | None) -> list[Version]:
-        """The last full version, if there is one, and the change sets that follow it."""
-        versions = self.versions(as_of)
-        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
-
-    def _change_sets_after(self, number: int) -> list[Version]:
-        return [v for v in self.versions() if v.number > number and not v.is_full]
-
-
-class AppendTable(IncrementalTable):
-    """A table that only grows. It is empty before the first write."""
-
-    def append(self, rows: DataFrame) -> None:
-        number = self.version_number() + 1
-        self._write(rows.select(*self.columns), number, "changes", "run")
-        if self._is_compaction_due(number):
-            self._write(self.read(), number, "full", "run")
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        return self._load(self._live_versions(as_of), self.columns)
-
-    def added_since(self, number: int) -> DataFrame:
-        return self._load(self._change_sets_after(number), self.columns)
-
-
-class KeyedTable(IncrementalTable):
-    """A table that takes inserts, updates and deletes by key. It is empty before the first write.
-
-    An upsert writes only the rows it changes, so its cost does not grow with the history. A
-    reader leaves out the rows whose key turns up in a later change set.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: schemas.Columns,
-        keys: Sequence[str],
-        nullable_keys: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, columns)
-        self.keys = list(keys)
-        self.nullable_keys = nullable_keys
-
-    def upsert(self, rows: DataFrame, tag: str = "run", deleted: DataFrame | None = None) -> None:
-        """In one step, remove the keys in `deleted` and then insert or replace `rows`."""
-        number = self.version_number() + 1
-
-        def entries(source: DataFrame, columns: Sequence[str], is_deleted: bool) -> DataFrame:
-            return source.selectExpr(*columns, f"{number} AS _version", f"{is_deleted} AS _deleted")
-
-        changes = entries(rows, list(self.columns), False)
-        if deleted is not None:
-            removals = entries(deleted, self.keys, True)
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, number, "changes", tag)
-        if self._is_compaction_due(number):
-            self._write(entries(self.read(), list(self.columns), False), number, "full", tag)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those at version `as_of`."""
-        return self._surviving(self._live_versions(as_of))
-
-    def matching(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns.
+        filesystem.require_linkable(self.spark, f"{self.location}/{name}")
+        figures, observation = {"rows": F.count(F.lit(1)), **(figures or {})}, Observation()
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        folder = f"{self._folder}/{name}.{uuid.uuid4().hex[:8]}"
+        (
+            rows.observe(observation, *[figure.alias(key) for key, figure in figures.items()])
+            .write.format(self.file_format)
+            .options(**_WRITE_OPTIONS[self.file_format])
+            .partitionBy(*partition_by)
+            .save(f"{self.location}/{folder}")
+        )
+        self._finished[name] = {
+            "folder": folder,
+            "format": self.file_format,
+            "columns": dict(rows.dtypes),
+        }
+        if self._is_resumable:
+            update_manifest(self.spark, f"{self.location}/{self._folder}", self._finished)
+        self.reports[name] = {**observation.get, "columns": len(rows.columns) - len(partition_by)}
+        log.info("%s: %s", name, self.reports[name])
+
+    def write_for_reuse(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """`write`, returning the rows as Parquet. CSV is only an export, as it reads slowly."""
+        if self.file_format == "parquet":
+            self.write(name, rows, **options)
+            return self[name]
+        rows = scratch.stage(rows)
+        self.write(name, rows, **options)
+        return rows
 
-        The history is narrowed first, so it is scanned but not shuffled whenever Spark finds
-        `wanted` small enough to broadcast. Beyond that, adaptive execution splits crowded values.
-        """
-        return self._surviving(self._live_versions(as_of), wanted=wanted)
+    def write_all(self, **builders: Callable[[], DataFrame]) -> None:
+        """Builds and writes independent tables side by side."""
 
-    def changed_since(self, number: int) -> DataFrame:
-        """The current rows that were upserted after the given version."""
-        return self._surviving(self._change_sets_after(number))
+        def build_and_write(name: str) -> None:
+            self.write(name, builders[name]())
 
-    def unchanged_since(self, number: int) -> DataFrame:
-        """The rows of the given version that no later upsert has replaced or deleted."""
-        return self._surviving(self._live_versions(number), self._change_sets_after(number))
+        concurrently(self.spark, {name: partial(build_and_write, name) for name in builders})
 
-    def _surviving(
-        self,
-        versions: list[Version],
-        newer: Sequence[Version] = (),
-        wanted: DataFrame | None = None,
-    ) -> DataFrame:
-        """The rows of `versions` that are not superseded among them, nor by `newer` ones."""
-        columns = {**self.columns, "_version": schemas.INT, "_deleted": schemas.BOOLEAN}
-        rows = _narrowed(self._load(versions, columns).where("NOT _deleted"), wanted)
-        if rivals := [*versions[1:], *newer]:
-            later = self._load(rivals, columns).selectExpr(*self.keys, "_version")
-            same_key = [
-                f"entry.{key} {'<=>' if key in self.nullable_keys else '='} later.{key}"
-                for key in self.keys
-            ]
-            superseded = F.expr(" AND ".join([*same_key, "entry._version < later._version"]))
-            later = _narrowed(later, wanted).alias("later")
-            rows = rows.alias("entry").join(later, superseded, "left_anti")
-        return rows.selectExpr(*self.columns)
+    def publish(self) -> None:
+        """Makes this run's tables the current ones of their names."""
+        update_manifest(self.spark, self.location, self._finished)
+        for name, entry in self._finished.items():
+            filesystem.point_link(self.spark, f"{self.location}/{name}", entry["folder"])
 
 
-def _narrowed(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """The rows that match `wanted`, or all of them if they lack its columns."""
-    if wanted is None or not set(wanted.columns) <= set(rows.columns):
-        return rows
-    return rows.join(wanted, wanted.columns, "left_semi")
+def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The current table of a name."""
+    if not (entry := read_manifest(spark, location).get(name)):
+        raise FileNotFoundError(f"no finished run has published {name} under {location}")
+    return _load(spark, location, entry)
 
 
 def store(
     rows: DataFrame,
-    path: str,
+    location: str,
+    name: str,
     file_format: str = "parquet",
-    tag: str = "run",
     figures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Replaces the table at `path` with `rows`, and returns it as read back."""
-    columns = {field.name: field.dataType for field in rows.schema}
-    table = StoredTable(rows.sparkSession, path, columns, file_format)
-    table.replace(rows, tag, figures)
-    return table.read()
+    """Publishes `rows` as the table `name`, and returns it as read back."""
+    run = Run(rows.sparkSession, location, file_format)
+    run.write(name, rows, figures)
+    run.publish()
+    return run[name]
+
+
+def _load(spark: SparkSession, location: str, entry: Mapping) -> DataFrame:
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"].items())
+    reader = spark.read.format(entry["format"]).schema(schema)
+    return reader.options(**_READ_OPTIONS[entry["format"]]).load(f"{location}/{entry['folder']}")

@@ -25,17 +25,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drops the rows that a later join on `keys` would, if that can be done without a shuffle.
-
-    That is so while `keys` is within `spark.sql.autoBroadcastJoinThreshold`. Beyond it, the rows
-    are returned whole.
-    """
-    if estimated_bytes(keys) > rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows
-    return rows.join(keys, keys.columns, "left_semi")
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A table of parameters or model scalars; a column that a row lacks is null.
 

@@ -1,8 +1,9 @@
 """Streams that credit orders to sessions, whichever of the two arrives first.
 
 A stream-to-stream join cannot do this: a delivery with a smaller `line_no` may overturn a match
-at any time. Sessions are therefore appended to a stored log, in which only those that have an
-order are ever looked up. A batch writes again just the orders and days that it affects.
+at any time. Spark's state store therefore keeps each session's first delivery, and gives it out
+whenever the session has orders and a batch names it. Only orders, which are few by comparison,
+are looked up in storage, and only in the buckets and weeks that the batch affects.
 """
 
 from functools import cached_property
@@ -11,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions import kpis
-from marginlens.functions.numbers import positive, sums_of
-from marginlens.jobs.increments import Backlog, totals_after
-from marginlens.operators import cleaning, facts, margins, skew
-from marginlens.operators.assembly import negated, stack
+from marginlens.functions.dates import week_start
+from marginlens.functions.labels import normalize_label
+from marginlens.functions.numbers import flag, positive, sums_of
+from marginlens.operators import cleaning, facts, margins
+from marginlens.operators.assembly import labelled, stack
 from marginlens.operators.cleaning import CAMPAIGN_DAY
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
+from marginlens.sources.partitioned import ChangeLog, Log, bucket_count, bucket_of
 from marginlens.sources.schemas import ATTRIBUTED_SALES, COUNT, DATE, INT, MONEY, TEXT, TIME
-from marginlens.sources.stored import AppendTable, KeyedTable
-from marginlens.sources.tables import prefiltered
-from marginlens.streaming.job import StreamingJob, rows_of
+from marginlens.streaming.job import MAX_BATCH_BYTES, StreamingJob
 
 _TOUCH = {name: schemas.SESSIONS[name] for name in facts.CREDIT_DETAILS}
 
@@ -40,54 +41,56 @@ class LastTouch(StreamingJob):
     }
 
     @cached_property
-    def sessions(self) -> AppendTable:
-        columns = {"session_id": TEXT, "line_no": COUNT, **_TOUCH}
-        return AppendTable(self.spark, f"{self.output_dir}/sessions", columns)
+    def buckets(self) -> int:
+        return bucket_count(self.spark, self.output_dir)
 
     @cached_property
-    def orders(self) -> KeyedTable:
+    def orders_by_session(self) -> Log:
+        path = f"{self.output_dir}/orders_by_session"
+        return Log(self.spark, path, self.order_columns, bucket_of("session_id", self.buckets))
+
+    @cached_property
+    def orders(self) -> ChangeLog:
+        path, bucket = f"{self.output_dir}/orders", bucket_of("order_id", self.buckets)
         columns = {**self.order_columns, "is_matched": INT, **_TOUCH}
-        return KeyedTable(self.spark, f"{self.output_dir}/orders", columns, ["order_id"])
+        return ChangeLog(self.spark, path, columns, ["order_id"], bucket, overruled_by="line_no")
+
+    def updates(self) -> DataFrame:
+        """All feeds, told apart by `feed`. In place of the sessions stand their `touch`es."""
+        streams = {feed: self.stream(feed) for feed in self.feeds}
+        sessions = streams["web_sessions"].withColumn("channel", normalize_label("channel"))
+        delivered = sessions.select("session_id", F.struct("line_no", *_TOUCH).alias("touch"))
+        named = streams["shop_orders"].select("session_id", F.lit(True).alias("has_orders"))
+        touches = (
+            stack([delivered, named.dropna()])
+            .groupBy("session_id")
+            .agg(F.min("touch").alias("touch"), F.bool_or("has_orders").alias("has_orders"))
+            .where("has_orders")
+        )
+        return labelled("feed", {**streams, "web_sessions": touches})
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        sessions = cleaning.clean_sessions(rows_of(batch, "web_sessions"), facts.CREDIT_DETAILS)
-        deliveries = concurrently(
-            self.spark,
-            {
-                "sessions": lambda: self.sessions.append(sessions),
-                "orders": lambda: scratch.stage(rows_of(batch, "shop_orders")),
-            },
-        )["orders"]
-        backlog = Backlog.of(self.orders, self.sessions)
-        new_sessions = self.sessions.added_since(*backlog.seen)
-        candidates = stack(
-            [
-                self.clean_orders(deliveries),
-                self.orders.matching(deliveries.select("order_id").distinct()),
-                self.orders.matching(new_sessions.select("session_id")),
-            ]
-        )
-        pending = cleaning.first_deliveries(candidates.select(*self.order_columns), ["order_id"])
-        self.orders.upsert(self._with_sessions(scratch.stage(pending)), backlog.tag)
+        self.complete_orders(scratch.stage(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.orders.read().drop("line_no")
+        return self.orders.current().drop("line_no")
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
         """A batch's orders, one row each, with the `order_columns`."""
         return cleaning.clean_orders(deliveries)
 
-    def _with_sessions(self, orders: DataFrame) -> DataFrame:
-        linked = orders.where(F.col("session_id").isNotNull())
-        ids = linked.select("session_id").distinct()
-        deliveries = self.sessions.read().join(ids, "session_id", "left_semi")
-        touches = cleaning.first_deliveries(deliveries, ["session_id"]).select(
-            "session_id", F.lit(1).alias("is_matched"), *_TOUCH
-        )
-        hot = skew.find_hot_keys(linked, "session_id")
-        matched = skew.join_lookup(linked, touches, ["session_id"], hot, ["order_id"])
-        unlinked = orders.where(F.col("session_id").isNull())
-        return stack([matched, unlinked]).fillna({"is_matched": 0})
+    def complete_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Stores the orders that a batch delivers or whose session it does, and gives their ids."""
+        delivered = self.clean_orders(_rows_of(batch, "shop_orders")).select(*self.order_columns)
+        delivered = scratch.stage(delivered)
+        self.orders_by_session.append(delivered.where("session_id IS NOT NULL"))
+        touches = _rows_of(batch, "web_sessions").select("session_id", "touch")
+        placed = self.orders_by_session.read(self.orders_by_session.parts_of(touches))
+        orders = stack([placed.join(touches, "session_id"), delivered.where("session_id IS NULL")])
+        is_matched = flag(F.col("touch").isNotNull()).alias("is_matched")
+        completed = orders.select("*", is_matched, *(f"touch.{name}" for name in _TOUCH))
+        self.orders.record(completed, batch_id)
+        return orders.select("order_id")
 
 
 class ChannelRoas(LastTouch):
@@ -97,36 +100,55 @@ class ChannelRoas(LastTouch):
     order_columns = {**LastTouch.order_columns, "true_margin": MONEY}
 
     def __init__(
-        self, spark: SparkSession, landing_dir: str, output_dir: str, static_dir: str | None = None
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
+        static_dir: str | None = None,
     ):
         """Order lines and products are tables in `static_dir`, by default beside the feeds."""
-        super().__init__(spark, landing_dir, output_dir)
+        super().__init__(spark, landing_dir, output_dir, max_batch_bytes)
         self.static_dir = static_dir or landing_dir
 
     @cached_property
-    def spend(self) -> AppendTable:
+    def spend(self) -> Log:
         columns = {"date": DATE, "campaign_id": TEXT, "channel": TEXT, "spend": MONEY}
-        return AppendTable(self.spark, f"{self.output_dir}/spend", columns)
+        return Log(self.spark, f"{self.output_dir}/spend", columns, week_start("date"))
 
     @cached_property
-    def channel_days(self) -> KeyedTable:
+    def sales(self) -> ChangeLog:
+        """What an order adds to each week that it was ever credited to; to all but one, nothing."""
+        keys = {"week": DATE, "order_id": TEXT}
+        columns = {**keys, "date": DATE, "campaign_id": TEXT, **ATTRIBUTED_SALES}
+        return ChangeLog(self.spark, f"{self.output_dir}/sales", columns, [*keys], F.col("week"))
+
+    @cached_property
+    def channel_days(self) -> ChangeLog:
         columns = {"date": DATE, "channel": TEXT, "total_spend": MONEY, **ATTRIBUTED_SALES}
         path = f"{self.output_dir}/channel_days"
-        return KeyedTable(self.spark, path, columns, ["date", "channel"])
+        return ChangeLog(self.spark, path, columns, ["date", "channel"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merge_orders = super().merge
-        concurrently(
-            self.spark,
-            {
-                "orders": lambda: merge_orders(batch, batch_id),
-                "spend": lambda: self._add_unseen_spend(rows_of(batch, "ad_spend")),
-            },
+        batch = scratch.stage(batch)
+        steps = {
+            "sales": lambda: self._restate_sales(self.complete_orders(batch, batch_id), batch_id),
+            "spend": lambda: self._add_spend(_rows_of(batch, "ad_spend")),
+        }
+        weeks = set.union(*concurrently(self.spark, steps).values())
+        sales = self.sales.current(self.sales.read(weeks))
+        credits = sales.groupBy(*CAMPAIGN_DAY).agg(*sums_of(ATTRIBUTED_SALES))
+        days = (
+            facts.with_channel(self.spend.read(weeks).distinct())
+            .withColumnRenamed("spend", "total_spend")
+            .join(credits, CAMPAIGN_DAY, "left")
+            .groupBy("date", "channel")
+            .agg(*sums_of({"total_spend": MONEY, **ATTRIBUTED_SALES}))
         )
-        self._refresh_channel_days()
+        self.channel_days.record(days, batch_id)
 
     def result(self) -> DataFrame:
-        return self.channel_days.read().select(
+        return self.channel_days.current().select(
             "*",
             kpis.roas("attributed_revenue", positive("total_spend")),
             kpis.margin_roas("attributed_margin", positive("total_spend")),
@@ -134,42 +156,33 @@ class ChannelRoas(LastTouch):
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
         lines = Shop.open(self.spark, self.static_dir).lines
-        their_lines = prefiltered(lines, deliveries.select("order_id"))
+        their_lines = lines.join(deliveries.select("order_id"), "order_id", "left_semi")
         return margins.with_margins(cleaning.clean_orders(deliveries), their_lines)
 
-    def _add_unseen_spend(self, deliveries: DataFrame) -> None:
-        spend = scratch.stage(cleaning.clean_ad_spend(deliveries).select(*self.spend.columns))
-        known = self.spend.read().join(spend, CAMPAIGN_DAY, "left_semi")
-        self.spend.append(spend.join(known, CAMPAIGN_DAY, "left_anti"))
-
-    def _refresh_channel_days(self) -> None:
-        """Adds to each channel-day what changed for it.
-
-        A changed order moves its credit from where it was to where it is. A new spend row
-        brings its spend, and the orders that had been waiting for it.
-        """
-        backlog = Backlog.of(self.channel_days, self.orders, self.spend)
-        seen_orders, seen_spend = backlog.seen
-        new_spend = self.spend.added_since(seen_spend)
-        changed = self.orders.changed_since(seen_orders)
-        replaced = self.orders.matching(changed.select("order_id"), as_of=seen_orders)
-        waiting = _sales(self.orders.read(seen_orders)).join(new_spend, CAMPAIGN_DAY, "left_semi")
-        credited = (
-            stack([_sales(changed), negated(_sales(replaced), ATTRIBUTED_SALES), waiting])
-            .groupBy(*CAMPAIGN_DAY)
-            .agg(*sums_of(ATTRIBUTED_SALES))
-            .join(self.spend.read().drop("spend"), CAMPAIGN_DAY)
-        )
-        change = stack([credited, new_spend.withColumnRenamed("spend", "total_spend")])
-        updated = totals_after(self.channel_days, facts.with_channel(change))
-        self.channel_days.upsert(updated, backlog.tag)
+    def _add_spend(self, deliveries: DataFrame) -> set[str]:
+        self.spend.append(cleaning.clean_ad_spend(deliveries))
+        return self.spend.parts_of(deliveries)
+
+    def _restate_sales(self, order_ids: DataFrame, batch_id: int) -> set[str]:
+        """Credits these orders to where they now belong, and returns the weeks concerned."""
+        history = scratch.stage(self.orders.matching(order_ids))
+        places = _sales(history).select("week", "order_id").distinct()
+        current = _sales(self.orders.current(history))
+        self.sales.record(places.join(current, places.columns, "left"), batch_id)
+        return self.sales.parts_of(places)
+
+
+def _rows_of(batch: DataFrame, feed: str) -> DataFrame:
+    return batch.where(F.col("feed") == feed)
 
 
 def _sales(orders: DataFrame) -> DataFrame:
     """What each matched order adds to the campaign-day of its session."""
-    return facts.creditable(orders).selectExpr(
-        *CAMPAIGN_DAY,
-        "1 AS attributed_orders",
-        "gross_amount AS attributed_revenue",
-        "true_margin AS attributed_margin",
+    return facts.creditable(orders).withColumns(
+        {
+            "week": week_start("date"),
+            "attributed_orders": F.lit(1).cast(COUNT),
+            "attributed_revenue": F.col("gross_amount"),
+            "attributed_margin": F.col("true_margin"),
+        }
     )

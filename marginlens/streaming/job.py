@@ -6,14 +6,14 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginlens.operators.assembly import labelled
 from marginlens.session import is_local
 from marginlens.sources import schemas, scratch
 from marginlens.sources.tables import table_path
 
+MAX_BATCH_BYTES = 8 << 30
+
 # No delivery is ever too late, so state is never evicted and must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,14 +38,22 @@ class StreamingJob(ABC):
     feeds: tuple[str, ...]
     needs_export_order = False
 
-    def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        output_dir: str,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    ):
+        """A backlog is worked off in batches of about `max_batch_bytes` per feed, oldest first."""
         self.spark = spark
         self.landing_dir = landing_dir
         self.output_dir = output_dir
+        self.max_batch_bytes = max_batch_bytes
 
+    @abstractmethod
     def updates(self) -> DataFrame:
-        """The stream whose batches go to `merge`. By default all feeds, told apart by `feed`."""
-        return labelled("feed", {name: self.stream(name) for name in self.feeds})
+        """The stream whose batches go to `merge`."""
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,13 +81,13 @@ class StreamingJob(ABC):
         self.start().awaitTermination()
 
     def stream(self, feed: str) -> DataFrame:
-        schema = schemas.struct(schemas.TABLES[feed])
-        return self.spark.readStream.schema(schema).parquet(table_path(self.landing_dir, feed))
-
+        return self.files(table_path(self.landing_dir, feed), schemas.TABLES[feed])
 
-def rows_of(batch: DataFrame, feed: str) -> DataFrame:
-    """One feed's rows in a batch of several."""
-    return batch.where(F.col("feed") == feed).select(*schemas.TABLES[feed])
+    def files(self, folder: str, columns: schemas.Columns) -> DataFrame:
+        """The rows of the Parquet files that appear anywhere under a folder."""
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        reader = self.spark.readStream.schema(schemas.struct(columns))
+        return reader.options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 @contextmanager

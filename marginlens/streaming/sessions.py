@@ -1,14 +1,15 @@
-"""Streams over sessions alone. Repeats are resolved in Spark's state store, by session id."""
+"""Streams over sessions alone. All that they remember is in Spark's state store."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marginlens.operators import cleaning, facts
-from marginlens.sources import schemas, scratch
+from marginlens.operators import cleaning
+from marginlens.sources import filesystem, schemas
+from marginlens.sources.partitioned import ChangeLog
 from marginlens.sources.schemas import COUNT, TEXT, TIME
-from marginlens.sources.stored import KeyedTable
 from marginlens.streaming.job import StreamingJob
 
 
@@ -18,77 +19,78 @@ class CleanSessions(StreamingJob):
     feeds = ("web_sessions",)
 
     @cached_property
-    def sessions(self) -> KeyedTable:
+    def sessions(self) -> ChangeLog:
         clean = {"session_id": TEXT, "line_no": COUNT, **schemas.SESSIONS}
         columns = {**clean, "delivery_count": COUNT}
-        return KeyedTable(self.spark, f"{self.output_dir}/sessions", columns, ["session_id"])
+        return ChangeLog(self.spark, f"{self.output_dir}/sessions", columns, ["session_id"])
 
     def updates(self) -> DataFrame:
         return cleaning.clean_sessions(self.stream("web_sessions"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # The state gives whole rows rather than increments, so storing them twice is harmless.
-        self.sessions.upsert(batch, str(batch_id))
+        self.sessions.record(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.current()
 
 
 class FirstSessions(StreamingJob):
     """Each user's earliest visit, the channel that brought it, and their number of visits.
 
-    A session counts once, as it was in the first batch that named it. That is its first delivery
-    as long as batches come in ascending `line_no`. Session times may come in any order.
+    It follows a `CleanSessions` job of its own. A session counts once, as it was in the first
+    batch that named it. That is its first delivery as long as batches come in ascending
+    `line_no`. Session times may come in any order.
     """
 
     feeds = ("web_sessions",)
     needs_export_order = True
 
-    # In the order that decides which visit is first.
-    _FIRST_VISIT = {
-        "first_ts": TIME,
-        "first_line_no": COUNT,
-        "first_session_id": TEXT,
-        "first_channel": TEXT,
-        "first_campaign_id": TEXT,
-    }
+    @cached_property
+    def cleaner(self) -> CleanSessions:
+        folder = f"{self.output_dir}/clean"
+        return CleanSessions(self.spark, self.landing_dir, folder, self.max_batch_bytes)
 
     @cached_property
-    def users(self) -> KeyedTable:
-        columns = {"user_id": TEXT, **self._FIRST_VISIT, "session_count": COUNT}
-        return KeyedTable(self.spark, f"{self.output_dir}/users", columns, ["user_id"])
+    def users(self) -> ChangeLog:
+        columns = {
+            "user_id": TEXT,
+            "first_ts": TIME,
+            "first_session_id": TEXT,
+            "first_channel": TEXT,
+            "first_campaign_id": TEXT,
+            "session_count": COUNT,
+        }
+        return ChangeLog(self.spark, f"{self.output_dir}/users", columns, ["user_id"])
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        filesystem.make_folder(self.spark, self.cleaner.sessions.path)
+        upstream = self.cleaner.start(interval)
+        if not interval:
+            upstream.awaitTermination()
+        return super().start(interval)
 
     def updates(self) -> DataFrame:
-        # In a stream this is the batch's start time, which stays the same if it is run again.
-        batch_time = F.current_timestamp()
-        arrival = F.struct(batch_time.alias("batch_time"), F.col("line_no").alias("number"))
-        deliveries = self.stream("web_sessions").withColumn("line_no", arrival)
-        sessions = cleaning.clean_sessions(deliveries, ["user_id", *facts.CREDIT_DETAILS])
-        is_new = F.col("line_no.batch_time") == batch_time
-        return sessions.where(is_new & F.col("session_ts").isNotNull()).select(
-            "user_id",
-            F.col("session_ts").alias("first_ts"),
-            F.col("line_no.number").alias("first_line_no"),
-            F.col("session_id").alias("first_session_id"),
-            F.col("channel").alias("first_channel"),
-            F.col("campaign_id").alias("first_campaign_id"),
-            F.lit(1).alias("session_count"),
+        log = self.cleaner.sessions
+        first = F.min(F.struct("session_ts", "line_no", "session_id", "channel", "campaign_id"))
+        return (
+            self.files(log.path, log.columns)
+            .select("session_id", "line_no", "user_id", "session_ts", "channel", "campaign_id")
+            .dropDuplicates(["session_id"])
+            .dropna(subset="session_ts")
+            .groupBy("user_id")
+            .agg(first.alias("first"), F.count("*").alias("session_count"))
+            .selectExpr(
+                "user_id",
+                "first.session_ts AS first_ts",
+                "first.session_id AS first_session_id",
+                "first.channel AS first_channel",
+                "first.campaign_id AS first_campaign_id",
+                "session_count",
+            )
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Read even a batch that is already stored, as reading it is what commits its state.
-        arrivals = scratch.stage(self._per_user(batch))
-        if not self.users.tagged(str(batch_id)):
-            known = self.users.matching(arrivals.select("user_id"))
-            self.users.upsert(self._per_user(known.unionByName(arrivals)), str(batch_id))
+        self.users.record(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.users.read().drop("first_line_no")
-
-    def _per_user(self, rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct(*self._FIRST_VISIT)).alias("first")
-        return (
-            rows.groupBy("user_id")
-            .agg(first, F.sum("session_count").alias("session_count"))
-            .select("user_id", "first.*", "session_count")
-        )
+        return self.users.current()

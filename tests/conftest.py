@@ -31,21 +31,26 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             # Low enough for the messy shop's busy users and sessions to count as hot.
             "spark.marginlens.hotKeyRows": "50",
+            "spark.marginlens.buckets": "3",
         },
     )
     yield session
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables by name. A shared data set needs `TEST_DATA_DIR`, or is skipped."""
+
+    def __missing__(self, scale):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables by name: the shared data sets, and the shops built for the tests."""
-    root = os.environ["TEST_DATA_DIR"]
     built = {"worked": shops.worked_example(), "messy": shops.messy(), "empty": {}}
-    return {
-        **{scale: f"{root}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
-        **{name: write_tables(tmp_path_factory.mktemp(name), t) for name, t in built.items()},
-    }
+    return DataDirs({n: write_tables(tmp_path_factory.mktemp(n), t) for n, t in built.items()})
 
 
 class QueryResults:

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import uuid
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -56,8 +57,33 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+class Rows(list):
+    """Rows as dictionaries, which know their columns even when there are none."""
+
+    def __init__(self, rows, columns):
+        super().__init__(rows)
+        self.columns = columns
+
+
 def rows_of(result):
-    return result.toArrow().to_pylist()
+    return Rows(result.toArrow().to_pylist(), result.columns)
+
+
+def stage_metrics(spark, action):
+    """Runs an action, and returns Spark's own figures for each stage that it ran."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and they have no figures.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def by(key, rows):
@@ -76,7 +102,7 @@ def sql_rows(statement, data_dir):
         for name in schemas.TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         answer = connection.sql(statement)
-        return [dict(zip(answer.columns, row)) for row in answer.fetchall()]
+        return Rows((dict(zip(answer.columns, row)) for row in answer.fetchall()), answer.columns)
 
 
 def defined_rows(name, data_dir):
@@ -87,6 +113,8 @@ def defined_rows(name, data_dir):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same columns and rows in any order. Only floats may differ, and only by rounding."""
     assert len(actual) == len(expected)
+    if isinstance(actual, Rows) and isinstance(expected, Rows):
+        assert actual.columns == expected.columns
     if not expected:
         return
     assert list(actual[0]) == list(expected[0])

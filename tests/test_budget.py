@@ -52,7 +52,8 @@ def test_another_plan_is_projected_on_the_budget_of_all_channels(spark):
 def test_meeting_a_spend_bound_exactly_is_no_breach(spark):
     # In floating point, three times 1% of this budget comes out just below 3% of it.
     spend = history(spark, tv=("0.29", 1), post=("28.71", 1))
-    [row] = rows_of(budget.constraint_check(budget.project(spend, {"tv": ChannelPlan(3)})))
+    plan = {"tv": ChannelPlan(3), "absent": ChannelPlan(97)}
+    [row] = rows_of(budget.constraint_check(budget.project(spend, plan)))
     assert row["proposed_spend"] > row["max_spend"]
     assert row["above_max_spend"] == 0
 
@@ -126,3 +127,11 @@ def test_campaign_optimum_equals_bisection_on_the_price_of_budget(result, data_d
 )
 def test_campaign_optimum_in_corner_cases(spark, campaigns):
     assert_optimal(rows_of(budget_optimum.best_campaign_spend(history(spark, **campaigns))))
+
+
+def test_an_impossible_plan_is_refused(spark):
+    for slip in ({"share_pct": 300}, {"haircut": 30}, {"max_share_pct": -1}):
+        with pytest.raises(ValueError):
+            ChannelPlan(**{"share_pct": 100, **slip})
+    with pytest.raises(ValueError, match="add up to 100, not 1"):
+        budget.project(history(spark), {"tv": ChannelPlan(0.4), "post": ChannelPlan(0.6)})

@@ -30,11 +30,18 @@ def test_a_query_takes_typed_parameters(data_dirs, capsys):
     assert "|total|all|120.00|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_models_channels_and_split_can_be_set(data_dirs, capsys):
+    settings = ["--set", "channels=search,display", "--set", "train_fraction=1"]
+    cli.main(["query", "regression_frame", "--input", data_dirs["worked"], *settings])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|date|spend_search|spend_display|promo_flag|" in shown and "test" not in shown
+
+
 def test_a_plan_comes_from_a_file_and_the_result_is_stored(spark, data_dirs, tmp_path):
     (tmp_path / "plan.json").write_text(json.dumps({"email": {"share_pct": 100, "haircut": 0.5}}))
     arguments = f"--input {data_dirs['worked']} --output {tmp_path} --set plan={tmp_path}/plan.json"
     cli.main(["query", "monthly_budget_plan", *arguments.split()])
-    stored = rows_of(spark.read.parquet(f"{tmp_path}/monthly_budget_plan/*"))
+    stored = rows_of(spark.read.parquet(f"{tmp_path}/monthly_budget_plan"))
     assert pick(stored, "channel", "proposed_spend", "proj_revenue") == [("email", 320, 640)]
 
 

@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marginlens import Shop
-from marginlens.operators import facts, propensity
+from marginlens.operators import facts, markov, propensity
 from tests.helpers import by, defined_rows, pick, rows_of
 
 QUERIES = ["approx_margin_fence", "approx_weekly_reach", "markov_attribution"]
@@ -101,6 +102,44 @@ def test_removal_effects_equal_running_the_chain(result, data_dirs, data_set, kn
         )
 
 
+@pytest.mark.parametrize(("size", "block_states"), [(40, 16), (3000, 1024)])
+def test_any_number_of_channels_is_solved_in_blocks(spark, size, block_states):
+    rng, names = np.random.default_rng(0), np.arange(size).astype(str)
+    moves = rng.integers(1, 9, (size, size)) * (rng.random((size, size)) < 5 / size)
+    starts, conversions = moves.sum(axis=1) + 5, rng.integers(0, 5, size)
+    sources, targets = np.nonzero(moves)
+    steps = {
+        "source": [None] * size + names[sources].tolist(),
+        "channel": [*names, *names[targets]],
+        "visits": [*starts, *moves[sources, targets]],
+        "conversions": [*conversions] + [0] * len(sources),
+    }
+    effects = markov.removal_effects(spark.createDataFrame(pa.table(steps)), block_states)
+    found = by("channel", rows_of(effects))
+    assert len(found) == size
+
+    touches = starts + moves.sum(axis=0)
+    chances = moves / touches[:, None]
+    for removed in (0, 17, size - 1):
+        mass, converted = starts.astype(float), 0.0
+        while mass.sum() > 1e-9:
+            mass[removed] = 0
+            mass, converted = mass @ chances, converted + mass @ (conversions / touches)
+        expected = 1 - converted / conversions.sum()
+        assert found[names[removed]]["removal_effect"] == pytest.approx(expected)
+
+
+def test_each_of_thousands_of_devices_is_learned(spark):
+    cells = spark.range(5000).selectExpr(
+        "'train' AS split",
+        *(f"{'id' if name == 'device' else 'NULL'} AS {name}" for name in propensity.FEATURES),
+        "1000 AS sessions",
+        "IF(id % 2 = 0, 10, 300) AS purchases",
+    )
+    for row in rows_of(propensity.with_scores(cells)):
+        assert row["score"] == pytest.approx(row["purchases"] / 1000, abs=0.025)
+
+
 def test_scores_are_calibrated_and_beat_channel_rates_on_both_splits(result, data_dirs):
     sessions = {r["session_id"]: r for r in defined_rows("fact_sessions", data_dirs["sf0.01"])}
     rows = [{**sessions[r["session_id"]], **r} for r in result("conversion_propensity", "sf0.01")]

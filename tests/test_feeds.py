@@ -27,6 +27,7 @@ from tests.helpers import (
     pick,
     rows_of,
     sql_rows,
+    stage_metrics,
     write_tables,
 )
 
@@ -270,7 +271,7 @@ def test_the_etl_turns_real_files_into_csv_facts_and_reports(spark, data_dirs, t
     publication = Publication(spark, output, "csv")
     for name, columns in schemas.FACTS.items():
         assert_same_rows(rows_of(publication.read(name)), defined_rows(name, data_dirs["worked"]))
-        part = next(Path(publication.tables[name].latest().path).glob("*.csv"))
+        part = next(Path(output, name).glob("*.csv"))
         assert part.read_text().splitlines()[0] == ",".join(columns)
     assert report["facts"]["fact_sessions"] == {"rows": 6, "purchases": 4, "columns": 19}
     assert report["feeds"]["sessions"] == {"rows_read": 7, "repeats_removed": 1}
@@ -278,6 +279,19 @@ def test_the_etl_turns_real_files_into_csv_facts_and_reports(spark, data_dirs, t
     assert report["quarantined"] == 6
 
 
+def test_export_text_is_not_shuffled_even_without_automatic_broadcasts(spark, tmp_path):
+    lines = "".join(f"U{number},{number % 3}\n" for number in range(5000))
+    (tmp_path / "users.csv").write_text(f"user_id,city_tier\n{lines}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def read():
+        records = feeds.read_records(ExportFolder(session, str(tmp_path)), [FEEDS["users"]])
+        assert len(rows_of(records)) == 5000
+
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, read)) < 50
+
+
 def test_loaded_tables_keep_export_order_across_files(spark, data_dirs, tmp_path):
     exports, tables = export_worked_example(tmp_path / "in"), str(tmp_path / "tables")
     (tmp_path / "in" / "sessions_later.csv").write_text("session_id,user_id\nS6,U9\n")

@@ -13,20 +13,28 @@ from marginlens import Shop
 from marginlens.jobs.refresh import FactStore
 from marginlens.jobs.restatements import SpendLedger
 from marginlens.plans.incremental import LAST_CLOSE
-from marginlens.session import concurrently
 from marginlens.sources import schemas
-from marginlens.sources.stored import KeyedTable
+from marginlens.sources.partitioned import Table
 from marginlens.streaming.attribution import ChannelRoas
 from marginlens.streaming.backfill import land
 from marginlens.streaming.sessions import CleanSessions, FirstSessions
 from tests import shops
-from tests.helpers import assert_same_rows, defined_rows, frame, pick, rows_of, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    defined_rows,
+    frame,
+    parse,
+    pick,
+    rows_of,
+    stage_metrics,
+    write_tables,
+)
 
 
 @contextmanager
 def crashing_after_write(table, error=InterruptedError):
     """Expects a failure that comes just after the table has been written."""
-    method = "upsert" if isinstance(table, KeyedTable) else "append"
+    method = "replace" if isinstance(table, Table) else "append"
     write = getattr(table, method)
 
     def crash(*args, **options):
@@ -76,30 +84,68 @@ def test_restated_campaign_days_show_their_movements(result, data_dirs, at_close
 def test_interrupted_and_repeated_merges_end_at_the_full_facts(spark, data_dirs, tmp_path):
     shop, store = Shop.open(spark, data_dirs["messy"]), FactStore(spark, str(tmp_path))
 
-    def refresh(spend):
-        concurrently(
-            spark,
-            {
-                "sessions": partial(store.refresh_session_fact, shop),
-                "campaigns": partial(store.refresh_campaign_fact, store.unseen_spend(spend)),
-            },
-        )
-
     # The larger line numbers come first, so that many stored rows and first visits are overturned.
-    store.receive(shop.delivered(F.col("line_no") > 3000))
-    refresh(shop.spend.where("date < '2026-02-15'").withColumn("clicks", F.abs("clicks")))
+    early_spend = shop.spend.where("date < '2026-02-15'").withColumn("clicks", F.abs("clicks"))
+    store.merge(shop.delivered(F.col("line_no") > 3000), early_spend)
     rest = shop.delivered(F.col("line_no") <= 3000)
-    with crashing_after_write(store.orders):
-        store.receive(rest)
-    with crashing_after_write(store.credits):
-        store.refresh_campaign_fact()
+    for table in (store.orders, store.fact_sessions):
+        with crashing_after_write(table):
+            store.merge(rest)
     for _ in range(2):
-        store.receive(rest)
-        refresh(shop.spend)
+        store.merge(rest, store.unseen_spend(shop.spend))
         for name in ("fact_sessions", "fact_campaign_daily"):
             stored = rows_of(getattr(store, name).read())
             assert_same_rows(stored, defined_rows(name, data_dirs["messy"]))
-    assert store.fact_sessions.changed_since(2).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def one_sale(tmp_path_factory):
+    """A batch of one visit and its order, made up for the test."""
+    visit = "session_id,user_id,session_ts,channel,campaign_id\nS,U,2026-03-03,email,C"
+    order = "order_id,session_id,gross_amount\nO,S,10"
+    texts = {"web_sessions": visit, "shop_orders": order}
+    tables = {table: parse(table, text) for table, text in texts.items()}
+    return write_tables(tmp_path_factory.mktemp("sale"), tables)
+
+
+@pytest.fixture
+def usual_buckets(spark):
+    few = spark.conf.get("spark.marginlens.buckets")
+    spark.conf.unset("spark.marginlens.buckets")
+    yield
+    spark.conf.set("spark.marginlens.buckets", few)
+
+
+def assert_cheap(spark, batch, stored_rows):
+    """The batch reads and writes less than a tenth of what is stored, scratch tables included."""
+    stages = stage_metrics(spark, batch)
+    assert 0 < sum(stage.inputRecords() for stage in stages) < stored_rows / 10
+    assert 0 < sum(stage.outputRecords() for stage in stages) < stored_rows / 10
+
+
+@pytest.mark.usefixtures("usual_buckets")
+def test_a_small_merge_leaves_the_history_unread(spark, data_dirs, one_sale, tmp_path):
+    history, store = Shop.open(spark, data_dirs["sf0.001"]), FactStore(spark, str(tmp_path))
+    store.merge(history, history.spend)
+    stored_rows = store.sessions.read().count() + store.fact_sessions.read().count()
+    assert_cheap(spark, partial(store.merge, Shop.open(spark, one_sale)), stored_rows)
+
+
+@pytest.mark.usefixtures("usual_buckets")
+@pytest.mark.parametrize("job_type", [FirstSessions, ChannelRoas])
+def test_a_small_batch_leaves_the_history_unread(spark, data_dirs, one_sale, tmp_path, job_type):
+    static = {"static_dir": one_sale} if job_type is ChannelRoas else {}
+    job = job_type(spark, f"{tmp_path}/in", f"{tmp_path}/out", **static)
+
+    def deliver(shop):
+        for feed in job.feeds:
+            land(job, feed, shop.raw(feed))
+        job.catch_up()
+
+    history = Shop.open(spark, data_dirs["sf0.001"])
+    deliver(history)
+    sessions = history.raw("web_sessions").count()
+    assert_cheap(spark, partial(deliver, Shop.open(spark, one_sale)), sessions)
 
 
 def test_only_a_newer_change_revives_a_withdrawn_day(spark, data_dirs, tmp_path):
@@ -123,14 +169,14 @@ def test_only_a_newer_change_revives_a_withdrawn_day(spark, data_dirs, tmp_path)
     [
         (CleanSessions, "stream_clean_sessions", ["sessions"]),
         (FirstSessions, "stream_first_sessions", ["users"]),
-        (ChannelRoas, "stream_channel_roas", ["sessions", "orders", "channel_days"]),
+        (ChannelRoas, "stream_channel_roas", ["orders_by_session", "sales", "channel_days"]),
     ],
 )
 def test_a_batch_that_is_run_again_counts_once(
     spark, data_dirs, tmp_path, job_type, definition, crash_points
 ):
-    static = [data_dirs["messy"]] if job_type is ChannelRoas else []
-    new_job = partial(job_type, spark, f"{tmp_path}/in", f"{tmp_path}/out", *static)
+    static = {"static_dir": data_dirs["messy"]} if job_type is ChannelRoas else {}
+    new_job = partial(job_type, spark, f"{tmp_path}/in", f"{tmp_path}/out", **static)
     tables = {feed: rows for feed, rows in shops.messy().items() if feed in job_type.feeds}
     for rows in tables.values():
         random.Random(1).shuffle(rows)

@@ -37,6 +37,7 @@ def tables_read(plan):
         "assisted_conversions",
         "budget_scenarios",
         "budget_sensitivity",
+        "cohort_payback",
     ],
 )
 def test_joins_are_on_keys_unhinted_and_without_python(plan_of, name):
@@ -61,6 +62,11 @@ def test_sessions_used_twice_are_read_and_cleaned_once(plan_of):
         assert plan_of(name).count("web_sessions.parquet") == 1
 
 
+def test_the_plan_has_the_same_steps_at_every_size(plan_of):
+    for limit in ("-1", "10MB"):
+        assert plan_of("channel_profitability", limit).count("LeftSemi") == 1
+
+
 def test_few_orders_narrow_the_sessions_before_their_shuffle(plan_of):
     plan = plan_of("channel_profitability", broadcast_limit="10MB")
     above_the_scan = plan[: plan.index("web_sessions.parquet")]

@@ -8,7 +8,7 @@ import pytest
 
 from marginlens.functions import distributions
 from marginlens.operators import regression, response_curves
-from marginlens.operators.budget import ChannelPlan
+from marginlens.operators.budget import DEFAULT_PLAN, ChannelPlan
 from marginlens.operators.regression import CHANNELS, CONTROLS, SpendModel
 from marginlens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, by, defined_rows, pick, rows_of
@@ -69,6 +69,7 @@ def test_coefficients_and_their_errors(result, data_set, direct):
     for row, estimate, error in zip(fitted.values(), direct.estimates, errors):
         assert (row["coefficient"], row["std_error"]) == close((estimate, error))
         assert row["p_value"] == round(distributions.t_two_sided(estimate / error, df), 6)
+        assert row["t_value"] == close(estimate / error)
         reach = error * distributions.t_critical(0.95, df)
         assert (row["ci_low"], row["ci_high"]) == close((estimate - reach, estimate + reach))
 
@@ -82,6 +83,8 @@ def test_fit_statistics(result, data_set, direct):
     assert stats["r2"] == close(direct.r2)
     assert stats["adj_r2"] == close(1 - direct.sse / (n - k) / direct.y.var(ddof=1))
     assert stats["f_stat"] == close(direct.r2 / (1 - direct.r2) * (n - k) / (k - 1))
+    tail = distributions.f_upper_tail(stats["f_stat"], k - 1, n - k)
+    assert stats["f_p_value"] == round(tail, 6)
     assert stats["aic"] == close(2 * k - 2 * np.log(density).sum())
     assert stats["bic"] == close(k * math.log(n) - 2 * np.log(density).sum())
 
@@ -92,6 +95,8 @@ def test_diagnostics(result, data_set, direct):
     assert stats["durbin_watson"] == close(np.sum(np.diff(direct.residuals) ** 2) / direct.sse)
     assert stats["resid_skew"] == close(np.mean(standardized**3))
     assert stats["resid_kurtosis"] == close(np.mean(standardized**4))
+    excess = stats["resid_skew"] ** 2 + (stats["resid_kurtosis"] - 3) ** 2 / 4
+    assert stats["jarque_bera_p"] == round(math.exp(-len(direct.y) * excess / 12), 6)
     assert stats["omnibus_p"] == round(math.exp(-stats["omnibus"] / 2), 6)
     assert stats["condition_number"] == close(np.linalg.cond(direct.x))
 
@@ -167,12 +172,20 @@ def test_the_learned_plan_uses_the_haircuts_of_the_curves(result, data_set, data
     by_hand = by("channel", defined_rows("monthly_budget_plan", data_dirs[data_set]))
     curves = by("channel", result("saturation_response_curves", data_set))
     for channel, row in by("channel", result("learned_budget_plan", data_set)).items():
+        shown = row.pop("haircut_source"), row.pop("haircut")
         if (haircut := curves[channel]["haircut"]) is None:
+            assert shown == ("plan", DEFAULT_PLAN[channel].haircut)
             assert_same_rows([row], [by_hand[channel]])
         else:
+            assert shown == ("curve", close(haircut))
             assert row["assumed_roas"] == close(history[channel]["roas"] * (1 - haircut))
 
 
+def test_the_curves_claim_no_more_than_the_revenue(result, data_set, direct):
+    curves = result("saturation_response_curves", data_set)
+    assert sum((row["average_roas"] or 0) * row["daily_spend"] for row in curves) <= direct.y.mean()
+
+
 def frame_of(spark, revenue, test_days=0, **spends):
     """A daily frame from series that start on a Monday."""
     rows = [
@@ -229,15 +242,16 @@ def test_without_training_days_nothing_is_estimated(spark):
     assert rows_of(response_curves.fit_curves(days)) == []
 
 
+def response(spend, carry_over, multiple):
+    weights = carry_over ** np.arange(250)
+    stock = np.convolve(spend, weights)[:250] / np.convolve(np.ones(250), weights)[:250]
+    return stock / (stock + multiple * spend[:200].mean())
+
+
 def test_planted_response_curves_are_recovered_and_beat_the_line_on_later_days(spark):
     rng = np.random.default_rng(5)
     spends = {f"spend_{name}": rng.lognormal(5, 0.9, 250) for name in ("quick", "slow", "harmful")}
 
-    def response(spend, carry_over, multiple):
-        weights = carry_over ** np.arange(14)
-        stock = np.convolve(spend, weights)[:250] / np.convolve(np.ones(250), weights)[:250]
-        return stock / (stock + multiple * spend[:200].mean())
-
     revenue = 900 * response(spends["spend_quick"], 0.0, 0.5) + rng.normal(500, 5, 250)
     revenue += 2000 * response(spends["spend_slow"], 0.6, 2) - 0.02 * spends["spend_harmful"]
     plan = {"quick": ChannelPlan(80), "slow": ChannelPlan(20)}
@@ -249,5 +263,24 @@ def test_planted_response_curves_are_recovered_and_beat_the_line_on_later_days(s
     assert slow["half_saturation_spend"] == close(2 * slow["daily_spend"])
     assert quick["marginal_roas"] < quick["average_roas"]
     assert slow["haircut"] < 0 < quick["haircut"]
-    assert (harmful["max_daily_revenue"], harmful["haircut"]) == (0, None)
+    assert (harmful["max_daily_revenue"], harmful["haircut"]) == (None, None)
     assert quick["test_rmse"] < 0.2 * quick["linear_test_rmse"]
+
+
+@pytest.mark.parametrize("noise", [30, 120])
+def test_a_curve_between_the_candidates_lies_within_its_interval(spark, noise):
+    rng = np.random.default_rng(1)
+    spends = {f"spend_{name}": rng.lognormal(5, 0.7, 250) for name in "ab"}
+    revenue = 2000 * response(spends["spend_a"], 0.3, 1.2) + rng.normal(500, noise, 250)
+    plan = {"a": ChannelPlan(90), "b": ChannelPlan(10)}
+    a, b = rows_of(response_curves.fit_curves(frame_of(spark, revenue, 50, **spends), plan))
+    now, proposed = a["daily_spend"], a["proposed_daily_spend"]
+    assert a["haircut_low"] < (proposed - now) / (proposed + 1.2 * now) < a["haircut_high"]
+    assert a["is_identified"] and not b["is_identified"]
+
+
+def test_shuffled_revenue_gives_no_haircut(spark, direct):
+    spends = {name: [day[name] for day in direct.days] for name in SPENDS}
+    revenue = np.random.default_rng(0).permutation([day["daily_revenue"] for day in direct.days])
+    curves = rows_of(response_curves.fit_curves(frame_of(spark, revenue, 20, **spends)))
+    assert set(pick(curves, "haircut", "is_identified")) == {(None, False)}

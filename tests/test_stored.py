@@ -1,20 +1,26 @@
 """Stored tables, and publishing the facts through them."""
 
+import json
 import logging
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marginlens import Shop
+from marginlens.jobs.dashboard import refresh_dashboard
 from marginlens.jobs.publish import Publication
+from marginlens.plans import catalogue
 from marginlens.plans.facts import clean_orders
 from marginlens.session import concurrently
 from marginlens.sources import filesystem, schemas, scratch
+from marginlens.sources.partitioned import ChangeLog, Table, bucket_of
 from marginlens.sources.schemas import INT, TEXT
-from marginlens.sources.stored import AppendTable, KeyedTable, StoredTable, store
+from marginlens.sources.stored import Run, read_published, store
 from marginlens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, defined_rows, pick, rows_of
 
@@ -31,55 +37,70 @@ def test_csv_keeps_blank_padded_and_quoted_text_apart_from_null(spark, tmp_path)
     texts = [None, "", " a ", 'x,"y"', "two\nlines", "back\\slash", "NULL", "#1"]
     rows = [{"text": text, "at": datetime(2026, 3, 8, 2, 30, 0, 7)} for text in texts]
     table = literal_table(spark, rows, "text string, at timestamp_ntz")
-    assert_same_rows(rows_of(store(table, str(tmp_path), "csv")), rows)
+    assert_same_rows(rows_of(store(table, str(tmp_path), "texts", "csv")), rows)
 
 
-def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), {"k": TEXT, "v": INT})
+def test_a_failed_run_leaves_the_earlier_one_whole(spark, tmp_path):
+    location = str(tmp_path)
     with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(pairs(spark, ("a", 1)))
+        read_published(spark, location, "first")
+    store(pairs(spark, ("a", 1)), location, "first")
+    run = Run(spark, location)
+    run.write("first", pairs(spark, ("c", 3), ("d", 4)), figures={"sum": F.sum("v")})
     failing = spark.range(2).selectExpr("'b' AS k", "int(if(id = 1, raise_error('stop'), id)) AS v")
     with pytest.raises(PySparkException):
-        table.replace(failing)
-    assert content(table.read()) == [("a", 1)]
-    report = table.replace(pairs(spark, ("c", 3), ("d", 4)), figures={"sum": F.sum("v")})
-    assert report == {"rows": 2, "sum": 7, "columns": 2}
-    assert content(table.read()) == [("c", 3), ("d", 4)]
-
-
-@pytest.fixture
-def compact_every_third_write(spark):
-    spark.conf.set("spark.marginlens.compactEvery", "3")
-    yield
-    spark.conf.unset("spark.marginlens.compactEvery")
-
-
-@pytest.mark.usefixtures("compact_every_third_write")
-def test_appended_rows_count_once_after_compaction(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), {"k": TEXT, "v": INT})
-    rows = [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
-    for row in rows:
-        table.append(pairs(spark, row))
-    assert [v.number for v in table.versions() if v.is_full] == [3]
-    assert content(table.read()) == rows
-    assert (content(table.read(as_of=2)), content(table.added_since(2))) == (rows[:2], rows[2:])
-
-
-@pytest.mark.usefixtures("compact_every_third_write")
-def test_upserts_deletes_and_history_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"k": TEXT, "v": INT}, ["k"], nullable_keys=["k"])
+        run.write("second", failing)
+    assert content(read_published(spark, location, "first")) == [("a", 1)]
+
+    run.publish()
+    assert run.reports == {"first": {"rows": 2, "sum": 7, "columns": 2}}
+    assert content(read_published(spark, location, "first")) == [("c", 3), ("d", 4)]
+    assert not (tmp_path / "second").exists()
+
+
+def test_an_outside_reader_finds_just_the_last_run_at_a_fixed_name(spark, data_dirs, tmp_path):
+    for close in (date(2000, 1, 1), date(2030, 1, 1)):
+        known = Shop.open(spark, data_dirs["worked"]).delivered(F.col("loaded_on") <= close)
+        Publication(spark, f"{tmp_path}/facts").publish(known)
+        refresh_dashboard(spark, f"{tmp_path}/facts", f"{tmp_path}/reports")
+    manifest = json.loads((tmp_path / "reports" / "manifest.json").read_text())
+    for folder in ("weekly_kpis", manifest["weekly_kpis"]["folder"]):
+        weeks = duckdb.sql(f"SELECT attributed_orders FROM '{tmp_path}/reports/{folder}/*.csv'")
+        assert sorted(weeks.fetchall()) == [(1,), (2,)]
+    assert len(pq.read_table(tmp_path / "facts" / "fact_campaign_daily")) == 4
+
+
+def test_a_folder_of_someone_elses_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        store(pairs(spark, ("a", 1)), str(tmp_path), "notes")
+
+
+def test_reports_give_the_same_rows_from_published_facts_alone(spark, data_dirs, tmp_path):
+    Publication(spark, str(tmp_path)).publish(Shop.open(spark, data_dirs["messy"]))
+    for name in ("channel_profitability", "weekly_kpis", "wasteful_campaigns", "new_vs_returning"):
+        from_facts = rows_of(catalogue()[name](spark, str(tmp_path)))
+        assert_same_rows(from_facts, defined_rows(name, data_dirs["messy"]))
+
+
+def test_a_table_replaces_only_the_named_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"k": TEXT, "v": INT}, F.col("k"))
     assert content(table.read()) == []
-    table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
-    table.upsert(pairs(spark, ("a", 2), (None, 2)), deleted=pairs(spark, ("a", 0), ("b", 0)))
-    table.upsert(pairs(spark, ("d", 3)))
-    table.upsert(pairs(spark, ("b", 4)), deleted=pairs(spark, ("d", 0)))
-
-    assert [v.number for v in table.versions() if v.is_full] == [3]
-    assert content(table.read()) == [("a", 2), ("b", 4), ("c", 1), (None, 2)]
-    assert content(table.read(as_of=2)) == [("a", 2), ("c", 1), (None, 2)]
-    assert content(table.changed_since(1)) == [("a", 2), ("b", 4), (None, 2)]
-    assert content(table.matching(pairs(spark, ("", 1)).select("v"), as_of=2)) == [("c", 1)]
+    rows = pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1))
+    table.replace(table.parts_of(rows), rows)
+    before = table.folders()
+    table.replace({"a", "b"}, pairs(spark, ("a", 2)))
+    assert content(table.read()) == [("a", 2), ("c", 1), (None, 1)]
+    assert content(table.read({"b", "c"})) == [("c", 1)] and table.folders()["c"] == before["c"]
+
+
+def test_a_change_log_shows_the_latest_batch_even_if_recorded_twice(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), {"k": TEXT, "v": INT}, ["k"], bucket_of("k", 32))
+    log.record(pairs(spark, ("a", 1), ("b", 1)), 0)
+    for _ in range(2):
+        log.record(pairs(spark, ("a", 2)), 1)
+    assert content(log.current()) == [("a", 2), ("b", 1)]
+    assert len(log.matching(pairs(spark, ("b", 0)).select("k")).inputFiles()) == 1
 
 
 def test_a_restart_keeps_finished_facts_and_a_new_run_replaces_them(spark, data_dirs, tmp_path):

@@ -1,12 +1,16 @@
 """Results worked out by hand, so that a query and its SQL cannot share one misreading."""
 
 from datetime import date
+from math import hypot
 
 import pytest
+from pytest import approx
 
 from marginlens import Shop
 from marginlens.operators.margins import flag_margin_outliers
-from tests.helpers import pick
+from marginlens.plans import catalogue
+from tests import shops
+from tests.helpers import parse, pick, rows_of, write_tables
 
 SUNDAY, MONDAY = date(2025, 7, 6), date(2025, 7, 7)
 
@@ -83,6 +87,120 @@ EXPECTED = {
         "category total_revenue revenue_share_pct margin_pct",
         [("Books", 290, 74.4, 37.9), ("Fashion", 100, 25.6, 60.0)],
     ),
+    "clean_sessions": (
+        "session_id user_id device channel",
+        [
+            ("S1", "U1", "mobile", "search"),
+            ("S2", "U1", "mobile", "search"),
+            ("S3", "U2", "unknown", "email"),
+            ("S4", "U2", "desktop", "email"),
+            ("S5", "Unknown", "mobile", "search"),
+            ("S6", "Unknown", "mobile", None),
+        ],
+    ),
+    "clean_orders": (
+        "order_id gross_amount",
+        [("O1", 250), ("O2", 100), ("O3", 80), ("O4", 50), ("O5", 100)],
+    ),
+    "clean_ad_spend": (
+        "channel spend",
+        [("email", 0), ("email", 20), ("search", 100), ("search", 200)],
+    ),
+    "costed_order_lines": (
+        "order_id product_cost product_revenue",
+        [("O1", 20, 50), ("O1", 120, 200), ("O2", None, 100), ("O4", 20, 50), ("O5", 60, 90)],
+    ),
+    "fact_sessions_preview": (
+        "place order_id is_new_user",
+        [(1, "O1", 1), (2, "O2", 0), (3, "O3", 1), (4, None, 1), (5, "O4", 1)],
+    ),
+    "fact_channel_daily": (
+        "day_of_week channel promo_flag roas",
+        [(0, "email", 0, 4), (0, "search", 0, 0), (6, "email", 0, None), (6, "search", 0, 1.75)],
+    ),
+    "fact_channel_daily_declared_promo": (
+        "date channel promo_flag",
+        [(SUNDAY, "email", 0), (SUNDAY, "search", 0), (MONDAY, "email", 0), (MONDAY, "search", 1)],
+    ),
+    "duplicate_audit": (
+        "table_name full_repeats removed_rows",
+        [
+            ("ad_spend", 1, 1),
+            ("campaigns", 0, 0),
+            ("order_items", 0, 0),
+            ("shop_orders", 0, 1),
+            ("web_sessions", 0, 1),
+        ],
+    ),
+    "broken_links": (
+        "link null_rows orphan_rows orphan_ids",
+        [
+            ("ad_spend.campaign_id", 0, 5, 2),
+            ("order_items.order_id", 0, 0, 0),
+            ("order_items.product_id", 0, 1, 1),
+            ("shop_orders.session_id", 0, 1, 1),
+            ("shop_orders.user_id", 1, 0, 0),
+            ("web_sessions.campaign_id", 1, 6, 2),
+            ("web_sessions.user_id", 2, 0, 0),
+        ],
+    ),
+    "date_coverage": (
+        "dataset row_count days_present",
+        [
+            ("ad_spend", 4, 2),
+            ("orders", 5, 2),
+            ("regression", 2, 2),
+            ("sessions", 6, 2),
+            ("test", 1, 1),
+            ("train", 1, 1),
+        ],
+    ),
+    "order_amount_mismatches": ("order_id true_revenue", [("O2", 100), ("O5", 90)]),
+    "channel_mix": ("channel cvr spend_share_pct", [("email", 0.5, 6.25), ("search", 1, 93.75)]),
+    "channel_roas_gaps": ("better_channel roas_ratio", [("email", approx(4 / (350 / 300)))]),
+    "outlier_sensitivity": (
+        "channel net_gt_gross_orders margin_roas_no_flags",
+        [("email", 0, 0), ("search", 1, approx(110 / 300))],
+    ),
+    "channel_discount_cost": (
+        "channel discount_rate net_margin_roas",
+        [("email", 0.1, -0.4), ("search", approx(25 / 350), approx(185 / 300))],
+    ),
+    "channel_margin_confidence": (
+        "channel std_error verdict",
+        [("email", 0, "unprofitable"), ("search", approx(hypot(110, 100) / 300), "undecided")],
+    ),
+    "campaign_funnel": ("campaign_id total_clicks aov", [("C1", 70, 175), ("C2", 10, 80)]),
+    "campaign_leaderboards": (
+        "board place campaign_id",
+        [(b, n, f"C{n}") for b in ("top_revenue", "top_spend", "worst_roas") for n in (1, 2)],
+    ),
+    "best_campaign_day": ("date campaign_id roas", [(MONDAY, "C2", 4)]),
+    "wasted_spend_share": ("campaign_count wasteful_count all_spend", [(2, 0, 320)]),
+    "campaign_rank_in_channel": ("campaign_id place", [("C1", 1), ("C2", 1)]),
+    "weekly_anomalies": (
+        "total_revenue change_pct promo_day_count",
+        [(80, approx(100 * (80 - 350) / 350), 1), (350, None, 0)],
+    ),
+    "promo_days": ("rolling_7d_avg derived_flag declared_flag", [(350, 0, 1), (None, 0, 0)]),
+    "channel_weekly_monitor": (
+        "channel cpc_ratio",
+        [("email", None), ("email", None), ("search", 1.25), ("search", None)],
+    ),
+    "segment_performance": ("segment total_margin aov", [("premium", 210, 175), ("value", 40, 90)]),
+    "device_channel_matrix": (
+        "device channel session_count total_revenue",
+        [("desktop", "email", 1, 0), ("mobile", "search", 3, 400), ("unknown", "email", 1, 80)],
+    ),
+    "customer_value_scores": (
+        "user_id total_margin recency_score frequency_score margin_score top_category",
+        [("U1", 210, 1, 1, 3, "Books"), ("U2", 40, 1, 1, 1, "Books")],
+    ),
+    "channel_category_margin": (
+        "channel category order_count margin",
+        [("search", "Books", 1, 80), ("search", "Fashion", 2, 60)],
+    ),
+    "top_order_lines": ("order_id product_id", [("O2", "P9")]),
 }
 
 
@@ -106,3 +224,55 @@ def test_the_profile_counts_nulls_and_keeps_empty_tables(result):
     assert ("shop_orders", "order_ts", "timestamp_ntz", 6, 9, 0) in profile
     assert ("products", "cost", "decimal(18,2)", 2, 4, 0) in profile
     assert ("campaigns", "channel", "string", 0, 4, 0) in profile
+
+
+@pytest.fixture
+def with_rows(spark, tmp_path):
+    """Runs a query on the worked example with some more rows, given as text per table."""
+
+    def run(name, added, **options):
+        tables = shops.worked_example()
+        for table, text in added.items():
+            tables[table] = tables.get(table, []) + parse(table, text)
+        return rows_of(catalogue()[name](spark, write_tables(tmp_path, tables), **options))
+
+    return run
+
+
+def test_customers_from_before_the_data_are_in_no_cohort(with_rows):
+    added = {
+        "shop_users": "user_id,signup_date\nU3,2025-07-06",
+        "web_sessions": "line_no,session_id,user_id,session_ts,channel\n8,S7,U3,2025-07-07,email",
+        "shop_orders": "line_no,order_id,user_id,order_ts,gross_amount\n7,O6,U3,2025-08-02,50",
+        "order_items": "order_id,product_id,quantity\nO6,P2,1",
+    }
+    rows = pick(with_rows("cohort_payback", added), "channel", "age_months", "new_users", "payback")
+    assert rows == [("email", 0, 1, 0), ("email", 1, 1, 1.5)]
+
+
+def test_nobody_waits_for_a_late_repeat(with_rows):
+    repeat = "line_no,session_id,session_ts,loaded_on\n8,S2,2025-07-06,2026-07-06"
+    rows = with_rows("delivery_lateness", {"web_sessions": repeat})
+    assert pick(rows, *rows.columns)[2:] == [
+        ("web_sessions", 178, 4, 0, approx(400 / 6)),
+        ("web_sessions", 179, 2, 1, 100),
+        ("web_sessions", 365, 0, 1, 100),
+    ]
+
+
+def test_a_withdrawn_day_takes_its_margin_along(with_rows):
+    changes = """
+        change_no,date,campaign_id,channel,spend,is_void
+        1,2025-07-06,C1,search,200,true
+        2,2025-07-07,C2,email,30,false"""
+    rows = with_rows("restatement_impact", {"spend_restatements": changes})
+    assert pick(rows, "channel", "restated_spend", "restated_margin_roas") == [
+        ("email", 30, 0),
+        ("search", 100, 0),
+    ]
+
+
+def test_two_lines_of_a_product_make_one_bundle(with_rows):
+    third_book = {"order_items": "order_id,product_id,quantity,unit_price\nO1,P1,1,100"}
+    [row] = with_rows("product_bundles", third_book, min_orders=1)
+    assert [*row.values()] == ["search", "P1", "P2", 1, 1, 2, 1.5, 350, 150]
