@@ -83,7 +83,7 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The slices of `data` between consecutive `offsets`, as binary values that share its memory."""
+    """The slices of `data` between consecutive `offsets`, as binary values over its memory."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 

@@ -67,10 +67,9 @@ def group_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFra
         findings = _audited_findings(points, search)
         totals = findings.groupBy("point").agg(F.sum("links").alias("links"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-        per_point = points.join(totals, "point", "left").select(
-            "key", F.col("vec_id").alias("anchor"), n_links.alias("n_links")
-        )
-        per_row = scratch.stage(keyed.drop("embedding").join(scratch.stage(per_point), "key", "left"))
+        counted = points.join(totals, "point", "left").withColumn("n_links", n_links)
+        per_point = scratch.stage(counted.selectExpr("key", "vec_id AS anchor", "n_links"))
+        per_row = scratch.stage(keyed.drop("embedding").join(per_point, "key", "left"))
         links = per_row.select("vec_id", "anchor").union(findings.select("vec_id", "anchor"))
         return _verdicts(per_row, Components().merged(links.toDF("a", "b")))
 
@@ -149,7 +148,8 @@ def _brute_force_links(points: DataFrame, audited: pa.RecordBatch, min_cosine: f
         links = np.zeros(len(numbers), np.int64)
         for step in _steps(rows):
             is_other = numbers[:, None] != step["point"].to_numpy()
-            links += (is_other & (queries @ _units(step).T >= min_cosine)) @ step["copies"].to_numpy()
+            is_link = queries @ _units(step).T >= min_cosine
+            links += (is_link & is_other) @ step["copies"].to_numpy()
         yield [numbers[links > 0], links[links > 0]]
 
     counts = batches.map_batches(points.drop("key"), count, "point long, links long")
@@ -178,7 +178,9 @@ def _findings(points: DataFrame, index: MultiIndex, search: Search) -> DataFrame
     )
     in_balls = routed.where(F.col("home") >= index.grid_cells)
     # One row per ball, of which the index holds a few hundred at most.
-    balls = in_balls.groupBy("home").agg(F.sum("copies").alias("rows"), F.min("vec_id").alias("anchor"))
+    balls = in_balls.groupBy("home").agg(
+        F.sum("copies").alias("rows"), F.min("vec_id").alias("anchor")
+    )
     within_balls = in_balls.join(F.broadcast(balls), "home")
     return compared.union(within_balls.selectExpr("point", "vec_id", "rows - copies", "anchor"))
 
@@ -207,10 +209,9 @@ def _tile_findings(
     visitor_no, member_no = both("point")
     is_link &= (visitor_no[:, None] < member_no) | ~_visits_back(visitors, members)
     visitor_copies, member_copies = both("copies")
-    links = np.concatenate(
-        [np.einsum("vm,m->v", is_link, member_copies), np.einsum("vm,v->m", is_link, visitor_copies)]
-    )
-    ids = both("vec_id")
+    of_visitors = np.einsum("vm,m->v", is_link, member_copies)
+    of_members = np.einsum("vm,v->m", is_link, visitor_copies)
+    links, ids = np.concatenate([of_visitors, of_members]), both("vec_id")
     columns = np.concatenate(both("point")), np.concatenate(ids), links, _anchors(is_link, *ids)
     return [column[links > 0] for column in columns]
 

@@ -26,8 +26,8 @@ class Ftrl:
 
     def weights(self, coordinates: np.ndarray | slice = slice(None)) -> np.ndarray:
         settings, pull = self._settings, self._pull[coordinates]
-        inverse_rate = (settings.beta + np.sqrt(self._squared_gradients[coordinates])) / settings.alpha
-        return (pull.clip(-settings.l1, settings.l1) - pull) / (inverse_rate + settings.l2)
+        rate = settings.alpha / (settings.beta + np.sqrt(self._squared_gradients[coordinates]))
+        return (pull.clip(-settings.l1, settings.l1) - pull) / (1 / rate + settings.l2)
 
     def learn(self, coordinates: np.ndarray, values: np.ndarray, label: int) -> None:
         """One step on an example that has `values` at these distinct coordinates, else zeros."""

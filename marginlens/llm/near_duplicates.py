@@ -48,7 +48,8 @@ def group_near_copies(
             originals.select("fingerprint", F.col("doc_id").alias("a")), "fingerprint"
         )
         components = _BucketSearch(texts, originals, sketcher, block_rows).components(copies)
-        labelled = components.label(sketches.select("doc_id", "n_shingles"), "doc_id", "component_id")
+        sizes = sketches.select("doc_id", "n_shingles")
+        labelled = components.label(sizes, "doc_id", "component_id")
         return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
     return tables.stored_result(docs.sparkSession, grouped)
@@ -60,8 +61,8 @@ def drop_near_copies(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
     Of rows that share an id, only the one with the least text stays. Rows without an id all stay.
     """
     verdicts = group_near_copies(docs, sketcher).where("doc_id IS NOT NULL")
-    ids = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = tables.id_lookup(ids.where("NOT kept OR rows > 1"))
+    ids = verdicts.groupBy("doc_id", "kept").count()
+    exceptions = tables.id_lookup(ids.where("NOT kept OR count > 1"))
     rows = tables.enclosed(docs)
     plain = rows.join(exceptions, "doc_id", "left_anti")
     repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi")
@@ -101,7 +102,8 @@ class _BucketSearch:
             .where("size > 1")
             .drop("size")
         )
-        self.members = scratch.stage(entries.drop("n_shingles").join(tables.id_lookup(shared), "bucket"))
+        members = entries.drop("n_shingles").join(tables.id_lookup(shared), "bucket")
+        self.members = scratch.stage(members)
         involved = tables.id_lookup(self.members.select("doc_id").distinct())
         self.profiles = scratch.stage(self._profiles(texts.join(involved, "doc_id", "left_semi")))
 
@@ -200,7 +202,7 @@ class _BucketSearch:
         if crowded.isEmpty():
             return unsettled
         crowd = crowded.select("doc_id", "component").distinct().join(self.profiles, "doc_id")
-        held = crowd.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+        held = crowd.withColumn("shingle", F.explode("shingles"))
         spans_components = (F.min("component") < F.max("component")).alias("is_common")
         common = held.groupBy("shingle").agg(spans_components).where("is_common").select("shingle")
         hopeful = (
@@ -221,8 +223,8 @@ def _close_pairs(
     def crossed(name: str) -> tuple[np.ndarray, np.ndarray]:
         return outsiders[name].to_numpy()[:, None], members[name].to_numpy()
 
-    differing = odd_sketch.differing_bits(*(batches.matrix(s["sketch"]) for s in (outsiders, members)))
-    sizes = crossed("n_shingles")
+    sketches = [batches.matrix(side["sketch"]) for side in (outsiders, members)]
+    differing, sizes = odd_sketch.differing_bits(*sketches), crossed("n_shingles")
     is_close = (
         (differing <= sketcher.max_differing_bits)
         & (100 * np.minimum(*sizes) >= sketcher.min_similarity_pct * np.maximum(*sizes))

@@ -82,7 +82,7 @@ def pack(
         raise ValueError("at least one sequence length is needed, and all must be positive")
     batches.ship_library(lengths.sparkSession)
     costs, longest = dict(costs), max(costs)
-    sized = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("total"))
+    sized = lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS total")
     docs = scratch.stage(sized).where("total > 0")
     piece_count = docs.agg(F.sum(F.ceil(F.col("total") / longest))).first()[0] or 1
     shards = -(-piece_count // shard_pieces)
@@ -101,7 +101,8 @@ def pack(
         number, *placed = shard.sort_by(order).columns
         bins, starts, sizes = map(np.array, best_fit(placed[-1].to_pylist(), costs))
         names = [*shard.column_names[1:], "sequence_id", "sequence_start", "sequence_length"]
-        return pa.table([*placed, number[0].as_py() << _SHARD_SHIFT | bins, starts, sizes[bins]], names)
+        sequence_ids = number[0].as_py() << _SHARD_SHIFT | bins
+        return pa.table([*placed, sequence_ids, starts, sizes[bins]], names)
 
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLAN)
 

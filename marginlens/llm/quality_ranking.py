@@ -108,8 +108,9 @@ class QualityRanker:
         rows that share an id, the one with the least measures counts. Without any pair, all
         documents are equally strong and none is expected to lose.
         """
-        sample = tables.hashed_sample(preferences.select("winner", "loser").dropna(), max_preferences)
-        pairs = np.column_stack([side.to_numpy() for side in sample.toArrow().columns])
+        usable = preferences.select("winner", "loser").dropna()
+        sample = tables.hashed_sample(usable, max_preferences).toArrow()
+        pairs = np.column_stack([side.to_numpy() for side in sample.columns])
         ids, measures = _measures_of(docs, distinct(pairs.ravel()))
         winners, losers = ids.searchsorted(pairs[np.isin(pairs, ids).all(axis=1)]).T
         if not len(winners):

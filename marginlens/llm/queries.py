@@ -30,7 +30,7 @@ def stored_token_ids(
     store = TokenStore(spark, scratch.output_or_temporary(spark, output_dir))
     tokenizer = vocabulary.path_of(recipe.TOKENIZER_FILE, tokenizer_dir)
     store.write(tables.read(spark, data_dir, "documents"), tokenizer, recipe.END_ID)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

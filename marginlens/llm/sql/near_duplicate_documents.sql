@@ -12,9 +12,9 @@ words AS (
     FROM split
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five_words AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER run AS shingle
     FROM words
-    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW run AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n - 4, 1)
 ),
 sizes AS (

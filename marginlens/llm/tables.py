@@ -42,12 +42,8 @@ def labelled_sample(labels: DataFrame, size: int) -> DataFrame:
 
 
 def id_lookup(ids: DataFrame) -> DataFrame:
-    """Stores a narrow table for a join with texts, which then stay in place if it is small.
-
-    It is broadcast up to `MAX_BROADCAST_IDS` counted rows, and joined by a shuffle beyond.
-    """
-    stored = scratch.stage(ids)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
+    """A table of ids for a join with texts, broadcast up to `MAX_BROADCAST_IDS` counted rows."""
+    return scratch.lookup(ids, MAX_BROADCAST_IDS)
 
 
 def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marginlens.llm import batches
+from marginlens.operators.assembly import labelled
 from marginlens.sources import scratch
 
 _SIDES = ("left", "right")
@@ -31,7 +32,7 @@ def map_tiles(
     batches.ship_library(left.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    keys = left.select(group, F.lit("left").alias("side")).union(right.select(group, F.lit("right")))
+    keys = labelled("side", {"left": left.select(group), "right": right.select(group)})
     blocks = [F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(side) for side in _SIDES]
     large_groups = keys.groupBy(group).agg(F.struct(*blocks).alias("blocks"))
     large_groups = scratch.stage(large_groups.where("blocks.left > 1 OR blocks.right > 1"))

@@ -92,8 +92,8 @@ class TokenStore:
         """
         segments = self.segments()
         if between:
-            low, high = between
-            segments = segments.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
+            overlaps = (F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1])
+            segments = segments.where(overlaps)
         # One row per task that wrote the store.
         shards = F.broadcast(self.spark.read.parquet(f"{self.path}/shards"))
 
@@ -106,7 +106,9 @@ class TokenStore:
         return batches.map_batches(segments.join(shards, "shard"), documents, schema)
 
 
-def _ended_ids(encoder: BatchEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _ended_ids(
+    encoder: BatchEncoder, texts: pa.Array, end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
     ids, offsets = encoder.encode(texts, 2 * RUN_BYTES)
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 

@@ -131,7 +131,7 @@ def _text_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 def _evidence(sample: DataFrame, training: Training) -> tuple[FeatureSet, np.ndarray]:
     """The features that are markedly more frequent in toxic texts, and their values."""
-    toxic, other = sample.where("label = 1").select("text"), sample.where("label = 0").select("text")
+    toxic, other = (sample.where(F.col("label") == label).select("text") for label in (1, 0))
     candidates, in_toxic = _frequent_features(toxic, training)
     in_other = _text_counts(other, candidates)
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

@@ -68,7 +68,6 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
 
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    parts = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
-    return batches.with_computed(
-        pages.withColumns(parts), F.concat("host", "path"), decide, "rule string, verdict string"
-    )
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed, canonical = pages.withColumns({"host": host, "path": path}), F.concat("host", "path")
+    return batches.with_computed(parsed, canonical, decide, "rule string, verdict string")

@@ -34,7 +34,8 @@ def _vocabulary():
 
 def words(seed, count):
     chance = random.Random(seed)
-    return [chance.choice(SHORT_WORDS if chance.random() < 0.3 else _vocabulary()) for _ in range(count)]
+    pools = (SHORT_WORDS if chance.random() < 0.3 else _vocabulary() for _ in range(count))
+    return [*map(chance.choice, pools)]
 
 
 def prose(seed, count=120):

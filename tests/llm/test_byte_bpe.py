@@ -28,7 +28,7 @@ def whole(ranks_path):
     """The packed ids that tiktoken gives a text in one call."""
     lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 

@@ -13,8 +13,8 @@ def test_a_chain_a_hub_and_loops_merged_in_two_steps(spark):
     chain, hub = [*zip(nodes[:60], nodes[1:61])], [(nodes[70], node) for node in nodes[70:140]]
     links, components = chain + hub + hub, Components()
     for part in (links[::2], links[1::2], []):
-        ends = {name: pa.array([link[n] for link in part], pa.int64()) for n, name in enumerate("ab")}
-        components = components.merged(spark.createDataFrame(pa.table(ends)))
+        ends = [pa.array([link[end] for link in part], pa.int64()) for end in (0, 1)]
+        components = components.merged(spark.createDataFrame(pa.table(ends, ["a", "b"])))
     labelled = components.label(spark.range(150), "id", "component")
     assert column(labelled, "component", "id") == smallest_reachable(range(150), links)
 
@@ -25,6 +25,7 @@ def test_tiles_are_bounded_and_meet_each_pair_once(spark):
     def sizes(left, right):
         return [[len(left)], [len(right)]]
 
-    tiles = rows_of(map_tiles(rows.where("id < 800"), rows, "team", "id", 100, sizes, "l int, r int"))
+    left = rows.where("id < 800")
+    tiles = rows_of(map_tiles(left, rows, "team", "id", 100, sizes, "l int, r int"))
     assert sum(tile["l"] * tile["r"] for tile in tiles) == 600 * 600 + 200 * 10
     assert max(max(tile.values()) for tile in tiles) < 150

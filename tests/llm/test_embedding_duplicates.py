@@ -90,4 +90,5 @@ def test_unusable_vectors_null_ids_repeats_and_clashing_columns(spark):
 
 def test_no_vectors_or_a_single_one(spark):
     assert rows_of(group_near_vectors(embeddings(spark, []))) == []
-    assert pick(rows_of(group_near_vectors(embeddings(spark, [[2.0]]))), *RESULT) == [(0, 0, 0, True)]
+    alone = rows_of(group_near_vectors(embeddings(spark, [[2.0]])))
+    assert pick(alone, *RESULT) == [(0, 0, 0, True)]

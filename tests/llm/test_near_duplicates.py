@@ -76,7 +76,8 @@ def test_groups_equal_brute_force(spark, block_rows):
         edited(words(4, 30_000), 0, 0),
         edited(words(4, 30_000), 0, 200),
     ]
-    texts = [*map(" ".join, variants), *ODD_TEXTS * 2, prose(5), prose(5).upper(), "ONE", "a b", "b a"]
+    texts = [*map(" ".join, variants), *ODD_TEXTS * 2]
+    texts += [prose(5), prose(5).upper(), "ONE", "a b", "b a"]
     random.Random(0).shuffle(texts)
     grouped = group_near_copies(documents(spark, texts), block_rows=block_rows)
     assert pick(rows_of(grouped), *RESULT) == brute_force(texts)

@@ -48,8 +48,8 @@ def test_best_fit_equals_a_search_of_all_bins(sizes):
     rooms, expected = [], []
     for place, size in enumerate(sizes):
         if max(rooms, default=0) < size:
-            left = sum(sizes[place:])
-            rooms.append(min((c for c in COSTS if c >= size), key=lambda c: COSTS[c] / min(c, left)))
+            left, fitting = sum(sizes[place:]), [c for c in COSTS if c >= size]
+            rooms.append(min(fitting, key=lambda c: COSTS[c] / min(c, left)))
         expected.append(rooms.index(min(room for room in rooms if room >= size)))
         rooms[expected[-1]] -= size
     assert best_fit(sizes, COSTS)[0] == expected

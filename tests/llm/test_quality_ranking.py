@@ -1,5 +1,4 @@
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from marginlens.llm.quality_ranking import QualityRanker, preferences_from_labels, score
@@ -45,10 +44,11 @@ def test_graded_preferences_give_their_order(spark):
 
 
 def test_preferences_are_bounded_and_skip_unusable_labels(spark):
-    known = labels(spark, [*range(50), 50, 50, 51, 52, None], [0] * 10 + [1] * 40 + [0, 1, None, 7, 1])
+    ids = [*range(50), 50, 50, 51, 52, None]
+    known = labels(spark, ids, [0] * 10 + [1] * 40 + [0, 1, None, 7, 1])
     pairs = pick(rows_of(preferences_from_labels(known, opponents=3)), "winner", "loser")
     assert len(pairs) == 120 and all(10 <= winner < 50 and loser < 10 for winner, loser in pairs)
-    few = pa.table(preferences_from_labels(known, max_documents=20).toArrow())
+    few = preferences_from_labels(known, max_documents=20).toArrow()
     assert len({*few["winner"].to_pylist(), *few["loser"].to_pylist()}) == 20
 
 

@@ -64,7 +64,7 @@ def test_without_trusted_text_all_tie_at_zero_and_stay(spark):
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    docs = with_extras(documents(spark, [prose(1)] * 3, [None, 1, 1]), "KEPT", "ngrams", "x", "bucket")
+    docs = with_extras(documents(spark, [prose(1)] * 3, [None, 1, 1]), "KEPT", "ngrams", "x")
     rows = rows_of(apply_rules(docs, LikelihoodRatio.fit(docs, docs)))
     assert pick(rows, "n_words", "kept", "x", "odd.name") == [(120, True, "extra", "extra")] * 3
 

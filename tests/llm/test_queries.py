@@ -35,12 +35,14 @@ def test_query_matches_its_definition(spark, folder, name):
 def test_stored_ids_counts_and_packing_agree_with_the_library(spark, folder, library_ids):
     ids = {n: library_ids(text) for n, text in pick(table(folder, "documents"), "doc_id", "text")}
     starts = np.cumsum([0] + [len(each) + 1 for each in ids.values()])
-    assert pick(rows_of(queries.stored_token_ids(spark, folder)), "doc_id", "start", "ids_crc32") == [
+    stored = rows_of(queries.stored_token_ids(spark, folder))
+    assert pick(stored, "doc_id", "start", "ids_crc32") == [
         (n, start, zlib.crc32(np.array([*ids[n], 2], "<u4"))) for n, start in zip(ids, starts)
     ]
     counts = pick(rows_of(queries.token_counts(spark, folder)), "doc_id", "n_tokens", "over_limit")
     assert counts == [(n, len(each), len(each) > 512) for n, each in ids.items()]
-    assert sum(row["n_tokens"] for row in rows_of(queries.packed_sequences(spark, folder))) == starts[-1]
+    pieces = rows_of(queries.packed_sequences(spark, folder))
+    assert sum(piece["n_tokens"] for piece in pieces) == starts[-1]
 
 
 def test_every_text_survives_the_round_trip(spark, folder, tokenizer_path):
@@ -51,13 +53,17 @@ def test_every_text_survives_the_round_trip(spark, folder, tokenizer_path):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, least",
-    [(queries.quality_scores, "quality", 5, 0, 0.97), (queries.toxicity_scores, "toxic", 3, 1, 0.8)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.97),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.9),
+    ],
 )
 def test_held_out_accuracy_on_each_class(spark, data_dirs, query, label, folds, fold, least):
     scored = by("doc_id", rows_of(query(spark, data_dirs["sf0.1"])))
     for n, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(n).encode()) % folds == fold)
-    held_out = [row for row in table(data_dirs["sf0.1"], "labels") if scored[row["doc_id"]]["held_out"]]
+    labels = table(data_dirs["sf0.1"], "labels")
+    held_out = [row for row in labels if scored[row["doc_id"]]["held_out"]]
     for value in (0, 1):
         predicted = [scored[row["doc_id"]]["predicted"] for row in held_out if row[label] == value]
         assert predicted.count(value) >= least * len(predicted)

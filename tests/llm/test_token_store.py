@@ -67,7 +67,7 @@ def test_the_store_returns_every_document_in_id_order(spark, tmp_path, tokenizer
 
 
 def test_null_repeated_and_extreme_ids(spark, tmp_path, tokenizer_path, library_ids):
-    rows = [(None, "a"), (None, "b"), (-(2**63), "c"), (5, "d"), (5, "d"), (5, "e"), (2**63 - 1, "")]
+    rows = [*zip([None, None, -(2**63), 5, 5, 5, 2**63 - 1], "abcddef")]
     ids, texts = zip(*reversed(rows))
     store = TokenStore(spark, str(tmp_path))
     store.write(with_extras(documents(spark, texts, ids), "shard", "start"), tokenizer_path, 70_000)

@@ -51,7 +51,8 @@ def test_held_out_texts_are_told_apart_by_few_weights(spark, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     long = "the a of it " * 30_000
-    found = column(model.with_score(documents(spark, [long + INSULTS[0], long, *ODD_TEXTS])), "score")
+    docs = documents(spark, [long + INSULTS[0], long, *ODD_TEXTS])
+    found = column(model.with_score(docs), "score")
     assert found[0] >= 0.7 and all(0 <= score < 0.5 for score in found[1:])
 
 

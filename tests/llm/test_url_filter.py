@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from marginlens.llm.globs import MAX_STATES, GlobAutomaton
 from marginlens.llm.recipe import URL_RULES
 from marginlens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from tests.helpers import rows_of
+from tests.helpers import pick, rows_of
 from tests.llm.corpus import with_extras
 
 # All addresses here are made up for the test.
@@ -42,7 +42,7 @@ def matches(glob, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("abé/*?", max_size=9), max_size=40), st.lists(st.text("abé/", max_size=20)))
+@given(st.lists(st.text("abé/*?", max_size=9), max_size=40), st.lists(st.text("abé/")))
 def test_the_automaton_agrees_with_regular_expressions(globs, texts):
     expected = [next((n for n, glob in enumerate(globs) if matches(glob, t)), -1) for t in texts]
     assert GlobAutomaton(globs).first_match(pa.array(texts, pa.string())).tolist() == expected
@@ -73,9 +73,9 @@ def test_wildcards_ties_and_the_default(spark):
 
 
 def test_repeated_rows_and_clashing_columns(spark):
-    given_pages = with_extras(pages(spark, ["http://a.net/"] * 2), "host", "Path", "rule", "verdict")
-    rows = rows_of(judge_urls(given_pages, URL_RULES))
-    assert [(r["host"], r["verdict"], r["odd.name"]) for r in rows] == [("a.net", BLOCK, "extra")] * 2
+    twice = with_extras(pages(spark, ["http://a.net/"] * 2), "host", "Path", "rule", "verdict")
+    rows = rows_of(judge_urls(twice, URL_RULES))
+    assert pick(rows, "host", "verdict", "odd.name") == [("a.net", BLOCK, "extra")] * 2
 
 
 def test_no_pages_or_no_rules(spark):
