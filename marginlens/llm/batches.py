@@ -65,7 +65,8 @@ def map_batches(
 
 def balanced(values: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `batch_bytes` each, with nulls as empty. No value is cut."""
-    values = values.fill_null("") if values.null_count else values
+    if values.null_count:
+        values = (values.cast(pa.string()) if values.type == pa.null() else values).fill_null("")
     _, offsets = raw_bytes(values)
     for low, high in pairwise(run_bounds(offsets[:-1] // batch_bytes)):
         yield values[low:high]

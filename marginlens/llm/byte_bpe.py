@@ -2,7 +2,7 @@
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, which a trainer can map
 into memory as they are. Each operator adds columns and shuffles nothing. Repeated rows each get
-their result, and other columns pass through unless they are named like a result.
+their result, no rows give none, and other columns pass through unless named like a result.
 """
 
 import base64

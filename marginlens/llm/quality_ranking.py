@@ -128,8 +128,8 @@ class QualityRanker:
     def with_strength(self, docs: DataFrame) -> DataFrame:
         """Adds the `strength` of each whole `text`, without a shuffle.
 
-        A null or empty text has strength 0. Repeated rows each get theirs, and other columns pass
-        through unless they are named `strength`.
+        A null or empty text has strength 0. Repeated rows each get theirs, and no rows give none.
+        Other columns pass through unless they are named `strength`.
         """
 
         def strength(texts: pa.Array) -> batches.Columns:

@@ -93,7 +93,8 @@ def apply_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Limits = Limits
     kept                 not `base_failed`, and `log_ratio` reaches the limit; a tie is kept
 
     A null or empty text measures 0 throughout and fails. The work grows as n log n with a text's
-    length. Repeated rows are each judged. Other columns pass through unless named like a result.
+    length. Repeated rows are each judged, and no rows give none. Other columns pass through unless
+    they are named like a result.
     """
     text = _text()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginlens.sources import scratch
 from marginlens.sources.tables import table_path
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +23,10 @@ def enclosed(docs: DataFrame) -> DataFrame:
 
 def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` of some narrow rows, the same ones however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    # Only rows that can be among the lowest draws go on, rather than `size` from every task.
+    ample = rows.where(draw <= (2 * size + 100) / max(rows.count(), 1))
+    return ample.orderBy(draw, *rows.columns).limit(size)
 
 
 def labelled_sample(labels: DataFrame, size: int) -> DataFrame:

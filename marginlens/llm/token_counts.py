@@ -18,7 +18,8 @@ def with_token_counts(
     text count as the library counts them. Nothing is shuffled.
 
     Null and empty texts have no tokens. Invalid UTF-8 is counted as replacement characters.
-    Repeated rows each get their counts. Other columns pass through, unless named like a result.
+    Repeated rows each get their counts, and no rows give none. Other columns pass through, unless
+    they are named like a result.
     """
     file = vocabulary.broadcast_file(docs.sparkSession, tokenizer_path)
 

@@ -101,7 +101,7 @@ class ToxicityModel:
         """Adds `score`, the probability that the whole `text` is toxic, without a shuffle.
 
         A null or empty text scores like any other without a known feature. Repeated rows each get
-        their score, and other columns pass through unless they are named `score`.
+        their score, no rows give none, and other columns pass through unless named `score`.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         return batches.with_computed(

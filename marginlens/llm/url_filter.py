@@ -53,8 +53,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     The longest fitting rule wins; among equally long ones a block, then the first by name. Without
     a fitting rule, `rule` is null and the verdict is `default`. URLs may be of any length.
 
-    Nothing is shuffled. Repeated rows are each judged, and other columns pass through unless
-    they are named like a result.
+    Nothing is shuffled. Repeated rows are each judged, and no rows give none. Other columns pass
+    through unless they are named like a result.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     owners = [rule for rule in ranked for _ in rule.globs()]
