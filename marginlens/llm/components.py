@@ -8,6 +8,7 @@ links. Hubs are only ever aggregated, or joined from stored tables where Spark c
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,22 @@ class Components:
         return type(self)(scratch.stage(step.roots.unionByName(moved)))
 
 
+def smallest_reachable(is_link: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
+    """For the rows and then the columns of a matrix of links, the smallest id each reaches."""
+    row_anchors, column_anchors = row_ids.copy(), column_ids.copy()
+    waiting = is_link.any(axis=1)
+    while waiting.any():
+        frontier = np.arange(len(row_ids)) == waiting.argmax()
+        rows, columns = frontier.copy(), np.zeros(len(column_ids), bool)
+        while frontier.any():
+            reached = is_link[frontier].any(axis=0) & ~columns
+            frontier = is_link[:, reached].any(axis=1) & ~rows
+            rows, columns = rows | frontier, columns | reached
+        row_anchors[rows] = column_anchors[columns] = min(*row_ids[rows], *column_ids[columns])
+        waiting &= ~rows
+    return np.concatenate([row_anchors, column_anchors])
+
+
 def _flattened(forest: DataFrame) -> DataFrame:
     """Points each `node` at the top of its tree, halving the depth with each pass."""
     forest = scratch.stage(forest)

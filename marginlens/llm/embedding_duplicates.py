@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import batches, tables, tiles
-from marginlens.llm.components import Components
+from marginlens.llm.components import Components, smallest_reachable
 from marginlens.llm.multi_index import MultiIndex, unit_rows
 from marginlens.sources import scratch
 
@@ -167,9 +167,10 @@ def _recall(findings: DataFrame, expected: DataFrame) -> float:
 
 def _findings(points: DataFrame, index: MultiIndex, search: Search) -> DataFrame:
     routed = scratch.stage(_routed(points.drop("key"), index))
+    cell, cells = F.col("cell"), F.array_union("searched", F.array("home"))
+    sides = {"is_left": F.array_contains("searched", cell), "is_right": cell == F.col("home")}
     compared = tiles.map_tiles(
-        routed.withColumn("cell", F.explode("searched")).drop("searched"),
-        routed.withColumnRenamed("home", "cell"),
+        routed.withColumn("cell", F.explode(cells)).withColumns(sides),
         "cell",
         "point",
         search.block_rows,
@@ -212,7 +213,8 @@ def _tile_findings(
     of_visitors = np.einsum("vm,m->v", is_link, member_copies)
     of_members = np.einsum("vm,v->m", is_link, visitor_copies)
     links, ids = np.concatenate([of_visitors, of_members]), both("vec_id")
-    columns = np.concatenate(both("point")), np.concatenate(ids), links, _anchors(is_link, *ids)
+    anchors = smallest_reachable(is_link, *ids)
+    columns = np.concatenate(both("point")), np.concatenate(ids), links, anchors
     return [column[links > 0] for column in columns]
 
 
@@ -225,19 +227,3 @@ def _visits_back(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarra
     visits = np.zeros((len(homes), len(members)), bool)
     visits[homes.searchsorted(cells[is_home]), searchers[is_home]] = True
     return visits[home_of]
-
-
-def _anchors(is_link: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
-    """For the rows and then the columns of a matrix of links, the smallest id each reaches."""
-    row_anchors, column_anchors = row_ids.copy(), column_ids.copy()
-    waiting = is_link.any(axis=1)
-    while waiting.any():
-        frontier = np.arange(len(row_ids)) == waiting.argmax()
-        rows, columns = frontier.copy(), np.zeros(len(column_ids), bool)
-        while frontier.any():
-            reached = is_link[frontier].any(axis=0) & ~columns
-            frontier = is_link[:, reached].any(axis=1) & ~rows
-            rows, columns = rows | frontier, columns | reached
-        row_anchors[rows] = column_anchors[columns] = min(*row_ids[rows], *column_ids[columns])
-        waiting &= ~rows
-    return np.concatenate([row_anchors, column_anchors])

@@ -6,11 +6,13 @@ components, so cheap links are made first and only what is still apart is compar
 1. Equal shingle sets collapse into one representative.
 2. Each member of a bucket is tried against the bucket's shortest text. That joins most near
    copies, however many there are, with one comparison each.
-3. Where a bucket still spans several components, those outside its largest one meet all members
-   in tiles of sketches. The most similar partner of each is tried first, then all the others.
+3. Where a bucket still spans several components, those outside its largest one meet its members in
+   tiles of sketches. Close sketches join components into *neighbourhoods*.
+4. Within each neighbourhood the same is done with the full sets. They travel once per document
+   rather than once per pair or band, and a tile returns only the links that its components need.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import batches, odd_sketch, tables, tiles
-from marginlens.llm.components import Components
+from marginlens.llm.components import Components, smallest_reachable
 from marginlens.llm.odd_sketch import Sketcher
 from marginlens.sources import scratch
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
+
+# A full set counts as one more row of a block for each this many shingles.
+_SHINGLES_PER_ROW = 4096
+
+_Test = Callable[[pa.RecordBatch, pa.RecordBatch, Sketcher], np.ndarray]
 
 
 def group_near_copies(
@@ -91,7 +98,11 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
 
 
 class _BucketSearch:
-    """Links the documents that share a bucket. Links are rows of two ids, `a` and `b`."""
+    """Links the documents that share a bucket.
+
+    Links are rows of two ids, `a` and `b`. A *team* is a bucket or a neighbourhood, and its
+    *outsiders* are the members that are not in its largest component.
+    """
 
     def __init__(self, texts: DataFrame, originals: DataFrame, sketcher: Sketcher, block_rows: int):
         self.sketcher, self.block_rows = sketcher, block_rows
@@ -108,17 +119,19 @@ class _BucketSearch:
         self.profiles = scratch.stage(self._profiles(texts.join(involved, "doc_id", "left_semi")))
 
     def components(self, known_links: DataFrame) -> Components:
-        to_pivots = self.members.where("doc_id <> pivot").selectExpr("doc_id AS a", "pivot AS b")
-        first_links = self._confirmed(self._verified(to_pivots.distinct()))
+        others = self.members.where("doc_id <> pivot")
+        to_pivots = others.selectExpr("doc_id AS a", "pivot AS b").distinct()
+        first_links = self._confirmed(self._verified(to_pivots))
         components = Components().merged(first_links.union(known_links.select("a", "b")))
-        for nearest_only in (True, False):
-            pairs = scratch.stage(self._pairs_across(components, nearest_only))
-            most_partners = pairs.agg(F.max("partners")).first()[0]
-            if most_partners:
-                components = components.merged(self._confirmed(pairs.select("a", "b").distinct()))
-            if most_partners in (None, 1):
-                break
-        return components
+
+        in_buckets = others.selectExpr("doc_id", "bucket AS team")
+        unsettled = self._unsettled(components.label(in_buckets, "doc_id", "component"))
+        near = Components().merged(self._links_within(unsettled, _are_close, with_sets=False))
+        if near.roots is None:
+            return components
+        compared = unsettled.select("doc_id", "component").distinct()
+        unsettled = self._unsettled(near.label(compared, "component", "team"))
+        return components.merged(self._links_within(unsettled, _are_similar, with_sets=True))
 
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Full sets are larger than the texts, so only documents that share a bucket store one."""
@@ -160,39 +173,40 @@ class _BucketSearch:
     def _pct(self) -> Column:
         return F.lit(self.sketcher.min_similarity_pct)
 
-    def _pairs_across(self, components: Components, nearest_only: bool) -> DataFrame:
-        """Verified pairs of bucket mates from different components, and how many `partners` fit."""
-        placed = components.label(self.members.drop("pivot"), "doc_id", "component")
-        unsettled = self._without_hopeless(self._unsettled(placed))
-        rows = unsettled.drop("outsiders")
+    def _links_within(self, unsettled: DataFrame, test: _Test, with_sets: bool) -> DataFrame:
+        """Enough links to join all components of a team that have a pair which passes `test`."""
         sketcher = self.sketcher
-        return tiles.map_tiles(
-            rows.where("component <> largest"),
-            rows,
-            "bucket",
-            "doc_id",
-            self.block_rows,
-            lambda outsiders, members: _close_pairs(outsiders, members, sketcher, nearest_only),
-            "a long, b long, partners long",
-        )
+
+        def links(outsiders: pa.RecordBatch, members: pa.RecordBatch) -> batches.Columns:
+            ids = [side["component"].to_numpy() for side in (outsiders, members)]
+            passes = test(outsiders, members, sketcher)
+            own, reached = np.concatenate(ids), smallest_reachable(passes, *ids)
+            return [own[own != reached], reached[own != reached]]
+
+        profiles = self.profiles if with_sets else self.profiles.drop("shingles")
+        rows = unsettled.join(profiles, "doc_id").withColumn("is_right", F.lit(True))
+        weight = 1 + F.col("n_shingles") / _SHINGLES_PER_ROW if with_sets else 1
+        schema = "a long, b long"
+        return tiles.map_tiles(rows, "team", "doc_id", self.block_rows, links, schema, weight)
 
     def _unsettled(self, placed: DataFrame) -> DataFrame:
-        """The members, with their sketches, of the buckets that span several components."""
-        split_buckets = (
-            placed.groupBy("bucket", "component")
+        """The rows of each `team` that spans several components, its outsiders marked `is_left`."""
+        split_teams = (
+            placed.groupBy("team", "component")
             .count()
-            .groupBy("bucket")
+            .groupBy("team")
             .agg(
                 F.max_by("component", "count").alias("largest"),
                 (F.sum("count") - F.max("count")).alias("outsiders"),
             )
             .where("outsiders > 0")
         )
-        unsettled = placed.join(tables.id_lookup(split_buckets), "bucket")
-        return scratch.stage(unsettled.join(self.profiles.drop("shingles"), "doc_id"))
+        unsettled = placed.join(tables.id_lookup(split_teams), "team")
+        marked = unsettled.withColumn("is_left", F.col("component") != F.col("largest"))
+        return self._without_hopeless(scratch.stage(marked)).drop("largest", "outsiders")
 
     def _without_hopeless(self, unsettled: DataFrame) -> DataFrame:
-        """Thins out buckets that boilerplate has filled with unrelated texts, losing no link.
+        """Thins out teams that boilerplate has filled with unrelated texts, losing no link.
 
         A document can link to another component only if enough of its shingles occur in other
         components at all. That takes a count per shingle to tell, not a comparison per pair.
@@ -215,26 +229,32 @@ class _BucketSearch:
         return scratch.stage(unsettled.where(~is_crowded).unionByName(thinned))
 
 
-def _close_pairs(
-    outsiders: pa.RecordBatch, members: pa.RecordBatch, sketcher: Sketcher, nearest_only: bool
-) -> batches.Columns:
-    """The pairs of one tile that neither their sizes nor their odd sketches rule out."""
+def _are_close(left: pa.RecordBatch, right: pa.RecordBatch, sketcher: Sketcher) -> np.ndarray:
+    """Which pairs from different components neither their sizes nor their sketches rule out."""
 
     def crossed(name: str) -> tuple[np.ndarray, np.ndarray]:
-        return outsiders[name].to_numpy()[:, None], members[name].to_numpy()
+        return left[name].to_numpy()[:, None], right[name].to_numpy()
 
-    sketches = [batches.matrix(side["sketch"]) for side in (outsiders, members)]
-    differing, sizes = odd_sketch.differing_bits(*sketches), crossed("n_shingles")
-    is_close = (
-        (differing <= sketcher.max_differing_bits)
+    sketches = [batches.matrix(side["sketch"]) for side in (left, right)]
+    sizes = crossed("n_shingles")
+    return (
+        (odd_sketch.differing_bits(*sketches) <= sketcher.max_differing_bits)
         & (100 * np.minimum(*sizes) >= sketcher.min_similarity_pct * np.maximum(*sizes))
         & np.not_equal(*crossed("component"))
     )
-    partners = is_close.sum(axis=1)
-    if nearest_only:
-        rows = np.flatnonzero(partners)
-        columns = np.where(is_close, differing, np.iinfo(differing.dtype).max)[rows].argmin(axis=1)
-    else:
-        rows, columns = np.nonzero(is_close)
-    ends = outsiders["doc_id"].to_numpy()[rows], members["doc_id"].to_numpy()[columns]
-    return [np.maximum(*ends), np.minimum(*ends), partners[rows]]
+
+
+def _are_similar(left: pa.RecordBatch, right: pa.RecordBatch, sketcher: Sketcher) -> np.ndarray:
+    """Which of the close pairs have full sets that are similar enough."""
+    passes, pct = _are_close(left, right, sketcher), sketcher.min_similarity_pct
+    sizes, hashes = right["n_shingles"].to_numpy(), right["shingles"].flatten().to_numpy()
+    known, numbers = np.unique(hashes, return_inverse=True)
+    right_sets = np.split(numbers, batches.offsets_of(sizes)[1:-1])
+    for row in np.flatnonzero(passes.any(axis=1)):
+        own, partners = left["shingles"][row].values.to_numpy(), np.flatnonzero(passes[row])
+        places = np.minimum(known.searchsorted(own), len(known) - 1)
+        is_own = np.zeros(len(known), bool)
+        is_own[places[known[places] == own]] = True
+        common = np.array([np.count_nonzero(is_own[right_sets[other]]) for other in partners])
+        passes[row, partners] = 100 * common >= pct * (len(own) + sizes[partners] - common)
+    return passes

@@ -1,61 +1,68 @@
 """Compares two sets of rows group by group, in tasks of bounded size however large a group is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from marginlens.llm import batches
-from marginlens.operators.assembly import labelled
 from marginlens.sources import scratch
 
-_SIDES = ("left", "right")
-
 
 def map_tiles(
-    left: DataFrame,
-    right: DataFrame,
+    rows: DataFrame,
     group: str,
     row_id: str,
     block_rows: int,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], batches.Columns],
     schema: str,
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """Calls `compare` so that each left row meets each right row of its `group` exactly once.
+    """Calls `compare` so that each `is_left` row meets each `is_right` row of its `group` once.
 
-    Both sides of a group are cut into blocks of about `block_rows` by a hash of `row_id`. A *tile*
-    is one block of each side, and tiles are spread over the cluster. Both tables are read twice.
+    A row may be on both sides, and counts as `weight` rows. Each side of a group is cut into blocks
+    of about `block_rows` by a hash of `row_id`. A *tile* is one block of each side, and tiles are
+    spread over the cluster. `rows` is read twice, so it should be stored.
     """
-    batches.ship_library(left.sparkSession)
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    keys = labelled("side", {"left": left.select(group), "right": right.select(group)})
-    blocks = [F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(side) for side in _SIDES]
-    large_groups = keys.groupBy(group).agg(F.struct(*blocks).alias("blocks"))
-    large_groups = scratch.stage(large_groups.where("blocks.left > 1 OR blocks.right > 1"))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        tiled = (
-            rows.join(large_groups, group, "left")
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(row_id), _block_count(own)))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), _block_count(other) - 1)))
-        )
-        # Fresh columns, since both sides may come from one table.
-        fresh = tiled.toDF(*tiled.columns).drop("blocks")
-        return fresh.groupBy(group, "left_block", "right_block")
-
-    def compared(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        if not len(left_rows) or not len(right_rows):
-            return layout.empty_table()
-        sides = (rows.combine_chunks().to_batches()[0] for rows in (left_rows, right_rows))
-        return pa.table(list(compare(*sides)), schema=layout)
-
-    tiles = dealt(left, "left", "right").cogroup(dealt(right, "right", "left"))
-    return tiles.applyInArrow(compared, schema)
-
-
-def _block_count(side: str) -> Column:
-    return F.greatest(F.col("blocks")[side], F.lit(1))
+    blocks = [
+        F.ceil(F.sum(F.when(F.col(f"is_{side}"), weight)) / block_rows).alias(f"{side}_blocks")
+        for side in ("left", "right")
+    ]
+    large_groups = rows.groupBy(group).agg(*blocks).where("left_blocks > 1 OR right_blocks > 1")
+    height, width = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in ("left", "right"))
+    row, column = (F.pmod(F.xxhash64(row_id), count) for count in (height, width))
+    first, last = row * width, (row + 1) * width - 1
+    across, down = F.sequence(first, last), F.sequence(column, height * width - 1, width)
+    own_tiles = F.array_union(
+        F.when(F.col("is_left"), across).otherwise(F.array()),
+        F.when(F.col("is_right"), down).otherwise(F.array()),
+    )
+    dealt = (
+        rows.join(scratch.stage(large_groups), group, "left")
+        .withColumn("tile", F.explode(own_tiles))
+        .withColumn("is_left", F.col("is_left") & F.col("tile").between(first, last))
+        .withColumn("is_right", F.col("is_right") & (F.col("tile") % width == column))
+        .select(*rows.columns, "tile")
+        .repartition(group, "tile")
+        .sortWithinPartitions(group, "tile")
+    )
+
+    def compared(sorted_rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        for _, parts in groupby(_runs(sorted_rows, group, "tile"), itemgetter(0)):
+            tile = pa.concat_batches([part for _, part in parts])
+            left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
+            if len(left) and len(right) and len((found := compare(left, right))[0]):
+                yield found
+
+    return batches.map_batches(dealt, compared, schema)
+
+
+def _runs(rows: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The key and the rows of each run of equal keys within a batch."""
+    for batch in rows:
+        keys = [batch[name].to_numpy() for name in names]
+        for low, high in pairwise(batches.run_bounds(*keys)):
+            yield [key[low] for key in keys], batch[low:high]

@@ -25,7 +25,7 @@ def test_tiles_are_bounded_and_meet_each_pair_once(spark):
     def sizes(left, right):
         return [[len(left)], [len(right)]]
 
-    left = rows.where("id < 800")
-    tiles = rows_of(map_tiles(left, rows, "team", "id", 100, sizes, "l int, r int"))
-    assert sum(tile["l"] * tile["r"] for tile in tiles) == 600 * 600 + 200 * 10
+    sided = rows.selectExpr("*", "id < 800 AS is_left", "id >= 100 AS is_right")
+    tiles = rows_of(map_tiles(sided, "team", "id", 100, sizes, "l int, r int"))
+    assert sum(tile["l"] * tile["r"] for tile in tiles) == 600 * 500 + 200 * 10
     assert max(max(tile.values()) for tile in tiles) < 150
