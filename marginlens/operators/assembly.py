@@ -17,11 +17,6 @@ def labelled(name: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return stack(part.select(F.lit(label).alias(name), "*") for label, part in parts.items())
 
 
-def negated(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """The rows with the signs of their measures reversed, to take them out of a sum."""
-    return rows.withColumns({name: -F.col(name) for name in measures})
-
-
 def side_by_side(*totals: DataFrame) -> DataFrame:
     """One row with the columns of several one-row aggregates."""
     stacked = stack(totals)

@@ -6,6 +6,7 @@ that session's campaign and date.
 
 from collections.abc import Sequence
 from decimal import Decimal
+from itertools import chain, zip_longest
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,8 +85,10 @@ def crowding_users(
     """Users who crowd the session fact, where a hot session takes its visitor along."""
     if not hot_sessions:
         return hot_users
-    owners = sessions.where(F.col("session_id").isin(*hot_sessions)).select("user_id")
-    return sorted({*hot_users, *(row.user_id for row in owners.collect())})
+    hot = sessions.where(F.col("session_id").isin(*hot_sessions))
+    owners = map(dict(hot.select("session_id", "user_id").collect()).get, hot_sessions)
+    hottest_first = chain.from_iterable(zip_longest(hot_users, owners))
+    return [user for user in dict.fromkeys(hottest_first) if user is not None]
 
 
 def session_fact(

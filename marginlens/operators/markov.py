@@ -14,9 +14,6 @@ from marginlens.operators.facts import with_channel
 from marginlens.operators.timeline import UNCROWDED, Crowding, Timeline
 from marginlens.sources import scratch
 
-# The channels are the states from 1 on.
-_CONVERSION = 0
-
 
 def journey_steps(outcomes: DataFrame, crowding: Crowding = UNCROWDED) -> DataFrame:
     """Visits and conversions per channel and preceding `source`, null at a journey's start."""
@@ -49,19 +46,13 @@ def removal_effects(steps: DataFrame, block_states: int = matrices.BLOCK_STATES)
     origins = states.selectExpr("channel AS source", "state AS origin", "touch_count")
     onward = steps.join(origins, "source").join(states.select("channel", "state"), "channel")
     moves = onward.select("origin", "state", ratio("visits", "touch_count")).union(
-        states.select("state", F.lit(_CONVERSION), ratio("conversions", "touch_count"))
+        states.select("state", F.lit(matrices.GOAL), ratio("conversions", "touch_count"))
     )
     moves = moves.toDF("source", "target", "chance")
-    converts = F.col("target") == _CONVERSION
-    # The chance of converting from a channel, per visit that a journey which reaches it pays it.
-    per_touch = ratio(*(F.sum(F.when(kind, F.col("visits"))) for kind in (converts, ~converts)))
+    visits = matrices.expected_visits(moves, channels + 1, block_states)
+    journeys_reaching = ratio("touch_count", "to_itself")
     losses = scratch.checkpoint(
-        matrices.expected_visits(moves, channels + 1, block_states)
-        .where(converts | (F.col("target") == F.col("source")))
-        .groupBy(F.col("source").alias("state"))
-        .agg(per_touch.alias("per_touch"))
-        .join(states, "state")
-        .withColumn("lost", F.col("touch_count") * F.col("per_touch"))
+        states.join(visits, "state").withColumn("lost", journeys_reaching * F.col("to_goal"))
     )
     all_lost = F.lit(losses.agg(total("lost")).first()[0])
     return losses.select(

@@ -1,5 +1,7 @@
 """The fundamental matrix of an absorbing Markov chain of any size, computed in blocks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,41 +10,52 @@ from pyspark.sql import functions as F
 from marginlens.sources import scratch
 
 BLOCK_STATES = 1024
+GOAL = 0
+
+_BLOCK = "i long, j long, cells binary"
 
 
 def expected_visits(moves: DataFrame, states: int, block_states: int = BLOCK_STATES) -> DataFrame:
-    """`source, target, visits`: the inverse of `I - Q`, for the `source, target, chance` of `Q`.
+    """`state, to_itself, to_goal`: the visits that a walk from a state pays to it and to `GOAL`.
 
-    States are numbered from 0, and the chain can be left from each. Gauss-Jordan elimination takes
-    one step per `block_states` states, and no task holds more than four blocks.
+    `moves` has the `source, target, chance` of a matrix `Q` over states numbered from 0, from each
+    of which the chain can end. Gauss-Jordan elimination inverts `I - Q` in one step per
+    `block_states` states, and a task holds at most four blocks at a time.
     """
     size = min(states, block_states)
     blocks = -(-states // size)
-    layout = "i int, j int, row int, cells array<double>"
 
     # The helpers are nested so that they travel to executors where the library is not installed.
-    def as_rows(i: int, j: int, block: np.ndarray) -> pa.Table:
-        cells = pa.ListArray.from_arrays(np.arange(size + 1) * size, block.ravel())
-        numbers = np.array([[i] * size, [j] * size, range(size)], np.int32)
-        return pa.table([*numbers, cells], ["i", "j", "row", "cells"])
+    def packed(i: int, j: int, block: np.ndarray) -> pa.Table:
+        return pa.table({"i": [i], "j": [j], "cells": [block.tobytes()]})
+
+    def unpacked(row: dict) -> np.ndarray:
+        return np.frombuffer(row["cells"]).reshape(size, size)
 
     def laid_out(key: tuple, entries: pa.Table) -> pa.Table:
         i, j = (number.as_py() for number in key)
         block, entries = np.eye(size) * (i == j), entries.drop_null()
         source, target, chance = (entries[n].to_numpy() for n in ("source", "target", "chance"))
         block[source % size, target % size] -= chance
-        return as_rows(i, j, block)
+        return packed(i, j, block)
 
     def eliminated(key: tuple, rows: pa.Table) -> pa.Table:
         pivot, i, j = (number.as_py() for number in key)
-        rows = rows.sort_by([(name, "ascending") for name in ("i", "j", "row")])
-        cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
-        block = dict(zip(zip(*(rows[name].to_pylist()[::size] for name in "ij")), cells))
+        block = {(row["i"], row["j"]): unpacked(row) for row in rows.to_pylist()}
         pivot_row = np.eye(size) if j == pivot else block[pivot, j]
         scaled = np.linalg.solve(block[pivot, pivot], pivot_row)
         if i == pivot:
-            return as_rows(i, j, scaled)
-        return as_rows(i, j, block[i, j] * (j != pivot) - block[i, pivot] @ scaled)
+            return packed(i, j, scaled)
+        return packed(i, j, block[i, j] * (j != pivot) - block[i, pivot] @ scaled)
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            visits = {
+                "state": row["i"] * size + np.arange(size),
+                "to_itself": unpacked(row).diagonal() * (row["j"] == row["i"]),
+                "to_goal": unpacked(row)[:, GOAL] * (row["j"] == 0),
+            }
+            yield pa.record_batch(visits)
 
     def needed_by(axis: str, pivot: int) -> Column:
         every = F.sequence(F.lit(0), F.lit(blocks - 1))
@@ -51,12 +64,16 @@ def expected_visits(moves: DataFrame, states: int, block_states: int = BLOCK_STA
     grid = moves.sparkSession.range(blocks**2).selectExpr(f"id DIV {blocks} i", f"id % {blocks} j")
     entries = moves.selectExpr(f"source DIV {size} i", f"target DIV {size} j", "*")
     entries = entries.unionByName(grid, allowMissingColumns=True)
-    matrix = entries.groupBy("i", "j").applyInArrow(laid_out, layout)
+    matrix = entries.groupBy("i", "j").applyInArrow(laid_out, _BLOCK)
     for pivot in range(blocks):
         copies = matrix.withColumn("to_i", needed_by("i", pivot))
         copies = copies.withColumn("to_j", needed_by("j", pivot)).withColumn("pivot", F.lit(pivot))
         per_block = copies.groupBy("pivot", "to_i", "to_j")
-        matrix = scratch.stage(per_block.applyInArrow(eliminated, layout))
-    return matrix.select("*", F.posexplode("cells")).selectExpr(
-        f"i * {size} + row AS source", f"j * {size} + pos AS target", "col AS visits"
+        matrix = scratch.checkpoint(per_block.applyInArrow(eliminated, _BLOCK))
+    return (
+        matrix.where("j IN (0, i)")
+        .mapInArrow(picked, "state long, to_itself double, to_goal double")
+        .where(F.col("state") < states)
+        .groupBy("state")
+        .agg(F.sum("to_itself").alias("to_itself"), F.sum("to_goal").alias("to_goal"))
     )

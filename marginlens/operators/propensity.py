@@ -7,13 +7,13 @@ hashed into a model of fixed size.
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.numbers import double, flag, ratio
+from marginlens.functions.numbers import double, flag, ratio, total
 from marginlens.operators.regression import TRAIN_FRACTION, time_split
 from marginlens.sources import scratch
 
@@ -80,8 +80,26 @@ def with_scores(cells: DataFrame) -> DataFrame:
     # MLlib weighs the penalty against the mean loss, so it is divided by the sessions.
     penalty = SLOTS_PER_VALUE / (PRIOR_DEVIATION**2 * sessions)
     learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
-    predicted = learner.fit(examples).transform(hashed)
-    return predicted.select(*cells.columns, vector_to_array("probability")[1].alias("score"))
+    return _scored(hashed.drop("tokens"), learner.fit(examples))
+
+
+def _scored(hashed: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Replaces `features` by `score`, through a join with the weights of the slots.
+
+    The model's own `transform` fails to serialise in a session that has ever observed metrics.
+    """
+    weights, vector = model.coefficients.toArray(), F.unwrap_udt("features")
+    used = pa.table({"slot": weights.nonzero()[0], "weight": weights[weights != 0]})
+    slots = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("slot", "times")
+    # Summed as decimals, so that equal features give exactly equal scores.
+    effects = (F.col("weight") * F.col("times")).cast("decimal(24,18)")
+    log_odds = model.intercept + double(total(effects))
+    return (
+        hashed.select("*", slots)
+        .join(hashed.sparkSession.createDataFrame(used), "slot", "left")
+        .groupBy(*hashed.drop("features").columns)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
+    )
 
 
 def log_loss(scored_cells: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ SATURATION_MULTIPLES = (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 4.0, 16.0)
 MAX_HAIRCUT_SPREAD = 0.25
 
 _PARAMETERS_PER_CURVE = 3
+_CRITICAL = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
 _SCHEMA = """channel string, carry_over double, half_saturation_spend double,
     max_daily_revenue double, daily_spend double, average_roas double, marginal_roas double,
     proposed_daily_spend double, haircut double, haircut_low double, haircut_high double,
@@ -71,9 +72,11 @@ def fit_curves(frame: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     usual_spend = {name: max(linear.moments.mean(name), 0.0) for name in spend_columns(frame)}
     responses = _candidate_responses(linear.frame, usual_spend)
     candidates = [name for name in responses.columns if name not in ("date", "split")]
-    moments = least_squares.moments(responses.where("split = 'train'"), candidates)
+    training = responses.where("split = 'train'")
+    moments = least_squares.moments(training, candidates)
     varying = [name for name in usual_spend if linear.moments.variance(name) and usual_spend[name]]
-    choice = _improved(moments, {}, varying)
+    while flukes := _flukes(training, choice := _improved(moments, {}, varying)):
+        varying = [name for name in varying if name not in flukes]
     model = SpendModel(responses.select("date", "split", TARGET, *_terms(choice)), _terms(choice))
 
     errors = {"test_rmse": model.test_rmse(), "linear_test_rmse": linear.test_rmse()}
@@ -184,11 +187,26 @@ def _improved(moments: least_squares.Moments, start: _Choice, free: list[str]) -
     return best
 
 
+def _flukes(days: DataFrame, choice: _Choice) -> set[str]:
+    """The channels whose effect fails on the odd or the even days alone, as a freak day's does."""
+    flukes = set()
+    for parity in (0, 1) if choice else ():
+        half = days.where(F.col("trend") % 2 == parity)
+        fit = least_squares.moments(half, [*_terms(choice), TARGET]).fit(TARGET, _terms(choice))
+        variances = fit.residual_variance * fit.inverse_gram.diagonal()
+        errors = dict(zip(fit.coefficients, variances**0.5))
+        for spend, shape_no in choice.items():
+            term = _term(spend, shape_no)
+            if term not in errors or fit.coefficients[term] <= _CRITICAL * errors[term]:
+                flukes.add(spend)
+    return flukes
+
+
 def _plausible_multiples(
     moments: least_squares.Moments, best: _Choice, spend: str
 ) -> tuple[float, float]:
     """The profile-likelihood interval of a half saturation, out to the first rejected multiples."""
-    limit = _cost(moments, best) + NormalDist().inv_cdf((1 + CONFIDENCE) / 2) ** 2
+    limit = _cost(moments, best) + _CRITICAL**2
     others = [name for name in best if name != spend]
 
     def fits(multiple: float) -> bool:

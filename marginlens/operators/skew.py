@@ -1,8 +1,8 @@
 """Finds keys that would overload one task, and joins around them.
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle. Most
-joins here have an aggregate on one side, so hot keys are salted explicitly. The list of hot keys
-decides only how work is laid out; results are the same whatever it holds.
+joins here have an aggregate on one side, so hot keys are salted explicitly. The list of hot keys,
+hottest first, decides only how work is laid out; results are the same whatever it holds.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 10_000
 
 _SALT = "_salt"
 _SIGHTINGS_PER_HOT_KEY = 500
+_RANKS_PER_TIER = 4
 
 
 def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
@@ -33,14 +34,24 @@ def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
 
 
 def piece_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is cut: several per partition, to even out collisions."""
+    """The pieces of the very hottest keys: several per partition, to even out collisions."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _with_salt(rows: DataFrame, is_hot: Column, spread_by: Sequence[str]) -> DataFrame:
+def _pieces(rows: DataFrame, key: str, hot: Sequence[str]) -> Column:
+    """Into how many pieces each key is cut. The n-th hottest has at most `1 / n` of the rows."""
+    pieces, first = [], 0
+    while first < len(hot):
+        last = _RANKS_PER_TIER * max(first, 1)
+        needed = -(-piece_count(rows) // max(first, 1))
+        pieces.append(F.when(F.col(key).isin(*hot[first:last]), needed))
+        first = last
+    return F.coalesce(*pieces, F.lit(1))
+
+
+def _with_salt(rows: DataFrame, pieces: Column, spread_by: Sequence[str]) -> DataFrame:
     # A hash rather than a random number: a task that is run again must route rows the same way.
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(piece_count(rows))).cast("int")
-    return rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), pieces).cast("int"))
 
 
 def join_lookup(
@@ -57,10 +68,9 @@ def join_lookup(
     """
     if not hot:
         return rows.join(lookup, list(on), how)
-    is_hot = F.col(on[0]).isin(*hot)
-    salts = F.sequence(F.lit(0), F.when(is_hot, piece_count(rows) - 1).otherwise(0))
-    copies = lookup.withColumn(_SALT, F.explode(salts))
-    return _with_salt(rows, is_hot, spread_by).join(copies, [*on, _SALT], how).drop(_SALT)
+    pieces = _pieces(rows, on[0], hot)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return _with_salt(rows, pieces, spread_by).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def join_children(
@@ -74,7 +84,7 @@ def join_children(
     if not hot:
         return parents.join(children, key, "left")
     is_hot = F.col(key).isin(*hot)
-    children = _with_salt(children, is_hot, spread_by)
+    children = _with_salt(children, _pieces(children, key, hot), spread_by)
     salts_in_use = children.where(is_hot).select(key, _SALT).distinct()
     copies = parents.join(salts_in_use, key, "left").fillna({_SALT: 0})
     return copies.join(children, [key, _SALT], "left").drop(_SALT)

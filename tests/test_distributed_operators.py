@@ -88,7 +88,7 @@ def test_salted_joins_spread_a_hot_key_and_change_no_row(cluster):
     many = literal_table(cluster, rows, "k string, id int")
     listed = ["hot", "once", "childless", *keys[2400:2900]]
     few = literal_table(cluster, [{"k": k, "v": k.upper()} for k in listed], "k string, v string")
-    hot = ["hot", "once", "childless", "k7"]
+    hot = ["hot", "once", "childless", "k7", *keys[2390:2420]]
 
     looked_up = skew.join_lookup(many, few, ["k"], hot, ["id"])
     assert_same_rows(rows_of(looked_up), rows_of(many.join(few, "k", "left")))

@@ -178,6 +178,10 @@ EXPECTED = {
     "best_campaign_day": ("date campaign_id roas", [(MONDAY, "C2", 4)]),
     "wasted_spend_share": ("campaign_count wasteful_count all_spend", [(2, 0, 320)]),
     "campaign_rank_in_channel": ("campaign_id place", [("C1", 1), ("C2", 1)]),
+    "campaign_fatigue_trends": (
+        "campaign_id ctr_start ctr_slope cpc_start cpc_slope",
+        [("C1", approx(0.05), approx(-0.01), approx(4), approx(1))],
+    ),
     "weekly_anomalies": (
         "total_revenue change_pct promo_day_count",
         [(80, approx(100 * (80 - 350) / 350), 1), (350, None, 0)],
@@ -200,6 +204,15 @@ EXPECTED = {
         "channel category order_count margin",
         [("search", "Books", 1, 80), ("search", "Fashion", 2, 60)],
     ),
+    "top_margin_orders": ("place order_id", [*enumerate(["O2", "O1", "O5", "O4", "O3"], start=1)]),
+    "publish_fact_tables": (
+        "fact row_count total_revenue",
+        [
+            ("fact_campaign_daily", 4, 430),
+            ("fact_channel_daily", 4, 430),
+            ("fact_sessions", 6, 480),
+        ],
+    ),
     "top_order_lines": ("order_id product_id", [("O2", "P9")]),
 }
 
@@ -211,6 +224,20 @@ def test_query_gives_the_hand_worked_rows(result, name):
     assert pick(result(name, "worked"), *columns.split()) == rows
 
 
+ONE_ROW = {
+    "channel_value_counts": ("ad_spend", "Search", "search", 2),
+    "describe_measures": ("order_margins", "true_margin", 4, 70, 40.8248, 30, 37.5, 70, 102.5, 110),
+    "audience_subtotals": (None, None, None, None, 6, 2, 4, 480, 240, 4 / 6, 33 / 480),
+}
+
+
+@pytest.mark.parametrize("name", ONE_ROW)
+def test_a_long_report_holds_a_hand_worked_row(result, name):
+    result.start(ONE_ROW, "worked")
+    expected = [approx(v, rel=1e-5) if isinstance(v, float) else v for v in ONE_ROW[name]]
+    assert expected in [[*row.values()] for row in result(name, "worked")]
+
+
 def test_the_fence_lies_three_ranges_above_the_third_quartile(spark, data_dirs):
     _, fence = flag_margin_outliers(Shop.open(spark, data_dirs["worked"]).costed_orders)
     assert fence == 102.5 + 3 * (102.5 - 37.5)
@@ -276,3 +303,27 @@ def test_two_lines_of_a_product_make_one_bundle(with_rows):
     third_book = {"order_items": "order_id,product_id,quantity,unit_price\nO1,P1,1,100"}
     [row] = with_rows("product_bundles", third_book, min_orders=1)
     assert [*row.values()] == ["search", "P1", "P2", 1, 1, 2, 1.5, 350, 150]
+
+
+def test_a_dear_campaign_without_sales_is_wasteful(with_rows):
+    dear = {"ad_spend": "date,campaign_id,channel,spend\n2025-07-07,C3,tv,680"}
+    rows = with_rows("wasteful_campaigns", dear)
+    assert pick(rows, "campaign_id", "roas", "spend_share_pct") == [("C3", 0, 68)]
+
+
+def test_a_visit_tagged_with_another_channel_is_a_conflict(with_rows):
+    visit = "line_no,session_id,session_ts,channel,campaign_id\n8,S7,2025-07-06,email,C1"
+    [row] = with_rows("campaign_channel_conflicts", {"web_sessions": visit})
+    assert [*row.values()] == [SUNDAY, "C1", "search", 200, 3, 1, 2, "email"]
+
+
+def test_a_tier_that_halves_while_the_others_double_loses_three_quarters(with_rows):
+    visits = "line_no,session_id,user_id,session_ts\n8,S7,U2,2025-07-06\n9,S8,U1,2025-07-07"
+    period = {"tier": "1", "start": MONDAY, "end": MONDAY}
+    rows = with_rows("city_tier_holdout_lift", {"web_sessions": visits}, **period)
+    assert ("sessions", 2, 1, 1, 2, 4, -75) in pick(rows, *rows.columns)
+
+
+def test_an_order_is_looked_up_as_first_delivered(with_rows):
+    rows = with_rows("order_lookup", {}, order_id="O1")
+    assert pick(rows, "gross_amount", "product_cost") == [(250, 20), (250, 120)]
