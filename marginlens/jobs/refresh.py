@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.dates import week_start
 from marginlens.functions.numbers import money
-from marginlens.operators import facts, skew
+from marginlens.operators import facts, margins, skew
 from marginlens.operators.assembly import stack
 from marginlens.operators.cleaning import CAMPAIGN_DAY, first_deliveries
 from marginlens.session import concurrently
@@ -15,6 +15,7 @@ from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.partitioned import Log, Table, bucket_count, bucket_of
 from marginlens.sources.schemas import COUNT, FACTS, TEXT, TIME
+from marginlens.sources.tables import named_in
 
 _SESSION_FACT_KEY = {"session_id": TEXT, "order_id": TEXT}
 
@@ -74,7 +75,8 @@ class FactStore:
             return deliveries.raw("web_sessions").select("session_id")
 
         def orders() -> DataFrame:
-            costed = scratch.stage(deliveries.costed_orders)
+            lines = named_in(deliveries.lines, deliveries.raw("shop_orders"), "order_id")
+            costed = scratch.stage(margins.with_margins(deliveries.orders, lines))
             self.orders.append(costed)
             self.orders_by_session.append(costed.dropna(subset="session_id"))
             return self.orders.matching(costed.select("order_id")).select("session_id").dropna()
@@ -106,7 +108,8 @@ class FactStore:
         hot_sessions = skew.find_hot_keys(orders, "session_id")
         busy_users = skew.find_hot_keys(sessions, "user_id")
         hot_users = facts.crowding_users(sessions, busy_users, hot_sessions)
-        rebuilt = facts.session_fact(sessions, orders, users, hot_users, hot_sessions, firsts)
+        profiles = named_in(users, firsts, "user_id")
+        rebuilt = facts.session_fact(sessions, orders, profiles, hot_users, hot_sessions, firsts)
         fact.replace(weeks, stack([kept, rebuilt]))
 
         # Last, so that a merge which is run again still sees whose first visit moved.

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of an input table whose `key` a batch names.
+
+    The range of the batch's keys reaches the scan, which skips the row groups outside it.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high)).join(batch.select(key), key, "left_semi")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A table of parameters or model scalars; a column that a row lacks is null.
 

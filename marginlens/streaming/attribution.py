@@ -23,6 +23,7 @@ from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.partitioned import ChangeLog, Log, bucket_count, bucket_of
 from marginlens.sources.schemas import ATTRIBUTED_SALES, COUNT, DATE, INT, MONEY, TEXT, TIME
+from marginlens.sources.tables import named_in
 from marginlens.streaming.job import MAX_BATCH_BYTES, StreamingJob
 
 _TOUCH = {name: schemas.SESSIONS[name] for name in facts.CREDIT_DETAILS}
@@ -155,9 +156,8 @@ class ChannelRoas(LastTouch):
         )
 
     def clean_orders(self, deliveries: DataFrame) -> DataFrame:
-        lines = Shop.open(self.spark, self.static_dir).lines
-        their_lines = lines.join(deliveries.select("order_id"), "order_id", "left_semi")
-        return margins.with_margins(cleaning.clean_orders(deliveries), their_lines)
+        lines = named_in(Shop.open(self.spark, self.static_dir).lines, deliveries, "order_id")
+        return margins.with_margins(cleaning.clean_orders(deliveries), lines)
 
     def _add_spend(self, deliveries: DataFrame) -> set[str]:
         self.spend.append(cleaning.clean_ad_spend(deliveries))
