@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("marginlens").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"marginlens: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

@@ -163,6 +163,10 @@ class PublishedShop(Shop):
     def spend(self) -> DataFrame:
         return self.campaign_days.select(*schemas.AD_SPEND)
 
+    def sessions(self, *details: str) -> DataFrame:
+        """As for the raw tables, but without `line_no`, which the fact does not keep."""
+        return self.outcomes().select("session_id", *(details or cleaning.SESSION_DETAILS))
+
     def outcomes(self, *details: str) -> DataFrame:
         return self.visitor_outcomes().drop(*schemas.PROFILE)
 

@@ -37,6 +37,12 @@ def test_the_models_channels_and_split_can_be_set(data_dirs, capsys):
     assert "|date|spend_search|spend_display|promo_flag|" in shown and "test" not in shown
 
 
+def test_a_setting_out_of_range_ends_with_a_message(data_dirs):
+    arguments = f"query regression_frame --input {data_dirs['worked']} --set train_fraction=80"
+    with pytest.raises(SystemExit, match="between 0 and 1"):
+        cli.main(arguments.split())
+
+
 def test_a_plan_comes_from_a_file_and_the_result_is_stored(spark, data_dirs, tmp_path):
     (tmp_path / "plan.json").write_text(json.dumps({"email": {"share_pct": 100, "haircut": 0.5}}))
     arguments = f"--input {data_dirs['worked']} --output {tmp_path} --set plan={tmp_path}/plan.json"

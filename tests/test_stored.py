@@ -78,7 +78,8 @@ def test_a_folder_of_someone_elses_is_never_replaced(spark, tmp_path):
 
 def test_reports_give_the_same_rows_from_published_facts_alone(spark, data_dirs, tmp_path):
     Publication(spark, str(tmp_path)).publish(Shop.open(spark, data_dirs["messy"]))
-    for name in ("channel_profitability", "weekly_kpis", "wasteful_campaigns", "new_vs_returning"):
+    daily = ("channel_profitability", "weekly_kpis", "wasteful_campaigns")
+    for name in (*daily, "new_vs_returning", "channel_true_cac"):
         from_facts = rows_of(catalogue()[name](spark, str(tmp_path)))
         assert_same_rows(from_facts, defined_rows(name, data_dirs["messy"]))
 
