@@ -1,19 +1,26 @@
 """Connected components of a graph of any size, by repeated contraction.
 
-Every node hooks onto its smallest neighbour, the resulting trees are flattened, and the links
-between different trees go to the next step. Two steps at least halve the nodes that still have
-links. Hubs are only ever aggregated, or joined from stored tables where Spark can split them.
+Each task first reduces its own links to stars. Every node then hooks onto its smallest neighbour,
+the resulting trees are flattened, and the links between different trees go to the next step. Two
+steps at least halve the nodes that still have links. Hubs are only ever aggregated, or shuffled
+where Spark can split them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.llm import batches
 from marginlens.sources import scratch
 
+_BATCHES_AT_ONCE = 100
+
 
 @dataclass(frozen=True)
 class Components:
@@ -40,7 +47,8 @@ class Components:
     def _between_components(self, links: DataFrame) -> DataFrame:
         ends = self.label(self.label(links, "a", "a"), "b", "b").where("a <> b")
         ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return scratch.stage(ordered.distinct())
+        grouped = ordered.hint("rebalance", "a")
+        return scratch.stage(batches.map_batches(grouped, _as_stars, "a long, b long"))
 
     def _followed_by(self, step: Self) -> Self:
         if self.roots is None:
@@ -49,7 +57,9 @@ class Components:
         return type(self)(scratch.stage(step.roots.unionByName(moved)))
 
 
-def smallest_reachable(is_link: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> np.ndarray:
+def smallest_reachable(
+    is_link: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray
+) -> np.ndarray:
     """For the rows and then the columns of a matrix of links, the smallest id each reaches."""
     row_anchors, column_anchors = row_ids.copy(), column_ids.copy()
     waiting = is_link.any(axis=1)
@@ -65,6 +75,20 @@ def smallest_reachable(is_link: np.ndarray, row_ids: np.ndarray, column_ids: np.
     return np.concatenate([row_anchors, column_anchors])
 
 
+def _as_stars(links: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    """Replaces some links at a time by one from each node `b` to the smallest `a` it reaches."""
+    while chunk := list(islice(links, _BATCHES_AT_ONCE)):
+        ends = np.array([end.to_numpy() for end in pa.concat_batches(chunk).columns])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        roots = np.arange(len(nodes))
+        while np.not_equal(*roots[ends]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        is_leaf = nodes[roots] != nodes
+        yield [nodes[roots][is_leaf], nodes[is_leaf]]
+
+
 def _flattened(forest: DataFrame) -> DataFrame:
     """Points each `node` at the top of its tree, halving the depth with each pass."""
     forest = scratch.stage(forest)

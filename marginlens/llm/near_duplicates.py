@@ -48,14 +48,14 @@ def group_near_copies(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def grouped() -> DataFrame:
-        sketches = scratch.stage(_sketches(texts, sketcher))
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        banded = scratch.stage(_banded(texts, sketcher))
+        linkable = banded.where("doc_id IS NOT NULL AND n_shingles > 0")
         originals = scratch.stage(_one_per_set(linkable))
         copies = linkable.select("fingerprint", F.col("doc_id").alias("b")).join(
             originals.select("fingerprint", F.col("doc_id").alias("a")), "fingerprint"
         )
         components = _BucketSearch(texts, originals, sketcher, block_rows).components(copies)
-        sizes = sketches.select("doc_id", "n_shingles")
+        sizes = banded.select("doc_id", "n_shingles")
         labelled = components.label(sizes, "doc_id", "component_id")
         return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -77,24 +77,19 @@ def drop_near_copies(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
     return plain.select("row.*").union(once.select("row.*"))
 
 
-def _sketches(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    def sketch(batch: pa.Array) -> batches.Columns:
+def _banded(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    def band(batch: pa.Array) -> batches.Columns:
         sets = sketcher.shingle_sets(batch)
-        samples = sketcher.min_hashes(sets)
-        return [
-            list(map(len, sets)),
-            list(map(odd_sketch.fingerprint, sets)),
-            batches.list_array(sketcher.band_keys(samples)),
-            batches.list_array(sketcher.odd_sketches(samples)),
-        ]
+        buckets = batches.list_array(sketcher.band_keys(sets))
+        return [list(map(len, sets)), list(map(odd_sketch.fingerprint, sets)), buckets]
 
-    schema = "n_shingles long, fingerprint binary, buckets array<long>, sketch array<long>"
-    return batches.with_computed(texts, F.col("text"), sketch, schema).drop("text")
+    schema = "n_shingles long, fingerprint binary, buckets array<long>"
+    return batches.with_computed(texts, F.col("text"), band, schema).drop("text")
 
 
-def _one_per_set(sketches: DataFrame) -> DataFrame:
-    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "buckets", "sketch")]
-    return sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
+def _one_per_set(banded: DataFrame) -> DataFrame:
+    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "buckets")]
+    return banded.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
 
 
 class _BucketSearch:
@@ -140,7 +135,7 @@ class _BucketSearch:
         def profile(batch: pa.Array) -> batches.Columns:
             sets = sketcher.shingle_sets(batch)
             sizes = np.array([len(shingles) for shingles in sets])
-            sketches = batches.list_array(sketcher.odd_sketches(sketcher.min_hashes(sets)))
+            sketches = batches.list_array(sketcher.odd_sketches(sets))
             hashes = np.concatenate(sets).view(np.int64)
             return [sizes, sketches, pa.ListArray.from_arrays(batches.offsets_of(sizes), hashes)]
 

@@ -39,8 +39,8 @@ class Sketcher:
     margin_sigmas: float = 4.5
 
     def __post_init__(self):
-        if self.bands * self.band_samples > self.samples or self.sketch_bits % 64:
-            raise ValueError("the bands must fit in the samples, and the sketch in 64-bit words")
+        if self.sketch_bits % 64:
+            raise ValueError("sketch_bits must be a multiple of 64")
         if not 0 < self.min_similarity_pct <= 100:
             raise ValueError("min_similarity_pct must be above 0 and at most 100")
 
@@ -72,26 +72,15 @@ class Sketcher:
             sets[text] = _ordered_hash(words.hashes[None, slice(*words.offsets[text : text + 2])])
         return sets
 
-    def min_hashes(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Per set, its least element under each of `samples` permutations, keyed by sample."""
-        seeds = _seeds(self.samples)
-        multipliers = (seeds | 1).astype(np.uint32)
-        least = np.full((len(sets), self.samples), np.iinfo(np.uint32).max, np.uint32)
-        for row, shingles in zip(least, sets):
-            for low in range(0, len(shingles), _SHINGLES_PER_STEP):
-                step = shingles[low : low + _SHINGLES_PER_STEP, None].astype(np.uint32)
-                np.minimum(row, (step * multipliers).min(axis=0), out=row)
-        return mix(least + seeds)
-
-    def band_keys(self, min_hashes: np.ndarray) -> np.ndarray:
+    def band_keys(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set, one bucket key for each band."""
-        banded = min_hashes[:, : self.bands * self.band_samples]
-        return banded.reshape(len(banded), self.bands, -1).sum(axis=2).view(np.int64)
+        samples = _min_hashes(sets, self.bands * self.band_samples)
+        return samples.reshape(len(sets), self.bands, -1).sum(axis=2).view(np.int64)
 
-    def odd_sketches(self, min_hashes: np.ndarray) -> np.ndarray:
+    def odd_sketches(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set, the parity of its samples in each bit, as 64-bit words."""
-        rows, bits = len(min_hashes), self.sketch_bits
-        flipped = (min_hashes % bits).view(np.int64) + bits * np.arange(rows)[:, None]
+        samples, rows, bits = _min_hashes(sets, self.samples), len(sets), self.sketch_bits
+        flipped = (samples % bits).view(np.int64) + bits * np.arange(rows)[:, None]
         parity = np.zeros(rows * bits, np.uint8)
         np.add.at(parity, flipped.ravel(), np.uint8(1))
         return np.packbits(parity & 1).view(np.int64).reshape(rows, -1)
@@ -110,6 +99,18 @@ def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _min_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """Per set, its least element under each of `count` permutations, keyed by permutation."""
+    seeds = _seeds(count)
+    multipliers = (seeds | 1).astype(np.uint32)
+    least = np.full((len(sets), count), np.iinfo(np.uint32).max, np.uint32)
+    for row, shingles in zip(least, sets):
+        for low in range(0, len(shingles), _SHINGLES_PER_STEP):
+            step = shingles[low : low + _SHINGLES_PER_STEP, None].astype(np.uint32)
+            np.minimum(row, (step * multipliers).min(axis=0), out=row)
+    return mix(least + seeds)
+
+
 def _seeds(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN_GAMMA)
 

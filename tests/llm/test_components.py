@@ -9,6 +9,9 @@ from tests.llm.graphs import smallest_reachable
 
 
 def test_a_chain_a_hub_and_loops_merged_in_two_steps(spark):
+    # No task may see the whole graph, which it could resolve alone.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     nodes = np.random.default_rng(0).permutation(150).tolist()
     chain, hub = [*zip(nodes[:60], nodes[1:61])], [(nodes[70], node) for node in nodes[70:140]]
     links, components = chain + hub + hub, Components()

@@ -56,12 +56,12 @@ def test_hashed_sets_mirror_the_shingles(texts):
 def test_odd_sketches_are_the_more_precise_the_more_alike(common, tolerance):
     sketcher, own = Sketcher(), (400 - common) // 2
     unions = np.random.default_rng(0).integers(0, 2**64, (300, 400), np.uint64)
-    samples = [sketcher.min_hashes(list(sets)) for sets in (unions[:, own:], unions[:, :-own])]
-    differing = odd_sketch.differing_bits(*map(sketcher.odd_sketches, samples)).diagonal()
+    sides = [list(unions[:, own:]), list(unions[:, :-own])]
+    differing = odd_sketch.differing_bits(*map(sketcher.odd_sketches, sides)).diagonal()
     errors = sketcher.similarity(differing) - common / 400
     assert abs(errors.mean()) < 0.006 and errors.std() < tolerance
     assert differing.max() <= sketcher.max_differing_bits
-    assert np.equal(*map(sketcher.band_keys, samples)).any(axis=1).all()
+    assert np.equal(*map(sketcher.band_keys, sides)).any(axis=1).all()
 
 
 @pytest.mark.parametrize("block_rows", [1024, 8])
