@@ -11,7 +11,7 @@ import os
 import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise, product
+from itertools import chain, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from marginlens.llm.batches import binary_array, offsets_of, raw_bytes
 from marginlens.llm.vocabulary import UNICODE_SPACES
 
 RUN_BYTES = 2 << 20
+# The library holds about a kilobyte for each piece of a call.
+PIECES_PER_CALL = 512
 MAX_CACHED_PIECES = 500_000
 MAX_CACHED_PIECE_BYTES = 48
 
@@ -106,10 +108,13 @@ class BatchEncoder:
     def _look_up(self, pieces: np.ndarray) -> list[bytes]:
         """The packed ids of distinct pieces, from the cache or else from the library."""
         if len(self._known) > MAX_CACHED_PIECES:
-            self._known.clear()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), MAX_CACHED_PIECES // 2))
         packed = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_all([piece.decode() for piece in pieces[new]])):
+        calls = np.split(pieces[new], range(PIECES_PER_CALL, len(new), PIECES_PER_CALL))
+        encoded = (self._encode_all([piece.decode() for piece in call]) for call in calls)
+        for place, ids in zip(new, chain.from_iterable(encoded)):
             packed[place] = np.array(ids, TOKEN_ID).tobytes()
             if len(pieces[place]) <= MAX_CACHED_PIECE_BYTES:
                 self._known[pieces[place]] = packed[place]
