@@ -34,14 +34,16 @@ _PRIOR_TEXTS = 2.0
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. `max_documents` and `max_features` bound its work and its size.
+    """How the model is fitted.
 
-    A feature takes part once `min_toxic_texts` toxic texts have it. In each epoch an example
+    The sample holds at most `max_documents` whole texts, and ends before its toxic ones exceed
+    `max_toxic_bytes`. Every feature that `min_toxic_texts` of those have takes part. A word starts
+    four features and takes two bytes, so that size also bounds the model. In each epoch an example
     hides a `dropout` share of its features, so that no insult relies on the company of another.
     """
 
     max_documents: int = 20_000
-    max_features: int = 500_000
+    max_toxic_bytes: int = 8 << 20
     min_toxic_texts: int = 2
     min_log_ratio: float = 1.5
     epochs: int = 8
@@ -89,7 +91,8 @@ class ToxicityModel:
         labelled = F.broadcast(tables.labelled_sample(labels, training.max_documents))
         by_id = docs.select("doc_id", "text").join(labelled, "doc_id").groupBy("doc_id", "label")
         with scratch.scope():
-            sample = scratch.stage(by_id.agg(F.min("text").alias("text")).drop("doc_id").distinct())
+            texts = by_id.agg(F.min("text").alias("text")).drop("doc_id").distinct()
+            sample = _bounded_sample(texts, training.max_toxic_bytes)
             features, values = _evidence(sample, training)
             examples = _examples(sample, features)
         weights = _learn(examples, values, training)
@@ -129,6 +132,19 @@ def _text_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (texts for batch in rows for texts in batches.balanced(batch["text"]))
 
 
+def _bounded_sample(texts: DataFrame, max_toxic_bytes: int) -> DataFrame:
+    """Stores the texts with a `turn` each, and takes them in turn while the toxic ones fit.
+
+    A toxic text that would not fit even alone is passed over, so that it cannot end the sample.
+    """
+    size = F.when(F.col("label") == 1, F.octet_length("text"))
+    added = {"turn": F.xxhash64("text", "label"), "toxic_bytes": F.coalesce(size, F.lit(0))}
+    sample = scratch.stage(texts.withColumns(added).where(F.col("toxic_bytes") <= max_toxic_bytes))
+    turns, sizes = sample.select(*added).toArrow().sort_by("turn").columns
+    beyond = turns.to_numpy()[sizes.to_numpy().cumsum() > max_toxic_bytes]
+    return sample.where(F.col("turn") < int(beyond[0])) if len(beyond) else sample
+
+
 def _evidence(sample: DataFrame, training: Training) -> tuple[FeatureSet, np.ndarray]:
     """The features that are markedly more frequent in toxic texts, and their values."""
     toxic, other = (sample.where(F.col("label") == label).select("text") for label in (1, 0))
@@ -143,7 +159,7 @@ def _evidence(sample: DataFrame, training: Training) -> tuple[FeatureSet, np.nda
 
 
 def _frequent_features(texts: DataFrame, training: Training) -> tuple[FeatureSet, np.ndarray]:
-    """The features that most of these texts have, and how many have each."""
+    """The features that enough of these texts have, and how many have each."""
 
     def sightings(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         for batch in _text_batches(rows):
@@ -156,8 +172,6 @@ def _frequent_features(texts: DataFrame, training: Training) -> tuple[FeatureSet
         .groupBy("key")
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts") >= training.min_toxic_texts)
-        .orderBy(F.desc("texts"), "key")
-        .limit(training.max_features)
         .toArrow()
         .sort_by("key")
     )
@@ -186,8 +200,7 @@ def _examples(sample: DataFrame, features: FeatureSet) -> list[tuple[np.ndarray,
         return [pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), found)]
 
     rows = batches.with_computed(sample, F.col("text"), numbers, "found array<int>")
-    rows = rows.select("found", "label", F.xxhash64("text", "label").alias("turn")).toArrow()
-    rows = rows.sort_by("turn")
+    rows = rows.select("found", "label", "turn").toArrow().sort_by("turn")
     return list(zip(rows["found"].to_numpy(), rows["label"].to_pylist()))
 
 

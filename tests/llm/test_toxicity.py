@@ -64,6 +64,16 @@ def test_the_model_does_not_depend_on_partitioning(spark):
     assert np.array_equal(first.weights, second.weights) and first.intercept == second.intercept
 
 
+def test_the_sample_is_bounded_by_whole_texts_and_an_oversized_one_is_passed_over(spark):
+    docs, known = training_set(spark, 1200)
+    bounded = Training(max_toxic_bytes=200 * len(text_of(0)))
+    first = ToxicityModel.fit(docs, known, bounded)
+    huge = documents(spark, [text_of(0) * 201], [9000]), labels(spark, [9000], [1])
+    second = ToxicityModel.fit(docs.union(huge[0]), known.union(huge[1]), bounded)
+    assert len(first.weights) and np.array_equal(first.weights, second.weights)
+    assert not len(ToxicityModel.fit(docs, known, Training(max_toxic_bytes=600)).weights)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, [INSULTS[0]] * 3 + [None, prose(1)], [None, 1, 1, 2, 3])
     docs = with_extras(docs, "score", "label", "found")
