@@ -72,7 +72,8 @@ def drop_near_copies(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
     exceptions = tables.id_lookup(ids.where("NOT kept OR count > 1"))
     rows = tables.enclosed(docs)
     plain = rows.join(exceptions, "doc_id", "left_anti")
-    repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi")
+    # Repeated ids are rare even where copies are too many to broadcast, so they are sized apart.
+    repeated = rows.join(tables.id_lookup(exceptions.where("kept")), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
     return plain.select("row.*").union(once.select("row.*"))
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marginlens.llm import odd_sketch
+from marginlens.llm import odd_sketch, tables
 from marginlens.llm.near_duplicates import drop_near_copies, group_near_copies
 from marginlens.llm.odd_sketch import Sketcher
 from tests.helpers import pick, rows_of
@@ -105,6 +105,17 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert pick(rows_of(kept), "doc_id", "kept") == [(n, "extra") for n in (1, 4, None, None)]
 
 
+def test_beyond_the_broadcast_bound_the_rows_meet_their_verdicts_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [" ".join(edited(words(seed % 20, 200), seed, seed % 3)) for seed in range(60)]
+    kept = drop_near_copies(documents(session, [*texts, texts[0]], [*range(60), 0]))
+    assert pick(rows_of(kept), "doc_id") == [(n,) for n, *_, stays in brute_force(texts) if stays]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == plan.count("BroadcastHashJoin") == 1
+
+
 def test_no_documents(spark):
     grouped = group_near_copies(documents(spark, []))
     assert grouped.columns == [*RESULT] and rows_of(grouped) == []
