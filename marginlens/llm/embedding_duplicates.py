@@ -1,12 +1,17 @@
 """Groups near copies among embeddings: a multi-index proposes, the exact cosine decides.
 
+A vector travels as a byte code, once to each strip of cells that it searches. The codes verify
+every pair whose cosine is not within their error of the threshold. Only the vectors of the pairs
+left in doubt then travel in full.
+
 Linked pairs never leave a task. Each tile of searching and indexed vectors returns only a count
 per vector, and enough links to keep its components together.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import batches, tables, tiles
+from marginlens.llm.byte_codes import ByteCodes
 from marginlens.llm.components import Components, smallest_reachable
 from marginlens.llm.multi_index import MultiIndex, unit_rows
 from marginlens.sources import scratch
@@ -21,6 +27,8 @@ from marginlens.sources import scratch
 log = logging.getLogger(__name__)
 
 _ROWS_PER_STEP = 1024
+# A full vector counts as this many rows of a block.
+_CODES_PER_VECTOR = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,7 @@ class Search:
     sample_rows: int = 32_768
     audit_rows: int = 1024
     cell_rows: int = 256
-    block_rows: int = 2048
+    block_rows: int = 32_768
 
     def __post_init__(self):
         if not 0 < self.min_cosine <= 1:
@@ -122,7 +130,7 @@ def _audited_findings(points: DataFrame, search: Search) -> DataFrame:
     audited = sample[: search.audit_rows]
     expected = _brute_force_links(points, audited, search.min_cosine)
     while True:
-        findings = scratch.stage(_findings(points, index, search))
+        findings = _findings(points, index, search)
         recall = _recall(findings, expected)
         log.info("searched %d of %d cells: recall %.3f", index.probes, index.grid_cells, recall)
         if recall >= search.min_recall or index.probes == index.grid_cells:
@@ -134,7 +142,12 @@ def _units(rows: pa.RecordBatch) -> np.ndarray:
     return unit_rows(batches.matrix(rows["embedding"]))
 
 
-def _steps(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(rows: pa.RecordBatch) -> ByteCodes:
+    data, _ = batches.raw_bytes(rows["code"])
+    return ByteCodes(data.view(np.int8).reshape(len(rows), -1), rows["error"].to_numpy())
+
+
+def _steps(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         for low in range(0, len(batch), _ROWS_PER_STEP):
             yield batch[low : low + _ROWS_PER_STEP]
@@ -166,56 +179,127 @@ def _recall(findings: DataFrame, expected: DataFrame) -> float:
 
 
 def _findings(points: DataFrame, index: MultiIndex, search: Search) -> DataFrame:
+    """The stored findings of the codes, of the full vectors where needed, and within balls."""
     routed = scratch.stage(_routed(points.drop("key"), index))
-    cell, cells = F.col("cell"), F.array_union("searched", F.array("home"))
-    sides = {"is_left": F.array_contains("searched", cell), "is_right": cell == F.col("home")}
-    compared = tiles.map_tiles(
-        routed.withColumn("cell", F.explode(cells)).withColumns(sides),
-        "cell",
-        "point",
-        search.block_rows,
-        lambda visitors, members: _tile_findings(visitors, members, search.min_cosine),
-        "point long, vec_id long, links long, anchor long",
-    )
+    visits = routed.select("*", F.explode("visits").alias("strip", "wanted")).drop("visits")
+    found = _compared(visits, search)
+    doubts = found.where("in_doubt").select("point", "strip")
+    if not doubts.isEmpty():
+        again = routed.join(scratch.stage(doubts.distinct()), "point")
+        again = again.withColumn("wanted", F.col("visits")[F.col("strip")]).drop("visits")
+        in_full = scratch.stage(again.join(points.select("point", "embedding"), "point"))
+        found = found.union(_compared(in_full, search, _CODES_PER_VECTOR))
+    found = found.select("point", "vec_id", "links", "anchor")
+    return found.union(_within_balls(routed, index)) if len(index.balls) else found
+
+
+def _within_balls(routed: DataFrame, index: MultiIndex) -> DataFrame:
     in_balls = routed.where(F.col("home") >= index.grid_cells)
     # One row per ball, of which the index holds a few hundred at most.
     balls = in_balls.groupBy("home").agg(
         F.sum("copies").alias("rows"), F.min("vec_id").alias("anchor")
     )
-    within_balls = in_balls.join(F.broadcast(balls), "home")
-    return compared.union(within_balls.selectExpr("point", "vec_id", "rows - copies", "anchor"))
+    linked = in_balls.join(F.broadcast(balls), "home")
+    return scratch.stage(linked.selectExpr("point", "vec_id", "rows - copies AS links", "anchor"))
 
 
 def _routed(points: DataFrame, index: MultiIndex) -> DataFrame:
-    """Adds the cell that is each point's `home`, and the cells `searched` for it."""
+    """Each point's byte code, its `home` cell, the cells `searched` for it, and its `visits`."""
 
     def route(rows: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         for step in _steps(rows):
-            homes, cells = index.route(_units(step))
+            units = _units(step)
+            codes, (homes, cells) = ByteCodes.of(units), index.route(units)
             offsets = batches.offsets_of((cells >= 0).sum(axis=1))
-            yield [*step.columns, homes, pa.ListArray.from_arrays(offsets, cells[cells >= 0])]
-
-    schema = f"{points.schema.toDDL()}, home int, searched array<int>"
+            yield [
+                *step.select(["point", "vec_id", "copies"]).columns,
+                [row.tobytes() for row in codes.rows],
+                codes.errors,
+                homes,
+                index.strips_of(homes),
+                pa.ListArray.from_arrays(offsets, cells[cells >= 0]),
+                _visits(homes, cells, index),
+            ]
+
+    schema = """point long, vec_id long, copies long, code binary, error float,
+        home int, home_strip long, searched array<int>, visits map<long, long>"""
     return batches.map_batches(points, route, schema)
 
 
+def _visits(homes: np.ndarray, cells: np.ndarray, index: MultiIndex) -> pa.Array:
+    """Per point, each strip that holds it or that it searches, with one bit per searched cell."""
+    searchers, searched = np.nonzero(cells >= 0)[0], cells[cells >= 0]
+    owners = np.concatenate([searchers, np.arange(len(homes))])
+    strips = index.strips_of(np.concatenate([searched, homes]))
+    visits, visit_of = np.unique(owners << 32 | strips, return_inverse=True)
+    wanted = np.zeros(len(visits), np.int64)
+    np.bitwise_or.at(wanted, visit_of[: len(searched)], 1 << (searched - strips[: len(searched)]))
+    return pa.MapArray.from_arrays(batches.run_bounds(visits >> 32), visits & 0xFFFFFFFF, wanted)
+
+
+def _compared(visits: DataFrame, search: Search, weight: int = 1) -> DataFrame:
+    """Stores what the visitors of each `strip` find among the members of their `wanted` cells."""
+    sides = {"is_left": F.col("wanted") != 0, "is_right": F.col("strip") == F.col("home_strip")}
+    rows = visits.withColumns(sides).drop("home_strip")
+    compared = tiles.map_tiles(
+        rows.withColumn("searched", F.when(F.col("is_right"), F.col("searched"))),
+        "strip",
+        "point",
+        search.block_rows,
+        lambda visitors, members: _tile_findings(visitors, members, search.min_cosine),
+        "point long, vec_id long, strip long, links long, anchor long, in_doubt boolean",
+        weight,
+    )
+    return scratch.stage(compared)
+
+
 def _tile_findings(
     visitors: pa.RecordBatch, members: pa.RecordBatch, min_cosine: float
 ) -> batches.Columns:
+    found = []
+    for sides in _meetings(visitors, members):
+        hopeful = _codes(sides[0]).hopeful(_codes(sides[1]), min_cosine)
+        if hopeful[0].any():
+            left, right = (side.filter(keep) for side, keep in zip(sides, hopeful))
+            found.append(_meeting_findings(left, right, min_cosine))
+    return [*map(np.concatenate, zip(*found))] if found else [[]]
+
+
+def _meetings(
+    visitors: pa.RecordBatch, members: pa.RecordBatch
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each cell's visitors with its members, a bounded number of either at a time."""
+    places = members["home"].to_numpy() - members["strip"].to_numpy()
+    wanted = visitors["wanted"].to_numpy()
+    for place in np.unique(places):
+        guests, hosts = visitors.filter((wanted >> place) & 1 == 1), members.filter(places == place)
+        yield from product(_steps([guests]), _steps([hosts]))
+
+
+def _meeting_findings(
+    visitors: pa.RecordBatch, members: pa.RecordBatch, min_cosine: float
+) -> batches.Columns:
+    """The links that codes prove or, given full vectors, just those that codes leave in doubt."""
+
     def both(name: str) -> tuple[np.ndarray, np.ndarray]:
         return visitors[name].to_numpy(), members[name].to_numpy()
 
-    is_link = _units(visitors) @ _units(members).T >= min_cosine
     # A pair that both ends find counts where the lower-numbered one is the visitor.
     visitor_no, member_no = both("point")
-    is_link &= (visitor_no[:, None] < member_no) | ~_visits_back(visitors, members)
+    counts_here = (visitor_no[:, None] < member_no) | ~_visits_back(visitors, members)
+    is_sure, is_open = _codes(visitors).compare(_codes(members), min_cosine)
+    is_link, in_doubt = is_sure & counts_here, is_open & counts_here
+    if "embedding" in visitors.column_names:
+        is_link = in_doubt & (_units(visitors) @ _units(members).T >= min_cosine)
+
     visitor_copies, member_copies = both("copies")
     of_visitors = np.einsum("vm,m->v", is_link, member_copies)
     of_members = np.einsum("vm,v->m", is_link, visitor_copies)
-    links, ids = np.concatenate([of_visitors, of_members]), both("vec_id")
-    anchors = smallest_reachable(is_link, *ids)
-    columns = np.concatenate(both("point")), np.concatenate(ids), links, anchors
-    return [column[links > 0] for column in columns]
+    links = np.concatenate([of_visitors, of_members])
+    anchors = smallest_reachable(is_link, *both("vec_id"))
+    doubted = np.concatenate([in_doubt.any(axis=1), in_doubt.any(axis=0)])
+    named = [np.concatenate(both(name)) for name in ("point", "vec_id", "strip")]
+    return [column[(links > 0) | doubted] for column in (*named, links, anchors, doubted)]
 
 
 def _visits_back(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:

@@ -15,6 +15,7 @@ import numpy as np
 
 MIN_CODES = 8
 MAX_CODES = 1024
+STRIP_CELLS = 32
 
 _KMEANS_STEPS = 10
 _ROWS_PER_STEP = 2048
@@ -82,6 +83,11 @@ class MultiIndex:
         in_reach = (angles <= 1.5 * self.angle + _ANGLE_MARGIN) & (balls != homes[:, None])
         return homes, np.hstack([nearest, np.where(in_reach, balls, -1)])
 
+    def strips_of(self, cells: np.ndarray) -> np.ndarray:
+        """The first cell of each cell's *strip*: `STRIP_CELLS` of a grid row, or a ball alone."""
+        places = cells % len(self.codebooks[1]) % STRIP_CELLS
+        return np.where(cells < self.grid_cells, cells - places, cells)
+
     def nearest_cells(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """Per vector, its `count` nearest grid cells in order: the multi-sequence algorithm.
 

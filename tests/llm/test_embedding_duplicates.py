@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from marginlens.llm.byte_codes import ByteCodes
 from marginlens.llm.embedding_duplicates import Search, group_near_vectors
-from marginlens.llm.multi_index import MultiIndex, unit_rows
+from marginlens.llm.multi_index import STRIP_CELLS, MultiIndex, unit_rows
 from tests.helpers import pick, rows_of
 from tests.llm.corpus import with_extras
 from tests.llm.graphs import smallest_reachable
@@ -52,6 +54,31 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert (n_links <= expected).all() and n_links.sum() >= 0.97 * expected.sum()
 
 
+@pytest.mark.parametrize("min_cosine", [0.3, 0.9, 1.0])
+def test_byte_codes_are_never_wrong_and_doubt_only_close_calls(min_cosine):
+    left = scattered(1, 600)
+    right = near(left, np.linspace(min_cosine - 0.02, min(min_cosine + 0.02, 1), 600)[:, None], 2)
+    codes, cosines = (ByteCodes.of(left), ByteCodes.of(right)), left @ right.T
+    is_sure, is_open = codes[0].compare(codes[1], min_cosine)
+    assert np.array_equal(is_sure[~is_open], (cosines >= min_cosine)[~is_open])
+    worst = max(side.errors.max() for side in codes)
+    gaps = np.sqrt(np.abs(2 - 2 * cosines[is_open])) - math.sqrt(2 - 2 * min_cosine)
+    assert worst <= math.sqrt(32) / 254 and np.abs(gaps).max() <= 4 * worst
+    rows, columns = codes[0].hopeful(codes[1], min_cosine)
+    assert np.outer(rows, columns)[is_sure | is_open].all()
+
+
+def test_pairs_a_hair_from_the_threshold_on_a_grid_of_several_strips(spark):
+    base = scattered(1, 600)
+    cosines = np.resize([0.9 + 1e-12, 0.9 - 1e-12, 0.95], 600)[:, None]
+    vectors = np.vstack([base, near(base, cosines, 2), near(base, cosines[::-1], 3)])
+    assert len(MultiIndex.fit(vectors, len(vectors), 1, 0.9, 0.5).codebooks[1]) > STRIP_CELLS
+
+    search = Search(target_recall=1.0, min_recall=1.0, audit_rows=1800, cell_rows=1)
+    found = group_near_vectors(embeddings(spark, vectors), search).toArrow().sort_by("vec_id")
+    assert np.array_equal(found["n_links"].to_numpy(), true_links(vectors).sum(axis=1))
+
+
 def test_a_search_that_finds_too_little_is_widened(spark):
     base = scattered(1, 400)
     vectors = embeddings(spark, np.vstack([base, near(base, 0.91, 2)]))
