@@ -11,6 +11,7 @@ per vector, and enough links to keep its components together.
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -60,19 +61,18 @@ def group_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFra
     `n_links` counts the other rows found with a cosine, in double precision, of `min_cosine` or
     more. `component_id` is the smallest id that links reach, and that vector is `kept`.
 
-    A vector links with nothing if it is null or zero, holds a null or non-finite component, or is
-    not of the most common length. So does a row without an id, which has no component and is
-    kept. Equal vectors and repeated rows are always linked with each other, and rows that share
-    an id share a component. No rows give none. Other columns are ignored.
+    A vector links with nothing if it is null or zero, or holds a null or non-finite component. So
+    does a row without an id, which has no component and is kept. Vectors of different lengths have
+    no cosine, so each length gets an index of its own. Equal vectors and repeated rows are always
+    linked with each other, and rows that share an id share a component. No rows give none. Other
+    columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
 
     def grouped() -> DataFrame:
-        keyed = rows.withColumn("key", F.when(_is_comparable(rows), _fingerprint("embedding")))
+        keyed = rows.withColumn("key", F.when(_is_comparable(), _fingerprint("embedding")))
         points = scratch.stage(_distinct_points(keyed))
-        if points.isEmpty():
-            return _verdicts(rows.select("vec_id", F.lit(0).alias("n_links")), Components())
-        findings = _audited_findings(points, search)
+        findings = _findings_per_length(points, search)
         totals = findings.groupBy("point").agg(F.sum("links").alias("links"))
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         counted = points.join(totals, "point", "left").withColumn("n_links", n_links)
@@ -84,12 +84,9 @@ def group_near_vectors(vectors: DataFrame, search: Search = Search()) -> DataFra
     return tables.stored_result(vectors.sparkSession, grouped)
 
 
-def _is_comparable(rows: DataFrame) -> Column:
+def _is_comparable() -> Column:
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    is_sound = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    lengths = rows.where(is_sound).groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    return is_sound & (F.size("embedding") == (usual.length if usual else 0))
+    return F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
 
 
 def _fingerprint(column: str) -> Column:
@@ -106,7 +103,7 @@ def _distinct_points(keyed: DataFrame) -> DataFrame:
             F.min("vec_id").alias("vec_id"),
             F.count("*").alias("copies"),
         )
-        .withColumn("point", F.monotonically_increasing_id())
+        .withColumns({"point": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
 
 
@@ -119,8 +116,16 @@ def _verdicts(rows: DataFrame, components: Components) -> DataFrame:
     )
 
 
-def _audited_findings(points: DataFrame, search: Search) -> DataFrame:
+def _findings_per_length(points: DataFrame, search: Search) -> DataFrame:
     """Rows of `point, vec_id, links, anchor`: some of a point's links, and an id they reach."""
+    shared = points.groupBy("length").count().where("count > 1").collect()
+    found = (_audited_findings(points.where(points.length == row.length), search) for row in shared)
+    none = points.selectExpr("point", "vec_id", "copies AS links", "vec_id AS anchor").limit(0)
+    return reduce(DataFrame.union, found, none)
+
+
+def _audited_findings(points: DataFrame, search: Search) -> DataFrame:
+    """The findings among points of one length, from a search widened until it finds enough."""
     chosen = F.broadcast(tables.hashed_sample(points.select("key"), search.sample_rows))
     sample = points.join(chosen, "key").select("point", "embedding", "key.low").toArrow()
     [sample] = sample.sort_by("low").combine_chunks().to_batches()

@@ -115,6 +115,15 @@ def test_unusable_vectors_null_ids_repeats_and_clashing_columns(spark):
     ]
 
 
+def test_vectors_of_a_rare_length_are_linked_among_themselves(spark):
+    vectors = [[1, 0], [0, 1], [-1, 0], [0, -1], [1, 0, 0], [1, 0.1, 0], [5], [5]]
+    rows = rows_of(group_near_vectors(embeddings(spark, vectors)))
+    assert pick(rows, "vec_id", "n_links", "component_id") == [
+        *((n, 0, n) for n in range(4)),
+        *[(4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 6)],
+    ]
+
+
 def test_no_vectors_or_a_single_one(spark):
     assert rows_of(group_near_vectors(embeddings(spark, []))) == []
     alone = rows_of(group_near_vectors(embeddings(spark, [[2.0]])))
