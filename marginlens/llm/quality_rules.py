@@ -53,16 +53,42 @@ class LikelihoodRatio:
         Each trusted count is raised by `pseudo_count`, and each raw count in proportion, so a
         rarely seen bucket weighs next to nothing. Without trusted text all weights are zero.
         """
-        raw_texts = corpus.select("text", F.lit(0).alias("is_trusted"))
-        texts = raw_texts.union(trusted.select("text", F.lit(1)))
-        # An inner explode would add a filter that computes the n-grams a second time.
-        counts = (
-            texts.select("is_trusted", _ngram_buckets(buckets).alias("ngrams"))
-            .select("is_trusted", F.explode_outer("ngrams").alias("bucket"))
+        raw_texts = corpus.selectExpr("text", "true AS is_raw", "false AS is_trusted")
+        texts = raw_texts.union(trusted.selectExpr("text", "false", "true"))
+        return cls._counted(texts, buckets, pseudo_count)
+
+    @classmethod
+    def fit_within(
+        cls,
+        corpus: DataFrame,
+        is_trusted: Column,
+        buckets: int = BUCKETS,
+        pseudo_count: float = PSEUDO_COUNT,
+    ) -> Self:
+        """`fit` for trusted text that is part of the corpus, which is then read and split once.
+
+        A row for which `is_trusted` is null is not trusted.
+        """
+        marks = [F.lit(True).alias("is_raw"), is_trusted.alias("is_trusted")]
+        return cls._counted(corpus.select("text", *marks), buckets, pseudo_count)
+
+    @classmethod
+    def _counted(cls, texts: DataFrame, buckets: int, pseudo_count: float) -> Self:
+        # With a row per token the hashing is compiled, which it would not be inside a lambda.
+        before = F.array_prepend("token", F.lit(None).cast("string")).alias("before")
+        before_hash = F.when(F.col("before").isNotNull(), F.xxhash64("before"))
+        ngrams = F.array(*_ngram_buckets(before_hash, F.xxhash64("token"), buckets))
+        marks = ("is_raw", "is_trusted")
+        seen = (
+            texts.select(*marks, _tokens().alias("token"))
+            # An inner generator would add a filter that splits the text a second time.
+            .select(*marks, F.inline_outer(F.arrays_zip("token", before)))
+            .where("token IS NOT NULL")
+            .select(*marks, F.explode_outer(ngrams).alias("bucket"))
             .groupBy("bucket")
-            .agg(F.count_if(F.col("is_trusted") == 0), F.sum("is_trusted"))
+            .agg(*map(F.count_if, marks))
+            .collect()
         )
-        seen = [row for row in counts.collect() if row.bucket is not None]
         scale = sum(row[2] for row in seen) / max(sum(row[1] for row in seen), 1)
         weights = [0] * buckets
         for bucket, in_corpus, in_trusted in seen:
@@ -75,11 +101,15 @@ class LikelihoodRatio:
         # Folded into one constant array, which is far cheaper to plan than a literal per weight.
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
 
-        def mean_weight(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, _long(0), lambda sum_, bucket: sum_ + weights[bucket])
-            return total / F.greatest(F.size(ngrams), F.lit(1)) / _WEIGHT_UNITS_PER_NAT
+        def mean_weight(tokens: Column) -> Column:
+            def own_weight(token: Column, place: Column) -> Column:
+                unigram, bigram = _ngram_buckets(F.get(tokens, place - 1), token, len(self.weights))
+                return weights[unigram] + weights[bigram]
+
+            total = F.aggregate(F.transform(tokens, own_weight), _long(0), lambda a, b: a + b)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1)) / _WEIGHT_UNITS_PER_NAT
 
-        return _let(_ngram_buckets(len(self.weights)), mean_weight)
+        return _let(_hashed(_tokens()), mean_weight)
 
 
 def apply_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Limits = Limits()) -> DataFrame:
@@ -137,17 +167,13 @@ def _hashed(items: Column) -> Column:
     return F.transform(items, lambda item: F.xxhash64(item))
 
 
-def _ngram_buckets(buckets: int) -> Column:
-    """The bucket of each token of `text`, and of each token with the one before it."""
-
-    def ngrams(tokens: Column) -> Column:
-        def bigram(token: Column, place: Column) -> Column:
-            return F.pmod(F.xxhash64(F.get(tokens, place - 1), token), buckets)
+def _tokens() -> Column:
+    return F.regexp_extract_all(_text(), F.lit(_TOKEN), 0)
 
-        unigrams = F.transform(tokens, lambda token: F.pmod(token, buckets))
-        return F.concat(unigrams, F.transform(tokens, bigram))
 
-    return _let(_hashed(F.regexp_extract_all(_text(), F.lit(_TOKEN), 0)), ngrams)
+def _ngram_buckets(before: Column, token: Column, buckets: int) -> tuple[Column, Column]:
+    """The bucket of a token's hash alone, and with the hash before it, which is null at first."""
+    return F.pmod(token, buckets), F.pmod(F.xxhash64(before, token), buckets)
 
 
 def _repeated_lines(text: Column) -> Column:

@@ -56,9 +56,9 @@ def quality_ranker(docs: DataFrame, labels: DataFrame) -> QualityRanker:
 
 def judged_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The quality rules' verdicts, with the documents labelled good as the trusted text."""
-    good = tables.id_lookup(labels.where("quality = 1").select("doc_id").distinct())
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    return apply_rules(docs, LikelihoodRatio.fit(docs, trusted))
+    good = labels.where("quality = 1").selectExpr("doc_id", "true AS is_good").distinct()
+    marked = docs.select("doc_id", "text").join(tables.id_lookup(good), "doc_id", "left")
+    return apply_rules(docs, LikelihoodRatio.fit_within(marked, F.col("is_good")))
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

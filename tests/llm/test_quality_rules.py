@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginlens.llm.quality_rules import LikelihoodRatio, Limits, apply_rules
 from tests.helpers import pick, rows_of
@@ -57,6 +58,14 @@ def test_junk_goes_and_untrusted_prose_stays(spark):
     assert column(judged, "kept") == [True] * 400 + [False] * 80
 
 
+def test_marking_the_trusted_rows_gives_the_same_ratio_as_listing_them(spark):
+    docs = documents(spark, [*ODD_TEXTS, *map(prose, range(40)), *map(junk, range(10))])
+    is_trusted = F.when(F.col("doc_id") < 40, F.col("doc_id") % 2 == 0)
+    ratio = LikelihoodRatio.fit_within(with_extras(docs, "token", "is_raw"), is_trusted)
+    assert ratio == LikelihoodRatio.fit(docs, docs.where(is_trusted))
+    assert min(ratio.weights) < 0 < max(ratio.weights)
+
+
 def test_without_trusted_text_all_tie_at_zero_and_stay(spark):
     docs = documents(spark, [prose(1), junk(1)])
     judged = apply_rules(docs, LikelihoodRatio.fit(docs, docs.limit(0)), Limits(min_log_ratio=0))
