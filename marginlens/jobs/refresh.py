@@ -9,13 +9,14 @@ from marginlens.functions.dates import week_start
 from marginlens.functions.numbers import money
 from marginlens.operators import facts, margins, skew
 from marginlens.operators.assembly import stack
-from marginlens.operators.cleaning import CAMPAIGN_DAY, first_deliveries
+from marginlens.operators.cleaning import CAMPAIGN_DAY, first_deliveries, tidy_deliveries
+from marginlens.operators.sieve import Sieve
 from marginlens.session import concurrently
 from marginlens.shop import Shop
 from marginlens.sources import schemas, scratch
 from marginlens.sources.partitioned import Log, Table, bucket_count, bucket_of
 from marginlens.sources.schemas import COUNT, FACTS, TEXT, TIME
-from marginlens.sources.tables import named_in
+from marginlens.sources.tables import named_in, tasks_for
 
 _SESSION_FACT_KEY = {"session_id": TEXT, "order_id": TEXT}
 
@@ -25,6 +26,7 @@ class FactStore:
 
     Deliveries are appended to logs that are bucketed by id, and the facts are partitioned by
     week. A merge reads the buckets of the ids in its batch and rebuilds the weeks they affect.
+    The rows that it leaves as they are go from file to file, without a shuffle.
     An order is costed when it is delivered, and a session gets its profile when its row is built.
     """
 
@@ -57,8 +59,10 @@ class FactStore:
         An id's smallest `line_no` wins. A merge that was interrupted is completed by running it
         again, and one that is repeated changes nothing.
         """
-        affected = self._receive(deliveries)
-        weeks = self._refresh_session_fact(affected, deliveries.raw("shop_users"))
+        if self.sessions.folders() or self.orders.folders():
+            weeks = self._refresh_session_fact(deliveries)
+        else:
+            weeks = self._start_session_fact(deliveries)
         self._refresh_campaign_fact(weeks, new_spend)
         return weeks
 
@@ -67,50 +71,71 @@ class FactStore:
         fact, columns = self.fact_campaign_daily, list(schemas.AD_SPEND)
         return spend.select(columns).subtract(fact.read(fact.parts_of(spend)).select(columns))
 
+    def sessions_named_by(self, deliveries: Shop) -> DataFrame:
+        """The ids of a logged batch's sessions and of all that its orders have ever named."""
+        orders = self.orders.matching(deliveries.raw("shop_orders").select("order_id"))
+        ordered_in = scratch.stage(orders.select("session_id").dropna())
+        return stack([deliveries.raw("web_sessions").select("session_id"), ordered_in])
+
     def _receive(self, deliveries: Shop) -> DataFrame:
-        """Logs a batch, and returns its sessions' ids and all that its orders have ever named."""
+        """Logs a batch, and returns its costed orders."""
 
-        def sessions() -> DataFrame:
-            self.sessions.append(deliveries.sessions())
-            return deliveries.raw("web_sessions").select("session_id")
+        def sessions() -> None:
+            self.sessions.append(tidy_deliveries(deliveries.raw("web_sessions")), gather=False)
 
         def orders() -> DataFrame:
             lines = named_in(deliveries.lines, deliveries.raw("shop_orders"), "order_id")
-            costed = scratch.stage(margins.with_margins(deliveries.orders, lines))
-            self.orders.append(costed)
-            self.orders_by_session.append(costed.dropna(subset="session_id"))
-            return self.orders.matching(costed.select("order_id")).select("session_id").dropna()
+            costed = scratch.stage(
+                margins.with_margins(deliveries.orders, lines).select(*self.orders.columns)
+            )
+            self.orders.append(costed, gather=False)
+            self.orders_by_session.append(costed.dropna(subset="session_id"), gather=False)
+            return costed
 
-        named = concurrently(self.spark, {"sessions": sessions, "orders": orders})
-        return scratch.stage(stack(named.values()).distinct())
+        return concurrently(self.spark, {"sessions": sessions, "orders": orders})["orders"]
+
+    def _start_session_fact(self, deliveries: Shop) -> set[str]:
+        """Takes in the first batch, which is the whole history and so needs no lookups."""
+        orders = self._receive(deliveries).dropna(subset="session_id")
+        history = tidy_deliveries(deliveries.raw("web_sessions"))
+        involved, lone = facts.split_lone_visits(history, orders)
+        sessions = scratch.stage(first_deliveries(involved, ["session_id"]))
+        firsts = scratch.stage(facts.first_visits(stack([sessions, lone])))
+        rows = _fact_rows(history, sessions, lone, orders, deliveries.raw("shop_users"), firsts)
+        weeks = self.fact_sessions.parts_of(history)
+        self.fact_sessions.replace(weeks, rows, gather=False)
+        self.first_visits.replace(self.first_visits.parts_of(firsts), firsts.dropna())
+        return weeks
 
-    def _refresh_session_fact(self, affected: DataFrame, users: DataFrame) -> set[str]:
+    def _refresh_session_fact(self, deliveries: Shop) -> set[str]:
+        logged = self.sessions.snapshot()
+        self._receive(deliveries)
+        affected = Sieve(scratch.stage(self.sessions_named_by(deliveries).distinct()))
+        parts = self.sessions.parts_of(affected.keys)
         lookups = {
-            "history": lambda: scratch.stage(self.sessions.matching(affected)),
-            "orders": partial(self._orders_placed_in, affected),
+            "earlier": lambda: scratch.stage(affected.matching(logged(parts))),
+            "orders": partial(self._orders_placed_in, affected, parts),
         }
-        history, orders = concurrently(self.spark, lookups).values()
-        sessions = scratch.stage(first_deliveries(history, ["session_id"]))
-        firsts = scratch.stage(self._first_visits_after(history, sessions, affected))
+        earlier, orders = concurrently(self.spark, lookups).values()
+        history = stack([earlier, tidy_deliveries(deliveries.raw("web_sessions"))])
+        involved, lone = facts.split_lone_visits(history, orders)
+        sessions = scratch.stage(first_deliveries(involved, ["session_id"]))
+        superseded = involved.join(sessions, ["session_id", "user_id", "session_ts"], "left_anti")
+        firsts = scratch.stage(
+            self._first_visits_after(superseded, stack([sessions, lone]), affected.keys)
+        )
         moved = firsts.where("first_ts IS DISTINCT FROM stored_ts")
-        flags = moved.selectExpr(
+        # A user without a stored first visit has no other row whose flag could change.
+        flags = moved.dropna(subset="stored_ts").selectExpr(
             "user_id", "stack(2, stored_ts, 0, first_ts, 1) AS (session_ts, flag)"
         )
 
         fact = self.fact_sessions
         weeks = fact.parts_of(stack([history, flags.dropna()]))
-        kept = (
-            fact.read(weeks)
-            .join(affected, "session_id", "left_anti")
-            .join(flags, ["user_id", "session_ts"], "left")
-            .withColumn("is_new_user", F.coalesce("flag", "is_new_user"))
-        )
-        hot_sessions = skew.find_hot_keys(orders, "session_id")
-        busy_users = skew.find_hot_keys(sessions, "user_id")
-        hot_users = facts.crowding_users(sessions, busy_users, hot_sessions)
-        profiles = named_in(users, firsts, "user_id")
-        rebuilt = facts.session_fact(sessions, orders, profiles, hot_users, hot_sessions, firsts)
-        fact.replace(weeks, stack([kept, rebuilt]))
+        kept = _kept_rows(fact.read(weeks), affected, flags)
+        profiles = named_in(deliveries.raw("shop_users"), firsts, "user_id")
+        rebuilt = _fact_rows(history, sessions, lone, orders, profiles, firsts)
+        fact.replace(weeks, stack([kept, rebuilt]), gather=False)
 
         # Last, so that a merge which is run again still sees whose first visit moved.
         buckets = self.first_visits.parts_of(moved)
@@ -118,26 +143,27 @@ class FactStore:
         self.first_visits.replace(buckets, stack([unmoved, moved]))
         return weeks
 
-    def _orders_placed_in(self, sessions: DataFrame) -> DataFrame:
-        ids = scratch.stage(self.orders_by_session.matching(sessions).select("order_id").distinct())
+    def _orders_placed_in(self, sessions: Sieve, parts: set[str]) -> DataFrame:
+        links = sessions.matching(self.orders_by_session.read(parts))
+        ids = scratch.stage(links.select("order_id").distinct())
         winners = first_deliveries(self.orders.matching(ids), ["order_id"])
         return scratch.stage(winners.dropna(subset="session_id"))
 
     def _first_visits_after(
-        self, history: DataFrame, sessions: DataFrame, affected: DataFrame
+        self, superseded: DataFrame, sessions: DataFrame, affected: DataFrame
     ) -> DataFrame:
         """`user_id, first_ts, stored_ts` of the users in any delivery of the affected sessions.
 
         Only if a stored first visit was itself superseded are that user's other visits needed,
         which takes a scan of three columns of the fact.
         """
-        stored = scratch.stage(self.first_visits.matching(history.select("user_id").distinct()))
-        superseded = history.join(sessions, ["session_id", "user_id", "session_ts"], "left_anti")
-        gone = superseded.select("user_id", F.col("session_ts").alias("first_ts")).distinct()
+        firsts = scratch.stage(facts.first_visits(sessions))
+        gone = scratch.stage(superseded.selectExpr("user_id", "session_ts AS first_ts").distinct())
+        stored = scratch.stage(self.first_visits.matching(stack([firsts, gone]).select("user_id")))
         uprooted = scratch.stage(stored.join(gone, stored.columns, "left_semi").select("user_id"))
-        candidates = [facts.first_visits(sessions), stored.join(uprooted, "user_id", "left_anti")]
+        candidates = [firsts, stored.join(uprooted, "user_id", "left_anti")]
         if not uprooted.isEmpty():
-            theirs = self.fact_sessions.read().join(uprooted, "user_id", "left_semi")
+            theirs = Sieve(uprooted).matching(self.fact_sessions.read())
             candidates.append(facts.first_visits(theirs.join(affected, "session_id", "left_anti")))
         return (
             stack([*candidates, stored.withColumnRenamed("first_ts", "stored_ts")])
@@ -158,8 +184,59 @@ class FactStore:
         fact.replace(weeks, facts.campaign_daily(spend.select(*schemas.AD_SPEND), credits))
 
 
-def session_fact_status(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row of the fact `after` a merge, as `inserted`, `updated` or `unchanged`."""
+def _fact_rows(
+    history: DataFrame,
+    sessions: DataFrame,
+    lone: DataFrame,
+    orders: DataFrame,
+    users: DataFrame,
+    firsts: DataFrame,
+) -> DataFrame:
+    """The session fact of the deliveries `history`, which clean to `sessions` and `lone`."""
+    hot_sessions = skew.find_hot_keys(orders, "session_id")
+    hot_users = facts.crowding_users(sessions, skew.find_hot_keys(history, "user_id"), hot_sessions)
+    return facts.session_fact(
+        sessions, orders, users, hot_users, hot_sessions, firsts, lone, tasks_for(history)
+    )
+
+
+def _kept_rows(stored: DataFrame, affected: Sieve, flags: DataFrame) -> DataFrame:
+    """The stored rows of sessions that are not affected, with `is_new_user` as `flags` says."""
+    visit = ["user_id", "session_ts"]
+    marked = Sieve(flags.select(visit)).mark(affected.mark(stored, "named"), "flagged")
+    in_doubt = F.col("named") | F.col("flagged")
+    checked = (
+        marked.where(in_doubt)
+        .join(affected.keys, "session_id", "left_anti")
+        .join(flags, visit, "left")
+        .withColumn("is_new_user", F.coalesce("flag", "is_new_user"))
+    )
+    return stack([marked.where(~in_doubt), checked])
+
+
+def session_fact_status(
+    before: DataFrame, after: DataFrame, named: DataFrame | None = None
+) -> DataFrame:
+    """Each row of the fact `after` a merge, as `inserted`, `updated` or `unchanged`.
+
+    `named` holds the `sessions_named_by` the merged batch. In other sessions only `is_new_user`
+    can have changed, which spares most rows the join.
+    """
+    shown = ["user_id", "session_date", "gross_amount", "true_margin", "is_new_user", "row_status"]
+    if named is None:
+        return _compared(before, after).select(*_SESSION_FACT_KEY, *shown)
+    was_new, is_new = [f.where("is_new_user = 1").select("session_id") for f in (before, after)]
+    touched = Sieve(stack([named, was_new.subtract(is_new), is_new.subtract(was_new)]))
+    earlier = scratch.stage(touched.split(before)[0])
+    marked = Sieve(earlier.select("session_id")).mark(touched.mark(after, "touched"), "known")
+    in_doubt = F.col("touched") & F.col("known")
+    status = F.when(F.col("touched"), "inserted").otherwise("unchanged")
+    certain = marked.where(~in_doubt).withColumn("row_status", status)
+    compared = _compared(earlier, marked.where(in_doubt))
+    return stack([certain, compared]).select(*_SESSION_FACT_KEY, *shown)
+
+
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
     row = F.struct(*FACTS["fact_sessions"])
     same_key = [F.col(key).eqNullSafe(F.col(f"earlier.{key}")) for key in _SESSION_FACT_KEY]
     status = (
@@ -167,9 +244,8 @@ def session_fact_status(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("earlier") == row, "unchanged")
         .otherwise("updated")
     )
-    shown = ["user_id", "session_date", "gross_amount", "true_margin", "is_new_user"]
     compared = after.join(before.select(row.alias("earlier")), same_key, "left")
-    return compared.select(*_SESSION_FACT_KEY, *shown, status.alias("row_status"))
+    return compared.withColumn("row_status", status).drop("earlier")
 
 
 def campaign_day_movements(before: DataFrame, after: DataFrame) -> DataFrame:

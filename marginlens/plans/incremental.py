@@ -38,7 +38,8 @@ def refresh_fact_sessions(
     store.merge(earlier)
     before = store.fact_sessions.read()
     store.merge(later)
-    return refresh.session_fact_status(before, store.fact_sessions.read())
+    named = store.sessions_named_by(later)
+    return refresh.session_fact_status(before, store.fact_sessions.read(), named)
 
 
 def refresh_campaign_daily(

@@ -2,12 +2,13 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.sources import filesystem, schemas
+from marginlens.sources.scratch import PARQUET_CODEC
 from marginlens.sources.stored import read_manifest, update_manifest
 from marginlens.sources.tables import empty_table
 
@@ -57,9 +58,11 @@ class PartitionedParquet(ABC):
         """The rows that agree with a row of `keys`, whose columns decide the partition."""
         return self.read(self.parts_of(keys)).join(keys, keys.columns, "left_semi")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        arranged = rows.select(*self.columns, self._part).hint("rebalance", "part")
-        arranged.write.mode("append").partitionBy("part").parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, gather: bool) -> None:
+        """`gather` shuffles each partition into few files. Without it, each task writes its own."""
+        rows = rows.select(*self.columns, self._part)
+        arranged = rows.hint("rebalance", "part") if gather else rows
+        arranged.write.mode("append").partitionBy("part").parquet(folder, compression=PARQUET_CODEC)
 
 
 class Log(PartitionedParquet):
@@ -69,8 +72,16 @@ class Log(PartitionedParquet):
         names = filesystem.names_matching(self.spark, f"{self.path}/part=*")
         return {name.removeprefix("part="): name for name in names}
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, self.path)
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        self._write(rows, self.path, gather)
+
+    def snapshot(self) -> Callable[[Collection[str]], DataFrame]:
+        """Like `read`, but for the log as it is now, whatever is appended later."""
+        if not self.folders():
+            return lambda parts: empty_table(self.spark, self.columns)
+        schema = schemas.struct({**self.columns, "part": schemas.TEXT})
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return lambda parts: rows.where(F.col("part").isin(list(parts))).drop("part")
 
 
 class ChangeLog(Log):
@@ -108,12 +119,12 @@ class Table(PartitionedParquet):
     def folders(self) -> dict[str, str]:
         return read_manifest(self.spark, self.path)
 
-    def replace(self, parts: Collection[str], rows: DataFrame) -> None:
+    def replace(self, parts: Collection[str], rows: DataFrame, gather: bool = True) -> None:
         """Makes `rows` the content of these partitions, all in one step."""
         if not parts:
             return
         folder = uuid.uuid4().hex[:12]
-        self._write(rows, f"{self.path}/{folder}")
+        self._write(rows, f"{self.path}/{folder}", gather)
         names = filesystem.names_matching(self.spark, f"{self.path}/{folder}/part=*")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         update_manifest(self.spark, self.path, dict.fromkeys(parts) | written)
