@@ -60,10 +60,10 @@ class FactStore:
         again, and one that is repeated changes nothing.
         """
         if self.sessions.folders() or self.orders.folders():
-            weeks = self._refresh_session_fact(deliveries)
+            weeks, visited = self._refresh_session_fact(deliveries)
         else:
-            weeks = self._start_session_fact(deliveries)
-        self._refresh_campaign_fact(weeks, new_spend)
+            weeks = visited = self._start_session_fact(deliveries)
+        self._refresh_campaign_fact(visited, new_spend)
         return weeks
 
     def unseen_spend(self, spend: DataFrame) -> DataFrame:
@@ -107,7 +107,11 @@ class FactStore:
         self.first_visits.replace(self.first_visits.parts_of(firsts), firsts.dropna())
         return weeks
 
-    def _refresh_session_fact(self, deliveries: Shop) -> set[str]:
+    def _refresh_session_fact(self, deliveries: Shop) -> tuple[set[str], set[str]]:
+        """Takes in a later batch. Returns the rebuilt weeks, and those of the affected sessions.
+
+        In the other rebuilt weeks only `is_new_user` changed, which earns no campaign anything.
+        """
         logged = self.sessions.snapshot()
         self._receive(deliveries)
         affected = Sieve(scratch.stage(self.sessions_named_by(deliveries).distinct()))
@@ -131,7 +135,8 @@ class FactStore:
         )
 
         fact = self.fact_sessions
-        weeks = fact.parts_of(stack([history, flags.dropna()]))
+        visited = fact.parts_of(history)
+        weeks = visited | fact.parts_of(flags.dropna())
         kept = _kept_rows(fact.read(weeks), affected, flags)
         profiles = named_in(deliveries.raw("shop_users"), firsts, "user_id")
         rebuilt = _fact_rows(history, sessions, lone, orders, profiles, firsts)
@@ -141,7 +146,7 @@ class FactStore:
         buckets = self.first_visits.parts_of(moved)
         unmoved = self.first_visits.read(buckets).join(moved, "user_id", "left_anti")
         self.first_visits.replace(buckets, stack([unmoved, moved]))
-        return weeks
+        return weeks, visited
 
     def _orders_placed_in(self, sessions: Sieve, parts: set[str]) -> DataFrame:
         links = sessions.matching(self.orders_by_session.read(parts))
@@ -181,7 +186,8 @@ class FactStore:
             weeks |= fact.parts_of(new_spend)
             spend = stack([fact.read(weeks).join(new_spend, CAMPAIGN_DAY, "left_anti"), new_spend])
         credits = facts.campaign_credits(facts.outcomes_of_fact(self.fact_sessions.read(weeks)))
-        fact.replace(weeks, facts.campaign_daily(spend.select(*schemas.AD_SPEND), credits))
+        days = facts.campaign_daily(spend.select(*schemas.AD_SPEND), credits)
+        fact.replace(weeks, days, gather=False)
 
 
 def _fact_rows(

@@ -46,3 +46,7 @@ def moves_per_session(spark, tmp_path_factory):
 def test_a_refresh_does_not_shuffle_the_rows_that_it_keeps(moves_per_session):
     # Into the log, as a hash to find repeats, to the user's profile, into the fact, and once more.
     assert 1 < moves_per_session("refresh_fact_sessions") < 6
+
+
+def test_restating_campaign_days_moves_no_further_sessions(moves_per_session):
+    assert 1 < moves_per_session("refresh_campaign_daily") < 6

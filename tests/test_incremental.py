@@ -98,6 +98,22 @@ def test_interrupted_and_repeated_merges_end_at_the_full_facts(spark, data_dirs,
             assert_same_rows(stored, defined_rows(name, data_dirs["messy"]))
 
 
+def test_a_moved_first_visit_leaves_other_weeks_of_the_campaign_fact_alone(spark, tmp_path):
+    texts = {
+        "web_sessions": "session_id,user_id,session_ts\nS1,U,2026-03-10\nS2,U,2026-03-03",
+        "ad_spend": "date,campaign_id\n2026-03-10,C\n2026-03-03,C",
+    }
+    folder = write_tables(tmp_path, {table: parse(table, text) for table, text in texts.items()})
+    shop, store = Shop.open(spark, folder), FactStore(spark, f"{tmp_path}/facts")
+    store.merge(shop.delivered(F.col("line_no") == 1), shop.spend)
+    before = store.fact_campaign_daily.folders()
+    store.merge(shop.delivered(F.col("line_no") == 2))
+    after = store.fact_campaign_daily.folders()
+    assert [before[week] == after[week] for week in sorted(before)] == [False, True]
+    flags = pick(rows_of(store.fact_sessions.read()), "session_id", "is_new_user")
+    assert flags == [("S1", 0), ("S2", 1)]
+
+
 @pytest.fixture(scope="module")
 def one_sale(tmp_path_factory):
     """A batch of one visit and its order, made up for the test."""
