@@ -23,7 +23,7 @@ LABELS = {
 def refresh_dashboard(spark: SparkSession, facts_dir: str, output_dir: str) -> dict[str, dict]:
     """Replaces the five reports under `output_dir`, all together, and returns their shapes."""
     shop, run = PublishedShop(spark, facts_dir), Run(spark, output_dir, "csv")
-    days, outcomes = shop.campaign_days, shop.outcomes()
+    days, outcomes = shop.campaign_days, shop.outcomes("device", "channel")
     run.write_all(
         channel_profitability=lambda: channels.profitability(days),
         weekly_kpis=lambda: trends.weekly_kpis(days),

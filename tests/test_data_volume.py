@@ -50,3 +50,8 @@ def test_a_refresh_does_not_shuffle_the_rows_that_it_keeps(moves_per_session):
 
 def test_restating_campaign_days_moves_no_further_sessions(moves_per_session):
     assert 1 < moves_per_session("refresh_campaign_daily") < 6
+
+
+def test_each_publication_shuffles_whole_sessions_once(moves_per_session):
+    # In each of two runs: as a hash to find repeats, to the user's profile, and into the fact.
+    assert 1 < moves_per_session("dashboard_from_stored_facts") < 6.5
