@@ -28,7 +28,7 @@ from marginlens.operators.assembly import stack
 from marginlens.operators.cleaning import UNKNOWN_LABEL, UNKNOWN_USER
 from marginlens.operators.facts import roll_up, with_channel
 from marginlens.sources.schemas import COUNT, MONEY
-from marginlens.sources.tables import literal_table
+from marginlens.sources.tables import literal_table, tasks_for
 
 
 def _visit_totals() -> list[Column]:
@@ -81,12 +81,17 @@ def _with_subtotals(rows: DataFrame, first: str, second: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(*levels)))
 
 
+def _is_first_cell(within: list[str], order: list[str]) -> Column:
+    """True in exactly one of a user's rows that agree in the columns `within`."""
+    return F.row_number().over(Window.partitionBy("user_id", *within).orderBy(*order)) == 1
+
+
 def subtotals(outcomes: DataFrame, users: DataFrame) -> DataFrame:
     """The cube of channel, device, city tier and segment, with exact distinct users.
 
-    A user has one tier and one segment, so user counts add up across those two. Only channel and
-    device are expanded per user, and only after the shuffle; a plain cube would shuffle every
-    session sixteen times.
+    A user has one tier and one segment, so user counts add up across those two. They add up
+    across channels and devices too once each user is counted in just one of their cells. So only
+    the summary is expanded to subtotals, never the sessions or the users.
     """
     measures = sums_of(
         {
@@ -97,23 +102,35 @@ def subtotals(outcomes: DataFrame, users: DataFrame) -> DataFrame:
             "total_discount": MONEY,
         }
     )
+    by_user = (tasks, "user_id") if (tasks := tasks_for(outcomes)) else ("user_id",)
     per_user = (
         outcomes.fillna(UNKNOWN_LABEL, ["channel"])
         .withColumnsRenamed({name: f"total_{name}" for name in ("revenue", "margin", "discount")})
         .groupBy("user_id", "channel", "device")
         .agg(*measures)
         # From here to the join with the profiles, no further shuffle is needed.
-        .repartition("user_id")
-        .transform(_with_subtotals, "channel", "device")
-        .groupBy("user_id", "channel", "device")
-        .agg(*measures)
+        .repartition(*by_user)
+        .withColumn("users_of_cell", F.lit(True))
+        .withColumn("users_of_channel", _is_first_cell(["channel"], ["device"]))
+        .withColumn("users_of_all", _is_first_cell([], ["channel", "device"]))
+        .withColumn("users_of_device", _is_first_cell(["device"], ["channel"]))
+    )
+    is_known = F.col("user_id") != UNKNOWN_USER
+    counts = [f"users_of_{level}" for level in ("cell", "channel", "device", "all")]
+    user_count = (
+        F.when(F.isnull("channel") & F.isnull("device"), F.col("users_of_all"))
+        .when(F.isnull("device"), F.col("users_of_channel"))
+        .when(F.isnull("channel"), F.col("users_of_device"))
+        .otherwise(F.col("users_of_cell"))
     )
     dimensions = ["channel", "device", "city_tier", "segment"]
     return (
         per_user.join(users, "user_id", "left")
         .fillna(UNKNOWN_LABEL, ["city_tier", "segment"])
         .groupBy(*dimensions)
-        .agg(*measures, F.count_if(F.col("user_id") != UNKNOWN_USER).alias("user_count"))
+        .agg(*measures, *[F.count_if(is_known & F.col(name)).alias(name) for name in counts])
+        .transform(_with_subtotals, "channel", "device")
+        .withColumn("user_count", user_count)
         .transform(_with_subtotals, "city_tier", "segment")
         .groupBy(*dimensions)
         .agg(*measures, total("user_count").alias("user_count"))

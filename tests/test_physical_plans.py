@@ -5,6 +5,8 @@ import re
 import pytest
 
 from marginlens.plans import catalogue
+from marginlens.sources import tables
+from tests.helpers import assert_same_rows, defined_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,17 @@ def test_few_orders_narrow_the_sessions_before_their_shuffle(plan_of):
     plan = plan_of("channel_profitability", broadcast_limit="10MB")
     above_the_scan = plan[: plan.index("web_sessions.parquet")]
     assert above_the_scan.rindex("LeftSemi") > above_the_scan.rindex("Exchange hashpartitioning")
+
+
+def test_only_the_summary_is_expanded_to_subtotals(plan_of):
+    plan = plan_of("audience_subtotals")
+    rows_per_user = plan[plan.index("user_id") :]
+    assert not re.search("Generate|Expand", rows_per_user)
+
+
+@pytest.mark.parametrize("name", ["audience_subtotals", "fact_sessions"])
+def test_more_tasks_for_a_large_input_give_the_same_rows(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(tables, "INPUT_BYTES_PER_TASK", 400)
+    folder = data_dirs["worked"]
+    assert tables.tasks_for(tables.read_table(spark, folder, "web_sessions")) > 3
+    assert_same_rows(rows_of(catalogue()[name](spark, folder)), defined_rows(name, folder))
